@@ -5,4 +5,11 @@ its records into a staging table; the warehouse merges the lanes into one row pe
 sales tables and a star schema from that.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run in tasks travel with the job, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import MINUTE
+from orderlake.functions.times import MINUTE, shifted
 from orderlake.schema import PRICE, TOTAL
 
 # Spark's casts alone are too lenient: they take "2025" as a timestamp and "1d" as a number.
@@ -37,9 +37,9 @@ def order_total(quantity: Column, unit_price: Column) -> Column:
 
 def parse_iso_timestamp(text: Column) -> Column:
     """An ISO 8601 date with optional time and zone. No zone means UTC, no time midnight."""
-    wall_clock = F.regexp_extract(text, _WALL_CLOCK, 0).try_cast("timestamp_ntz")
-    since_1970 = F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz '1970-01-01'"), wall_clock)
-    return F.timestamp_micros(since_1970 - _offset_minutes(text) * MINUTE)
+    wall_clock = F.overlay(F.lit("YYYY-MM-DDT00:00:00"), F.regexp_extract(text, _WALL_CLOCK, 0), 1)
+    as_if_utc = F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+    return shifted(as_if_utc, -_offset_minutes(text) * MINUTE)
 
 
 def _offset_minutes(text: Column) -> Column:

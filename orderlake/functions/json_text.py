@@ -1,6 +1,6 @@
 """Strict readings of JSON text with Spark's own JSON functions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
-_SEAL = "seal"
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def utf8_text(content: Column) -> Column:
@@ -19,33 +18,14 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
-def parse_sealed(text: Column, keys: Sequence[str]) -> Column:
-    """Parse ``text`` for :func:`sole_object`.
+def object_members(text: Column, members: Mapping[str, str]) -> Column:
+    """A struct of the wanted members, or null unless ``text`` is exactly one JSON object.
 
-    Spark stops reading after the first JSON value and would overlook whatever follows it. So the
-    text is read as the first item of a list whose second item is a hash of the text: the parser
-    arrives there only if the text was exactly one value.
+    ``members`` maps keys to ``string`` or ``variant``. As ``string``, a JSON string is decoded and
+    any other value is its JSON text. Of a repeated key the last value counts.
     """
-    seal = F.xxhash64(text).cast("string")
-    document = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
-    fields = ", ".join(f"`{key}`: string" for key in (*keys, _SEAL))
-    parsed = F.from_json(document, f"items array<struct<{fields}>>, malformed string", _STRICT)
-    return F.struct(parsed.alias("parsed"), seal.alias("seal"))
-
-
-def sole_object(sealed: Column) -> Column:
-    """The wanted members as text, or null unless the text was exactly one JSON object.
-
-    Strings are decoded, other values are JSON text, and null and absent members are null. Of a
-    repeated key the last value counts.
-    """
-    items = sealed["parsed"]["items"]
-    intact = (
-        sealed["parsed"]["malformed"].isNull()
-        & (F.size(items) == 2)
-        & (F.get(items, 1)[_SEAL] == sealed["seal"])
-    )
-    return F.when(intact, F.get(items, 0))
+    fields = ", ".join(f"`{key}`: {kind}" for key, kind in members.items())
+    return _sole_object(text, f"struct<{fields}, seal: string>")
 
 
 def missing_keys(text: Column, required: Sequence[str]) -> Column:
@@ -53,29 +33,30 @@ def missing_keys(text: Column, required: Sequence[str]) -> Column:
     return F.array_except(F.lit(sorted(required)), F.json_object_keys(text))
 
 
-def typed_member(text: Column, key: str) -> Column:
-    """One member of a JSON object as a variant, which keeps its type and all of its digits."""
-    return F.from_json(text, f"`{key}` variant", _STRICT)[key]
+def string_member(text: Column, key: str) -> Column:
+    """One member of a JSON object; null unless it is a JSON string."""
+    value = F.from_json(text, f"`{key}` variant", _STRICT)[key]
+    return _once(value, lambda member: F.when(has_type(member, "STRING"), member.cast("string")))
 
 
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
-
-def is_boolean(value: Column) -> Column:
-    return F.schema_of_variant(value) == "BOOLEAN"
+def has_type(value: Column, name: str) -> Column:
+    """Whether a variant holds the Spark type of that name."""
+    return F.schema_of_variant(value) == name
 
 
 def member_types(text: Column) -> Column:
-    """``(key_name, value_type)`` for the members of a JSON object, in order, repeats included."""
+    """``(key_name, value_type)`` for each member, in order and with repeats.
+
+    Null unless ``text`` is exactly one JSON object.
+    """
     # Once every string starts with "s", the first character of a value tells its type.
-    marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+    marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
 
     def describe(member: Column) -> Column:
         first = F.substring(member["value"], 1, 1)
         value_type = (
-            F.when(first.isNull(), "null")
-            .when(first == "s", "string")
+            F.when(first == "s", "string")
+            .when(first.isNull(), "null")
             .when(first == "{", "object")
             .when(first == "[", "array")
             .when(first.isin("t", "f"), "boolean")
@@ -84,4 +65,30 @@ def member_types(text: Column) -> Column:
         key_name = F.substr(member["key"], F.lit(2))
         return F.struct(key_name.alias("key_name"), value_type.alias("value_type"))
 
-    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", _STRICT)), describe)
+    members = _once(marked, lambda document: _sole_object(document, "map<string, string>"))
+    return F.transform(F.map_entries(members), describe)
+
+
+def _sole_object(text: Column, object_type: str) -> Column:
+    """Parse one JSON object, refusing text that goes on after it.
+
+    Spark stops reading after the first JSON value. So the text is read as the middle item of a
+    list, between two seals that hold its hash: the list has that form only if the text is exactly
+    one value.
+    """
+    seal = F.xxhash64(text).cast("string")
+    opening = F.concat(F.lit('{"items":[{"seal":"'), seal, F.lit('"},'))
+    closing = F.concat(F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+
+    def middle(parsed: Column) -> Column:
+        first, item, last = (F.get(parsed["items"], place) for place in range(3))
+        sealed = (first["seal"] == seal) & (last["seal"] == first["seal"])
+        return F.when(parsed["malformed"].isNull() & sealed, item)
+
+    layout = f"items array<{object_type}>, malformed string"
+    return _once(F.from_json(F.concat(opening, text, closing), layout, _STRICT), middle)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

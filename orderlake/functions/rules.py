@@ -1,5 +1,6 @@
 """Conditions and measures that lanes, audits and reports have in common."""
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -42,6 +43,11 @@ def strip_blanks(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t"))
 
 
+def ascii_upper(text: Column) -> Column:
+    """Upper case for a to z only, so that no look-alike letter turns into one of them."""
+    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+
+
 def amount(value: Column) -> Column:
     """Money in the type of all published sums, with null as zero."""
     return F.coalesce(value, F.lit(0)).cast(AMOUNT)
@@ -49,3 +55,8 @@ def amount(value: Column) -> Column:
 
 def sum_amount(value: Column | str) -> Column:
     return amount(F.sum(value))
+
+
+def most_frequent(value: str, count: str, among: Column) -> Column:
+    """Aggregate rows that are counted per value to the commonest value; ties go to the least."""
+    return F.min(F.when(among, F.struct(-F.col(count), value)))[value]

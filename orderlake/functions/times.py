@@ -1,5 +1,7 @@
 """Calendar arithmetic in UTC."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,12 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
+def micros_of(instant: datetime) -> int:
+    """Microseconds since 1970. A time without a zone is UTC."""
+    zoned = instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+    return (zoned - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 def floor_div(value: Column, divisor: int | Column) -> Column:
     """Whole-number division towards minus infinity, exact for all 64-bit values."""
     divisor = F.lit(divisor)
@@ -30,6 +38,10 @@ def month_of(date: Column | str) -> Column:
     return F.trunc(date, "month")
 
 
+def order_month() -> Column:
+    return month_of("order_date").alias("order_month")
+
+
 def shifted(instant: Column | str, length: int | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + length)
 

@@ -5,16 +5,18 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import shuffle_partitions
+from orderlake.session import estimated_bytes, shuffle_partitions
+
+BROADCAST_BYTES = 8 * 2**20
 
 # Bounds both the number of hot keys and the number of parts into which each is split.
 _MAX_PARTS = 2000
 
 
-def is_among(column: str, numbers: Iterable[int]) -> Column:
+def is_among(value: str, numbers: Iterable[int]) -> Column:
     """``isin`` for whole numbers, sent to the JVM in one call instead of one per number."""
     listed = ", ".join(f"{int(number)}L" for number in numbers)
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+    return F.expr(f"`{value}` IN ({listed})") if listed else F.lit(False)
 
 
 def null_safe_join(
@@ -33,13 +35,17 @@ def lookup_join(
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key but may be too big to broadcast.
+    """Join ``rows`` to a ``lookup`` that has few rows per key. Key types must be the same.
 
-    One pass over the keys of ``rows``, in fixed memory, finds those that would fill more than a
-    shuffle partition. Their rows are salted and their lookup rows repeated for every salt. The
-    salt is the input partition, which also spreads identical rows and is the same when a task is
-    retried. Both sides must use the same key types.
+    A lookup is broadcast only if its files are known to be small. Otherwise one pass over the keys
+    of ``rows``, in fixed memory, finds those that would fill more than a shuffle partition. Their
+    rows are salted and their lookup rows repeated for every salt. The salt is the input partition,
+    which also spreads identical rows and is the same when a task is retried.
     """
+    join = null_safe_join if null_safe else DataFrame.join
+    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return join(rows, F.broadcast(lookup), list(keys), how)
+
     parts = max(2, min(shuffle_partitions(rows.sparkSession), _MAX_PARTS))
     rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
     is_hot = is_among("_key", rows.freqItems(["_key"], 1 / parts).first()[0])
@@ -47,6 +53,4 @@ def lookup_join(
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % parts).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(salts))
-
-    join = null_safe_join if null_safe else DataFrame.join
     return join(salted.drop("_key"), repeated.drop("_key"), [*keys, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""Projections whose expressions are too costly to evaluate twice."""
+"""Helpers for steps whose cost lies in parsing each row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,3 +14,9 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     computed = F.struct(*(value.alias(name) for name, value in columns.items()))
     kept = (name for name in rows.columns if name not in columns)
     return rows.select(*kept, F.inline(F.array(computed)))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy the cluster. Larger ones stay in place."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

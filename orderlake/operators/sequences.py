@@ -6,11 +6,10 @@ ranges. Only the first and last group of a range can continue in another, so wha
 carried across the cuts is two rows per range, whatever the size of the data.
 """
 
-from __future__ import annotations
-
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +17,8 @@ from pyspark.sql import functions as F
 from orderlake.operators.joins import is_among, null_safe_join
 from orderlake.session import saved
 
+Named = Mapping[str, Column]
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -29,7 +30,7 @@ class Sequences:
     cut_groups: Sequence[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut ``rows`` into ranges. ``order`` must leave no ties; no keys means one group."""
         ranges = saved(
             rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
@@ -42,55 +43,64 @@ class Sequences:
 
     def running(
         self,
-        totals: Mapping[str, Column] | None = None,
-        previous: Mapping[str, Column] | None = None,
-        following: Mapping[str, Column] | None = None,
-    ) -> Sequences:
+        totals: Named | None = None,
+        overall: Named | None = None,
+        previous: Named | None = None,
+        following: Named | None = None,
+    ) -> Self:
         """Add columns by name.
 
-        ``totals`` sum a non-null value from the group's first row through the current one.
-        ``previous`` and ``following`` give the nearest non-null value before and after it.
+        ``totals`` sum a non-null value from the group's first row through the current one, and
+        ``overall`` over the whole group. ``previous`` and ``following`` give the nearest non-null
+        value before and after the current row.
         """
-        totals, previous, following = totals or {}, previous or {}, following or {}
-        values = {**totals, **previous, **following}
+        totals, overall = totals or {}, overall or {}
+        previous, following = previous or {}, following or {}
+        sums = {**totals, **overall}
+        values = {**sums, **previous, **following}
         rows = self.rows.withColumns(values)
         group = ["_group", *self.keys]
 
+        def measured(window: WindowSpec, through: int) -> dict[str, Column]:
+            so_far = window.rowsBetween(Window.unboundedPreceding, through)
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            return {
+                **{name: F.sum(name).over(so_far) for name in totals},
+                **{name: F.sum(name).over(whole) for name in overall},
+                **{name: F.expr(f"lag(`{name}`) IGNORE NULLS").over(window) for name in previous},
+                **{name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in following},
+            }
+
+        inside = Window.partitionBy(*group, "_range").orderBy(*self.order)
+        local = rows.withColumns(measured(inside, through=Window.currentRow))
+        if not self.cut_groups:
+            return replace(self, rows=local)
+
         def place(name: str) -> Column:
             return F.when(F.col(name).isNotNull(), F.struct(*self.order))
 
-        across = Window.partitionBy(*group).orderBy("_range")
-        earlier_ranges = across.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             rows.where(is_among("_group", self.cut_groups))
-            .groupBy("_range", *group)
+            .groupBy(*group, "_range")
             .agg(
-                *(F.sum(name).alias(name) for name in totals),
+                *(F.sum(name).alias(name) for name in sums),
                 *(F.max_by(name, place(name)).alias(name) for name in previous),
                 *(F.min_by(name, place(name)).alias(name) for name in following),
             )
-            .withColumns(
-                {name: F.sum(name).over(earlier_ranges) for name in totals}
-                | _neighbours(previous, following, across)
-            )
-            .select("_range", *group, F.struct(*values).alias("_carried"))
+            .withColumns(measured(Window.partitionBy(*group).orderBy("_range"), through=-1))
+            .select(*group, "_range", F.struct(*values).alias("_carried"))
         )
-
-        inside = Window.partitionBy("_range", *group).orderBy(*self.order)
-        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = rows.withColumns(
-            {name: F.sum(name).over(so_far) for name in totals}
-            | _neighbours(previous, following, inside)
-        )
-
         carry = F.col("_carried")
-        whole = null_safe_join(local, F.broadcast(carried), ["_range", *group], "left").withColumns(
-            {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in totals}
-            | {name: F.coalesce(name, carry[name]) for name in (*previous, *following)}
+        whole = null_safe_join(local, F.broadcast(carried), [*group, "_range"], "left").withColumns(
+            {
+                **{name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in totals},
+                **{name: F.coalesce(carry[name], name) for name in overall},
+                **{name: F.coalesce(name, carry[name]) for name in (*previous, *following)},
+            }
         )
         return replace(self, rows=whole.drop("_carried"))
 
-    def changes_of(self, column: str) -> Sequences:
+    def changes_of(self, column: str) -> Self:
         """Keep only the first of consecutive rows with the same non-null value in ``column``."""
         compared = self.running(previous={"_before": F.col(column)}).rows
         changes = compared.where(~F.col(column).eqNullSafe(F.col("_before")))
@@ -98,13 +108,3 @@ class Sequences:
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop("_group", "_range")
-
-
-def _neighbours(
-    previous: Mapping[str, Column], following: Mapping[str, Column], window: WindowSpec
-) -> dict[str, Column]:
-    return {
-        name: F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window)
-        for function, names in (("lag", previous), ("lead", following))
-        for name in names
-    }

@@ -13,6 +13,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+TEXT = StringType()
+BYTES = BinaryType()
+INT = IntegerType()
+LONG = LongType()
+DATE = DateType()
+INSTANT = TimestampType()
 PRICE = DecimalType(18, 6)
 TOTAL = DecimalType(18, 2)
 AMOUNT = DecimalType(28, 2)
@@ -40,55 +46,46 @@ UPLOAD_PREFIX = "raw/uploads/"
 REJECTED_PREFIX = "raw/rejected/"
 
 
-def _record(**fields: DataType) -> StructType:
+def record(**fields: DataType) -> StructType:
+    """A schema of nullable columns."""
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-SOURCE_ORDER = _record(
-    order_id=StringType(),
-    customer_id=StringType(),
-    product_id=StringType(),
-    quantity=IntegerType(),
+SOURCE_ORDER = record(
+    order_id=TEXT,
+    customer_id=TEXT,
+    product_id=TEXT,
+    quantity=INT,
     unit_price=DecimalType(10, 2),
-    order_status=StringType(),
-    created_at=TimestampType(),
-    updated_at=TimestampType(),
-    region=StringType(),
+    order_status=TEXT,
+    created_at=INSTANT,
+    updated_at=INSTANT,
+    region=TEXT,
 )
 
-STAGED_ORDER = _record(
-    order_id=StringType(),
-    customer_id=StringType(),
-    product_id=StringType(),
-    quantity=LongType(),
+STAGED_ORDER = record(
+    order_id=TEXT,
+    customer_id=TEXT,
+    product_id=TEXT,
+    quantity=LONG,
     unit_price=PRICE,
     order_total=TOTAL,
-    order_status=StringType(),
-    region=StringType(),
-    created_at=TimestampType(),
-    updated_at=TimestampType(),
-    order_date=DateType(),
-    source=StringType(),
-    ingested_at=TimestampType(),
+    order_status=TEXT,
+    region=TEXT,
+    created_at=INSTANT,
+    updated_at=INSTANT,
+    order_date=DATE,
+    source=TEXT,
+    ingested_at=INSTANT,
 )
 
-MESSAGE = _record(message_id=LongType(), publish_time=TimestampType(), payload=BinaryType())
+MESSAGE = record(message_id=LONG, publish_time=INSTANT, payload=BYTES)
 
-EVENT_FILE = _record(file_name=StringType(), content=StringType())
+EVENT_FILE = record(file_name=TEXT, content=TEXT)
 
-BUCKET_OBJECT = _record(
-    object_id=LongType(),
-    object_name=StringType(),
-    finalized_at=TimestampType(),
-    content=BinaryType(),
-)
+BUCKET_OBJECT = record(object_id=LONG, object_name=TEXT, finalized_at=INSTANT, content=BYTES)
 
-PRODUCT = _record(
-    product_id=StringType(),
-    product_name=StringType(),
-    category=StringType(),
-    list_price=DecimalType(10, 2),
-)
+PRODUCT = record(product_id=TEXT, product_name=TEXT, category=TEXT, list_price=DecimalType(10, 2))
 
 SOURCE_COLUMNS = tuple(SOURCE_ORDER.names)
 STAGED_COLUMNS = tuple(STAGED_ORDER.names)

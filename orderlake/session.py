@@ -32,6 +32,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's planning estimate, which starts from file sizes and assumes filters keep all rows."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     context = spark.sparkContext

@@ -6,32 +6,35 @@ table. Stored data is never changed or deleted: a stopped job leaves the last ve
 a reader keeps the version with which it started.
 """
 
-from __future__ import annotations
-
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.session import estimated_bytes
 from orderlake.sinks.versions import Versions
 from orderlake.storage import Location
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_WRITE = "write_id"
-_ONE_TASK_BYTES = 64 * 2**20
+_WRITE = "write_id="
+_SMALL_INPUT_BYTES = 16 * 2**20
 
 
 class Step(NamedTuple):
-    """A numbered unit of a job's work, such as a micro-batch. Numbers rise within a job."""
+    """A numbered unit of a job's work, such as a micro-batch. Numbers rise within a job.
+
+    ``position`` is for the job's own use, to remember how far the step brought it.
+    """
 
     job: str
     number: int
+    position: int | None = None
 
 
 class Table:
@@ -61,13 +64,13 @@ class Table:
         """Rises with every change; 0 while the table is absent."""
         return self._versions.latest()
 
-    def ensure(self) -> Table:
+    def ensure(self) -> Self:
         """Create the table, empty and typed, if it is absent. Existing rows are left alone."""
         if not self.version():
             self._publish(self.schema, lambda folders: folders)
         return self
 
-    def adopt(self, parquet_path: str) -> Table:
+    def adopt(self, parquet_path: str) -> Self:
         """Let an absent table start with existing Parquet data, which is not copied or changed."""
         if not self.version():
             self._publish(self.schema, lambda _: [Location(self.spark, parquet_path).url])
@@ -76,18 +79,31 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. An absent typed table is empty."""
         state = self._state(version)
-        return self._scan(state, state["folders"])
+        return self._scan(state["folders"], self._schema_of(state))
+
+    def folders(self, version: int | None = None) -> list[str]:
+        """The Parquet folders that hold a version, for tools that read them directly."""
+        return [self._locate(folder) for folder in self._state(version)["folders"]]
 
-    def last_step(self, job: str) -> int:
-        """The number of the job's last step that reached this table, -1 if none did."""
-        return self._state()["steps"].get(job, -1)
+    def last_step(self, job: str) -> Step | None:
+        """The job's last step that reached this table."""
+        recorded = self._state()["steps"].get(job)
+        return Step(job, recorded["number"], recorded["position"]) if recorded else None
+
+    def next_step(self, job: str) -> Step:
+        last = self.last_step(job)
+        return Step(job, last.number + 1 if last else 0)
 
     def has(self, step: Step | None) -> bool:
-        return step is not None and self.last_step(step.job) >= step.number
+        return step is not None and _is_done(step, self._state())
 
-    def record(self, step: Step) -> None:
-        """Note a finished step that adds no rows."""
-        self._publish(self.schema, lambda folders: folders, step)
+    def rows_of(self, step: Step) -> DataFrame:
+        """The rows that a job's last step wrote, also when that step is being replayed."""
+        state = self._state()
+        recorded = state["steps"][step.job]
+        if recorded["number"] != step.number:
+            raise ValueError(f"step {step.number} is not the last one that reached {self.path}")
+        return self._scan(recorded["folders"], self._schema_of(state))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         if not self.has(step):
@@ -102,8 +118,9 @@ class Table:
     def rewrite(
         self,
         transform: Transform | None = None,
-        partitions: Collection[object] | None = None,
+        partitions: Collection[date | str] | None = None,
         version: int | None = None,
+        step: Step | None = None,
     ) -> None:
         """Exchange the rows of a version, or of some of its partitions, for ``transform(rows)``.
 
@@ -113,49 +130,53 @@ class Table:
         state = self._state(version)
         folders = state["folders"]
         if partitions is not None:
-            wanted = {None, *map(str, partitions)}
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        self._exchange(state, folders, transform)
-
-    def writes_per_partition(self) -> Counter[str]:
-        """From how many separate writes each partition's files come."""
-        return Counter(filter(None, map(_partition_of, self._state()["folders"])))
+            wanted = tuple(f"/{self.partition_by}={value}" for value in partitions)
+            folders = [name for name in folders if _is_adopted(name) or name.endswith(wanted)]
+        if not self.has(step):
+            self._exchange(folders, self._schema_of(state), transform, step)
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that the last versions do not need, for a retention job to remove.
+        """Folders that the last versions do not need, for the storage's retention job to remove.
 
         A write that is still running also counts as unused, so leave recent folders alone.
         """
-        latest = self.version()
-        kept = (self._state(n) for n in range(max(latest - keep_versions, 0) + 1, latest + 1))
-        used = {folder.split("/")[0] for state in kept for folder in state["folders"]}
+        kept = range(1, self.version() + 1)[-keep_versions:]
+        used = {name.split("/")[0] for number in kept for name in self._state(number)["folders"]}
         stored = Location(self.spark, self._data).children()
         return [f"{self._data}/{folder}" for folder in stored if folder not in used]
 
     def _state(self, version: int | None = None) -> dict:
         return self._versions.read(version) or _absent()
 
+    def _schema_of(self, state: dict) -> StructType:
+        if not (state["schema"] or self.schema):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self.schema or StructType.fromJson(state["schema"])
+
     def _publish(
-        self,
-        schema: StructType | None,
-        change: Callable[[list[str]], list[str]],
-        step: Step | None = None,
+        self, schema: StructType, change: Callable[[list[str]], list[str]], step: Step | None = None
     ) -> None:
         def successor(state: dict | None) -> dict:
             state = state or _absent()
-            return {
-                "schema": schema.jsonValue() if schema else state["schema"],
-                "folders": change(state["folders"]),
-                "steps": state["steps"] | dict([step] if step else []),
-            }
+            if step and _is_done(step, state):
+                return state
+            folders, steps = change(state["folders"]), state["steps"]
+            if step:
+                added = sorted(set(folders).difference(state["folders"]))
+                steps[step.job] = {"number": step.number, "position": step.position, "folders": added}
+            return {"schema": schema.jsonValue(), "folders": folders, "steps": steps}
 
         self._versions.publish(successor)
 
-    def _exchange(self, state: dict, old: list[str], transform: Transform | None) -> None:
-        if not old:
-            return
-        rows = self._scan(state, old)
-        new = self._write(transform(rows) if transform else rows)
+    def _exchange(
+        self,
+        old: list[str],
+        schema: StructType,
+        transform: Transform | None,
+        step: Step | None = None,
+    ) -> None:
+        rows = self._scan(old, schema)
+        new = self._write(transform(rows) if transform else rows) if old else []
         leaving = set(old)
 
         def change(folders: list[str]) -> list[str]:
@@ -163,20 +184,17 @@ class Table:
                 raise RuntimeError(f"another job has rewritten the same rows of {self.path}")
             return [folder for folder in folders if folder not in leaving] + new
 
-        self._publish(None, change)
+        self._publish(schema, change, step)
 
-    def _scan(self, state: dict, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(state["schema"]) if state["schema"] else self.schema
-        if schema is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         parts = [self.spark.read.schema(schema).parquet(f) for f in folders if _is_adopted(f)]
         if own := [self._locate(folder) for folder in folders if not _is_adopted(folder)]:
             reader = self.spark.read.schema(schema).option("basePath", self._data)
-            parts.append(reader.parquet(*own).select(*schema.names))
+            parts.append(reader.parquet(*own).drop(_WRITE.rstrip("=")))
         if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).where(F.lit(False))
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, parts).to(schema.toNullable())
 
     def _locate(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self._data}/{folder}"
@@ -184,96 +202,47 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return their folders."""
         if self.schema:
-            rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        folder = f"{_WRITE}=w{uuid.uuid4().hex}"
+            rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        folder = f"{_WRITE}w{uuid.uuid4().hex}"
         target = self._locate(folder)
         if not self.partition_by:
             clustered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
             clustered.write.parquet(target)
             return [folder]
-        clustered = _gathered(rows, self.partition_by).sortWithinPartitions(
-            self.partition_by, *self.cluster_by
-        )
-        clustered.write.partitionBy(self.partition_by).parquet(target)
+        write_partitioned(rows, target, self.partition_by, self.cluster_by)
         written = Location(self.spark, target).children()
         return [f"{folder}/{name}" for name in written if name.startswith(f"{self.partition_by}=")]
 
 
-class KeyedTable(Table):
-    """A table with one row per key, for upserts that cost what they add rather than what is there.
-
-    ``combine`` reduces any rows of the table's schema to one per key, and must give the same
-    result in whatever portions it is applied: a latest row, a minimum or a sum all do. An upsert
-    stores its rows beside the older ones and reading combines them. Once there are more than
-    ``max_writes``, the small ones are merged; a large one only when the rest has grown to its size.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        combine: Transform,
-        schema: StructType | None = None,
-        cluster_by: Sequence[str] = (),
-        max_writes: int = 12,
-    ):
-        super().__init__(spark, path, schema, cluster_by=cluster_by)
-        self.combine = combine
-        self.max_writes = max_writes
-
-    def read(self, version: int | None = None) -> DataFrame:
-        return self.read_keys(lambda rows: rows, version)
-
-    def read_keys(self, choose: Transform, version: int | None = None) -> DataFrame:
-        """The rows of some keys. ``choose`` filters by key, before anything is combined."""
-        state = self._state(version)
-        rows = choose(self._scan(state, state["folders"]))
-        return self.combine(rows) if len(state["folders"]) > 1 else rows
-
-    def read_uncombined(self, version: int | None = None) -> DataFrame:
-        """The stored rows, of which a key may still have several."""
-        return super().read(version)
-
-    def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
-        self.append(self.combine(rows), step)
-        state = self._state()
-        if len(state["folders"]) > self.max_writes:
-            self._exchange(state, self._small_writes(state["folders"]), self.combine)
-
-    def _small_writes(self, folders: list[str]) -> list[str]:
-        sizes = {folder: Location(self.spark, self._locate(folder)).size() for folder in folders}
-        chosen: list[str] = []
-        for folder in sorted(folders, key=sizes.get):
-            if len(chosen) >= 2 and sizes[folder] > sum(map(sizes.get, chosen)):
-                break
-            chosen.append(folder)
-        return chosen
-
-
 def materialize(rows: DataFrame, table: Table) -> DataFrame:
     """Replace the table with ``rows`` and return it read back."""
     table.replace(rows)
     return table.read()
 
 
-def _absent() -> dict:
-    return {"schema": None, "folders": [], "steps": {}}
+def write_partitioned(
+    rows: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str]
+) -> None:
+    """Write a folder per value of ``partition_by``, with few files, each sorted by ``cluster_by``.
 
+    Rebalancing splits a value that is too big for one task. It would also merge a small input into
+    a single task, which then creates all files one after the other, so that is hashed instead.
+    """
+    if estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
+        gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
+    else:
+        gathered = rows.hint("rebalance", partition_by)
+    clustered = gathered.sortWithinPartitions(partition_by, *cluster_by)
+    clustered.write.partitionBy(partition_by).parquet(path)
 
-def _is_adopted(folder: str) -> bool:
-    return not folder.startswith(f"{_WRITE}=")
 
+def _absent() -> dict:
+    return {"schema": None, "folders": [], "steps": {}}
 
-def _partition_of(folder: str) -> str | None:
-    return None if _is_adopted(folder) or "/" not in folder else folder.rpartition("=")[2]
 
+def _is_adopted(folder: str) -> bool:
+    return not folder.startswith(_WRITE)
 
-def _gathered(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each value's rows together, so that it gets few files.
 
-    Rebalancing splits a value that is too big for one task. It would also merge a small input into
-    a single task, which then creates all files one after the other, so that is hashed instead.
-    """
-    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _ONE_TASK_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
+def _is_done(step: Step, state: dict) -> bool:
+    return step.job in state["steps"] and state["steps"][step.job]["number"] >= step.number

@@ -1,0 +1,85 @@
+"""A folder that holds a copy of the platform's inputs, one Parquet file or folder each."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from orderlake.operators.projection import on_all_cores
+from orderlake.schema import (
+    BATCH,
+    BUCKET_OBJECT,
+    EVENT_FILE,
+    MESSAGE,
+    PRODUCT,
+    STAGED_ORDER,
+    STREAMING,
+    UPLOAD,
+)
+from orderlake.sources.bucket import ObjectLog
+from orderlake.sources.database import ParquetExport
+from orderlake.sources.event_files import split_lines
+from orderlake.sources.subscription import read_event_stream, stream_parquet
+from orderlake.warehouse.layers import Staging
+from orderlake.warehouse.merge import Lanes, merge_lanes, union_sources
+
+STAGED_TABLES = {BATCH: "staged_batch", STREAMING: "staged_streaming", UPLOAD: "staged_uploads"}
+
+
+@dataclass(frozen=True)
+class DataFolder:
+    """Raw inputs that are not loaded yet, the three staging tables, and the product catalog."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def database(self) -> ParquetExport:
+        return ParquetExport(self.path("db_orders"))
+
+    def extract(self) -> DataFrame:
+        return self.database().read(self.spark)
+
+    def messages(self) -> DataFrame:
+        return on_all_cores(self._read("order_messages", MESSAGE))
+
+    def message_stream(self) -> DataFrame:
+        return read_event_stream(self.spark, "parquet", {"path": self.path("order_messages")})
+
+    def event_lines(self) -> DataFrame:
+        return split_lines(self._read("event_files", EVENT_FILE))
+
+    def bucket(self) -> ObjectLog:
+        return ObjectLog(self.path("bucket_objects"))
+
+    def objects(self) -> DataFrame:
+        return self._read("bucket_objects", BUCKET_OBJECT)
+
+    def catalog(self) -> DataFrame:
+        return self._read("product_catalog", PRODUCT)
+
+    def lanes(self, *lanes: str) -> Lanes:
+        """The staging tables of these lanes, by default of all."""
+        return {lane: self._read(STAGED_TABLES[lane], STAGED_ORDER) for lane in lanes or STAGED_TABLES}
+
+    def staged(self, *lanes: str) -> DataFrame:
+        return union_sources(*self.lanes(*lanes).values())
+
+    def staged_stream(self, *lanes: str) -> DataFrame:
+        paths = (self.path(STAGED_TABLES[lane]) for lane in lanes or STAGED_TABLES)
+        return union_sources(*(stream_parquet(self.spark, path, STAGED_ORDER) for path in paths))
+
+    def orders(self) -> DataFrame:
+        """The staging tables merged into one row per order."""
+        return merge_lanes(self.lanes())
+
+    def seed(self, staging: Staging) -> Staging:
+        """Let new staging tables start with this folder's staged rows, without copying them."""
+        for table, name in zip(staging, STAGED_TABLES.values(), strict=True):
+            table.adopt(self.path(name))
+        return staging
+
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))

@@ -1,10 +1,10 @@
 """Small files and folder listings on whichever file system Spark is configured for."""
 
-from __future__ import annotations
-
 import threading
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _CREATE_LOCK = threading.Lock()
@@ -63,3 +63,11 @@ class Location:
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
         return folder.toString()
+
+
+def task_file_system(url: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a :attr:`Location.url`, for Python code that runs in a task."""
+    scheme, _, rest = url.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
