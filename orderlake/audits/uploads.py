@@ -76,7 +76,7 @@ def refusal_followup(verdicts: DataFrame) -> DataFrame:
             "verdict",
             F.col("end.object_id").alias("fixed_by"),
             (elapsed("finalized_at", "end.finalized_at") / HOUR).alias("hours_to_fix"),
-            (F.col("end.try_no") - F.col("try_no") - 1).alias("later_refusals"),
+            F.zeroifnull(F.col("end.try_no") - F.col("try_no") - 1).alias("later_refusals"),
         )
     )
 
