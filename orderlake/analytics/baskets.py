@@ -13,6 +13,9 @@ from orderlake.operators.joins import lookup_join
 from orderlake.session import saved, shuffle_partitions
 from orderlake.warehouse.sales import customer_sales
 
+# FP-growth recurses once per frequent item of a basket, and the JVM's stack allows about this many.
+_SAFE_DEPTH = 500
+
 
 def basket_contents(orders: DataFrame) -> DataFrame:
     """Distinct ``(basket, item)`` rows."""
@@ -24,11 +27,9 @@ def basket_contents(orders: DataFrame) -> DataFrame:
 def bought_together(orders: DataFrame, count: int = 5, min_together: int = 2) -> DataFrame:
     """Each product's most frequent companions, with the confidence and lift of the pair."""
     contents = basket_contents(orders)
-    holding = saved(contents.groupBy("item").agg(F.count("*").alias("baskets")))
     all_baskets = contents.agg(F.count_distinct("basket")).scalar()
-    pairs = lookup_join(top_companions(contents, count, min_together), holding, ["item"])
     confidence = F.col("together") / F.col("baskets")
-    return lookup_join(pairs, holding.toDF("other", "other_baskets"), ["other"]).select(
+    return top_companions(contents, count, min_together).select(
         F.col("item").alias("product_id"),
         "position",
         F.col("other").alias("other_id"),
@@ -43,13 +44,31 @@ def frequent_product_sets(
 ) -> DataFrame:
     """Sets of two or more products, of any size, that enough baskets contain."""
     contents = basket_contents(orders)
-    baskets = saved(contents.groupBy("basket").agg(F.collect_list("item").alias("items")).drop("basket"))
-    total = baskets.count()
+    baskets = _baskets(contents)
+    total, largest = baskets.agg(F.count("*"), F.zeroifnull(F.max(F.size("items")))).first()
     needed = max(min_baskets, math.ceil(total * min_share))
-    model = FPGrowth(minSupport=min(1, (needed - 0.5) / total), numPartitions=shuffle_partitions(orders.sparkSession)).fit(baskets)
-    return model.freqItemsets.where(F.size("items") > 1).select(
+
+    frequent_items = contents.groupBy("item").count().where(F.col("count") >= needed)
+    if largest > _SAFE_DEPTH and frequent_items.count() > _SAFE_DEPTH:
+        # A product that is in no frequent pair is in no frequent set.
+        paired = saved(top_companions(contents, 1, needed).select("item"))
+        baskets = _baskets(lookup_join(contents, paired, ["item"], "semi"))
+
+    several = baskets.where(F.size("items") > 1)
+    candidates = several.count()
+    growth = FPGrowth(
+        minSupport=(needed - 0.5) / max(candidates, needed),
+        numPartitions=shuffle_partitions(orders.sparkSession),
+    )
+    sets = growth.fit(several.where(F.lit(candidates >= needed))).freqItemsets
+    return sets.where(F.size("items") > 1).select(
         F.array_join(F.sort_array("items"), "|").alias("products"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("baskets"),
         (F.col("freq") / total).alias("support"),
     )
+
+
+def _baskets(contents: DataFrame) -> DataFrame:
+    items = F.collect_list("item").alias("items")
+    return saved(contents.groupBy("basket").agg(items).drop("basket"))

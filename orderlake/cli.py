@@ -1,0 +1,212 @@
+"""Run the platform's jobs from a shell, a scheduler or spark-submit."""
+
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake import queries
+from orderlake.lanes.uploads import is_accepted
+from orderlake.plans.events import publish_event_files
+from orderlake.plans.platform import Pace, Platform, Sources
+from orderlake.plans.recovery import replay_rejected_events
+from orderlake.plans.refresh import control_totals, refresh_warehouse
+from orderlake.plans.snapshot import ingest_snapshot
+from orderlake.plans.upkeep import compact_partitions, prune_superseded
+from orderlake.schema import PRODUCT
+from orderlake.session import build_session
+from orderlake.sources.bucket import Bucket, FolderBucket, ObjectLog
+from orderlake.sources.database import JdbcTable, OrderDatabase, ParquetExport
+from orderlake.sources.event_files import read_lines
+from orderlake.sources.subscription import read_event_stream
+from orderlake.warehouse.merge import source_row_counts
+
+
+def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace batch staging with the order database."""
+    staging = _platform(spark, args).staging
+    return source_row_counts({"batch": ingest_snapshot(_database(args), staging.batch)})
+
+
+def events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load order events: those pending, or with --every, until stopped."""
+    platform = _platform(spark, args)
+    stream = platform.start_events(_messages(spark, args), args.every, args.fail_on_invalid)
+    stream.awaitTermination()
+    tables = {"streaming": platform.staging.streaming, "dead_letters": platform.dead_letters}
+    return source_row_counts({name: table.read() for name, table in tables.items()})
+
+
+def uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load new CSV files, and report on each, refused ones first."""
+    verdicts = _platform(spark, args).upload_lane(_bucket(args)).ingest()
+    return verdicts.orderBy(is_accepted(), "object_name")
+
+
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the good lines of JSON-lines files as messages, and report the skipped ones."""
+    screening = publish_event_files(read_lines(spark, args.files), args.subscription)
+    print(f"published {screening.published_count()} messages")
+    return screening.skipped()
+
+
+def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the curated and mart tables, and report their control totals."""
+    platform = _platform(spark, args)
+    release = refresh_warehouse(platform.staging.read(), _catalog(spark, args), platform.warehouse)
+    return control_totals(platform.warehouse.read(release))
+
+
+def run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Operate all lanes and refresh the warehouse again and again."""
+    platform = _platform(spark, args)
+    sources = Sources(_database(args), _messages(spark, args), _bucket(args))
+    pace = Pace(refresh_every=timedelta(minutes=args.refresh_minutes), refreshes=args.refreshes)
+    for release in platform.run(sources, lambda: _catalog(spark, args), pace):
+        print(f"published release {release}", flush=True)
+    return control_totals(platform.warehouse.latest())
+
+
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Stage the dead letters whose only fault is a miscased or padded status."""
+    platform = _platform(spark, args)
+    tables = (platform.dead_letters, platform.staging.streaming, platform.replayed_events)
+    return replay_rejected_events(*tables)
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of upload staging."""
+    compact_partitions(_platform(spark, args).staging.uploads)
+    return counts(spark, args)
+
+
+def prune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Drop old staged rows that can no longer win the merge."""
+    return prune_superseded(_platform(spark, args).staging, timedelta(days=args.keep_days))
+
+
+def counts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows of each staging table."""
+    tables = _platform(spark, args).staging._asdict()
+    return source_row_counts({name: table.read() for name, table in tables.items()})
+
+
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run Spark SQL over the tables of the latest warehouse release."""
+    for name, rows in _platform(spark, args).warehouse.latest().items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(args.statement)
+
+
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a named job or report on a data folder, without changing that folder."""
+    return queries.by_name()[args.name](spark, args.data)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    args = _parser().parse_args(argv)
+    report = args.job(spark or build_session(), args)
+    if args.output:
+        report.write.parquet(args.output)
+    else:
+        report.show(args.show, truncate=60)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("orderlake", description=__doc__, fromfile_prefix_chars="@")
+    parser.epilog = "@FILE reads arguments from a file, one per line; use it for passwords."
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(job: Callable, *inputs: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        own = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        own.set_defaults(job=job)
+        for add_arguments in inputs:
+            add_arguments(own)
+        own.add_argument("--output", help="write the whole report to this new Parquet folder")
+        own.add_argument("--show", type=int, default=20, help="rows to print otherwise")
+        return own
+
+    command(snapshot, _lake_arguments, _database_arguments)
+    loading = command(events, _lake_arguments, _message_arguments)
+    loading.add_argument("--every", help="the time between micro-batches, such as '10 seconds'")
+    loading.add_argument("--fail-on-invalid", action="store_true", help="stop at a bad message")
+    command(uploads, _lake_arguments, _bucket_arguments)
+    publishing = command(publish)
+    publishing.add_argument("files", help="a JSON-lines file or a folder of them")
+    publishing.add_argument("subscription", help="the folder of Parquet messages to add to")
+    command(refresh, _lake_arguments, _catalog_arguments)
+    all_inputs = (_database_arguments, _message_arguments, _bucket_arguments, _catalog_arguments)
+    running = command(run, _lake_arguments, *all_inputs)
+    running.add_argument("--refresh-minutes", type=float, default=15)
+    running.add_argument("--refreshes", type=int, help="shut down after this many")
+    command(replay, _lake_arguments)
+    command(compact, _lake_arguments)
+    command(prune, _lake_arguments).add_argument("--keep-days", type=float, default=30)
+    command(counts, _lake_arguments)
+    command(sql, _lake_arguments).add_argument("statement")
+    querying = command(query)
+    querying.add_argument("name", choices=queries.by_name(), metavar="NAME", help="%(choices)s")
+    querying.add_argument("--data", required=True, help="the folder with the input tables")
+    return parser
+
+
+def _lake_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--lake", required=True, help="the folder for all of the platform's tables")
+    parser.set_defaults(serving=False)
+
+
+def _platform(spark: SparkSession, args: Namespace) -> Platform:
+    return Platform(spark, args.lake, args.serving)
+
+
+def _database_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--database", required=True, help="a JDBC URL or a Parquet export")
+    parser.add_argument("--table", default="orders")
+    parser.add_argument("--slices", type=int, default=8, help="parallel database connections")
+    _pairs(parser, "--jdbc", "a JDBC property, such as user or password")
+
+
+def _database(args: Namespace) -> OrderDatabase:
+    if args.database.startswith("jdbc:"):
+        return JdbcTable(args.database, args.table, dict(args.jdbc), slices=args.slices)
+    return ParquetExport(args.database)
+
+
+def _message_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", choices=["kafka", "parquet", "text"], default="parquet")
+    _pairs(parser, "--option", "an option of the source, such as path or subscribe")
+    parser.add_argument("--serving", action="store_true", help="also keep the serving table")
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_event_stream(spark, args.source, dict(args.option))
+
+
+def _bucket_arguments(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--bucket", help="the folder that holds raw/uploads/")
+    either.add_argument("--object-log", help="the bucket's writes as Parquet rows")
+
+
+def _bucket(args: Namespace) -> Bucket:
+    return FolderBucket(args.bucket) if args.bucket else ObjectLog(args.object_log)
+
+
+def _catalog_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("--catalog", required=True, help="the product catalog in Parquet")
+
+
+def _catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(PRODUCT).parquet(args.catalog)
+
+
+def _pairs(parser: ArgumentParser, flag: str, meaning: str) -> None:
+    def pair(text: str) -> list[str]:
+        if "=" not in text:
+            raise ArgumentTypeError("expected KEY=VALUE")
+        return text.split("=", 1)
+
+    parser.add_argument(
+        flag, action="append", default=[], type=pair, metavar="KEY=VALUE", help=meaning
+    )

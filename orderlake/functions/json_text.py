@@ -1,5 +1,6 @@
 """Strict readings of JSON text with Spark's own JSON functions."""
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -10,6 +11,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_SEAL = secrets.token_hex(8)
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
@@ -73,20 +75,19 @@ def _sole_object(text: Column, object_type: str) -> Column:
     """Parse one JSON object, refusing text that goes on after it.
 
     Spark stops reading after the first JSON value. So the text is read as the middle item of a
-    list, between two seals that hold its hash: the list has that form only if the text is exactly
-    one value.
+    list, between two seals that no sender can guess: the list has that form only if the text is
+    exactly one value.
     """
-    seal = F.xxhash64(text).cast("string")
-    opening = F.concat(F.lit('{"items":[{"seal":"'), seal, F.lit('"},'))
-    closing = F.concat(F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    seal = f'{{"seal":"{_SEAL}"}}'
+    document = F.concat(F.lit(f'{{"items":[{seal},'), text, F.lit(f",{seal}]}}"))
 
     def middle(parsed: Column) -> Column:
         first, item, last = (F.get(parsed["items"], place) for place in range(3))
-        sealed = (first["seal"] == seal) & (last["seal"] == first["seal"])
+        sealed = (first["seal"] == _SEAL) & (last["seal"] == _SEAL)
         return F.when(parsed["malformed"].isNull() & sealed, item)
 
     layout = f"items array<{object_type}>, malformed string"
-    return _once(F.from_json(F.concat(opening, text, closing), layout, _STRICT), middle)
+    return _once(F.from_json(document, layout, _STRICT), middle)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -36,16 +36,15 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 def coerce_quantity(value: Column) -> Column:
     """A JSON value as an integer: numbers truncate, booleans are 1 or 0, strings must be digits."""
-    return F.when(has_type(value, "STRING"), parse_integer(value.cast("string"))).otherwise(
-        F.try_variant_get(value, "$", "bigint")
-    )
+    truncated = F.when(~has_type(value, "STRING"), value.try_cast("bigint"))
+    return F.coalesce(parse_integer(value.cast("string")), truncated)
 
 
 def coerce_price(value: Column) -> Column:
     """A JSON value as a price: a decimal number, bare or in a string, or a boolean as 1 or 0."""
     text = value.cast("string")
     is_boolean = text.isin("true", "false") & has_type(value, "BOOLEAN")
-    return parse_price(F.when(is_boolean, value.cast("int").cast("string")).otherwise(text))
+    return parse_price(F.when(is_boolean, value.try_cast("int").cast("string")).otherwise(text))
 
 
 def judge_events(

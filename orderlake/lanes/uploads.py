@@ -57,16 +57,18 @@ def check_headers(objects: DataFrame) -> DataFrame:
     has_header = (text != "") & ~text.startswith("\n") & ~text.startswith("\r\n")
     absent = F.array_join(F.array_except(F.lit(sorted(SOURCE_COLUMNS)), header), ",")
     faults = {
-        "bad_encoding": text.isNull(),
+        "bad_encoding": ~F.col("is_text"),
         "no_header": header.isNull(),
         "missing_columns": F.col("missing").isNotNull(),
     }
+    files = with_costly_columns(
+        upload_files(objects).withColumn("text", utf8_text(F.col("content"))),
+        size_bytes=F.length("content").cast("long"),
+        is_text=text.isNotNull(),
+        records=F.when(has_header, split_records(text)),
+    )
     return (
-        upload_files(objects)
-        .withColumn("size_bytes", F.length("content").cast("long"))
-        .withColumn("text", utf8_text(F.col("content")))
-        .withColumn("records", F.when(has_header, split_records(text)))
-        .withColumn("header", F.transform(split_fields(F.get("records", 0)), unquote))
+        files.withColumn("header", F.transform(split_fields(F.get("records", 0)), unquote))
         .withColumn("missing", F.nullif(absent, F.lit("")))
         .withColumn("file_fault", first_that_applies(faults))
         .select(*_FILE, *_HEADER_CHECK, "header", "records")

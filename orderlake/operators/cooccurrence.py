@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranking import top_per_key
 from orderlake.session import saved
 
@@ -29,16 +30,19 @@ def top_companions(
     block_size: int = 2048,
     baskets_per_task: int = 200_000,
 ) -> DataFrame:
-    """``(item, position, other, together)`` from distinct, non-null ``(basket, item)`` rows.
+    """From distinct, non-null ``(basket, item)`` rows: each item's best ``count`` companions.
 
-    Per item, the ``count`` others that share the most baskets with it, ties to the lower item.
+    ``position`` ranks the ``other`` items by the baskets shared ``together``, ties to the lower
+    item. ``baskets`` and ``other_baskets`` are those that hold each of the two.
     """
-    frequent = saved(contents.groupBy("item").count().where(F.col("count") >= min_together))
+    holding = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    frequent = saved(holding.where(F.col("baskets") >= min_together))
     blocks = max(1, math.ceil(frequent.count() / block_size))
     # Slots follow the order of the items, so a tile can break ties without knowing the items.
-    places = frequent.select("item", F.pmod(F.hash("item"), F.lit(blocks)).alias("block")).select(
-        "*", (F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1).alias("slot")
-    )
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
+    blocked = frequent.withColumn("block", F.pmod(F.hash("item"), F.lit(blocks)))
+    places = saved(blocked.withColumn("slot", slot))
+    other_places = places.toDF("other", "other_baskets", "other_block", "other_slot")
     width = (places.agg(F.max("slot")).first()[0] or 0) + 1
 
     def count_tile(
@@ -59,25 +63,27 @@ def top_companions(
             yield _cell_batch(row_block, column_block, *cells, counts[cells])
 
     cells = (
-        _tile_work(contents.join(places, "item"), baskets_per_task)
+        _tile_work(lookup_join(contents, places, ["item"]), blocks, baskets_per_task)
         .groupBy(*_TILE, "tasks", "task")
         .applyInArrow(count_tile, ", ".join(f"{name} long" for name in (*_CELL, "together")))
         .groupBy(*_CELL)
         .agg(F.sum("together").alias("together"))
         .where(F.col("together") >= min_together)
-        .join(places.toDF("other", "other_block", "other_slot"), ["other_block", "other_slot"])
+        .join(other_places, ["other_block", "other_slot"])
     )
     best = top_per_key(cells, ["block", "slot"], [F.desc("together"), "other"], count)
-    return best.join(places, ["block", "slot"]).select("item", "position", "other", "together")
-
-
-def _tile_work(placed: DataFrame, baskets_per_task: int) -> DataFrame:
-    """For each basket and tile that it touches: its slots on both axes, and the task to count it."""
-    pieces = saved(placed.groupBy("basket", "block").agg(F.collect_list("slot").alias("slots")))
-    block, other_block = F.col("block"), F.col("other_block")
-    work = pieces.join(pieces.toDF("basket", "other_block", "other_slots"), "basket").where(
-        (block < other_block) | ((block == other_block) & (F.size("slots") > 1))
-    )
+    return best.join(places, ["block", "slot"]).drop(*_CELL)
+
+
+def _tile_work(placed: DataFrame, blocks: int, baskets_per_task: int) -> DataFrame:
+    """Per basket and tile that it touches: its slots on both axes, and the task to count it."""
+    pieces = placed.groupBy("basket", "block").agg(F.collect_list("slot").alias("slots"))
+    has_pairs = F.size("slots") > 1
+    pieces = saved(pieces.where(has_pairs | F.lit(blocks > 1)))
+    work = pieces.where(has_pairs).selectExpr("*", "block AS other_block", "slots AS other_slots")
+    if blocks > 1:
+        across = pieces.join(pieces.toDF("basket", "other_block", "other_slots"), "basket")
+        work = work.unionByName(across.where("block < other_block"))
     tasks = F.ceil(F.count("*") / baskets_per_task).alias("tasks")
     busy_tiles = saved(work.groupBy(*_TILE).agg(tasks).where(F.col("tasks") > 1))
     return (

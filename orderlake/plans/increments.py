@@ -4,22 +4,16 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import micros_of
 from orderlake.operators.joins import null_safe_join
 from orderlake.schema import AMOUNT, DATE, INSTANT, INT, LONG, TEXT, TOTAL, record
-from orderlake.session import saved
 from orderlake.sinks.keyed import KeyedTable
 from orderlake.sinks.tables import Step, Table
-from orderlake.warehouse.incremental import (
-    changed_orders,
-    daily_sales_table,
-    order_changes,
-    sales_deltas,
-)
-from orderlake.warehouse.sales import SALES_MEASURES, daily_sales_by_region
+from orderlake.warehouse.incremental import daily_sales_table, order_changes, sales_deltas
+from orderlake.warehouse.sales import SALES_MEASURES
 
 _JOB = "increments"
 _DAY_AND_REGION = ("order_date", "region")
@@ -49,15 +43,8 @@ _RESTATEMENT = record(
 
 
 class Follower(Protocol):
-    """Tables that are kept in step with the merged orders. ``log`` is the one written first."""
-
-    log: Table
-
-    def start(self, orders: DataFrame, step: Step) -> None:
-        """Take in the starting orders."""
-
     def follow(self, changes: DataFrame, step: Step) -> None:
-        """Take in the changes of one increment."""
+        """Take in the changes of an increment, unless that has been done. Number 0 is the start."""
 
 
 class ChangeFeed:
@@ -66,10 +53,9 @@ class ChangeFeed:
     def __init__(self, spark: SparkSession, path: str):
         self.log = Table(spark, path, _ORDER_CHANGE)
 
-    def start(self, orders: DataFrame, step: Step) -> None:
-        self.log.ensure()
-
     def follow(self, changes: DataFrame, step: Step) -> None:
+        if step.number == 0 or self.log.has(step):
+            return
         feed = changes.select(
             F.lit(step.number).alias("increment"),
             "order_id",
@@ -88,20 +74,21 @@ class RestatedSales:
         self.totals = daily_sales_table(spark, f"{folder}/daily_sales_by_region")
         self.log = Table(spark, f"{folder}/restatements", _RESTATEMENT)
 
-    def start(self, orders: DataFrame, step: Step) -> None:
-        self.totals.append(daily_sales_by_region(orders), step)
-
     def follow(self, changes: DataFrame, step: Step) -> None:
-        deltas = saved(sales_deltas(changes))
-        old = self.totals.read().select(*_DAY_AND_REGION, F.struct(*SALES_MEASURES).alias("old"))
-        was = {name: F.coalesce(F.col("old")[name], F.lit(0)) for name in SALES_MEASURES}
-        restated = null_safe_join(deltas, old, _DAY_AND_REGION, "left").withColumns(
-            {"increment": F.lit(step.number)}
-            | {f"old_{name}": value for name, value in was.items()}
-            | {f"new_{name}": value + F.col(name) for name, value in was.items()}
+        self.totals.append(sales_deltas(changes), step)
+        if step.number == 0 or self.log.has(step):
+            return
+        old = self.totals.read(self.totals.version_before(step)).select(
+            *_DAY_AND_REGION, F.struct(*SALES_MEASURES).alias("old")
         )
-        self.log.append(restated, step)
-        self.totals.append(deltas, step)
+        was = {name: F.zeroifnull(F.col("old")[name]) for name in SALES_MEASURES}
+        restated = null_safe_join(self.totals.rows_of(step), old, _DAY_AND_REGION, "left")
+        figures = {
+            "increment": F.lit(step.number),
+            **{f"old_{name}": value for name, value in was.items()},
+            **{f"new_{name}": value + F.col(name) for name, value in was.items()},
+        }
+        self.log.append(restated.withColumns(figures), step)
 
 
 def merge_increment(
@@ -112,56 +99,28 @@ def merge_increment(
 ) -> None:
     """Upsert into ``orders`` the rows loaded since the last call and before ``until``, or all.
 
-    The first call stores the starting tables, as increment 0. While lanes are loading, choose an
-    ``until`` before the start of any load that may still be running.
-
-    ``orders`` remembers how far it has come and is written last. After a stop the same changes are
-    therefore found again, and the followers that have them already skip them.
+    The first call stores the starting tables. ``orders`` remembers up to which load time it has
+    come, and followers that a stop left behind catch up with it first. While lanes are loading,
+    choose an ``until`` before the start of any load that may still be running.
     """
-    last = orders.last_step(_JOB)
-    if last:
-        last = _finish_stopped(staged, orders, followers, last)
-    end = micros_of(until) if until else _just_after(_loaded_since(staged, last))
-    if end is None or (last and end <= last.position):
-        return
-    if last:
-        _apply(staged, orders, followers, last, Step(_JOB, last.number + 1, end))
-    else:
-        first = Step(_JOB, 0, end)
-        orders.upsert(_loaded_before(staged, first), first)
-        _finish_stopped(staged, orders, followers, first)
-
-
-def _finish_stopped(
-    staged: DataFrame, orders: KeyedTable, followers: Sequence[Follower], last: Step
-) -> Step:
-    """Bring all tables to the furthest increment that any has reached, and return that one."""
-    if last.number == 0:
-        for follower in followers:
-            follower.start(orders.read(), last)
-    furthest = max([last, *filter(None, (each.log.last_step(_JOB) for each in followers))])
-    if furthest != last:
-        _apply(staged, orders, followers, last, furthest)
-    return furthest
-
-
-def _apply(
-    staged: DataFrame, orders: KeyedTable, followers: Sequence[Follower], last: Step, step: Step
-) -> None:
-    changes = saved(order_changes(_loaded_before(_loaded_since(staged, last), step), orders))
-    for follower in followers:
-        follower.follow(changes, step)
-    orders.append(changed_orders(changes), step)
 
+    def pass_on(step: Step) -> None:
+        for follower in followers:
+            follower.follow(order_changes(orders, step), step)
 
-def _loaded_since(staged: DataFrame, step: Step | None) -> DataFrame:
-    if step is None:
-        return staged
-    return staged.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(step.position)))
+    last = orders.last_step(_JOB)
+    if last:
+        pass_on(last)
+        staged = staged.where(F.col("ingested_at") >= _instant(last.position))
+    end = micros_of(until) if until else _just_after(staged)
+    if end is not None and (last is None or end > last.position):
+        step = orders.next_step(_JOB)._replace(position=end)
+        orders.upsert(staged.where(F.col("ingested_at") < _instant(end)), step)
+        pass_on(step)
 
 
-def _loaded_before(staged: DataFrame, step: Step) -> DataFrame:
-    return staged.where(F.col("ingested_at") < F.timestamp_micros(F.lit(step.position)))
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
 
 
 def _just_after(staged: DataFrame) -> int | None:

@@ -17,7 +17,8 @@ from orderlake.plans.snapshot import ingest_snapshot
 from orderlake.plans.uploads import UploadLane
 from orderlake.session import in_parallel
 from orderlake.sinks.serving import ServingTable
-from orderlake.sources.bucket import Bucket
+from orderlake.sinks.tables import Table
+from orderlake.sources.bucket import Bucket, FolderBucket
 from orderlake.sources.database import OrderDatabase
 from orderlake.warehouse.layers import Staging, Warehouse
 
@@ -67,14 +68,31 @@ class Platform:
         self.staging = Staging.at(spark, f"{root}/staging")
         self.warehouse = Warehouse.at(spark, root)
         self.dead_letters = dead_letter_table(spark, f"{root}/events/dead_letters")
+        self.replayed_events = Table(spark, f"{root}/events/replayed")
         self.serving = ServingTable(spark, f"{root}/serving") if with_serving else None
 
+    def start_events(
+        self,
+        messages: DataFrame,
+        every: str | None = None,
+        fail_on_invalid: bool = False,
+        clock: Column | None = None,
+    ) -> StreamingQuery:
+        outputs = (self.staging.streaming, self.dead_letters, self.serving)
+        lane = EventLane(*outputs, fail_on_invalid, clock)
+        return ingest_events(messages, lane, f"{self.root}/events/checkpoint", every)
+
+    def upload_lane(self, bucket: Bucket) -> UploadLane:
+        """Refused files go to a folder bucket's own rejected folder, or else to the platform's."""
+        rejected_root = bucket.root if isinstance(bucket, FolderBucket) else self.root
+        return UploadLane(bucket, self.staging.uploads, f"{self.root}/uploads", rejected_root)
+
     def load_all_lanes(self, sources: Sources, clock: Clock) -> None:
         """Load what has come by each lane, side by side. A rerun loads nothing twice."""
         in_parallel(
             self.spark,
-            lambda: self._start_events(sources, clock).awaitTermination(),
-            lambda: self._upload_lane(sources).ingest(clock.uploads),
+            lambda: self.start_events(sources.messages, clock=clock.events).awaitTermination(),
+            lambda: self.upload_lane(sources.bucket).ingest(clock.uploads),
             lambda: ingest_snapshot(sources.database, self.staging.batch, clock.snapshot),
         )
 
@@ -92,12 +110,12 @@ class Platform:
         Events stream in all the time, also during a refresh. Before each refresh, new uploads are
         loaded, and the database if its snapshot is due. Closing the iterator stops the stream.
         """
-        events = self._start_events(sources, Clock(), pace.events_every)
+        events = self.start_events(sources.messages, pace.events_every)
         snapshot_due = time.monotonic()
         try:
             for refresh_no in itertools.count(1):
                 started = time.monotonic()
-                loads = [self._upload_lane(sources).ingest]
+                loads = [self.upload_lane(sources.bucket).ingest]
                 if started >= snapshot_due:
                     loads.append(lambda: ingest_snapshot(sources.database, self.staging.batch))
                     snapshot_due = started + pace.snapshot_every.total_seconds()
@@ -112,13 +130,3 @@ class Platform:
                     return
         finally:
             events.stop()
-
-    def _start_events(
-        self, sources: Sources, clock: Clock, every: str | None = None
-    ) -> StreamingQuery:
-        outputs = (self.staging.streaming, self.dead_letters, self.serving)
-        lane = EventLane(*outputs, clock=clock.events)
-        return ingest_events(sources.messages, lane, f"{self.root}/events/checkpoint", every)
-
-    def _upload_lane(self, sources: Sources) -> UploadLane:
-        return UploadLane(sources.bucket, self.staging.uploads, f"{self.root}/uploads", self.root)

@@ -1,8 +1,10 @@
 """The load of senders' CSV files, all or nothing per file."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderlake.lanes.uploads import gate_files, judge_records, stage_uploads
+from orderlake.functions.times import SECOND, shifted
+from orderlake.lanes.uploads import gate_files, judge_files, judge_records, stage_uploads
 from orderlake.schema import AMOUNT, INSTANT, LONG, TEXT, record
 from orderlake.session import in_parallel, saved
 from orderlake.sinks.quarantine import quarantine_files, rejected_files
@@ -59,6 +61,7 @@ class UploadLane:
     def _finish(self, step: Step, clock: Column | None) -> DataFrame:
         records = self._records.read()
         verdicts = saved(gate_files(records))
+        clock = _now_in_order_of_arrival(verdicts) if clock is None else clock
         in_parallel(
             self.staging.spark,
             lambda: self.staging.append(stage_uploads(records, verdicts, clock), step),
@@ -80,12 +83,20 @@ def quarantine_uploads(bucket: Bucket, ledger: Table, rejected_root: str) -> Dat
     ``ledger`` is this job's own, not a lane's. It is written last, so a rerun after a stop finishes
     the remaining files.
     """
-    verdicts = saved(gate_files(judge_records(unseen_files(bucket, ledger))))
+    verdicts = saved(judge_files(unseen_files(bucket, ledger)))
     _set_aside(verdicts, bucket, ledger, rejected_root)
     ledger.append(verdicts)
     return rejected_files(ledger.read())
 
 
+def _now_in_order_of_arrival(files: DataFrame) -> Column:
+    """The real time, with the files of a load spread over a second so that later ones win merges."""
+    arrival = F.unix_micros("finalized_at")
+    first, last = files.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
+    turn = (arrival - first) * (SECOND / max(last - first, 1))
+    return shifted(F.current_timestamp(), turn.cast("long"))
+
+
 def _set_aside(verdicts: DataFrame, bucket: Bucket, ledger: Table, root: str) -> None:
     """Quarantine the newly refused files, except where a later file has their place already."""
     staying = rejected_files(ledger.read().unionByName(verdicts))

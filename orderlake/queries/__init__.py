@@ -12,14 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.queries import audits, ingest, live, predictions, reports, upkeep, warehouse
+from orderlake.queries import audits, ingest, live, predictions, reports, steps, upkeep, warehouse
 
 
 def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All public functions of this package's modules."""
     return {
         name: function
-        for module in (ingest, warehouse, upkeep, audits, reports, live, predictions)
+        for module in (ingest, warehouse, steps, upkeep, audits, reports, live, predictions)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,12 +1,7 @@
 WITH fresh AS (
-    SELECT * REPLACE (trim(region, ' ') AS region), quantity * unit_price::DECIMAL(20, 2) AS order_total
-    FROM db_orders
-    WHERE order_id IS NOT NULL AND quantity > 0 AND unit_price >= 0
-    QUALIFY row_number() OVER (
-        PARTITION BY order_id
-        ORDER BY updated_at DESC, product_id DESC, quantity DESC, order_status DESC,
-            customer_id DESC, unit_price DESC, created_at DESC, db_orders.region DESC
-    ) = 1
+    SELECT * REPLACE (trim(region, ' ') AS region),
+        quantity * unit_price::DECIMAL(20, 2) AS order_total
+    FROM latest_versions
 ), compared AS (
     SELECT order_id,
         CASE WHEN o.order_id IS NULL THEN 'added' WHEN n.order_id IS NULL THEN 'removed'

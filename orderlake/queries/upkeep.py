@@ -29,7 +29,8 @@ def merge_orders_incremental(
 ) -> DataFrame:
     """The change feed of upserting each later portion of staging into the merged orders."""
     feed = ChangeFeed(spark, scratch_folder(spark, "change-feed"))
-    return _follow_increments(DataFolder(spark, data_dir), feed, earlier_runs)
+    _merge_increments(DataFolder(spark, data_dir), feed, earlier_runs)
+    return feed.log.read()
 
 
 def refresh_sales_incremental(
@@ -37,7 +38,8 @@ def refresh_sales_incremental(
 ) -> DataFrame:
     """The old and new totals of each day and region that rows loaded since the last run change."""
     sales = RestatedSales(spark, scratch_folder(spark, "sales"))
-    return _follow_increments(DataFolder(spark, data_dir), sales, [last_run]).drop("increment")
+    _merge_increments(DataFolder(spark, data_dir), sales, [last_run])
+    return sales.log.read().drop("increment")
 
 
 def backfill_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +84,8 @@ def prune_superseded_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.prune_superseded(DataFolder(spark, data_dir).seed(staging))
 
 
-def _follow_increments(
-    data: DataFolder, follower: Follower, earlier_runs: Sequence[datetime]
-) -> DataFrame:
+def _merge_increments(data: DataFolder, follower: Follower, ends: Sequence[datetime]) -> None:
     orders = merged_orders_table(data.spark, scratch_folder(data.spark, "orders"))
     staged = data.staged()
-    for until in (*earlier_runs, None):
+    for until in (*ends, None):
         merge_increment(staged, orders, [follower], until)
-    return follower.log.read()

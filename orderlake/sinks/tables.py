@@ -22,7 +22,7 @@ from orderlake.storage import Location
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_WRITE = "write_id="
+_WRITE_ID = "write_id"
 _SMALL_INPUT_BYTES = 16 * 2**20
 
 
@@ -81,6 +81,17 @@ class Table:
         state = self._state(version)
         return self._scan(state["folders"], self._schema_of(state))
 
+    def stream(self, **options: str) -> DataFrame:
+        """Every row that is ever written, as a stream. Retries and rewrites deliver rows again."""
+        Location(self.spark, self._data).create_folder()
+        reader = self.spark.readStream.schema(self.schema).options(**options)
+        rows = reader.parquet(self._data, recursiveFileLookup=True)
+        if not self.partition_by:
+            return rows
+        # A stream discovers partition columns only at its start, when the table may be empty.
+        value = F.regexp_extract("_metadata.file_path", "=([^/]*)/[^/]*$", 1)
+        return rows.withColumn(self.partition_by, value.cast(self.schema[self.partition_by].dataType))
+
     def folders(self, version: int | None = None) -> list[str]:
         """The Parquet folders that hold a version, for tools that read them directly."""
         return [self._locate(folder) for folder in self._state(version)["folders"]]
@@ -97,13 +108,19 @@ class Table:
     def has(self, step: Step | None) -> bool:
         return step is not None and _is_done(step, self._state())
 
-    def rows_of(self, step: Step) -> DataFrame:
-        """The rows that a job's last step wrote, also when that step is being replayed."""
-        state = self._state()
-        recorded = state["steps"][step.job]
+    def version_before(self, step: Step) -> int:
+        """The version that a job's last step found, also when that step is being replayed."""
+        recorded = self._state()["steps"][step.job]
         if recorded["number"] != step.number:
             raise ValueError(f"step {step.number} is not the last one that reached {self.path}")
-        return self._scan(recorded["folders"], self._schema_of(state))
+        return recorded["version"] - 1
+
+    def rows_of(self, step: Step) -> DataFrame:
+        """The rows that a job's last step wrote."""
+        version = self.version_before(step)
+        before, after = self._state(version), self._state(version + 1)
+        added = sorted(set(after["folders"]).difference(before["folders"]))
+        return self._scan(added, self._schema_of(after))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         if not self.has(step):
@@ -156,15 +173,13 @@ class Table:
     def _publish(
         self, schema: StructType, change: Callable[[list[str]], list[str]], step: Step | None = None
     ) -> None:
-        def successor(state: dict | None) -> dict:
-            state = state or _absent()
+        def successor(version: int) -> dict:
+            state = self._state(version - 1)
             if step and _is_done(step, state):
                 return state
-            folders, steps = change(state["folders"]), state["steps"]
             if step:
-                added = sorted(set(folders).difference(state["folders"]))
-                steps[step.job] = {"number": step.number, "position": step.position, "folders": added}
-            return {"schema": schema.jsonValue(), "folders": folders, "steps": steps}
+                state["steps"][step.job] = step._asdict() | {"version": version}
+            return state | {"schema": schema.jsonValue(), "folders": change(state["folders"])}
 
         self._versions.publish(successor)
 
@@ -190,7 +205,7 @@ class Table:
         parts = [self.spark.read.schema(schema).parquet(f) for f in folders if _is_adopted(f)]
         if own := [self._locate(folder) for folder in folders if not _is_adopted(folder)]:
             reader = self.spark.read.schema(schema).option("basePath", self._data)
-            parts.append(reader.parquet(*own).drop(_WRITE.rstrip("=")))
+            parts.append(reader.parquet(*own).drop(_WRITE_ID))
         if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).where(F.lit(False))
@@ -203,7 +218,7 @@ class Table:
         """Write rows where no reader looks yet, and return their folders."""
         if self.schema:
             rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        folder = f"{_WRITE}w{uuid.uuid4().hex}"
+        folder = f"{_WRITE_ID}=w{uuid.uuid4().hex}"
         target = self._locate(folder)
         if not self.partition_by:
             clustered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
@@ -241,7 +256,7 @@ def _absent() -> dict:
 
 
 def _is_adopted(folder: str) -> bool:
-    return not folder.startswith(_WRITE)
+    return not folder.startswith(f"{_WRITE_ID}=")
 
 
 def _is_done(step: Step, state: dict) -> bool:

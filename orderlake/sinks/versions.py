@@ -37,12 +37,12 @@ class Versions:
         number = self.latest() if number is None else number
         return json.loads(self._file(number).read_text()) if number else None
 
-    def publish(self, successor: Callable[[dict | None], dict]) -> int:
-        """Publish ``successor(current document)``, anew if another writer got there first."""
+    def publish(self, document: Callable[[int], dict]) -> int:
+        """Publish ``document(next number)``, anew if another writer takes that number first."""
         for _ in range(_ATTEMPTS):
-            number = self.latest()
-            if self._file(number + 1).create_text(json.dumps(successor(self.read(number)))):
-                return number + 1
+            number = self.latest() + 1
+            if self._file(number).create_text(json.dumps(document(number))):
+                return number
         raise OSError(f"could not publish a new version in {self._folder}")
 
     def _file(self, number: int) -> Location:

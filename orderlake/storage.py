@@ -57,6 +57,9 @@ class Location:
                 stream.close()
             return not self.exists() and self._fs.rename(draft, self._path)
 
+    def create_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def new_temporary_folder(self, prefix: str) -> str:
         """Create a subfolder with a fresh name that lasts until the application ends."""
         folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")

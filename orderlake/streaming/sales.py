@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.session import saved
 from orderlake.sinks.tables import Step
 from orderlake.streaming.batches import LiveView
 from orderlake.warehouse.incremental import (
-    changed_orders,
     daily_sales_table,
     merged_orders_table,
     order_changes,
@@ -26,10 +24,8 @@ class DailySales(LiveView):
         self.totals = daily_sales_table(spark, f"{folder}/daily_sales_by_region")
 
     def update(self, batch: DataFrame, step: Step) -> None:
-        changes = saved(order_changes(batch, self.orders))
-        # The orders go last: until then, a replay still finds the rows that are to be taken back.
-        self.totals.append(sales_deltas(changes), step)
-        self.orders.append(changed_orders(changes), step)
+        self.orders.upsert(batch, step)
+        self.totals.append(sales_deltas(order_changes(self.orders, step)), step)
 
     def read(self) -> DataFrame:
         return self.totals.read()

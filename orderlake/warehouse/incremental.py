@@ -7,6 +7,7 @@ from orderlake.functions.rules import is_sale
 from orderlake.operators.joins import null_safe_join
 from orderlake.schema import AMOUNT, DATE, LONG, STAGED_ORDER, TEXT, record
 from orderlake.sinks.keyed import KeyedTable, net_totals, totals_table
+from orderlake.sinks.tables import Step
 from orderlake.warehouse.merge import BY_INGEST, latest_by_ingest
 from orderlake.warehouse.sales import SALES_MEASURES
 
@@ -21,25 +22,24 @@ def daily_sales_table(spark: SparkSession, path: str) -> KeyedTable:
     return totals_table(spark, path, _DAILY_SALES, SALES_MEASURES)
 
 
-def order_changes(arrived: DataFrame, orders: KeyedTable) -> DataFrame:
-    """For each order among the ``arrived`` rows, its merged row ``before`` and ``after`` them.
+def order_changes(orders: KeyedTable, step: Step) -> DataFrame:
+    """For each order that the last ``step`` upserted, its merged row ``before`` and ``after``.
 
-    Both are structs; ``before`` is null for a new order. Only those orders' stored rows are merged.
+    Both are structs; ``before`` is null for a new order. The stored rows are narrowed to those
+    orders before any are merged, without a shuffle as long as the upsert is small.
     """
     version = F.struct(*BY_INGEST)
-    newest = latest_by_ingest(arrived).select("order_id", version.alias("newest"))
-    stored = orders.read_uncombined().select("order_id", version.alias("before"))
-    paired = null_safe_join(newest, stored, ["order_id"], "left")
-    if len(orders.folders()) > 1:
-        paired = paired.groupBy("order_id").agg(
-            F.first("newest").alias("newest"), F.max("before").alias("before")
-        )
-    return paired.select("order_id", "before", F.greatest("before", "newest").alias("after"))
-
-
-def changed_orders(changes: DataFrame) -> DataFrame:
-    """The rows to upsert into the merged orders."""
-    return changes.where(~F.col("after").eqNullSafe(F.col("before"))).select("order_id", "after.*")
+    arrived = orders.rows_of(step)
+    earlier = orders.read_keys(
+        lambda rows: null_safe_join(rows, arrived.select("order_id"), ["order_id"], "semi"),
+        orders.version_before(step),
+    )
+    return null_safe_join(
+        arrived.select("order_id", version.alias("arrived")),
+        earlier.select("order_id", version.alias("before")),
+        ["order_id"],
+        "left",
+    ).select("order_id", "before", F.greatest("before", "arrived").alias("after"))
 
 
 def sales_deltas(changes: DataFrame) -> DataFrame:

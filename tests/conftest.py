@@ -47,6 +47,9 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
+    """The sample data in an ordinary session, and the awkward data planned as if it were huge."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(request.param)
 
 
@@ -62,3 +65,30 @@ def stop_before_commit(monkeypatch):
         monkeypatch.setattr(table, "_publish", fail_once)
 
     return arm
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch, settings) -> None:
+    """Take the paths of large data: no lookup is broadcast, and small partitions are not merged."""
+    monkeypatch.setattr("orderlake.operators.joins.BROADCAST_BYTES", -1)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

@@ -21,6 +21,10 @@ def greatest(rows: Iterable[dict], *ranking: str) -> dict:
     return max(rows, key=lambda row: [(row[name] is not None, row[name]) for name in ranking])
 
 
+def text(value) -> str | None:
+    return value if isinstance(value, str | None) else json.dumps(value, separators=",:")
+
+
 def integer(value) -> int | None:
     if isinstance(value, str):
         value = int(value) if re.fullmatch(r"[+-]?[0-9]+", value.strip()) else None
@@ -41,11 +45,11 @@ def total(quantity: int | None, unit_price: Decimal | None) -> Decimal | None:
     return _rounded(_EXACT.multiply(quantity, unit_price), 2)
 
 
-def instant(text) -> datetime | None:
-    if not (isinstance(text, str) and re.fullmatch(_ISO, text, re.ASCII)):
+def instant(value) -> datetime | None:
+    if not (isinstance(value, str) and re.fullmatch(_ISO, value, re.ASCII)):
         return None
     try:
-        parsed = datetime.fromisoformat(text)
+        parsed = datetime.fromisoformat(value)
     except ValueError:
         return None
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -200,9 +204,6 @@ def _absent(required: Sequence[str], present: Iterable[str]) -> str:
 
 
 def _converted(sent: dict, lane: str) -> dict:
-    def text(value) -> str | None:
-        return value if isinstance(value, str | None) else json.dumps(value, separators=",:")
-
     quantity, unit_price = integer(sent["quantity"]), price(sent["unit_price"])
     created_at = instant(sent["created_at"])
     return {name: text(sent[name]) for name in _TEXTS} | {

@@ -3,7 +3,8 @@
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
-from orderlake.queries import audits, ingest, live, upkeep
+from orderlake.queries import audits, ingest, live, steps, upkeep
+from orderlake.schema import EVENT_KEYS
 from tests.support import plain
 from tests.support.rows import assert_same_rows, grouped, stored_rows, to_dicts, values
 
@@ -38,6 +39,15 @@ def test_validate_events(spark, data_dir):
     assert_same_rows(ingest.validate_events(spark, data_dir), plain.messages(data_dir))
 
 
+def test_decode_events(spark, data_dir):
+    expected = []
+    for message in plain.messages(data_dir):
+        members = dict.fromkeys(EVENT_KEYS) | (message["members"] or {})
+        numbers = {"quantity": plain.integer, "unit_price": plain.price}
+        expected.append(message | {k: numbers.get(k, plain.text)(members[k]) for k in EVENT_KEYS})
+    assert_same_rows(steps.decode_events(spark, data_dir), expected)
+
+
 def test_ingest_events(spark, data_dir):
     started = datetime.now(UTC)
     staged = ingest.ingest_events(spark, data_dir)
@@ -71,6 +81,15 @@ def test_read_csv_by_header(spark, data_dir):
     assert_same_rows(ingest.read_csv_by_header(spark, data_dir), expected)
 
 
+def test_check_headers(spark, data_dir):
+    faults = ("bad_encoding", "no_header", "missing_columns")
+    expected = (
+        file | {"file_fault": file["verdict"] if file["verdict"] in faults else None}
+        for file in plain.uploads(data_dir)
+    )
+    assert_same_rows(steps.check_headers(spark, data_dir), expected)
+
+
 def test_gate_upload_files(spark, data_dir):
     assert_same_rows(ingest.gate_upload_files(spark, data_dir), plain.uploads(data_dir))
 
