@@ -1,4 +1,4 @@
-"""Customers' histories. A guest account may hold much of the data, so none is sorted in one task."""
+"""Customers' histories. A guest account may hold much of the data, so no task gets one whole."""
 
 from fractions import Fraction
 
@@ -13,7 +13,8 @@ from orderlake.operators.quantiles import exact_quantiles
 from orderlake.operators.ranking import top_per_key
 from orderlake.operators.sequences import Sequences
 from orderlake.session import saved
-from orderlake.warehouse.sales import customer_sales
+from orderlake.warehouse.merge import latest_by_ingest
+from orderlake.warehouse.sales import customer_lifetime_value, customer_sales
 
 _SHOWN = ("order_id", "product_id", "order_status", "order_total", "region", "created_at")
 
@@ -21,12 +22,13 @@ _SHOWN = ("order_id", "product_id", "order_status", "order_total", "region", "cr
 def recent_orders(orders: DataFrame, count: int = 5) -> DataFrame:
     """Each customer's latest orders of any status. Orders of one day do not hide each other."""
     latest_first = [F.desc_nulls_last("created_at"), F.desc_nulls_last("order_id")]
-    recent = top_per_key(orders.where(is_given("customer_id")), ["customer_id"], latest_first, count)
+    known = orders.where(is_given("customer_id"))
+    recent = top_per_key(known, ["customer_id"], latest_first, count)
     return recent.select("customer_id", "position", *_SHOWN)
 
 
 def order_sequence(orders: DataFrame) -> DataFrame:
-    """Each sale's place in its customer's history, the days since the last, and the value so far."""
+    """Each sale's place in its customer's history, days since the last, and the value so far."""
     in_turn = ["order_date", "created_at", "order_id"]
     sales = customer_sales(orders).select("customer_id", *in_turn, "order_total")
     history = Sequences.of(sales, ["customer_id"], in_turn).running(
@@ -98,7 +100,8 @@ def rfm_scores(orders: DataFrame, levels: int = 5) -> DataFrame:
     }
     shares = {f"bound_{level}": Fraction(level, levels) for level in range(1, levels)}
     stacked = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    bounds = {row.score: row for row in exact_quantiles(stacked, ["score"], "merit", shares).collect()}
+    quantiles = exact_quantiles(stacked, ["score"], "merit", shares)
+    bounds = {row.score: row for row in quantiles.collect()}
 
     def score(name: str) -> Column:
         exceeded = (merits[name] > bounds[name][bound] for bound in shares if bounds)
@@ -108,12 +111,45 @@ def rfm_scores(orders: DataFrame, levels: int = 5) -> DataFrame:
 
 
 def identity_groups(staged: DataFrame) -> DataFrame:
-    """Customer ids grouped by chains of shared orders; a group is named by its least id.
+    """Customer ids grouped by chains of shared orders; a group is named by its least id."""
+    aliases = _aliases(staged)
+    sizes = aliases.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    members = lookup_join(aliases, sizes, ["group_id"]).unionByName(
+        sizes.withColumn("customer_id", F.col("group_id"))
+    )
+    return (
+        staged.where(is_given("customer_id"))
+        .select("customer_id")
+        .distinct()
+        .join(members, "customer_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
+        .fillna({"group_size": 1})
+    )
+
+
+def identity_lifetime_value(staged: DataFrame) -> DataFrame:
+    """Lifetime value per group of :func:`identity_groups`; ``buying_ids`` of it have sales."""
+    return (
+        customer_lifetime_value(latest_by_ingest(staged))
+        .where(is_given("customer_id"))
+        .join(_aliases(staged), "customer_id", "left")
+        .groupBy(F.coalesce("group_id", "customer_id").alias("group_id"))
+        .agg(
+            F.count("*").alias("buying_ids"),
+            F.sum("order_count").alias("order_count"),
+            sum_amount("lifetime_value").alias("lifetime_value"),
+            F.min("first_order_date").alias("first_order_date"),
+            F.max("last_order_date").alias("last_order_date"),
+        )
+    )
+
+
+def _aliases(staged: DataFrame) -> DataFrame:
+    """``(customer_id, group_id)`` for the ids that are not the least of their group.
 
     An order links each of its ids to the least of them, not to each other.
     """
-    named = staged.where(is_given("customer_id")).select("order_id", "customer_id")
-    claims = named.where(is_given("order_id"))
+    claims = staged.where(is_given("order_id") & is_given("customer_id"))
     disputed = saved(
         claims.groupBy("order_id")
         .agg(F.min("customer_id").alias("least"), F.max("customer_id").alias("greatest"))
@@ -121,15 +157,4 @@ def identity_groups(staged: DataFrame) -> DataFrame:
         .drop("greatest")
     )
     links = lookup_join(claims, disputed, ["order_id"]).select("customer_id", "least")
-    followers = component_roots(links).toDF("customer_id", "group_id")
-    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    members = lookup_join(followers, sizes, ["group_id"]).unionByName(
-        sizes.withColumn("customer_id", F.col("group_id"))
-    )
-    return (
-        named.select("customer_id")
-        .distinct()
-        .join(members, "customer_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
-        .fillna({"group_size": 1})
-    )
+    return component_roots(links).toDF("customer_id", "group_id")

@@ -12,7 +12,6 @@ from orderlake.operators.quantiles import exact_quantiles
 from orderlake.operators.ranking import greatest_per_key, top_per_key
 from orderlake.operators.sequences import Sequences
 from orderlake.schema import CANCELLED, DELIVERED, PLACED, SHIPPED
-from orderlake.session import saved
 
 
 def is_placement() -> Column:
@@ -31,12 +30,13 @@ def status_history(staged: DataFrame) -> DataFrame:
     """
     known = staged.where(is_given("order_id")).dropna(subset=["updated_at", "order_status"])
     statuses = greatest_per_key(known, ["order_id", "updated_at"], ["ingested_at", "order_status"])
-    valid_from = F.col("updated_at").alias("valid_from")
+    statuses = statuses.select("order_id", "order_status", "updated_at")
     return (
-        Sequences.of(statuses.select("order_id", "order_status", valid_from), ["order_id"], ["valid_from"])
+        Sequences.of(statuses, ["order_id"], ["updated_at"], like=staged)
         .changes_of("order_status")
-        .running(totals={"version_no": F.lit(1)}, following={"valid_to": F.col("valid_from")})
+        .running(totals={"version_no": F.lit(1)}, following={"valid_to": F.col("updated_at")})
         .to_frame()
+        .withColumnRenamed("updated_at", "valid_from")
         .select("order_id", "version_no", "order_status", "valid_from", "valid_to")
     )
 
@@ -46,9 +46,10 @@ def status_transitions(events: DataFrame) -> DataFrame:
 
     An order's last status moves to null.
     """
-    distinct = events.where(is_given("order_id")).select("order_id", "updated_at", "order_status")
+    in_turn = ["updated_at", "order_status"]
+    distinct = events.where(is_given("order_id")).select("order_id", *in_turn).distinct()
     moves = (
-        Sequences.of(distinct.distinct(), ["order_id"], ["updated_at", "order_status"])
+        Sequences.of(distinct, ["order_id"], in_turn, like=events)
         .changes_of("order_status")
         .running(following={"to_status": F.col("order_status"), "moved_at": F.col("updated_at")})
         .to_frame()

@@ -58,9 +58,8 @@ def abc_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
         .otherwise("C")
     )
     share = F.when(earns, through.cast("double") / total.cast("double"))
-    return ranked.to_frame().select(
-        "product_id", "units", "revenue", share.alias("cumulative_share"), abc_class.alias("abc_class")
-    )
+    classes = (share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    return ranked.to_frame().select("product_id", "units", "revenue", *classes)
 
 
 def price_against_list(orders: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
-"""What producers really send, which the loader hides by ignoring unknown keys."""
+"""What producers really send, how late they send it, and what never comes."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.json_text import member_types, utf8_text
+from orderlake.functions.rules import is_given, sum_amount
+from orderlake.functions.times import HOUR, elapsed, period_no
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.projection import with_costly_columns
+from orderlake.schema import DELIVERED, PLACED, SHIPPED, STREAMING
 from orderlake.session import saved
+from orderlake.warehouse.merge import Lanes, with_lane
 
 
 def event_schema_drift(messages: DataFrame) -> DataFrame:
@@ -43,3 +50,56 @@ def event_schema_drift(messages: DataFrame) -> DataFrame:
         .withColumn("share", F.col("messages") / all_messages)
         .select("key_name", "value_type", "messages", "share", "first_seen", "last_seen")
     )
+
+
+def watermark_losses(lanes: Lanes, delays: Sequence[int] = (1, 6, 24, 72, 168, 720)) -> DataFrame:
+    """Per lane and delay in hours, the rows that a consumer with such a watermark would drop.
+
+    The consumer is taken to run hourly, with its watermark that far behind the latest change it
+    has seen in earlier hours. One row dated in the future can thus cost many punctual ones.
+    """
+    rows = with_lane(lanes).withColumn("hour", period_no("ingested_at", HOUR))
+    earlier = Window.partitionBy("lane").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("lane", "hour").agg(F.max("updated_at").alias("seen"))
+    progress = saved(hours.withColumn("seen", F.max("seen").over(earlier)))
+    dropped = F.col("hours_behind") > F.col("delay_hours")
+    return (
+        lookup_join(rows, progress, ["lane", "hour"])
+        .groupBy("lane", F.ceil(elapsed("updated_at", "seen") / HOUR).alias("hours_behind"))
+        .agg(F.count("*").alias("rows"), F.sum("order_total").alias("total"))
+        .withColumn("delay_hours", F.explode(F.lit(list(delays))))
+        .groupBy("lane", "delay_hours")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(dropped, F.col("rows")).otherwise(0)).alias("dropped_rows"),
+            sum_amount(F.when(dropped, F.col("total"))).alias("dropped_total"),
+        )
+    )
+
+
+def lost_events(lanes: Lanes) -> DataFrame:
+    """Events that an order's other events imply but that never came, to ask the producer for.
+
+    Any event implies a placement, and a delivery implies a shipment. ``known_elsewhere`` says
+    whether another lane has seen the order in that status.
+    """
+    status, by_stream = F.col("order_status"), F.col("lane") == STREAMING
+    implied_by = {PLACED: by_stream, SHIPPED: by_stream & (status == DELIVERED)}
+    steps = (
+        F.struct(
+            F.lit(step).alias("lost_status"),
+            (F.count_if(~by_stream & (status == step)) > 0).alias("known_elsewhere"),
+            F.min(F.when(evidence, F.col("updated_at"))).alias("due_before"),
+            (F.count_if(by_stream & (status == step)) > 0).alias("came"),
+        )
+        for step, evidence in implied_by.items()
+    )
+    return (
+        with_lane(lanes)
+        .where(is_given("order_id"))
+        .groupBy("order_id")
+        .agg(F.array(*steps).alias("steps"))
+        .select("order_id", F.inline("steps"))
+        .where(F.col("due_before").isNotNull() & ~F.col("came"))
+        .drop("came")
+    )

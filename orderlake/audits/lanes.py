@@ -1,58 +1,44 @@
-"""How the lanes compare with each other. Rows without an order id cannot be matched and are left."""
+"""How the lanes compare with each other. Orders can be matched only if they have an id."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.rules import all_that_apply, amount, is_given, is_sale, sum_amount
+from orderlake.functions.rules import all_that_apply, amount, is_given, is_sale
 from orderlake.lanes.events import is_valid, judge_events
 from orderlake.lanes.snapshot import is_loadable, stage_snapshot
 from orderlake.lanes.uploads import judge_files
 from orderlake.schema import BATCH, STREAMING, UPLOAD
 from orderlake.warehouse.merge import BY_INGEST, BY_UPDATE, Lanes, union_sources, with_lane
 
+_TALLY = ("received", "passed", "staged", "total")
 _COMPARED = ("customer_id", "product_id", "quantity", "unit_price", "order_status", "region")
 _PRESENCE = {"in_batch": BATCH, "in_streaming": STREAMING, "in_uploads": UPLOAD}
 
 
 def row_reconciliation(extract: DataFrame, messages: DataFrame, objects: DataFrame) -> DataFrame:
     """Per lane, every raw record as refused, superseded by a later version, or staged."""
-
-    def tally(lane: str, rows: DataFrame, **figures: Column) -> DataFrame:
-        counts = (figures.get(name, F.lit(0)).alias(name) for name in ("received", "passed", "staged"))
-        return rows.agg(F.lit(lane).alias("lane"), *counts, figures["total"].alias("total"))
-
-    everything, valid, loaded = F.count("*"), F.count_if(is_valid()), F.sum("rows_loaded")
-    tallies = union_sources(
-        tally(BATCH, extract, received=everything, passed=F.count_if(is_loadable()), total=F.lit(0)),
-        tally(BATCH, stage_snapshot(extract), staged=everything, total=F.sum("order_total")),
-        tally(
-            STREAMING,
-            judge_events(messages),
-            received=everything,
-            passed=valid,
-            staged=valid,
-            total=F.sum(F.when(is_valid(), F.col("order_total"))),
-        ),
-        tally(
-            UPLOAD,
-            judge_files(objects),
-            received=F.sum("records"),
-            passed=loaded,
-            staged=loaded,
-            total=F.sum("loaded_total"),
-        ),
-    )
-    received, passed, staged = (
-        F.coalesce(F.sum(name), F.lit(0)) for name in ("received", "passed", "staged")
-    )
-    return tallies.groupBy("lane").agg(
-        received.alias("received"),
-        (received - passed).alias("refused"),
-        (passed - staged).alias("superseded"),
-        staged.alias("staged"),
-        sum_amount("total").alias("staged_total"),
+    versions = extract.agg(F.count("*"), F.count_if(is_loadable()), F.lit(0), F.lit(0))
+    orders = stage_snapshot(extract).agg(F.lit(0), F.lit(0), F.count("*"), F.sum("order_total"))
+    valid, valid_total = F.count_if(is_valid()), F.sum(F.when(is_valid(), F.col("order_total")))
+    events = judge_events(messages).agg(F.count("*"), valid, valid, valid_total)
+    loaded = F.sum("rows_loaded")
+    files = judge_files(objects).agg(F.sum("records"), loaded, loaded, F.sum("loaded_total"))
+
+    parts = [(BATCH, versions), (BATCH, orders), (STREAMING, events), (UPLOAD, files)]
+    tallies = (part.toDF(*_TALLY).withColumn("lane", F.lit(lane)) for lane, part in parts)
+    received, passed, staged, total = (F.zeroifnull(F.sum(name)) for name in _TALLY)
+    return (
+        union_sources(*tallies)
+        .groupBy("lane")
+        .agg(
+            received.alias("received"),
+            (received - passed).alias("refused"),
+            (passed - staged).alias("superseded"),
+            staged.alias("staged"),
+            amount(total).alias("staged_total"),
+        )
     )
 
 
@@ -75,14 +61,14 @@ def lane_conflicts(lanes: Lanes) -> DataFrame:
     """Orders on which the lanes' last loaded rows disagree, and in which columns."""
     last_rows = (_greatest(BY_INGEST, among=F.col("lane") == lane) for lane in lanes)
     views = F.col("views")
-    differing = all_that_apply({name: F.size(F.array_distinct(views[name])) > 1 for name in _COMPARED})
+    differs = {name: F.size(F.array_distinct(views[name])) > 1 for name in _COMPARED}
     return (
         _per_order(lanes, F.array_compact(F.array(*last_rows)).alias("views"))
         .where(F.size(views) > 1)
         .select(
             "order_id",
             F.size(views).alias("lanes"),
-            differing.alias("differing"),
+            all_that_apply(differs).alias("differing"),
             F.array_min(views["order_total"]).alias("min_total"),
             F.array_max(views["order_total"]).alias("max_total"),
         )

@@ -1,11 +1,35 @@
 """Where the serving table, the star schema and the regional reports mislead their readers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.rules import first_that_applies, is_sale, strip_blanks, sum_amount
+from orderlake.functions.rules import (
+    first_that_applies,
+    is_given,
+    is_sale,
+    strip_blanks,
+    sum_amount,
+)
+from orderlake.functions.times import month_of
+from orderlake.sinks.keyed import net_totals, taken_back
+from orderlake.warehouse.merge import BY_INGEST, union_sources
 from orderlake.warehouse.sales import sales_by
 
+# The key of each warehouse table.
+_KEYS = {
+    "orders_enriched": ["order_id"],
+    "fact_orders": ["order_id"],
+    "dim_product": ["product_id"],
+    "top_products_by_revenue": ["product_id"],
+    "customer_lifetime_value": ["customer_id"],
+    "dim_customer": ["customer_id"],
+    "daily_sales_by_region": ["order_date", "region"],
+    "agg_daily_sales": ["order_date"],
+}
+_SUMS_OF_FACTS = ("dim_customer", "daily_sales_by_region", "agg_daily_sales")
+
 
 def serving_key_collisions(staged_events: DataFrame) -> DataFrame:
     """Per day, the orders that lookups miss because a serving key holds only one order."""
@@ -29,13 +53,15 @@ def star_integrity(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Facts and catalog are grouped together by id instead of being joined, so a hot id is harmless.
     """
-    references = F.stack(
+    foreign_keys = F.stack(
         F.lit(2),
         *(F.lit("customer"), "customer_id", is_sale(F.col("order_status"))),
         *(F.lit("product"), "product_id", F.lit(False)),
     ).alias("dimension", "id_value", "listed")
-    facts = orders.select(references, "order_total", F.lit(True).alias("is_fact"))
-    products = catalog.selectExpr("'product' AS dimension", "product_id AS id_value", "true AS listed")
+    facts = orders.select(foreign_keys, "order_total", F.lit(True).alias("is_fact"))
+    products = catalog.selectExpr(
+        "'product' AS dimension", "product_id AS id_value", "true AS listed"
+    )
     ids = (
         facts.unionByName(products, allowMissingColumns=True)
         .groupBy("dimension", "id_value")
@@ -57,7 +83,7 @@ def star_integrity(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def region_spellings(orders: DataFrame) -> DataFrame:
-    """Each spelling of a region, with the most used one among those equal but for case and padding."""
+    """Each spelling of a region, with the most used of those equal but for case and padding."""
     spellings = sales_by(orders, "region").where(F.col("region").isNotNull())
     folded = F.lower(strip_blanks(F.col("region")))
     by_use = Window.partitionBy("folded").orderBy(F.desc("order_count"), "region")
@@ -65,3 +91,38 @@ def region_spellings(orders: DataFrame) -> DataFrame:
     return spellings.withColumn("folded", folded).select(
         "region", canonical.alias("canonical_region"), "order_count", "revenue"
     )
+
+
+def order_date_drift(staged: DataFrame) -> DataFrame:
+    """Sales by the month in which they began and the month in which the warehouse reports them.
+
+    Every event gives its order the event's own date, so a delivery can move a sale out of the
+    month in which it was placed.
+    """
+    orders = (
+        staged.where(is_given("order_id"))
+        .groupBy("order_id")
+        .agg(F.min("order_date").alias("first_date"), F.max(F.struct(*BY_INGEST)).alias("winner"))
+        .select("first_date", "winner.*")
+    )
+    began, reported = month_of("first_date"), month_of("order_date")
+    return sales_by(orders, began.alias("first_month"), reported.alias("reported_month"))
+
+
+def release_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Data tests of a warehouse release: per table and check, the number of keys that fail it.
+
+    No key may occur twice, and each summary must agree with the facts on every one of its keys.
+    """
+    measures = ["order_count", "revenue"]
+    failing = {
+        (name, "unique_key"): tables[name].groupBy(*key).count().where("count > 1")
+        for name, key in _KEYS.items()
+    }
+    for name in _SUMS_OF_FACTS:
+        recomputed = sales_by(tables["fact_orders"], *_KEYS[name]).drop("units")
+        stored = tables[name].withColumnRenamed("lifetime_value", "revenue")
+        both = recomputed.union(taken_back(stored, measures).select(*recomputed.columns))
+        failing[name, "agrees_with_facts"] = net_totals(both, measures)
+    counts = (keys.agg(*map(F.lit, check), F.count("*")) for check, keys in failing.items())
+    return union_sources(*(count.toDF("table_name", "check", "failing_keys") for count in counts))

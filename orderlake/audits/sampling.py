@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_given
-from orderlake.functions.times import month_of
+from orderlake.functions.times import order_month
 from orderlake.operators.joins import null_safe_join
 from orderlake.operators.ranking import top_per_key
 
@@ -17,7 +17,7 @@ def audit_sample(orders: DataFrame, per_stratum: int = 25) -> DataFrame:
     ``weight`` is how many orders each drawn one stands for.
     """
     population = orders.where(is_given("order_id")).select(
-        "order_id", "source", month_of("order_date").alias("order_month"), "order_status", "order_total"
+        "order_id", "source", order_month(), "order_status", "order_total"
     )
     drawn = top_per_key(population, _STRATUM, [F.sha2("order_id", 256)], per_stratum)
     sizes = population.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_size"))

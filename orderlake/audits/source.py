@@ -8,7 +8,13 @@ from orderlake.lanes.snapshot import stage_snapshot
 from orderlake.schema import SOURCE_COLUMNS, STATUSES
 
 # The longest text that the source table declares for each text column.
-MAX_LENGTHS = {"order_id": 36, "customer_id": 36, "product_id": 36, "order_status": 20, "region": 20}
+MAX_LENGTHS = {
+    "order_id": 36,
+    "customer_id": 36,
+    "product_id": 36,
+    "order_status": 20,
+    "region": 20,
+}
 
 _COMPARED = (
     "customer_id",

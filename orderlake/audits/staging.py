@@ -68,7 +68,7 @@ def ingest_outages(lanes: Lanes, longer_than_hours: int = 6) -> DataFrame:
 
 
 def ingest_lag(lanes: Lanes, late_after_seconds: int = 3600) -> DataFrame:
-    """Per lane and day of loading: the seconds from a change to its load. Quantiles are estimates."""
+    """Per lane and day of loading: seconds from a change to its load. Quantiles are estimates."""
     lag = floor_div(elapsed("updated_at", "ingested_at"), SECOND)
     percents = (50, 95, 99)
     quantiles = F.percentile_approx("lag", [p / 100 for p in percents], QUANTILE_ACCURACY)

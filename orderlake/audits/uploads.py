@@ -1,12 +1,13 @@
 """Reports for and about the senders of CSV files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import most_frequent
 from orderlake.functions.times import HOUR, elapsed, utc_date
 from orderlake.lanes.uploads import (
     FAULT_FIELDS,
+    check_headers,
     is_accepted,
     judge_records,
     record_faults,
@@ -14,12 +15,12 @@ from orderlake.lanes.uploads import (
 )
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.sequences import Sequences
-from orderlake.schema import UPLOAD_PREFIX
+from orderlake.schema import SOURCE_COLUMNS, UPLOAD_PREFIX
 from orderlake.session import saved
 
 
 def record_errors(objects: DataFrame) -> DataFrame:
-    """Every faulty field of every file with a usable header, so that one resend can fix them all."""
+    """Every faulty field of every file with a usable header, so one resend can fix them all."""
     findings = (
         F.when(applies, F.struct(F.lit(fault), F.col("sent")[FAULT_FIELDS[fault]]))
         .cast("struct<fault: string, field_value: string>")
@@ -33,16 +34,11 @@ def record_errors(objects: DataFrame) -> DataFrame:
 
 
 def sender_scorecard(verdicts: DataFrame) -> DataFrame:
-    """Per sender and week: files sent and refused, rows loaded, and the most frequent fault.
-
-    A sender is a folder directly below the upload folder.
-    """
-    path = F.substr("object_name", F.lit(len(UPLOAD_PREFIX) + 1))
-    sender = F.when(path.contains("/"), F.substring_index(path, "/", 1))
-    week_start = F.trunc(utc_date("finalized_at"), "week")
-    by_verdict = verdicts.groupBy(
-        sender.alias("sender"), week_start.alias("week_start"), "verdict"
-    ).agg(F.count("*").alias("files"), F.sum("rows_loaded").alias("rows_loaded"))
+    """Per sender and week: files sent and refused, rows loaded, and the most frequent fault."""
+    week_start = F.trunc(utc_date("finalized_at"), "week").alias("week_start")
+    by_verdict = verdicts.groupBy(_sender(), week_start, "verdict").agg(
+        F.count("*").alias("files"), F.sum("rows_loaded").alias("rows_loaded")
+    )
 
     refused = F.sum(F.when(is_accepted(), 0).otherwise(F.col("files")))
     return by_verdict.groupBy("sender", "week_start").agg(
@@ -54,6 +50,28 @@ def sender_scorecard(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def header_drift(objects: DataFrame) -> DataFrame:
+    """Per sender, the columns that its files lack or that the lane ignores, and when they did."""
+    required = F.lit(list(SOURCE_COLUMNS))
+    findings = F.create_map(
+        F.lit("ignored"),
+        F.array_except("header", required),
+        F.lit("missing"),
+        F.array_except(required, "header"),
+    )
+    return (
+        check_headers(objects)
+        .select(_sender(), "finalized_at", F.explode(findings).alias("finding", "names"))
+        .withColumn("column_name", F.explode("names"))
+        .groupBy("sender", "column_name", "finding")
+        .agg(
+            F.count("*").alias("files"),
+            F.min("finalized_at").alias("first_seen"),
+            F.max("finalized_at").alias("last_seen"),
+        )
+    )
+
+
 def refusal_followup(verdicts: DataFrame) -> DataFrame:
     """For each refused file, the next accepted file of its name, if any, and the tries between."""
     files = verdicts.select("object_id", "object_name", "finalized_at", "verdict")
@@ -106,3 +124,9 @@ def duplicate_files(objects: DataFrame) -> DataFrame:
             "size_bytes",
         )
     )
+
+
+def _sender() -> Column:
+    """The folder directly below the upload folder; null for a file that lies in none."""
+    path = F.substr("object_name", F.lit(len(UPLOAD_PREFIX) + 1))
+    return F.when(path.contains("/"), F.substring_index(path, "/", 1)).alias("sender")

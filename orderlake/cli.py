@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import queries
+from orderlake.audits.marts import release_checks
 from orderlake.lanes.uploads import is_accepted
 from orderlake.plans.events import publish_event_files
 from orderlake.plans.platform import Pace, Platform, Sources
@@ -92,6 +93,17 @@ def counts(spark: SparkSession, args: Namespace) -> DataFrame:
     return source_row_counts({name: table.read() for name, table in tables.items()})
 
 
+def check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run the data tests on the latest warehouse release."""
+    return release_checks(_platform(spark, args).warehouse.latest())
+
+
+def leftovers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List what a retention job may remove: superseded table folders and refused uploads."""
+    bucket = FolderBucket(args.bucket) if args.bucket else None
+    return _platform(spark, args).leftovers(args.keep_versions, bucket)
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run Spark SQL over the tables of the latest warehouse release."""
     for name, rows in _platform(spark, args).warehouse.latest().items():
@@ -144,6 +156,10 @@ def _parser() -> ArgumentParser:
     command(compact, _lake_arguments)
     command(prune, _lake_arguments).add_argument("--keep-days", type=float, default=30)
     command(counts, _lake_arguments)
+    command(check, _lake_arguments)
+    listing = command(leftovers, _lake_arguments)
+    listing.add_argument("--keep-versions", type=int, default=10, help="per table, for readers")
+    listing.add_argument("--bucket", help="the folder that holds raw/uploads/")
     command(sql, _lake_arguments).add_argument("statement")
     querying = command(query)
     querying.add_argument("name", choices=queries.by_name(), metavar="NAME", help="%(choices)s")

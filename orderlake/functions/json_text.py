@@ -35,10 +35,14 @@ def missing_keys(text: Column, required: Sequence[str]) -> Column:
     return F.array_except(F.lit(sorted(required)), F.json_object_keys(text))
 
 
-def string_member(text: Column, key: str) -> Column:
-    """One member of a JSON object; null unless it is a JSON string."""
-    value = F.from_json(text, f"`{key}` variant", _STRICT)[key]
-    return _once(value, lambda member: F.when(has_type(member, "STRING"), member.cast("string")))
+def is_json_string(text: Column, key: str, member: Column) -> Column:
+    """Whether the ``member`` that was read from an object as text is a JSON string there.
+
+    The object is parsed again only if the member looks like a value of another type.
+    """
+    looks_typed = member.rlike(r"\A(?:[\[{]|(?:true|false|-?\d[\d.E-]*|\"-?Infinity\")\z)")
+    typed = F.from_json(text, f"`{key}` variant", _STRICT)[key]
+    return F.when(looks_typed, has_type(typed, "STRING")).otherwise(member.isNotNull())
 
 
 def has_type(value: Column, name: str) -> Column:

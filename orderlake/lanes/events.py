@@ -3,7 +3,7 @@
 Nothing here shuffles or keeps state, so the same functions serve tables and streams.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,10 @@ _NUMBER_KEYS = ("quantity", "unit_price")
 _ASCII_WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
-    """Add ``event``, the required members of the payload; null unless it is one JSON object."""
-    members = {key: "variant" if key in _NUMBER_KEYS else "string" for key in EVENT_KEYS}
+def decode_events(messages: DataFrame, optional_keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``event``, the wanted members of the payload; null unless it is one JSON object."""
+    keys = (*EVENT_KEYS, *optional_keys)
+    members = {key: "variant" if key in _NUMBER_KEYS else "string" for key in keys}
     return messages.withColumn("event", object_members(utf8_text(F.col("payload")), members))
 
 
@@ -51,6 +52,7 @@ def judge_events(
     messages: DataFrame,
     check_price: bool = True,
     repair_status: Callable[[Column], Column] = lambda status: status,
+    optional_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add a ``verdict`` on each ``payload``: ``valid``, or the first rule that it breaks.
 
@@ -63,7 +65,7 @@ def judge_events(
     has_gaps = F.greatest(*(event[key].isNull() for key in EVENT_KEYS)) & event.isNotNull()
     absent = missing_keys(F.col("payload").cast("string"), EVENT_KEYS)
     converted = {
-        **{key: event[key] for key in _TEXT_KEYS},
+        **{key: event[key] for key in (*_TEXT_KEYS, *optional_keys)},
         "sent_status": event["order_status"],
         "order_status": repair_status(event["order_status"]),
         "quantity": coerce_quantity(event["quantity"]),
@@ -73,7 +75,7 @@ def judge_events(
         "missing": F.when(has_gaps, F.array_join(absent, ",")),
     }
     events = (
-        decode_events(messages)
+        decode_events(messages, optional_keys)
         .withColumns(converted)
         .withColumn("order_total", order_total(F.col("quantity"), F.col("unit_price")))
     )
@@ -98,9 +100,9 @@ def is_valid() -> Column:
     return F.col("verdict") == VALID
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
-    """The messages that break no rule, with their converted order columns."""
-    return judge_events(messages).where(is_valid())
+def valid_events(messages: DataFrame, *optional_keys: str) -> DataFrame:
+    """The messages that break no rule, with their order columns and any further keys as text."""
+    return judge_events(messages, optional_keys=optional_keys).where(is_valid())
 
 
 def stage_events(events: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The risk that an order is cancelled, from what is known when it is placed."""
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from orderlake.models.linear import LinearModel, fit_probability
 from orderlake.operators.joins import lookup_join
 from orderlake.schema import CANCELLED, DELIVERED
-from orderlake.sinks.tables import Table, materialize
+from orderlake.session import in_parallel
+from orderlake.sinks.tables import Table
 from orderlake.sinks.versions import Versions
 from orderlake.warehouse.star import with_product
 
 # The columns whose past cancellation rates are features, and as how many orders the overall rate
 # counts in each of those rates. A rare or unseen value thus falls back to the overall rate.
-_PRIOR_ORDERS = {"category": 50, "region": 50, "customer_id": 10}
+_PRIOR_ORDERS = {"customer_id": 10, "category": 50, "region": 50}
 _SIZES = ("quantity", "order_total")
 _FEATURES = [*(f"{name}_rate" for name in _PRIOR_ORDERS), *(f"log_{name}" for name in _SIZES)]
 
@@ -32,33 +34,33 @@ class CancellationModel:
     """A logistic regression on past cancellation rates and order size, stored below ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._counts = Table(spark, f"{folder}/counts")
+        self._counts = {name: Table(spark, f"{folder}/counts_by_{name}") for name in _PRIOR_ORDERS}
         self._fits = Versions(spark, f"{folder}/fits")
         self.reports = Versions(spark, f"{folder}/reports")
 
     def fit(self, orders: DataFrame) -> None:
         """Learn from the closed ones among rows of :func:`with_outcome`, and store the result."""
         closed = orders.where(F.col("cancelled").isNotNull())
-        counts = materialize(
-            closed.unpivot("cancelled", list(_PRIOR_ORDERS), "attribute", "value")
-            .groupBy("attribute", "value")
-            .agg(F.count("*").alias("orders"), F.count_if("cancelled").alias("cancellations")),
-            self._counts,
+        tally = (F.count("*").alias("orders"), F.count_if("cancelled").alias("cancellations"))
+        stores = (
+            partial(table.replace, closed.groupBy(name).agg(*tally))
+            for name, table in self._counts.items()
         )
-        smoothed = (F.sum("cancellations") + 1) / (F.sum("orders") + 2)
-        overall = counts.agg(smoothed).first()[0] or 0.5
+        total, *_ = in_parallel(orders.sparkSession, closed.agg(*tally).first, *stores)
+        rates = {
+            "overall": (total.cancellations + 1) / (total.orders + 2),
+            "versions": {name: table.version() for name, table in self._counts.items()},
+        }
         # An order is left out of its own rates, or they would give its outcome away.
-        examples = _with_features(closed, counts, overall, leave_out=F.col("cancelled").cast("int"))
+        examples = self._with_features(closed, **rates, leave_out=F.col("cancelled").cast("int"))
         model = fit_probability(examples, _FEATURES, F.col("cancelled"))
-        fit = {"counts": self._counts.version(), "overall": overall, "model": asdict(model)}
-        self._fits.publish(lambda _: fit)
+        self._fits.publish(lambda _: {"rates": rates, "model": asdict(model)})
 
     def score(self, orders: DataFrame) -> DataFrame:
         """``(order_id, cancelled, risk)`` by the stored model, for rows of :func:`with_outcome`."""
         fit = self._fits.read()
-        described = _with_features(orders, self._counts.read(fit["counts"]), fit["overall"])
-        risk = LinearModel(**fit["model"]).probability()
-        return described.select("order_id", "cancelled", risk.alias("risk"))
+        risk = LinearModel(**fit["model"]).probability().alias("risk")
+        return self._with_features(orders, **fit["rates"]).select("order_id", "cancelled", risk)
 
     def report(self, scored: DataFrame) -> dict[str, float | None]:
         """Store and return how well the risks fit the scored orders that have closed."""
@@ -76,18 +78,20 @@ class CancellationModel:
         self.reports.publish(lambda _: report)
         return report
 
-
-def _with_features(
-    orders: DataFrame, counts: DataFrame, overall: float, leave_out: Column | None = None
-) -> DataFrame:
-    for name, prior in _PRIOR_ORDERS.items():
-        known = counts.where(F.col("attribute") == name).select(
-            F.col("value").alias(name), "orders", "cancellations"
-        )
+    def _with_features(
+        self,
+        orders: DataFrame,
+        overall: float,
+        versions: dict[str, int],
+        leave_out: Column | None = None,
+    ) -> DataFrame:
         seen, cancelled = F.zeroifnull("orders"), F.zeroifnull("cancellations")
         if leave_out is not None:
             seen, cancelled = seen - 1, cancelled - leave_out
-        rate = F.log((cancelled + prior * overall) / (seen + prior)).alias(f"{name}_rate")
-        joined = lookup_join(orders, known, [name], "left", null_safe=True)
-        orders = joined.select(*orders.columns, rate)
-    return orders.withColumns({f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _SIZES})
+        for name, prior in _PRIOR_ORDERS.items():
+            counts = self._counts[name].read(versions[name])
+            rate = F.log((cancelled + prior * overall) / (seen + prior)).alias(f"{name}_rate")
+            joined = lookup_join(orders, counts, [name], "left", null_safe=True)
+            orders = joined.select(*orders.columns, rate)
+        sizes = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _SIZES}
+        return orders.withColumns(sizes)

@@ -37,9 +37,8 @@ def forecast_daily_orders(
     def season(offset: Column) -> Column:
         return factors[F.pmod(offset, F.lit(7))]
 
-    exposure = F.aggregate(
-        F.sequence(F.min(day), F.lit(-1)), F.lit(0.0), lambda total, d: total + weight(d) * season(d)
-    )
+    past_days = F.sequence(F.min(day), F.lit(-1))
+    exposure = F.aggregate(past_days, F.lit(0.0), lambda total, d: total + weight(d) * season(d))
     regions = (
         daily.where(day < 0)
         .groupBy("region")

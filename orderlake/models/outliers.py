@@ -19,7 +19,7 @@ _DECILE_RANGE = 2.563
 
 
 def suspicious_orders(orders: DataFrame, catalog: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Orders whose price or quantity is over ``threshold`` spreads from the usual, with ``reasons``.
+    """Orders whose price or quantity is over ``threshold`` spreads from usual, with ``reasons``.
 
     A price is compared with the product's median price. A quantity is compared with the customer's
     other orders, so a bulk buyer's usual order passes and the same order from a household does not.
@@ -37,9 +37,9 @@ def suspicious_orders(orders: DataFrame, catalog: DataFrame, threshold: float =
     size_spread = max((size_variance or 0) ** 0.5, _LEAST_QUANTITY_SPREAD)
 
     # The order itself is exchanged for one of usual size, so it cannot vouch for itself.
-    own_orders = F.coalesce("orders", F.lit(1))
-    expected_size = (F.zeroifnull(F.col("summed_size") - F.col("size")) + (usual_size or 0)) / own_orders
-    quantity_distance = (F.col("size") - expected_size) / (size_spread * F.sqrt(1 + 1 / own_orders))
+    size, own_orders = F.col("size"), F.coalesce("orders", F.lit(1))
+    expected_size = (F.zeroifnull(F.col("summed_size") - size) + (usual_size or 0)) / own_orders
+    quantity_distance = (size - expected_size) / (size_spread * F.sqrt(1 + 1 / own_orders))
     price_distance = (F.log("unit_price") - F.log("usual_price")) / F.col("price_spread")
     reasons = {
         "nonpositive_price": F.col("unit_price") <= 0,

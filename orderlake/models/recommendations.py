@@ -33,8 +33,10 @@ def recommend_products(
 
     taken = F.size("taken")
     free_ranks = F.slice(F.array_except(F.sequence(F.lit(1), taken + count), "taken"), 1, count)
+    # A customer owns no more than there are products, and all later steps go by customer.
+    by_customer = owned.repartition("customer_id")
     openings = (
-        lookup_join(owned, shelves.select("product_id", "shelf", "rank"), ["product_id"])
+        lookup_join(by_customer, shelves.select("product_id", "shelf", "rank"), ["product_id"])
         .groupBy("customer_id", "shelf")
         .agg(F.collect_list("rank").alias("taken"))
         .select(

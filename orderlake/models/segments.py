@@ -46,11 +46,9 @@ class SegmentModel:
         Versions(spark, folder).publish(lambda _: asdict(self))
 
     def assign(self, customers: DataFrame) -> DataFrame:
-        """Add the ``segment`` with the nearest centre, also for customers the model has not seen."""
+        """Add the ``segment`` with the nearest centre, also for customers who are new."""
         point = _point(self.means, self.deviations)
-        distances = F.array(
-            *(sum((x - c) ** 2 for x, c in zip(point, centre, strict=True)) for centre in self.centres)
-        )
+        distances = F.array(*(_squared_distance(point, centre) for centre in self.centres))
         nearest = F.array_position("distances", F.array_min("distances")) - 1
         placed = customers.withColumn("distances", distances)
         return placed.withColumn("segment", nearest.cast("int")).drop("distances")
@@ -64,5 +62,9 @@ def _point(means: list[float], deviations: list[float]) -> list[Column]:
     return [(x - m) / d for x, m, d in zip(_logarithms(), means, deviations, strict=True)]
 
 
+def _squared_distance(point: list[Column], centre: list[float]) -> Column:
+    return sum((x - c) ** 2 for x, c in zip(point, centre, strict=True))
+
+
 def _value(centre: list[float]) -> float:
     return centre[_MEASURES.index("lifetime_value")]

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.sequences import Sequences
@@ -20,9 +20,10 @@ def exact_quantiles(
     ranked = Sequences.of(counts, keys, [value]).running(
         totals={"through": F.col("rows")}, overall={"size": F.col("rows")}
     )
-    through, size = F.col("through"), F.col("size")
-    picks = (
-        F.min(F.when(through * share.denominator >= size * share.numerator, F.col(value))).alias(name)
-        for name, share in shares.items()
-    )
+
+    def quantile(share: Fraction) -> Column:
+        reached = F.col("through") * share.denominator >= F.col("size") * share.numerator
+        return F.min(F.when(reached, F.col(value)))
+
+    picks = (quantile(share).alias(name) for name, share in shares.items())
     return ranked.to_frame().groupBy(*keys, "size").agg(*picks)

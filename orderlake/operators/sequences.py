@@ -1,24 +1,32 @@
 """Running totals and neighbouring values over groups of any size.
 
 A window sends each group to one task, which fails for a shared customer account or a ranking of
-the whole table. Here the rows are cut into ranges of about equal size and windows run inside the
-ranges. Only the first and last group of a range can continue in another, so what has to be
-carried across the cuts is two rows per range, whatever the size of the data.
+the whole table. Here a sample shows which groups are large and where to cut them into pieces, and
+windows run inside the pieces. What has to be carried across the cuts is one row per piece, and the
+number of pieces has a fixed limit.
 """
 
-from collections import Counter
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderlake.operators.joins import is_among, null_safe_join
-from orderlake.session import saved
+from orderlake.session import saved, shuffle_partitions
 
 Named = Mapping[str, Column]
 
+LEAST_PIECE_ROWS = 20_000
+
+_PIECES_PER_PARTITION = 8
+_MAX_PIECES = 8192
+_SAMPLES_PER_PIECE = 10
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -27,19 +35,35 @@ class Sequences:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cut_groups: Sequence[int]
+    cut_groups: frozenset[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Cut ``rows`` into ranges. ``order`` must leave no ties; no keys means one group."""
-        ranges = saved(
-            rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-            .repartitionByRange("_group", *order)
-            .withColumn("_range", F.spark_partition_id())
-        )
-        ends = ranges.groupBy("_range").agg(F.min("_group"), F.max("_group")).collect()
-        ranges_touched = Counter(group for _, first, last in ends for group in {first, last})
-        return cls(ranges, keys, order, [group for group, n in ranges_touched.items() if n > 1])
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+    ) -> Self:
+        """``order`` must leave no ties; no keys means one group.
+
+        The rows are saved and sampled, unless they come from a table ``like`` them that can be
+        sampled instead. The sample affects only the balance, never the result.
+        """
+        if like is None:
+            rows = like = saved(rows)
+        group = F.xxhash64(F.lit(0), *keys).alias("_group")
+        places = like.select(group, *order)
+        cuts = _cut_points(places)
+        cut_groups = frozenset(cut.group for cut in cuts)
+
+        piece = F.lit(0)
+        if cuts:
+            listed = F.lit(f"[{','.join(cut.place for cut in cuts)}]")
+            bounds = F.sort_array(F.from_json(listed, ArrayType(places.schema)))
+            passed = _count_up_to(F.struct(*places.columns), bounds, len(cuts))
+            piece = F.when(is_among("_group", cut_groups), passed).otherwise(0)
+        return cls(rows.select("*", group).withColumn("_piece", piece), keys, order, cut_groups)
 
     def running(
         self,
@@ -71,7 +95,7 @@ class Sequences:
                 **{name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in following},
             }
 
-        inside = Window.partitionBy(*group, "_range").orderBy(*self.order)
+        inside = Window.partitionBy(*group, "_piece").orderBy(*self.order)
         local = rows.withColumns(measured(inside, through=Window.currentRow))
         if not self.cut_groups:
             return replace(self, rows=local)
@@ -81,17 +105,17 @@ class Sequences:
 
         carried = (
             rows.where(is_among("_group", self.cut_groups))
-            .groupBy(*group, "_range")
+            .groupBy(*group, "_piece")
             .agg(
                 *(F.sum(name).alias(name) for name in sums),
                 *(F.max_by(name, place(name)).alias(name) for name in previous),
                 *(F.min_by(name, place(name)).alias(name) for name in following),
             )
-            .withColumns(measured(Window.partitionBy(*group).orderBy("_range"), through=-1))
-            .select(*group, "_range", F.struct(*values).alias("_carried"))
+            .withColumns(measured(Window.partitionBy(*group).orderBy("_piece"), through=-1))
+            .select(*group, "_piece", F.struct(*values).alias("_carried"))
         )
         carry = F.col("_carried")
-        whole = null_safe_join(local, F.broadcast(carried), [*group, "_range"], "left").withColumns(
+        whole = null_safe_join(local, F.broadcast(carried), [*group, "_piece"], "left").withColumns(
             {
                 **{name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in totals},
                 **{name: F.coalesce(carry[name], name) for name in overall},
@@ -107,4 +131,33 @@ class Sequences:
         return replace(self, rows=changes.drop("_before"))
 
     def to_frame(self) -> DataFrame:
-        return self.rows.drop("_group", "_range")
+        return self.rows.drop("_group", "_piece")
+
+
+def _cut_points(places: DataFrame) -> list[Row]:
+    """Where to cut the groups that are larger than a piece: ``group``, and ``place`` as JSON."""
+    pieces = min(_PIECES_PER_PARTITION * shuffle_partitions(places.sparkSession), _MAX_PIECES)
+    total = places.count()
+    piece_rows = max(math.ceil(total / pieces), LEAST_PIECE_ROWS, _SAMPLES_PER_PIECE)
+    if total <= piece_rows:
+        return []
+    sample = (
+        places.sample(_SAMPLES_PER_PIECE / piece_rows, seed=0)
+        .orderBy(*places.columns)
+        .limit(2 * _SAMPLES_PER_PIECE * pieces)
+        .select(F.col("_group").alias("group"), F.to_json(F.struct("*")).alias("place"))
+        .collect()
+    )
+    groups = (list(drawn) for _, drawn in groupby(sample, lambda row: row.group))
+    return [cut for drawn in groups for cut in drawn[_SAMPLES_PER_PIECE::_SAMPLES_PER_PIECE]]
+
+
+def _count_up_to(value: Column, bounds: Column, size: int) -> Column:
+    """How many of the ``size`` sorted ``bounds`` are at most ``value``, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.get(bounds, passed + stride - 1) <= value
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    strides = [2**power for power in reversed(range(size.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

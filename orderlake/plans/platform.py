@@ -16,6 +16,7 @@ from orderlake.plans.refresh import refresh_daily_sales, refresh_warehouse
 from orderlake.plans.snapshot import ingest_snapshot
 from orderlake.plans.uploads import UploadLane
 from orderlake.session import in_parallel
+from orderlake.sinks.quarantine import awaiting_removal
 from orderlake.sinks.serving import ServingTable
 from orderlake.sinks.tables import Table
 from orderlake.sources.bucket import Bucket, FolderBucket
@@ -130,3 +131,16 @@ class Platform:
                     return
         finally:
             events.stop()
+
+    def leftovers(self, keep_versions: int, bucket: FolderBucket | None = None) -> DataFrame:
+        """The ``path`` of everything that a retention job may remove. Nothing is removed here."""
+        lane = self.upload_lane(bucket or FolderBucket(self.root))
+        tables = [*self.staging, self.dead_letters, self.replayed_events, lane.ledger, lane.records]
+        tables.append(ServingTable(self.spark, f"{self.root}/serving").table)
+        folders = [folder for table in tables for folder in table.unused_folders(keep_versions)]
+        folders += self.warehouse.unused_folders(keep_versions)
+        paths = self.spark.createDataFrame([(folder,) for folder in folders], "path string")
+        if bucket is None:
+            return paths
+        refused = awaiting_removal(bucket.listing(self.spark), lane.ledger.read())
+        return paths.union(refused.select(F.concat(F.lit(f"{bucket.root}/"), "object_name")))

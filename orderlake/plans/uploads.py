@@ -1,9 +1,16 @@
 """The load of senders' CSV files, all or nothing per file."""
 
+import logging
+import time
+from collections.abc import Callable
+from datetime import UTC, datetime
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import SECOND, shifted
+from orderlake.functions.times import micros_of, shifted
 from orderlake.lanes.uploads import gate_files, judge_files, judge_records, stage_uploads
 from orderlake.schema import AMOUNT, INSTANT, LONG, TEXT, record
 from orderlake.session import in_parallel, saved
@@ -25,14 +32,16 @@ FILE_VERDICT = record(
 )
 
 _JOB = "ingest_uploads"
+_RETRY_SECONDS = (1, 10)
+_LOG = logging.getLogger(__name__)
 
 
 class UploadLane:
     """Loads a bucket's uploads into ``staging`` and puts refused ones below ``rejected_root``.
 
     ``folder`` holds the lane's own tables: the ``ledger`` with a verdict for every finished file,
-    and the parsed records of the latest load. Those are stored before anything else is written, so
-    a stopped load is finished from them even if senders have replaced their files meanwhile.
+    and the parsed ``records`` of the latest load. Those are stored before anything else, so a
+    stopped load is finished from them even if senders have replaced their files meanwhile.
     """
 
     def __init__(self, bucket: Bucket, staging: Table, folder: str, rejected_root: str):
@@ -40,31 +49,33 @@ class UploadLane:
         self.staging = staging
         self.rejected_root = rejected_root
         self.ledger = Table(staging.spark, f"{folder}/ledger", FILE_VERDICT)
-        self._records = Table(staging.spark, f"{folder}/records")
+        self.records = Table(staging.spark, f"{folder}/records")
 
     def ingest(self, clock: Column | None = None) -> DataFrame:
         """Load every file that is new or rewritten, and return the verdicts on those files.
 
-        ``clock`` replaces the real load time and may use ``finalized_at``. A write that fails
-        raises and refuses no file; the next call tries it again.
+        ``clock`` replaces the real load time and may use ``finalized_at``. A failed write never
+        refuses a file: it is retried, and if it keeps failing, the next call takes it up again.
         """
+        started = datetime.now(UTC)
         self.staging.ensure()
-        stopped = self._records.last_step(_JOB)
+        stopped = self.records.last_step(_JOB)
         if stopped and not self.ledger.has(stopped):
-            return self._finish(stopped, clock).unionByName(self.ingest(clock))
+            return self._finish(stopped, started, clock).unionByName(self.ingest(clock))
 
-        step = self._records.next_step(_JOB)
+        step = self.records.next_step(_JOB)
         files = unseen_files(self.bucket, self.ledger)
-        self._records.replace(judge_records(files).drop("sent"), step)
-        return self._finish(step, clock)
+        self.records.replace(judge_records(files).drop("sent"), step)
+        return self._finish(step, started, clock)
 
-    def _finish(self, step: Step, clock: Column | None) -> DataFrame:
-        records = self._records.read()
+    def _finish(self, step: Step, started: datetime, clock: Column | None) -> DataFrame:
+        records = self.records.read()
         verdicts = saved(gate_files(records))
-        clock = _now_in_order_of_arrival(verdicts) if clock is None else clock
+        loaded_at = _in_order_of_arrival(verdicts, started) if clock is None else clock
+        orders = stage_uploads(records, verdicts, loaded_at)
         in_parallel(
             self.staging.spark,
-            lambda: self.staging.append(stage_uploads(records, verdicts, clock), step),
+            lambda: _with_retries(lambda: self.staging.append(orders, step)),
             lambda: _set_aside(verdicts, self.bucket, self.ledger, self.rejected_root),
         )
         self.ledger.append(verdicts, step)
@@ -89,12 +100,23 @@ def quarantine_uploads(bucket: Bucket, ledger: Table, rejected_root: str) -> Dat
     return rejected_files(ledger.read())
 
 
-def _now_in_order_of_arrival(files: DataFrame) -> Column:
-    """The real time, with the files of a load spread over a second so that later ones win merges."""
+def _in_order_of_arrival(files: DataFrame, started: datetime) -> Column:
+    """Times between the start of the load and now, so that a later file wins the merge."""
     arrival = F.unix_micros("finalized_at")
     first, last = files.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    turn = (arrival - first) * (SECOND / max(last - first, 1))
-    return shifted(F.current_timestamp(), turn.cast("long"))
+    duration = micros_of(datetime.now(UTC)) - micros_of(started)
+    turn = (arrival - first) * (duration / max(last - first, 1))
+    return shifted(F.lit(started), turn.cast("long"))
+
+
+def _with_retries(write: Callable[[], None]) -> None:
+    for pause in _RETRY_SECONDS:
+        try:
+            return write()
+        except (OSError, Py4JJavaError, PySparkException):
+            _LOG.warning("writing uploads failed; trying again in %s s", pause, exc_info=True)
+            time.sleep(pause)
+    return write()
 
 
 def _set_aside(verdicts: DataFrame, bucket: Bucket, ledger: Table, root: str) -> None:

@@ -110,3 +110,23 @@ def region_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 25 orders per source and month, with weights."""
     return sampling.audit_sample(DataFolder(spark, data_dir).orders())
+
+
+def upload_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each sender leaves out or adds, and since when."""
+    return uploads.header_drift(DataFolder(spark, data_dir).objects())
+
+
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What watermarks of various delays would drop from each continuous lane."""
+    return events.watermark_losses(DataFolder(spark, data_dir).lanes(STREAMING, UPLOAD))
+
+
+def lost_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The placements and shipments that later events imply but that never came."""
+    return events.lost_events(DataFolder(spark, data_dir).lanes())
+
+
+def order_date_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue later events have moved out of the month in which it began."""
+    return marts.order_date_drift(DataFolder(spark, data_dir).staged())

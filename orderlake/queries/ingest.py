@@ -55,7 +55,7 @@ def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload is accepted, or else its first error."""
     verdicts = upload_rules.judge_files(DataFolder(spark, data_dir).objects())
-    return verdicts.select("object_id", "object_name", "verdict", "missing", "record_no", "rows_loaded")
+    return verdicts.drop("finalized_at", "size_bytes", "records", "loaded_total")
 
 
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def run_platform_continuously(spark: SparkSession, data_dir: str, refreshes: int
 def _load_events(spark: SparkSession, data_dir: str, serving: ServingTable | None) -> Table:
     root = scratch_folder(spark, "events")
     staging = staging_table(spark, f"{root}/staging")
-    lane = events.EventLane(staging, events.dead_letter_table(spark, f"{root}/dead_letters"), serving)
+    dead_letters = events.dead_letter_table(spark, f"{root}/dead_letters")
+    lane = events.EventLane(staging, dead_letters, serving)
     messages = DataFolder(spark, data_dir).message_stream()
     events.ingest_events(messages, lane, f"{root}/checkpoint").awaitTermination()
     return staging

@@ -114,6 +114,11 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.identity_groups(DataFolder(spark, data_dir).staged())
 
 
+def identity_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value per real customer, across all of their ids."""
+    return customers.identity_lifetime_value(DataFolder(spark, data_dir).staged())
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's customers of the last 1, 7 and 30 days, from stored daily summaries."""
     data = DataFolder(spark, data_dir)

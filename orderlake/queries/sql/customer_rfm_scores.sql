@@ -9,5 +9,6 @@ SELECT *,
         AS recency_score,
     (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INTEGER
         AS frequency_score,
-    (1 + 5 * (rank() OVER (ORDER BY lifetime_value) - 1) // count(*) OVER ())::INTEGER AS value_score
+    (1 + 5 * (rank() OVER (ORDER BY lifetime_value) - 1) // count(*) OVER ())::INTEGER
+        AS value_score
 FROM measures

@@ -1,5 +1,6 @@
 WITH presence AS (
-    SELECT order_id, bool_or(lane = 'batch') AS in_batch, bool_or(lane = 'streaming') AS in_streaming,
+    SELECT order_id, bool_or(lane = 'batch') AS in_batch,
+        bool_or(lane = 'streaming') AS in_streaming,
         bool_or(lane = 'upload') AS in_uploads, count(*) AS n
     FROM staged
     WHERE order_id <> ''

@@ -17,7 +17,8 @@ WITH dated AS (
     ))::DATE AS backlog_date
     FROM placements LEFT JOIN departures USING (order_id)
 )
-SELECT backlog_date, region, count(*) AS open_orders, sum(order_total)::DECIMAL(28, 2) AS open_value,
+SELECT backlog_date, region, count(*) AS open_orders,
+    sum(order_total)::DECIMAL(28, 2) AS open_value,
     max(backlog_date - event_date)::INTEGER AS oldest_days
 FROM waiting
 GROUP BY ALL

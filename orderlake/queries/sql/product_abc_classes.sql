@@ -3,7 +3,8 @@ WITH running AS (
         sum(greatest(revenue, 0)) OVER () AS total
     FROM product_totals
 )
-SELECT product_id, units, revenue, if(revenue > 0, through::DOUBLE / total, NULL) AS cumulative_share,
+SELECT product_id, units, revenue,
+    if(revenue > 0, through::DOUBLE / total, NULL) AS cumulative_share,
     CASE
         WHEN revenue <= 0 THEN 'C'
         WHEN through - revenue < 0.80 * total THEN 'A'

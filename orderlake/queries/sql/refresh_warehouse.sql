@@ -7,8 +7,10 @@ WITH money (table_name, amounts) AS (VALUES
     ('dim_customer', (SELECT list(lifetime_value) FROM customer_values)),
     ('dim_product', (SELECT list(NULL::DECIMAL(28, 2)) FROM product_catalog)),
     ('agg_daily_sales', (
-        SELECT list(revenue) FROM (SELECT sum(order_total) AS revenue FROM sales GROUP BY order_date)
+        SELECT list(revenue)
+        FROM (SELECT sum(order_total) AS revenue FROM sales GROUP BY order_date)
     ))
 )
-SELECT table_name, coalesce(len(amounts), 0) AS row_count, list_sum(amounts)::DECIMAL(28, 2) AS amount
+SELECT table_name, coalesce(len(amounts), 0) AS row_count,
+    list_sum(amounts)::DECIMAL(28, 2) AS amount
 FROM money

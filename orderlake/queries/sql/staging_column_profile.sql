@@ -1,5 +1,5 @@
-WITH tables (lane, table_name) AS (
-    VALUES ('batch', 'staged_batch'), ('streaming', 'staged_streaming'), ('upload', 'staged_uploads')
+WITH tables (lane, table_name) AS (VALUES
+    ('batch', 'staged_batch'), ('streaming', 'staged_streaming'), ('upload', 'staged_uploads')
 ), fields AS (
     SELECT lane, table_name, unnest((
         SELECT list({column_name: column_name, is_text: column_type = 'VARCHAR'})

@@ -47,7 +47,9 @@ def backfill_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     staging = staging_table(spark, scratch_folder(spark, "streaming-staging"))
     recovered = recovery.backfill_missing_events(data.event_lines(), data.messages(), staging)
-    return recovered.select(*recovery.EVENT_IDENTITY, *_RECOVERED, "order_date", "file_name", "line_no")
+    return recovered.select(
+        *recovery.EVENT_IDENTITY, *_RECOVERED, "order_date", "file_name", "line_no"
+    )
 
 
 def replay_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +60,8 @@ def replay_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     recovered = recovery.replay_rejected_events(
         dead_letters, staging_table(spark, f"{root}/staging"), Table(spark, f"{root}/journal")
     )
-    return recovered.select(
-        *("message_id", F.col("sent_status").alias("original_status"), "order_status", "order_id"),
-        *(*_RECOVERED, "updated_at", "order_date"),
-    )
+    repair = ("message_id", F.col("sent_status").alias("original_status"), "order_status")
+    return recovered.select(*repair, "order_id", *_RECOVERED, "updated_at", "order_date")
 
 
 def backfill_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.audits.marts import release_checks
 from orderlake.plans import refresh
 from orderlake.session import scratch_folder
 from orderlake.sinks.tables import Table, materialize
@@ -43,10 +44,12 @@ def agg_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of all eight tables after a full rebuild."""
-    data = DataFolder(spark, data_dir)
-    warehouse = Warehouse.at(spark, scratch_folder(spark, "warehouse"))
-    release = refresh.refresh_warehouse(data.lanes(), data.catalog(), warehouse)
-    return refresh.control_totals(warehouse.read(release))
+    return refresh.control_totals(_rebuilt_tables(DataFolder(spark, data_dir)))
+
+
+def check_warehouse_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data tests of the rebuilt tables: unique keys, and summaries that agree with the facts."""
+    return release_checks(_rebuilt_tables(DataFolder(spark, data_dir)))
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +59,24 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = warehouse.read(refresh.build_star_schema(data.orders(), data.catalog(), warehouse))
     facts = star.described_facts(*(tables[name] for name in refresh.STAR_TABLES))
     return facts.select(
-        *("order_id", "customer_id", "product_id", "order_date", "region", "order_status"),
-        *("quantity", "order_total"),
+        "order_id",
+        "customer_id",
+        "product_id",
+        "order_date",
+        "region",
+        "order_status",
+        "quantity",
+        "order_total",
         *tables["dim_customer"].drop("customer_id").columns,
         *tables["dim_product"].drop("product_id").columns,
     )
 
 
+def _rebuilt_tables(data: DataFolder) -> dict[str, DataFrame]:
+    warehouse = Warehouse.at(data.spark, scratch_folder(data.spark, "warehouse"))
+    return warehouse.read(refresh.refresh_warehouse(data.lanes(), data.catalog(), warehouse))
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     return materialize(rows, Table(spark, scratch_folder(spark, "table")))

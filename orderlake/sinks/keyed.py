@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.sinks.tables import Step, Table, Transform
-from orderlake.storage import Location
 
 
 class KeyedTable(Table):
     """An upsert appends its rows, and reading combines them with the older ones.
 
     ``combine`` reduces any rows of the schema to one per key. It must give the same result in
-    whatever portions it is applied, as a latest row, a minimum and a sum do. Once there are more
-    than ``max_writes``, the small ones are merged; a large one only when the rest has caught up.
+    whatever portions it is applied, as a latest row, a minimum and a sum do. Rows that are known to
+    have no key twice may be appended directly.
     """
 
+    max_writes = 12
+
     def __init__(
         self,
         spark: SparkSession,
@@ -25,11 +26,9 @@ class KeyedTable(Table):
         schema: StructType,
         combine: Transform,
         cluster_by: Sequence[str] = (),
-        max_writes: int = 12,
     ):
         super().__init__(spark, path, schema, cluster_by=cluster_by)
         self.combine = combine
-        self.max_writes = max_writes
 
     def read(self, version: int | None = None) -> DataFrame:
         return self.read_keys(lambda rows: rows, version)
@@ -47,21 +46,8 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
         self.append(self.combine(rows), step)
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Upsert rows that are known to have no key twice."""
-        super().append(rows, step)
-        folders = self._state()["folders"]
-        if len(folders) > self.max_writes:
-            self._exchange(self._small_writes(folders), self.schema, self.combine)
-
-    def _small_writes(self, folders: list[str]) -> list[str]:
-        sizes = {folder: Location(self.spark, self._locate(folder)).size() for folder in folders}
-        chosen: list[str] = []
-        for folder in sorted(folders, key=sizes.get):
-            if len(chosen) >= 2 and sizes[folder] > sum(map(sizes.get, chosen)):
-                break
-            chosen.append(folder)
-        return chosen
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows)
 
 
 def totals_table(

@@ -44,6 +44,8 @@ class Table:
     comes again, which makes a retried job exactly-once.
     """
 
+    max_writes = 64
+
     def __init__(
         self,
         spark: SparkSession,
@@ -90,7 +92,8 @@ class Table:
             return rows
         # A stream discovers partition columns only at its start, when the table may be empty.
         value = F.regexp_extract("_metadata.file_path", "=([^/]*)/[^/]*$", 1)
-        return rows.withColumn(self.partition_by, value.cast(self.schema[self.partition_by].dataType))
+        field = self.schema[self.partition_by]
+        return rows.withColumn(field.name, value.cast(field.dataType))
 
     def folders(self, version: int | None = None) -> list[str]:
         """The Parquet folders that hold a version, for tools that read them directly."""
@@ -123,9 +126,14 @@ class Table:
         return self._scan(added, self._schema_of(after))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        if not self.has(step):
-            written = self._write(rows)
-            self._publish(self.schema or rows.schema, lambda folders: folders + written, step)
+        """Add rows. Beyond ``max_writes``, an unpartitioned table merges its small ones."""
+        if self.has(step):
+            return
+        schema, written = self.schema or rows.schema, self._write(rows)
+        self._publish(schema, lambda folders: folders + written, step)
+        folders = self._state()["folders"]
+        if len(folders) > self.max_writes and not self.partition_by:
+            self._exchange(self._small_writes(folders), schema, self._merged)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         if not self.has(step):
@@ -201,6 +209,19 @@ class Table:
 
         self._publish(schema, change, step)
 
+    def _small_writes(self, folders: list[str]) -> list[str]:
+        """A large write is merged again only when the smaller ones have grown to its size."""
+        sizes = {folder: Location(self.spark, self._locate(folder)).size() for folder in folders}
+        chosen: list[str] = []
+        for folder in sorted(folders, key=sizes.get):
+            if len(chosen) >= 2 and sizes[folder] > sum(map(sizes.get, chosen)):
+                break
+            chosen.append(folder)
+        return chosen
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         parts = [self.spark.read.schema(schema).parquet(f) for f in folders if _is_adopted(f)]
         if own := [self._locate(folder) for folder in folders if not _is_adopted(folder)]:

@@ -10,6 +10,7 @@ from orderlake.schema import (
     BATCH,
     BUCKET_OBJECT,
     EVENT_FILE,
+    LANES,
     MESSAGE,
     PRODUCT,
     STAGED_ORDER,
@@ -62,7 +63,7 @@ class DataFolder:
 
     def lanes(self, *lanes: str) -> Lanes:
         """The staging tables of these lanes, by default of all."""
-        return {lane: self._read(STAGED_TABLES[lane], STAGED_ORDER) for lane in lanes or STAGED_TABLES}
+        return {lane: self._read(STAGED_TABLES[lane], STAGED_ORDER) for lane in lanes or LANES}
 
     def staged(self, *lanes: str) -> DataFrame:
         return union_sources(*self.lanes(*lanes).values())

@@ -12,7 +12,9 @@ from orderlake.session import saved, shuffle_partitions
 
 def split_lines(files: DataFrame) -> DataFrame:
     """The lines of ``(file_name, content)`` rows, dealt out so that no task keeps a long file."""
-    lines = F.split("content", r"\r\n?|\n")
+    # Plain replacements and a one-character split are several times faster than one pattern.
+    lf, cr, crlf = map(F.lit, ("\n", "\r", "\r\n"))
+    lines = F.split(F.replace(F.replace("content", crlf, lf), cr, lf), "\n")
     return (
         files.select("file_name", F.posexplode(lines).alias("place", "line"))
         .select("file_name", (F.col("place") + 1).cast("long").alias("line_no"), "line")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_text import string_member
+from orderlake.functions.json_text import is_json_string
 from orderlake.functions.rules import is_given, most_frequent
 from orderlake.functions.times import HOUR, period_no
 from orderlake.lanes.events import is_valid, judge_events, valid_events
@@ -14,10 +14,14 @@ from orderlake.sinks.keyed import KeyedTable, totals_table
 from orderlake.sinks.tables import Step
 from orderlake.streaming.batches import LiveView
 
-_STATE = record(customer_id=TEXT, product_id=TEXT, order_status=TEXT, order_total=TOTAL, region=TEXT)
+_STATE = ("customer_id", "product_id", "order_status", "order_total", "region")
 _CURRENT_ORDER = record(
     order_id=TEXT,
-    **{field.name: field.dataType for field in _STATE},
+    customer_id=TEXT,
+    product_id=TEXT,
+    order_status=TEXT,
+    order_total=TOTAL,
+    region=TEXT,
     first_event_at=INSTANT,
     last_event_at=INSTANT,
     deliveries=LONG,
@@ -64,12 +68,12 @@ class DistinctEvents(LiveView):
         self.events = KeyedTable(spark, f"{folder}/events", _DISTINCT_EVENT, _first_published)
 
     def update(self, batch: DataFrame, step: Step) -> None:
-        event_id = string_member(F.col("payload").cast("string"), "event_id")
-        digest = F.when(F.col("event_id").isNull(), F.unhex(F.sha2("payload", 256)))
+        event_id, text = F.col("event_id"), F.col("payload").cast("string")
+        is_usable = is_given("event_id") & is_json_string(text, "event_id", event_id)
+        digest = F.when(event_id.isNull(), F.unhex(F.sha2("payload", 256)))
         events = (
-            valid_events(on_all_cores(batch))
-            .withColumn("event_id", event_id)
-            .withColumn("event_id", F.when(is_given("event_id"), F.col("event_id")))
+            valid_events(on_all_cores(batch), "event_id")
+            .withColumn("event_id", F.when(is_usable, event_id))
             .withColumns({"digest": digest, "event_at": F.col("updated_at")})
         )
         self.events.upsert(events, step)
@@ -111,7 +115,7 @@ class RejectRate(LiveView):
 
 
 def _current_state(events: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_event_at", "publish_time", "message_id", *_STATE.names))
+    latest = F.max(F.struct("last_event_at", "publish_time", "message_id", *_STATE))
     return (
         events.groupBy("order_id")
         .agg(

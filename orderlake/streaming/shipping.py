@@ -7,12 +7,15 @@ from orderlake.analytics.lifecycle import is_placement, is_resolution
 from orderlake.functions.rules import is_given
 from orderlake.functions.times import HOUR, shifted
 from orderlake.schema import INSTANT, LONG, TEXT, record
+from orderlake.session import saved
 from orderlake.sinks.keyed import KeyedTable, taken_back, totals_table
 from orderlake.sinks.tables import Step
 from orderlake.streaming.batches import LiveView
 
 _MILESTONES = record(order_id=TEXT, placed_at=INSTANT, resolved_at=INSTANT, updated_at=INSTANT)
-_ALERT = record(order_id=TEXT, placed_at=INSTANT, deadline=INSTANT, resolved_at=INSTANT, raised=LONG)
+_ALERT = record(
+    order_id=TEXT, placed_at=INSTANT, deadline=INSTANT, resolved_at=INSTANT, raised=LONG
+)
 
 
 class ShippingBreaches(LiveView):
@@ -30,24 +33,26 @@ class ShippingBreaches(LiveView):
 
     def update(self, batch: DataFrame, step: Step) -> None:
         time = F.col("updated_at")
-        events = batch.where(is_given("order_id")).withColumns(
-            {"placed_at": F.when(is_placement(), time), "resolved_at": F.when(is_resolution(), time)}
+        events = (
+            batch.where(is_given("order_id"))
+            .withColumn("placed_at", F.when(is_placement(), time))
+            .withColumn("resolved_at", F.when(is_resolution(), time))
         )
         self.orders.upsert(events, step)
         touched = self.orders.rows_of(step)
 
         last = self.alerts.last_step(step.job)
         before = last.position if last else None
-        latest = F.unix_micros(F.max(time))
-        now = touched.agg(F.greatest(latest, F.lit(before).cast(LONG))).first()[0]
+        now = touched.agg(F.greatest(F.unix_micros(F.max(time)), F.lit(before))).first()[0]
         if before is None:
-            changes = self._breaches(self.orders.read(), now)
-            withdrawn = self.alerts.read()
+            orders, standing = self.orders.read(), self.alerts.read()
         else:
-            ids = self._due(before, now).union(touched.select("order_id")).distinct()
-            changes = self._breaches(self.orders.read_keys(lambda rows: _of(ids, rows)), now)
-            withdrawn = self.alerts.read_keys(lambda rows: _of(ids, rows))
-        changes = changes.unionByName(taken_back(withdrawn, ["raised"]))
+            ids = saved(self._due(before, now).union(touched.select("order_id")).distinct())
+            orders, standing = (
+                table.read_keys(lambda rows: rows.join(ids, "order_id", "semi"))
+                for table in (self.orders, self.alerts)
+            )
+        changes = self._breaches(orders, now).unionByName(taken_back(standing, ["raised"]))
         self.alerts.upsert(changes, step._replace(position=now))
 
     def read(self) -> DataFrame:
@@ -73,7 +78,3 @@ def _milestones(events: DataFrame) -> DataFrame:
         F.min("resolved_at").alias("resolved_at"),
         F.max("updated_at").alias("updated_at"),
     )
-
-
-def _of(ids: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(ids, "order_id", "semi")

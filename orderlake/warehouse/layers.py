@@ -74,8 +74,19 @@ class Warehouse:
 
     def latest(self, *names: str) -> dict[str, DataFrame]:
         """The last release that has the named tables, by default all eight."""
-        wanted = set(names or self.tables)
-        for release in range(self._releases.latest(), 0, -1):
-            if wanted.issubset(self._releases.read(release)):
-                return self.read(release)
-        raise FileNotFoundError(f"no refresh has published {', '.join(sorted(wanted))} yet")
+        release = self._last_release_with(names or self.tables)
+        if not release:
+            raise FileNotFoundError(f"no refresh has published {', '.join(names or self.tables)}")
+        return self.read(release)
+
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """As for a table, but nothing since the last whole release counts as unused."""
+        released = self._releases.read(self._last_release_with(self.tables)) or {}
+        unused = []
+        for name, table in self.tables.items():
+            unused += table.unused_folders(keep_versions + table.version() - released.get(name, 0))
+        return unused
+
+    def _last_release_with(self, names: Iterable[str]) -> int:
+        newest_first = range(self._releases.latest(), 0, -1)
+        return next((n for n in newest_first if set(names).issubset(self._releases.read(n))), 0)

@@ -57,10 +57,10 @@ def data_dir(request) -> str:
 def stop_before_commit(monkeypatch):
     """Make the next commit to a table fail once, as if the job died after writing its files."""
 
-    def arm(table: Table) -> None:
+    def arm(table: Table, error: type[Exception] = Stopped) -> None:
         def fail_once(*_):
             monkeypatch.delattr(table, "_publish")
-            raise Stopped
+            raise error
 
         monkeypatch.setattr(table, "_publish", fail_once)
 
@@ -84,8 +84,9 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_huge(monkeypatch, settings) -> None:
-    """Take the paths of large data: no lookup is broadcast, and small partitions are not merged."""
+    """Take the paths of large data: salt joins, cut groups, and merge no partitions."""
     monkeypatch.setattr("orderlake.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("orderlake.operators.sequences.LEAST_PIECE_ROWS", 1)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -14,7 +14,7 @@ from pathlib import Path
 from orderlake import schema
 from tests.support.rows import write_parquet
 
-HEADER = "order_id,customer_id,product_id,quantity,unit_price,order_status,created_at,updated_at,region"
+HEADER = ",".join(schema.SOURCE_COLUMNS)
 
 _FIRST_DAY = datetime(2025, 7, 1, tzinfo=UTC)
 _ORDERS = [None, "", " O1", "o1", *(f"O{n}" for n in range(700)), *["HOT"] * 350]
@@ -23,20 +23,21 @@ _PRODUCTS = [None, "", "GONE", *(f"P{n}" for n in range(16)), *["P0"] * 8]
 _REGIONS = [None, "", " \t", "north", " North", "North\t", "ÉST", "ést", "x" * 1200]
 _REGIONS += ["North"] * 25 + ["South"] * 10
 _STATUSES = [*schema.STATUSES, "PLACED"] * 4 + ["cancelled", "LOST"]
+_TIE_BREAKERS = ["customer_id", "region", "order_status", "order_date", "product_id"]
 _PRICES = [Decimal(text) for text in ("0", "-7.50", "2.675", "10", "10", "19.99", "999999.99")]
 
 # JSON values, written as they would stand in a payload.
 _JSON_NUMBERS = """1 2 7 3.7 0.5 -0.5 0 -0 -3 1e2 2.5E1 1e-7 1e400 2.675 0.0000005 -0.0000015 -0.004
     123456789012.000001 999999999999.9999995 1e12 9223372036854775807 9223372036854775808 1e19
     99999999999999999999999999999999999999999 true false null [1] {"a":1} "4" "+4" "-4" "007" "3.7"
-    ".5" "5." "1e2" "1e-999999999" "1e999999999" "true" "" "NaN" "inf" "1_000" "1,5" "0x10" "1d" "٣"
-    "\\t4\\n" "4\\u0020" "+" """.split()
+    ".5" "5." "1e2" "1e-999999999" "1e999999999" "true" "" "NaN" "inf" "1_000" "1,5" "0x10" "1d"
+    "٣" "\\t4\\n" "4\\u0020" "+" """.split()
 _TIMES = """2025-11-02T05:30:00Z 2025-11-02T05:30 2025-11-02 2025-11-02T23:30:00-05:00
     2025-11-03T00:15+05:30 2025-03-09T02:30:00 2025-11-02T05:30:00.1234567891Z 2025-11-02T05:30Z
     2025-11-02T05:30:00+23:59 2024-02-29T00:00:00.5 1500-01-01 2025-02-29 2025-13-01 0000-01-01
     2025-11-02T24:00:00 2025-11-02T05:60 2025-11-02T05:30:60 2025-11-02T05 2025-11-02Z 2025-1-2 2025
-    10:00:00 20251102 2025-11-02t05:30 2025-11-02T05:30z 2025-11-02T05:30:00+0530 2025-11-02T05:30:00.
-    2025-11-02T05:30:00+24:00""".split()
+    10:00:00 20251102 2025-11-02t05:30 2025-11-02T05:30z 2025-11-02T05:30:00+0530
+    2025-11-02T05:30:00. 2025-11-02T05:30:00+24:00""".split()
 _TIMES += ["", "2025-11-02 05:30:00", " 2025-11-02", "2025-11-02\n"]
 _JSON_TEXTS = ["null", '""', '" O1"', "12", "true", '["a",1]', '{"k":"v"}', '"\\u00e9\\n\\"q\\""']
 _JSON_STATUSES = ['"placed"', '" Shipped\\t"', '"ſhipped"', '"PLACED\\n"', '"LOST"', "null", "1"]
@@ -71,7 +72,7 @@ def awkward_payloads() -> list[bytes]:
     texts = [
         *(event(**{key: value}) for key in ("quantity", "unit_price") for value in _JSON_NUMBERS),
         *(event(event_timestamp=json.dumps(time)) for time in (*_TIMES, None, 20251102)),
-        *(event(**{key: v}) for key in ("order_id", "customer_id", "event_id") for v in _JSON_TEXTS),
+        *(event(**{k: v}) for k in ("order_id", "customer_id", "event_id") for v in _JSON_TEXTS),
         *(event(order_status=status) for status in _JSON_STATUSES),
         *(event(**{key: None}) for key in schema.EVENT_KEYS),
         event(order_status='"placed"', event_timestamp='"soon"'),
@@ -126,12 +127,13 @@ def awkward_csv_files() -> list[bytes]:
 def write_awkward_folder(folder: Path, seed: int = 7) -> str:
     """Each table is a folder of several files, so that keys span tasks."""
     rng = random.Random(seed)
-    batch = {row["order_id"]: row for row in _staged(rng, 300, "batch") if row["order_id"] is not None}
+    batch = {row["order_id"]: row for row in _staged(rng, 300, "batch")}
+    batch.pop(None, None)
     payloads = [*awkward_payloads(), *(_random_event(rng).encode() for _ in range(400))]
     tables = {
         "staged_batch": (list(batch.values()), schema.STAGED_ORDER),
-        "staged_streaming": (_with_repeats(rng, _staged(rng, 1500, "streaming")), schema.STAGED_ORDER),
-        "staged_uploads": (_with_repeats(rng, _staged(rng, 300, "upload")), schema.STAGED_ORDER),
+        "staged_streaming": (_with_repeats(rng, 1500, "streaming"), schema.STAGED_ORDER),
+        "staged_uploads": (_with_repeats(rng, 300, "upload"), schema.STAGED_ORDER),
         "product_catalog": (_catalog(rng), schema.PRODUCT),
         "db_orders": (_extract(rng), schema.SOURCE_ORDER),
         "order_messages": (_messages(rng, payloads), schema.MESSAGE),
@@ -169,7 +171,7 @@ def _staged(rng: random.Random, count: int, lane: str) -> list[dict]:
             "ingested_at": rng.choice([time, time + timedelta(hours=2), _time(rng)]),
         }
         if rows and rng.random() < 0.2:
-            other = rng.choice(["customer_id", "region", "order_status", "order_date", "product_id"])
+            other = rng.choice(_TIE_BREAKERS)
             row = rows[-1] | {other: row[other]}
         if lane == "batch" and rng.random() < 0.3:
             row[rng.choice(["order_status", "created_at", "updated_at", "order_date"])] = None
@@ -177,7 +179,8 @@ def _staged(rng: random.Random, count: int, lane: str) -> list[dict]:
     return rows
 
 
-def _with_repeats(rng: random.Random, rows: list[dict]) -> list[dict]:
+def _with_repeats(rng: random.Random, count: int, lane: str) -> list[dict]:
+    rows = _staged(rng, count, lane)
     reloaded = [row | {"ingested_at": _time(rng)} for row in rng.choices(rows, k=len(rows) // 10)]
     return rows + reloaded + rng.choices(rows, k=len(rows) // 10)
 
@@ -236,7 +239,8 @@ def _event_files(rng: random.Random, payloads: list[bytes]) -> list[dict]:
     lines += [_random_event(rng) for _ in range(200)] + ["", " \t", f"\x0b{event()}\x0c", "\xa0"]
     rng.shuffle(lines)
     ends = ["\n", "\r\n", "\r", "\n\n", "\n\r"]
-    contents = ["".join(line + rng.choice(ends) for line in lines[n::4]) + event() for n in range(4)]
+    ended = ["".join(line + rng.choice(ends) for line in lines[n::4]) for n in range(4)]
+    contents = [text + event() for text in ended]
     return [
         {"file_name": f"exports/{n}.jsonl", "content": content}
         for n, content in enumerate(["", "\n", *contents])

@@ -92,6 +92,7 @@ def judge_file(content: bytes) -> dict:
         return file | {"verdict": "bad_encoding"}
     if not header:
         return file | {"verdict": "no_header"}
+    file["header"] = header
     for number, fields in enumerate(filter(None, lines), 2):
         by_name = dict(zip(header, [*fields, *[None] * len(header)], strict=False))
         file["records"].append({n: by_name.get(n) for n in SOURCE_COLUMNS} | {"record_no": number})
@@ -128,7 +129,8 @@ def event_lines(data_dir: str, check_price: bool) -> list[dict]:
 @cache
 def uploads(data_dir: str) -> list[dict]:
     rows = stored_rows(data_dir, "bucket_objects")
-    files = [r | judge_file(r["content"]) for r in rows if r["object_name"].startswith("raw/uploads/")]
+    sent = (row for row in rows if row["object_name"].startswith("raw/uploads/"))
+    files = (row | judge_file(row["content"]) for row in sent)
     return [file | {"rows_loaded": len(file["orders"])} for file in files]
 
 
@@ -167,8 +169,9 @@ def staged_rows(data_dir: str) -> list[dict]:
 
 
 def merged(rows: Iterable[dict]) -> list[dict]:
-    ranking = ("ingested_at", "updated_at", "product_id", "quantity", "order_status", *STAGED_COLUMNS)
-    return [greatest(versions, *ranking) for versions in grouped(rows, "order_id").values()]
+    ranking = ("ingested_at", "updated_at", "product_id", "quantity", "order_status")
+    orders = grouped(rows, "order_id").values()
+    return [greatest(versions, *ranking, *STAGED_COLUMNS) for versions in orders]
 
 
 def sales(rows: Iterable[dict]) -> list[dict]:
@@ -220,11 +223,12 @@ def _converted(sent: dict, lane: str) -> dict:
 def _record_faults(record: dict) -> list[dict]:
     order = _converted(record, "upload")
     good_quantity = (order["quantity"] or 0) > 0
+    money = order["order_total" if good_quantity else "unit_price"]
     checks = [
         ("bad_quantity", "quantity", order["quantity"] is None),
         ("nonpositive_quantity", "quantity", order["quantity"] is not None and not good_quantity),
         ("bad_status", "order_status", order["order_status"] not in STATUSES),
-        ("bad_price", "unit_price", order["order_total" if good_quantity else "unit_price"] is None),
+        ("bad_price", "unit_price", money is None),
         ("bad_created_at", "created_at", order["created_at"] is None),
         ("bad_updated_at", "updated_at", order["updated_at"] is None),
     ]

@@ -21,7 +21,8 @@ def orderlake(spark, tmp_path_factory):
 def test_from_raw_files_to_sql_over_the_marts(orderlake, tmp_path):
     lake = ("--lake", tmp_path / "lake")
     export = write_parquet(tmp_path / "export", [staged("DATABASE")], SOURCE_ORDER)
-    catalog = write_parquet(tmp_path / "catalog", [{"product_id": "P1", "category": "Tea"}], PRODUCT)
+    products = [{"product_id": "P1", "category": "Tea"}]
+    catalog = write_parquet(tmp_path / "catalog", products, PRODUCT)
     miscased = event(order_id='"REPLAYED"', order_status='"placed"')
     (tmp_path / "events").mkdir()
     (tmp_path / "events/a.jsonl").write_text(event(order_id='"EVENT"') + "\n" + miscased)
@@ -48,6 +49,23 @@ def test_publishing_reports_the_count_and_the_skipped_lines(orderlake, tmp_path,
     assert "published 1 messages" in capsys.readouterr().out
 
 
+def test_leftovers_are_listed_and_left_in_place(orderlake, tmp_path):
+    lake = ("--lake", tmp_path / "lake")
+    export = write_parquet(tmp_path / "export", [staged()], SOURCE_ORDER)
+    refused = tmp_path / "raw/uploads/empty.csv"
+    refused.parent.mkdir(parents=True)
+    refused.touch()
+    orderlake("uploads", *lake, "--bucket", tmp_path)
+    (load_without_rows,) = (tmp_path / "lake/staging/uploads/data").iterdir()
+    orderlake("snapshot", *lake, "--database", export)
+    (first_snapshot,) = (tmp_path / "lake/staging/batch/data").iterdir()
+    orderlake("snapshot", *lake, "--database", export)
+
+    listed = orderlake("leftovers", *lake, "--keep-versions", 1, "--bucket", tmp_path)
+    assert values(listed, "path") == [str(first_snapshot), str(load_without_rows), str(refused)]
+    assert first_snapshot.exists() and refused.exists()
+
+
 def test_a_named_query_prints_its_result(spark, sample_dir, capsys):
     main(["query", "source_row_counts", "--data", sample_dir], spark)
     assert "uploads" in capsys.readouterr().out

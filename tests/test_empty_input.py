@@ -9,6 +9,7 @@ from orderlake import queries
 
 FIXED_SIZES = {
     "check_source_constraints": 18,
+    "check_warehouse_release": 11,
     "lane_row_reconciliation": 3,
     "refresh_warehouse": 8,
     "run_platform_continuously": 8,

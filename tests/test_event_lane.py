@@ -69,7 +69,8 @@ def test_a_stop_between_the_writes_loses_and_doubles_nothing(
     with pytest.raises(StreamingQueryException):
         deliver(lane, message(1, "A"), message(2, "B", quantity="0"))
     deliver(lane)
-    assert values(lane.staging.read(), "order_id") == values(lane.serving.read(), "order_id") == ["A"]
+    assert values(lane.staging.read(), "order_id") == ["A"]
+    assert values(lane.serving.read(), "order_id") == ["A"]
     assert values(lane.dead_letters.read(), "message_id") == [2]
 
 
@@ -80,15 +81,17 @@ def test_a_new_checkpoint_is_not_taken_for_a_replay(lane, deliver):
 
 
 def test_the_lane_can_fail_on_an_invalid_message(lane, deliver):
+    strict = replace(lane, fail_on_invalid=True)
     with pytest.raises(StreamingQueryException, match="message 2 is invalid: bad_price"):
-        deliver(replace(lane, fail_on_invalid=True), message(1, "A"), message(2, "B", unit_price="[]"))
+        deliver(strict, message(1, "A"), message(2, "B", unit_price="[]"))
     assert lane.staging.read().isEmpty()
 
 
-def test_serving_keeps_the_last_published_row_against_late_and_backfilled_ones(spark, lane, deliver):
+def test_late_and_backfilled_rows_do_not_undo_newer_serving_rows(spark, lane, deliver):
     deliver(lane, message(5, "NEW", unit_price="-3.75"))
     deliver(lane, message(4, "LATE"))
-    lane.serving.backfill(frame(spark, [staged("OLD"), staged("X", customer_id="C2")], STAGED_ORDER))
+    earlier = [staged("OLD"), staged("X", customer_id="C2")]
+    lane.serving.backfill(frame(spark, earlier, STAGED_ORDER))
     assert values(lane.serving.read(), "order_id") == ["NEW", "X"]
     found = lane.serving.lookup("C1", date(2025, 3, 1))
     assert values(found, "row_key", "order_total") == [("C1#2025-03-01", "-7.50")]

@@ -17,7 +17,15 @@ from orderlake.streaming.sales import DailySales
 from orderlake.streaming.shipping import ShippingBreaches
 from orderlake.warehouse.layers import Staging
 from orderlake.warehouse.merge import union_sources
-from tests.support.rows import assert_same_rows, at, frame, staged, stored_rows, values, write_parquet
+from tests.support.rows import (
+    assert_same_rows,
+    at,
+    frame,
+    staged,
+    stored_rows,
+    values,
+    write_parquet,
+)
 
 # Each query, its view, the tables that it reads, and the table that the view writes last.
 VIEWS = {
@@ -45,7 +53,8 @@ def test_shuffled_batches_with_a_crash_equal_one_batch(
     def deliver(*parts: int):
         for part in parts:
             write_parquet(tmp_path / "in" / f"{part}.parquet", rows[part::3], layout)
-        return view.catch_up(stream_parquet(spark, f"{tmp_path}/in", layout, maxFilesPerTrigger="1"))
+        stream = stream_parquet(spark, f"{tmp_path}/in", layout, maxFilesPerTrigger="1")
+        return view.catch_up(stream)
 
     deliver(0)
     stop_before_commit(getattr(view, last_output))

@@ -51,7 +51,8 @@ def rank_correlation(first: pd.Series, second: pd.Series) -> float:
 def test_segments_are_tighter_than_bands_by_value(spark, sample_dir):
     rows = to_dicts(predictions.customer_segments(spark, sample_dir))
     customers = pd.DataFrame(rows).sort_values(["lifetime_value", "customer_id"])
-    assert set(customers.customer_id) == {s["customer_id"] for s in plain.customer_sales(sample_dir)}
+    buyers = {sale["customer_id"] for sale in plain.customer_sales(sample_dir)}
+    assert sorted(customers.customer_id) == sorted(buyers)
     measures = customers[["recency_days", "order_count", "lifetime_value"]].to_numpy(float)
     logs = np.log1p(measures.clip(0))
     points = (logs - logs.mean(0)) / logs.std(0)
@@ -153,7 +154,8 @@ def test_daily_forecast_covers_established_regions_and_ignores_the_future(spark,
         days = Counter((s["order_date"] - FORECAST_START).days for s in rows if s["order_date"])
         if region is not None and sum(day < 0 for day in days) >= 28:
             baseline = sum(days[day] for day in range(-28, 0)) / 28
-            expected += [(region, FORECAST_START + timedelta(n), days[n], baseline) for n in range(28)]
+            for day in range(28):
+                expected.append((region, FORECAST_START + timedelta(day), days[day], baseline))
     forecast = predictions.daily_sales_forecast(spark, data_dir)
     assert expected
     assert values(forecast, *forecast.columns[:4]) == sorted(expected)
@@ -188,8 +190,8 @@ def test_recommendations_equal_scoring_the_whole_catalog(spark, awkward_dir):
         }
         best = sorted(scores, key=lambda product: (-scores[product], product))[:10]
         expected += [
-            {"customer_id": customer, "position": n, "product_id": product, "score": scores[product]}
-            for n, product in enumerate(best, 1)
+            {"customer_id": customer, "position": n, "product_id": item, "score": scores[item]}
+            for n, item in enumerate(best, 1)
         ]
     assert_same_rows(predictions.product_recommendations(spark, awkward_dir), expected)
 

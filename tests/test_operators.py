@@ -56,8 +56,8 @@ def test_sequences_equal_plain_windows(skewed, keys):
 
 
 def test_sequences_cut_a_hot_group(skewed):
-    pieces = Sequences.of(skewed, ["key"], ["id"]).rows.groupBy("key", "_range").count()
-    assert max(values(pieces, "count")) < 1000
+    pieces = Sequences.of(skewed, ["key"], ["id"]).rows.groupBy("key", "_piece").count()
+    assert max(values(pieces, "count")) < 400
 
 
 def test_a_run_of_equal_values_may_span_several_cuts(spark):

@@ -16,7 +16,8 @@ from orderlake.warehouse.sales import top_products_by_revenue
 
 @pytest.fixture
 def data(spark, sample_dir, settings) -> DataFolder:
-    settings({"spark.sql.debug.maxToStringFields": "1000", "spark.sql.maxMetadataStringLength": "999"})
+    limits = ("spark.sql.debug.maxToStringFields", "spark.sql.maxMetadataStringLength")
+    settings(dict.fromkeys(limits, "1000"))
     return DataFolder(spark, sample_dir)
 
 
@@ -38,12 +39,14 @@ def test_top_products_need_no_global_sort(data):
 
 def test_the_snapshot_filters_reach_the_source(data):
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(stage_snapshot(data.extract())))
-    for condition in ("IsNotNull(order_id)", "GreaterThan(quantity", "GreaterThanOrEqual(unit_price"):
-        assert condition in pushed
+    assert "IsNotNull(order_id)" in pushed
+    assert "GreaterThan(quantity" in pushed
+    assert "GreaterThanOrEqual(unit_price" in pushed
 
 
 def test_a_payload_is_parsed_once_in_the_jvm_whatever_is_filtered(data):
-    plan = plan_of(stage_events(valid_events(data.messages())).where("quantity > 1 AND region > ''"))
+    staged = stage_events(valid_events(data.messages()))
+    plan = plan_of(staged.where("quantity > 1 AND region > ''"))
     assert plan.count("from_json(") == 1
     assert "Python" not in plan
 

@@ -4,7 +4,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 from orderlake.queries import audits, ingest, live, steps, upkeep
-from orderlake.schema import EVENT_KEYS
+from orderlake.schema import EVENT_KEYS, SOURCE_COLUMNS
 from tests.support import plain
 from tests.support.rows import assert_same_rows, grouped, stored_rows, to_dicts, values
 
@@ -23,6 +23,11 @@ def commonest(verdicts: list[str]) -> str | None:
     return min(verdicts, key=lambda verdict: (-verdicts.count(verdict), verdict), default=None)
 
 
+def sender_of(file: dict) -> str | None:
+    parts = file["object_name"].split("/")
+    return parts[2] if len(parts) > 3 else None
+
+
 def refused_files(data_dir: str) -> list[dict]:
     return [file for file in plain.uploads(data_dir) if file["verdict"] != "accepted"]
 
@@ -114,8 +119,9 @@ def test_quarantine_uploads(spark, data_dir):
 
 
 def test_load_all_lanes_to_sales(spark, data_dir):
+    stamp = {"ingested_at": ingest.SNAPSHOT_TAKEN_AT}
     rows = [
-        *(row | {"ingested_at": ingest.SNAPSHOT_TAKEN_AT} for row in plain.snapshot_orders(data_dir)),
+        *(row | stamp for row in plain.snapshot_orders(data_dir)),
         *stored_rows(data_dir, "staged_streaming"),
         *plain.valid_events(data_dir),
         *stored_rows(data_dir, "staged_uploads"),
@@ -125,12 +131,14 @@ def test_load_all_lanes_to_sales(spark, data_dir):
 
 
 def test_running_platform_ends_with_every_order_in_consistent_tables(spark, sample_dir):
-    totals = {row["table_name"]: row for row in to_dicts(ingest.run_platform_continuously(spark, sample_dir))}
+    report = ingest.run_platform_continuously(spark, sample_dir)
+    totals = {row["table_name"]: row for row in to_dicts(report)}
     lanes = (plain.snapshot_orders, plain.valid_events, plain.uploaded_orders)
     order_ids = {row["order_id"] for lane in lanes for row in lane(sample_dir)}
-    assert totals["orders_enriched"]["row_count"] == totals["fact_orders"]["row_count"] == len(order_ids)
-    of_sales = ("daily_sales_by_region", "agg_daily_sales", "customer_lifetime_value", "dim_customer")
-    assert len({totals[name]["amount"] for name in of_sales}) == 1
+    assert totals["orders_enriched"]["row_count"] == len(order_ids)
+    assert totals["fact_orders"]["row_count"] == len(order_ids)
+    for name in ("daily_sales_by_region", "customer_lifetime_value", "dim_customer"):
+        assert totals[name]["amount"] == totals["agg_daily_sales"]["amount"]
 
 
 def test_lane_row_reconciliation(spark, data_dir):
@@ -144,12 +152,13 @@ def test_lane_row_reconciliation(spark, data_dir):
             "staged_total": sum(row["order_total"] for row in staged),
         }
 
-    extract = stored_rows(data_dir, "db_orders")
+    extract, loadable = stored_rows(data_dir, "db_orders"), plain.loadable_rows(data_dir)
+    records = sum(len(file["records"]) for file in plain.uploads(data_dir))
     events, uploaded = plain.valid_events(data_dir), plain.uploaded_orders(data_dir)
     expected = [
-        tally("batch", len(extract), plain.loadable_rows(data_dir), plain.snapshot_orders(data_dir)),
+        tally("batch", len(extract), loadable, plain.snapshot_orders(data_dir)),
         tally("streaming", len(plain.messages(data_dir)), events, events),
-        tally("upload", sum(len(f["records"]) for f in plain.uploads(data_dir)), uploaded, uploaded),
+        tally("upload", records, uploaded, uploaded),
     ]
     assert_same_rows(audits.lane_row_reconciliation(spark, data_dir), expected)
 
@@ -209,8 +218,7 @@ def test_upload_record_errors(spark, data_dir):
 def test_upload_sender_scorecard(spark, data_dir):
     files = []
     for file in plain.uploads(data_dir):
-        parts, day = file["object_name"].split("/"), file["finalized_at"].date()
-        sender = parts[2] if len(parts) > 3 else None
+        sender, day = sender_of(file), file["finalized_at"].date()
         files.append(file | {"sender": sender, "week_start": day - timedelta(day.weekday())})
     expected = []
     for week in grouped(files, "sender", "week_start").values():
@@ -226,6 +234,22 @@ def test_upload_sender_scorecard(spark, data_dir):
     assert_same_rows(audits.upload_sender_scorecard(spark, data_dir), expected)
 
 
+def test_upload_header_drift(spark, data_dir):
+    findings = [
+        {"sender": sender_of(file), "column_name": name, "finding": finding, "file": file}
+        for file in plain.uploads(data_dir)
+        if "header" in file
+        for name in set(file["header"]).symmetric_difference(SOURCE_COLUMNS)
+        for finding in ["missing" if name in SOURCE_COLUMNS else "ignored"]
+    ]
+    expected = []
+    for same in grouped(findings, "sender", "column_name").values():
+        times = [finding["file"]["finalized_at"] for finding in same]
+        seen = {"files": len(times), "first_seen": min(times), "last_seen": max(times)}
+        expected.append(same[0] | seen)
+    assert_same_rows(audits.upload_header_drift(spark, data_dir), expected)
+
+
 def test_refused_upload_followup(spark, data_dir):
     in_turn = sorted(plain.uploads(data_dir), key=lambda f: (f["finalized_at"], f["object_id"]))
     expected = []
@@ -258,7 +282,8 @@ def test_stream_current_orders(spark, data_dir):
 
 def test_stream_distinct_events(spark, data_dir):
     first = {}
-    for event in sorted(plain.valid_events(data_dir), key=lambda e: (e["publish_time"], e["message_id"])):
+    events = plain.valid_events(data_dir)
+    for event in sorted(events, key=lambda e: (e["publish_time"], e["message_id"])):
         given = event["members"].get("event_id")
         event_id = given if isinstance(given, str) and given else None
         described = event | {"event_id": event_id, "event_at": event["updated_at"]}

@@ -100,19 +100,39 @@ def test_one_large_basket_alone_has_no_frequent_sets(spark):
     assert baskets.frequent_product_sets(frame(spark, rows, STAGED_ORDER)).isEmpty()
 
 
-def test_customer_identity_groups(spark, data_dir):
+def identities(data_dir: str) -> dict[str, set[str]]:
     named = [row for row in plain.staged_rows(data_dir) if row["customer_id"]]
     groups = {row["customer_id"]: {row["customer_id"]} for row in named}
     for versions in grouped((row for row in named if row["order_id"]), "order_id").values():
         joined = set().union(*(groups[row["customer_id"]] for row in versions))
         groups.update(dict.fromkeys(joined, joined))
+    return groups
+
+
+def test_customer_identity_groups(spark, data_dir):
     expected = (
         {"customer_id": customer, "group_id": min(group), "group_size": len(group)}
-        for customer, group in groups.items()
+        for customer, group in identities(data_dir).items()
     )
     assert_same_rows(reports.customer_identity_groups(spark, data_dir), expected)
 
 
+def test_identity_lifetime_value(spark, data_dir):
+    groups = identities(data_dir)
+    named = (
+        sale | {"group_id": min(groups[sale["customer_id"]])}
+        for sale in plain.sales(plain.staged_rows(data_dir))
+        if sale["customer_id"]
+    )
+    expected = []
+    for (group_id,), rows in grouped(named, "group_id").items():
+        dates = [row["order_date"] for row in rows if row["order_date"]] or [None]
+        ids, value = len(grouped(rows, "customer_id")), sum(row["order_total"] for row in rows)
+        expected.append((group_id, ids, len(rows), value, min(dates), max(dates)))
+    actual = reports.identity_lifetime_value(spark, data_dir)
+    assert values(actual, *actual.columns) == sorted(expected)
+
+
 def test_active_customers_are_within_five_percent(spark, data_dir):
     days = grouped(plain.customer_sales(data_dir), "region", "order_date")
     estimates = to_dicts(reports.approx_active_customers(spark, data_dir))
@@ -143,7 +163,8 @@ def test_order_value_quantiles(spark, data_dir):
     groups: dict[tuple, list] = {}
     for sale in plain.sales(plain.staged_rows(data_dir)):
         month = sale["order_date"] and sale["order_date"].replace(day=1)
-        groups.setdefault((categories.get(sale["product_id"]), month), []).append(sale["order_total"])
+        category = categories.get(sale["product_id"])
+        groups.setdefault((category, month), []).append(sale["order_total"])
     for row in to_dicts(reports.approx_order_value_quantiles(spark, data_dir)):
         totals = groups.pop((row["category"], row["order_month"]))
         assert row["order_count"] == len(totals)

@@ -89,6 +89,16 @@ def test_two_rewrites_of_the_same_rows_conflict(table, orders):
     assert ids(table) == ["A"]
 
 
+def test_many_small_appends_are_merged(spark, tmp_path, orders):
+    table = staging_table(spark, str(tmp_path))
+    table.max_writes = 2
+    for number, order_id in enumerate("AAB"):
+        table.append(orders(order_id), Step("job", number))
+    assert ids(table) == ["A", "A", "B"]
+    assert len(table.folders()) == 1
+    assert values(table.rows_of(Step("job", 2)), "order_id") == ["B"]
+
+
 def test_adopted_data_is_never_changed(table, tmp_path):
     path = write_parquet(tmp_path / "old.parquet", [staged("A"), staged("B")], STAGED_ORDER)
     before = Path(path).read_bytes()

@@ -81,8 +81,15 @@ def test_a_bucket_without_uploads_loads_nothing(lane):
     assert lane.staging.read().isEmpty()
 
 
+def test_a_passing_storage_error_is_retried(lane, send, stop_before_commit):
+    send("raw/uploads/a.csv", csv_file(csv_record("A")))
+    stop_before_commit(lane.staging.ensure(), OSError)
+    assert values(lane.ingest(), "verdict") == ["accepted"]
+    assert values(lane.staging.read(), "order_id") == ["A"]
+
+
 @pytest.mark.parametrize("output", ["staging", "ledger"])
-def test_a_failed_write_refuses_nothing_and_is_finished_once(lane, send, stop_before_commit, output):
+def test_a_stopped_load_is_finished_once_by_the_next(lane, send, stop_before_commit, output):
     send("raw/uploads/daily.csv", csv_file(csv_record("MONDAY")))
     stop_before_commit(getattr(lane, output).ensure())
     with pytest.raises(Stopped):
@@ -94,7 +101,8 @@ def test_a_failed_write_refuses_nothing_and_is_finished_once(lane, send, stop_be
 
 
 def test_the_later_record_and_the_later_file_win_the_merge(lane, send):
-    send("raw/uploads/z", csv_file(csv_record("A", "9"), csv_record("A", "1"), csv_record("B", "9")))
+    earlier = csv_file(csv_record("A", "9"), csv_record("A", "1"), csv_record("B", "9"))
+    send("raw/uploads/z", earlier)
     send("raw/uploads/a", csv_file(csv_record("B", "1")))
     lane.ingest()
     winners = latest_by_ingest(lane.staging.read())

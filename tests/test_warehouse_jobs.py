@@ -1,7 +1,8 @@
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 import pytest
 
+from orderlake.audits.marts import release_checks
 from orderlake.plans.increments import ChangeFeed, RestatedSales, merge_increment
 from orderlake.plans.platform import Clock, Pace, Platform, Sources
 from orderlake.plans.refresh import control_totals, refresh_daily_sales, refresh_warehouse
@@ -38,10 +39,28 @@ def test_readers_keep_the_last_whole_release_when_a_refresh_stops(
         refresh_warehouse(lanes("A", "B"), catalog, warehouse)
     refresh_daily_sales(lanes("A", "B", "C"), warehouse)
     assert amounts() == {None, 10}
+    released = warehouse.tables["orders_enriched"].folders(version=1)
+    assert not set(released).intersection(warehouse.unused_folders(keep_versions=1))
     assert warehouse.latest("orders_enriched")["orders_enriched"].count() == 3
 
     refresh_warehouse(lanes("A", "B"), catalog, warehouse)
     assert amounts() == {None, 20}
+    assert set(released).issubset(warehouse.unused_folders(keep_versions=1))
+
+
+def test_release_checks_pass_a_refresh_and_catch_damage(spark, awkward_dir, tmp_path):
+    data, warehouse = DataFolder(spark, awkward_dir), Warehouse.at(spark, str(tmp_path))
+    tables = warehouse.read(refresh_warehouse(data.lanes(), data.catalog(), warehouse))
+    assert set(values(release_checks(tables), "failing_keys")) == {0}
+
+    products, customers = tables["dim_product"], tables["dim_customer"]
+    tables["dim_product"] = products.union(products.where("product_id = 'P1'"))
+    tables["dim_customer"] = customers.where("customer_id != 'GUEST'")
+    failed = release_checks(tables).where("failing_keys > 0")
+    assert values(failed, *failed.columns) == [
+        ("dim_customer", "agrees_with_facts", 2),
+        ("dim_product", "unique_key", 1),
+    ]
 
 
 def test_increments_survive_stops_and_repeats(spark, awkward_dir, tmp_path, stop_before_commit):
@@ -49,7 +68,8 @@ def test_increments_survive_stops_and_repeats(spark, awkward_dir, tmp_path, stop
     orders = merged_orders_table(spark, f"{tmp_path}/orders")
     feed, sales = ChangeFeed(spark, f"{tmp_path}/feed"), RestatedSales(spark, str(tmp_path))
 
-    for until, failing in zip((*EARLIER_RUNS, None), (sales.totals, feed.log, sales.log), strict=True):
+    outputs = (sales.totals, feed.log, sales.log)
+    for until, failing in zip((*EARLIER_RUNS, None), outputs, strict=True):
         stop_before_commit(failing)
         with pytest.raises(Stopped):
             merge_increment(data.staged(), orders, [feed, sales], until)
@@ -77,19 +97,24 @@ def arrive(spark, tmp_path):
     """Let one new order come by each lane, and return the sources."""
 
     def send(number: int) -> Sources:
-        payload = event(order_id=f'"EVENT {number}"').encode()
-        content = csv_file(csv_record(f"UPLOAD {number}"))
-        inputs = {
-            "db_orders": (staged(f"DATABASE {number}").values(), SOURCE_ORDER, STAGED_ORDER),
-            "order_messages": ((number, at(), payload), MESSAGE, MESSAGE),
-            "bucket_objects": ((number, "raw/uploads/a", at(), content), BUCKET_OBJECT, BUCKET_OBJECT),
+        row = staged(f"DATABASE {number}") | {
+            "message_id": number,
+            "publish_time": at(),
+            "payload": event(order_id=f'"EVENT {number}"').encode(),
+            "object_id": number,
+            "object_name": "raw/uploads/a",
+            "finalized_at": at(),
+            "content": csv_file(csv_record(f"UPLOAD {number}")),
         }
-        for name, (fields, layout, named) in inputs.items():
-            row = dict(zip(named.names, fields, strict=True))
-            draft = tmp_path / "draft"
+        for name, layout in [
+            ("db_orders", SOURCE_ORDER),
+            ("order_messages", MESSAGE),
+            ("bucket_objects", BUCKET_OBJECT),
+        ]:
+            # The stream may be running, so each file has to appear all at once.
+            draft = tmp_path / f"{name}.parquet" / "_draft"
             write_parquet(draft, [row], layout)
-            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-            draft.rename(tmp_path / f"{name}.parquet" / f"{number}.parquet")
+            draft.rename(draft.with_name(f"{number}.parquet"))
         data = DataFolder(spark, str(tmp_path))
         return Sources(data.database(), data.message_stream(), data.bucket())
 
@@ -99,7 +124,8 @@ def arrive(spark, tmp_path):
 def test_a_rerun_of_all_lanes_after_a_stop_loads_nothing_twice(
     spark, tmp_path, arrive, stop_before_commit
 ):
-    platform, sources, clock = Platform(spark, f"{tmp_path}/lake"), arrive(1), Clock.on_arrival(at())
+    platform = Platform(spark, f"{tmp_path}/lake")
+    sources, clock = arrive(1), Clock.on_arrival(at())
     stop_before_commit(platform.staging.uploads.ensure())
     with pytest.raises(Stopped):
         platform.load_to_sales(sources, clock)
