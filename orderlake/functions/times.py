@@ -18,6 +18,11 @@ def micros_of(instant: datetime) -> int:
     return (zoned - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
 
 
+def at_micros(micros: int | None) -> Column:
+    """The instant that many microseconds after 1970, as a constant that scans can filter by."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def floor_div(value: Column, divisor: int | Column) -> Column:
     """Whole-number division towards minus infinity, exact for all 64-bit values."""
     divisor = F.lit(divisor)

@@ -20,9 +20,8 @@ from orderlake.functions.rules import amount, first_that_applies, known_status,
 from orderlake.functions.times import shifted
 from orderlake.lanes.staging import conform_orders, load_time, stamp_lineage
 from orderlake.operators.joins import lookup_join
-from orderlake.operators.projection import with_costly_columns
+from orderlake.operators.projection import dealt_by, with_costly_columns
 from orderlake.schema import SOURCE_COLUMNS, UPLOAD, UPLOAD_PREFIX
-from orderlake.session import shuffle_partitions
 
 ACCEPTED = "accepted"
 
@@ -90,11 +89,10 @@ def bind_records(objects: DataFrame) -> DataFrame:
     places = F.transform(
         F.lit(list(SOURCE_COLUMNS)), lambda name: last_position(F.col("header"), name)
     )
-    dealt = (
+    chunked = (
         check_headers(objects)
         .withColumn("places", places)
         .select(*_FILE, *_HEADER_CHECK, "places", F.posexplode(chunks).alias("chunk_no", "chunk"))
-        .repartition(shuffle_partitions(objects.sparkSession), "object_id", "chunk_no")
     )
     record_no = F.col("chunk_no").cast("long") * _CHUNK_RECORDS + F.col("place") + _FIRST_RECORD_NO
     sent = (
@@ -102,7 +100,8 @@ def bind_records(objects: DataFrame) -> DataFrame:
         for index, name in enumerate(SOURCE_COLUMNS)
     )
     return (
-        dealt.select("*", F.posexplode_outer("chunk").alias("place", "record"))
+        dealt_by(chunked, "object_id", "chunk_no", sized_like=objects)
+        .select("*", F.posexplode_outer("chunk").alias("place", "record"))
         .withColumn("fields", split_fields(F.col("record")))
         .select(*_FILE, *_HEADER_CHECK, record_no.alias("record_no"), F.struct(*sent).alias("sent"))
     )

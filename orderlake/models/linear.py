@@ -10,6 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import cached
+
 # A light ridge penalty, which keeps weights finite when features are collinear or separate.
 _PENALTY = 1e-3
 _LARGEST_EXPONENT = 50.0
@@ -33,14 +35,11 @@ class LinearModel:
 
 def fit_probability(rows: DataFrame, features: Sequence[str], outcome: Column) -> LinearModel:
     """Logistic regression. Unless both outcomes occur, there is only a smoothed rate to learn."""
-    examples = _examples(rows, features, outcome).persist()
-    try:
+    with cached(_examples(rows, features, outcome)) as examples:
         yes, no = examples.agg(*(F.count_if(F.col("label") == n) for n in (1, 0))).first()
         if not (yes and no):
             return LinearModel(math.log((yes + 1) / (no + 1)))
         fitted = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(examples)
-    finally:
-        examples.unpersist()
     return LinearModel(fitted.intercept, _by_name(features, fitted.coefficients))
 
 

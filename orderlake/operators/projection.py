@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import estimated_bytes, shuffle_partitions
+
+_TASK_BYTES = 32 * 2**20
+
 
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but each expression is evaluated once per row whatever follows.
@@ -16,7 +20,20 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
+def dealt_by(rows: DataFrame, *columns: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Hash rows over all cores, or over more tasks if the input is large.
+
+    Adaptive execution would merge these partitions, as it sees their bytes but not their work.
+    """
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(sized_like or rows) // _TASK_BYTES, shuffle_partitions(spark))
+    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *columns)
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy the cluster. Larger ones stay in place."""
+    """Deal out a scan of at most one split per core, whose rows may all lie in a few of them.
+
+    Larger scans stay in place.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

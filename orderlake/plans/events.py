@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.lanes.events import is_valid, judge_events, screen_lines, stage_events
 from orderlake.operators.projection import on_all_cores
 from orderlake.schema import BYTES, INSTANT, LONG, MESSAGE, TEXT, record
-from orderlake.session import in_parallel, saved
+from orderlake.session import cached, in_parallel, saved
 from orderlake.sinks.serving import ServingTable
 from orderlake.sinks.tables import Step, Table
 from orderlake.streaming.batches import for_each_batch
@@ -43,8 +43,7 @@ class EventLane:
 
     def fan_out(self, messages: DataFrame, step: Step) -> None:
         """Parse a batch once and write it to every output that does not have the step yet."""
-        judged = _without_valid_payloads(judge_events(on_all_cores(messages))).persist()
-        try:
+        with cached(_without_valid_payloads(judge_events(on_all_cores(messages)))) as judged:
             valid, invalid = judged.where(is_valid()), judged.where(~is_valid())
             if self.fail_on_invalid and (bad := invalid.select("message_id", "verdict").first()):
                 raise InvalidEventError(f"message {bad.message_id} is invalid: {bad.verdict}")
@@ -53,8 +52,6 @@ class EventLane:
             if self.serving:
                 writes.append(lambda: self.serving.upsert(valid, step))
             in_parallel(messages.sparkSession, *writes)
-        finally:
-            judged.unpersist()
 
 
 def ingest_events(

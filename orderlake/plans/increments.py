@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import micros_of
+from orderlake.functions.times import at_micros, micros_of
 from orderlake.operators.joins import null_safe_join
 from orderlake.schema import AMOUNT, DATE, INSTANT, INT, LONG, TEXT, TOTAL, record
 from orderlake.sinks.keyed import KeyedTable
@@ -111,17 +111,13 @@ def merge_increment(
     last = orders.last_step(_JOB)
     if last:
         pass_on(last)
-        staged = staged.where(F.col("ingested_at") >= _instant(last.position))
+        staged = staged.where(F.col("ingested_at") >= at_micros(last.position))
     end = micros_of(until) if until else _just_after(staged)
     if end is not None and (last is None or end > last.position):
         step = orders.next_step(_JOB)._replace(position=end)
-        orders.upsert(staged.where(F.col("ingested_at") < _instant(end)), step)
+        orders.upsert(staged.where(F.col("ingested_at") < at_micros(end)), step)
         pass_on(step)
 
 
-def _instant(micros: int) -> Column:
-    return F.timestamp_micros(F.lit(micros))
-
-
 def _just_after(staged: DataFrame) -> int | None:
     return staged.agg(F.unix_micros(F.max("ingested_at")) + 1).first()[0]

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import month_of, utc_date
+from orderlake.functions.times import at_micros, month_of, utc_date
 from orderlake.operators.joins import lookup_join
 from orderlake.schema import STREAMING, UPLOAD
 from orderlake.session import in_parallel, saved
@@ -55,7 +55,7 @@ def prune_superseded(staging: Staging, keep: timedelta = timedelta(days=30)) ->
         .agg(F.max("ingested_at").alias("last_load"))
     )
     newest = last_loads.agg(F.unix_micros(F.max("last_load"))).first()[0] or 0
-    horizon = F.timestamp_micros(F.lit(newest - keep // timedelta(microseconds=1)))
+    horizon = at_micros(newest - keep // timedelta(microseconds=1))
 
     def survivors(rows: DataFrame) -> DataFrame:
         dated = lookup_join(rows, last_loads, ["order_id"], null_safe=True)

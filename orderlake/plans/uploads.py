@@ -84,6 +84,8 @@ class UploadLane:
 
 def unseen_files(bucket: Bucket, ledger: Table) -> DataFrame:
     """The uploads on which the ledger has no verdict."""
+    if not ledger.version():
+        return bucket.uploads(ledger.spark)
     finished = ledger.read().select("object_id")
     return bucket.uploads(ledger.spark, lambda listed: listed.join(finished, "object_id", "anti"))
 

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from orderlake.functions.times import at_micros
 from orderlake.lanes.uploads import upload_files
+from orderlake.operators.projection import dealt_by
 from orderlake.schema import BUCKET_OBJECT, INSTANT, LONG, TEXT, UPLOAD_PREFIX, record
-from orderlake.session import saved, shuffle_partitions
+from orderlake.session import saved
 from orderlake.sinks.tables import Transform
 from orderlake.storage import Location, task_file_system
 
@@ -24,7 +26,7 @@ _ENTRY = record(object_id=LONG, object_name=TEXT, finalized_at=INSTANT, is_folde
 
 
 class Bucket(Protocol):
-    def uploads(self, spark: SparkSession, choose: Transform) -> DataFrame:
+    def uploads(self, spark: SparkSession, choose: Transform | None = None) -> DataFrame:
         """Files under the upload folder. ``choose`` picks by ``object_id`` which ones to fetch."""
 
 
@@ -34,8 +36,13 @@ class ObjectLog:
 
     path: str
 
-    def uploads(self, spark: SparkSession, choose: Transform) -> DataFrame:
-        return choose(upload_files(spark.read.schema(BUCKET_OBJECT).parquet(self.path)))
+    def uploads(self, spark: SparkSession, choose: Transform | None = None) -> DataFrame:
+        files = upload_files(spark.read.schema(BUCKET_OBJECT).parquet(self.path))
+        if choose is None:
+            return files
+        # A bound on the time lets the scan skip the content of the log's older parts.
+        oldest = choose(files).agg(F.unix_micros(F.min("finalized_at"))).first()[0]
+        return choose(files.where(F.col("finalized_at") >= at_micros(oldest)))
 
 
 @dataclass(frozen=True)
@@ -48,11 +55,11 @@ class FolderBucket:
 
     root: str
 
-    def uploads(self, spark: SparkSession, choose: Transform) -> DataFrame:
+    def uploads(self, spark: SparkSession, choose: Transform | None = None) -> DataFrame:
         url = Location(spark, self.root).url
-        chosen = choose(self.listing(spark)).repartition(shuffle_partitions(spark), "object_id")
-        listed = chosen.select("object_id", "object_name", "finalized_at")
-        return listed.mapInArrow(lambda batches: _fetch(url, batches), BUCKET_OBJECT)
+        listed = self.listing(spark)
+        dealt = dealt_by(choose(listed) if choose else listed, "object_id")
+        return dealt.mapInArrow(lambda batches: _fetch(url, batches), BUCKET_OBJECT)
 
     def listing(self, spark: SparkSession) -> DataFrame:
         """What lies under the upload folder now, without content."""
@@ -60,7 +67,7 @@ class FolderBucket:
         folders = spark.range(1).select(F.lit(UPLOAD_PREFIX.rstrip("/")).alias("object_name"))
         found = None
         while not folders.isEmpty():
-            dealt = folders.repartition(shuffle_partitions(spark), "object_name")
+            dealt = dealt_by(folders, "object_name")
             entries = saved(dealt.mapInArrow(lambda batches: _list(url, batches), _ENTRY))
             found = entries if found is None else found.unionByName(entries)
             folders = entries.where("is_folder").select("object_name")

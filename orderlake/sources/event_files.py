@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup_join
-from orderlake.session import saved, shuffle_partitions
+from orderlake.operators.projection import dealt_by
+from orderlake.session import saved
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -15,11 +16,9 @@ def split_lines(files: DataFrame) -> DataFrame:
     # Plain replacements and a one-character split are several times faster than one pattern.
     lf, cr, crlf = map(F.lit, ("\n", "\r", "\r\n"))
     lines = F.split(F.replace(F.replace("content", crlf, lf), cr, lf), "\n")
-    return (
-        files.select("file_name", F.posexplode(lines).alias("place", "line"))
-        .select("file_name", (F.col("place") + 1).cast("long").alias("line_no"), "line")
-        .repartition(shuffle_partitions(files.sparkSession), "file_name", "line_no")
-    )
+    placed = files.select("file_name", F.posexplode(lines).alias("place", "line"))
+    numbered = placed.selectExpr("file_name", "place + 1L AS line_no", "line")
+    return dealt_by(numbered, "file_name", "line_no", sized_like=files)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

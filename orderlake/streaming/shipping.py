@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from orderlake.analytics.lifecycle import is_placement, is_resolution
 from orderlake.functions.rules import is_given
-from orderlake.functions.times import HOUR, shifted
+from orderlake.functions.times import HOUR, at_micros, shifted
 from orderlake.schema import INSTANT, LONG, TEXT, record
-from orderlake.session import saved
+from orderlake.session import cached
 from orderlake.sinks.keyed import KeyedTable, taken_back, totals_table
-from orderlake.sinks.tables import Step
+from orderlake.sinks.tables import Step, Transform
 from orderlake.streaming.batches import LiveView
 
 _MILESTONES = record(order_id=TEXT, placed_at=INSTANT, resolved_at=INSTANT, updated_at=INSTANT)
@@ -44,32 +44,34 @@ class ShippingBreaches(LiveView):
         last = self.alerts.last_step(step.job)
         before = last.position if last else None
         now = touched.agg(F.greatest(F.unix_micros(F.max(time)), F.lit(before))).first()[0]
+        step = step._replace(position=now)
         if before is None:
-            orders, standing = self.orders.read(), self.alerts.read()
+            self._reconsider(lambda rows: rows, step)
         else:
-            ids = saved(self._due(before, now).union(touched.select("order_id")).distinct())
-            orders, standing = (
-                table.read_keys(lambda rows: rows.join(ids, "order_id", "semi"))
-                for table in (self.orders, self.alerts)
-            )
-        changes = self._breaches(orders, now).unionByName(taken_back(standing, ["raised"]))
-        self.alerts.upsert(changes, step._replace(position=now))
+            with cached(self._due(before, now).union(touched.select("order_id")).distinct()) as ids:
+                # Once the ids are counted, Spark knows whether they are few enough to broadcast.
+                ids.count()
+                self._reconsider(lambda rows: rows.join(ids, "order_id", "semi"), step)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("raised")
 
     def _due(self, before: int, now: int) -> DataFrame:
-        placed = (F.timestamp_micros(F.lit(clock - self.allowed)) for clock in (before, now))
+        placed = (at_micros(clock - self.allowed) for clock in (before, now))
         stored = self.orders.read_uncombined()
         return stored.where(F.col("placed_at").between(*placed)).select("order_id")
 
-    def _breaches(self, orders: DataFrame, now: int | None) -> DataFrame:
-        waited_until = F.coalesce("resolved_at", F.timestamp_micros(F.lit(now).cast(LONG)))
-        return (
-            orders.withColumns({"deadline": shifted("placed_at", self.allowed), "raised": F.lit(1)})
-            .where(F.col("deadline") < waited_until)
+    def _reconsider(self, choose: Transform, step: Step) -> None:
+        """Exchange the chosen orders' standing alerts for those that hold at the step's time."""
+        now = at_micros(step.position)
+        breaches = (
+            self.orders.read_keys(choose)
+            .withColumns({"deadline": shifted("placed_at", self.allowed), "raised": F.lit(1)})
+            .where(F.col("deadline") < F.coalesce("resolved_at", now))
             .select(*_ALERT.names)
         )
+        withdrawn = taken_back(self.alerts.read_keys(choose), ["raised"])
+        self.alerts.upsert(breaches.unionByName(withdrawn), step)
 
 
 def _milestones(events: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tests.support.rows import grouped, pick, stored_rows
 
 _EXACT = Context(prec=200, rounding=ROUND_HALF_UP, Emin=MIN_EMIN, Emax=MAX_EMAX)
 _TEXTS = ("order_id", "customer_id", "product_id", "order_status", "region")
-_ISO = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?"
+_ISO = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)?"
 
 
 def greatest(rows: Iterable[dict], *ranking: str) -> dict:
