@@ -56,6 +56,8 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the curated and mart tables, and report their control totals."""
     platform = _platform(spark, args)
     release = refresh_warehouse(platform.staging.read(), _catalog(spark, args), platform.warehouse)
+    if args.register:
+        platform.warehouse.register(release, *args.register)
     return control_totals(platform.warehouse.read(release))
 
 
@@ -147,7 +149,9 @@ def _parser() -> ArgumentParser:
     publishing = command(publish)
     publishing.add_argument("files", help="a JSON-lines file or a folder of them")
     publishing.add_argument("subscription", help="the folder of Parquet messages to add to")
-    command(refresh, _lake_arguments, _catalog_arguments)
+    command(refresh, _lake_arguments, _catalog_arguments).add_argument(
+        "--register", nargs=2, metavar=("CURATED", "MARTS"), help="databases for catalog views"
+    )
     all_inputs = (_database_arguments, _message_arguments, _bucket_arguments, _catalog_arguments)
     running = command(run, _lake_arguments, *all_inputs)
     running.add_argument("--refresh-minutes", type=float, default=15)

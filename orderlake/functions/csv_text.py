@@ -12,9 +12,16 @@ _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
+def header_names(text: Column) -> Column:
+    """The fields of a file's first record; null if the file or its first line is empty."""
+    return F.transform(split_fields(F.regexp_substr(text, F.lit(rf"\A{_RECORD}"))), unquote)
+
+
 def split_records(text: Column) -> Column:
     """The records of a file. Empty lines are skipped; quoted line breaks stay in their record."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    quote_aware = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(text.contains('"'), quote_aware).otherwise(F.array_remove(lines, ""))
 
 
 def split_fields(record: Column) -> Column:

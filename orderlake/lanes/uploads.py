@@ -14,7 +14,13 @@ from orderlake.functions.coercion import (
     parse_iso_timestamp,
     parse_price,
 )
-from orderlake.functions.csv_text import last_position, split_fields, split_records, unquote
+from orderlake.functions.csv_text import (
+    header_names,
+    last_position,
+    split_fields,
+    split_records,
+    unquote,
+)
 from orderlake.functions.json_text import utf8_text
 from orderlake.functions.rules import amount, first_that_applies, known_status, positive_quantity
 from orderlake.functions.times import shifted
@@ -53,23 +59,20 @@ def check_headers(objects: DataFrame) -> DataFrame:
     lists the absent columns.
     """
     text, header = F.col("text"), F.col("header")
-    has_header = (text != "") & ~text.startswith("\n") & ~text.startswith("\r\n")
     absent = F.array_join(F.array_except(F.lit(sorted(SOURCE_COLUMNS)), header), ",")
     faults = {
-        "bad_encoding": ~F.col("is_text"),
+        "bad_encoding": text.isNull(),
         "no_header": header.isNull(),
         "missing_columns": F.col("missing").isNotNull(),
     }
-    files = with_costly_columns(
-        upload_files(objects).withColumn("text", utf8_text(F.col("content"))),
-        size_bytes=F.length("content").cast("long"),
-        is_text=text.isNotNull(),
-        records=F.when(has_header, split_records(text)),
+    files = upload_files(objects).withColumns(
+        {"size_bytes": F.length("content").cast("long"), "text": utf8_text(F.col("content"))}
     )
     return (
-        files.withColumn("header", F.transform(split_fields(F.get("records", 0)), unquote))
+        with_costly_columns(files, text=text, header=header_names(text))
         .withColumn("missing", F.nullif(absent, F.lit("")))
         .withColumn("file_fault", first_that_applies(faults))
+        .withColumn("records", F.when(header.isNotNull(), split_records(text)))
         .select(*_FILE, *_HEADER_CHECK, "header", "records")
     )
 

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup_join
+from orderlake.operators.projection import dealt_by
 from orderlake.operators.ranking import top_per_key
-from orderlake.session import saved
+from orderlake.session import saved, shuffle_partitions
 
 _TILE = ["block", "other_block"]
+_SHARE = [*_TILE, "tasks", "task"]
 _CELL = ["block", "slot", "other_block", "other_slot"]
 
 
@@ -28,7 +30,7 @@ def top_companions(
     count: int,
     min_together: int = 1,
     block_size: int = 2048,
-    baskets_per_task: int = 200_000,
+    baskets_per_task: int = 20_000,
 ) -> DataFrame:
     """From distinct, non-null ``(basket, item)`` rows: each item's best ``count`` companions.
 
@@ -62,9 +64,10 @@ def top_companions(
             cells = np.nonzero(counts) if tasks > 1 else _best_cells(counts, count, min_together)
             yield _cell_batch(row_block, column_block, *cells, counts[cells])
 
+    work = _tile_work(lookup_join(contents, places, ["item"]), blocks, baskets_per_task)
     cells = (
-        _tile_work(lookup_join(contents, places, ["item"]), blocks, baskets_per_task)
-        .groupBy(*_TILE, "tasks", "task")
+        dealt_by(work, *_SHARE, sized_like=contents)
+        .groupBy(*_SHARE)
         .applyInArrow(count_tile, ", ".join(f"{name} long" for name in (*_CELL, "together")))
         .groupBy(*_CELL)
         .agg(F.sum("together").alias("together"))
@@ -84,7 +87,8 @@ def _tile_work(placed: DataFrame, blocks: int, baskets_per_task: int) -> DataFra
     if blocks > 1:
         across = pieces.join(pieces.toDF("basket", "other_block", "other_slots"), "basket")
         work = work.unionByName(across.where("block < other_block"))
-    tasks = F.ceil(F.count("*") / baskets_per_task).alias("tasks")
+    most_tasks = F.lit(shuffle_partitions(placed.sparkSession))
+    tasks = F.least(F.ceil(F.count("*") / baskets_per_task), most_tasks).alias("tasks")
     busy_tiles = saved(work.groupBy(*_TILE).agg(tasks).where(F.col("tasks") > 1))
     return (
         work.join(busy_tiles, _TILE, "left")

@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ BROADCAST_BYTES = 8 * 2**20
 _MAX_PARTS = 2000
 
 
-def is_among(value: str, numbers: Iterable[int]) -> Column:
-    """``isin`` for whole numbers, sent to the JVM in one call instead of one per number."""
-    listed = ", ".join(f"{int(number)}L" for number in numbers)
-    return F.expr(f"`{value}` IN ({listed})") if listed else F.lit(False)
+def is_among(column: str, values: Iterable[int | date]) -> Column:
+    """``isin`` for whole numbers or dates, sent to the JVM in one call instead of one per value."""
+    listed = ", ".join(f"DATE '{v}'" if isinstance(v, date) else f"{v:d}L" for v in values)
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
 
 
 def null_safe_join(

@@ -1,4 +1,4 @@
-"""Upkeep of the two append-only staging tables. Both jobs may run while the lanes are loading."""
+"""Upkeep of the two append-only staging tables. Rows that are appended meanwhile are kept."""
 
 from collections import Counter
 from collections.abc import Collection
@@ -44,7 +44,8 @@ def prune_superseded(staging: Staging, keep: timedelta = timedelta(days=30)) ->
     """Delete streaming and upload rows that can no longer win the merge, and count them by month.
 
     A row goes if it was loaded more than ``keep`` before the last load of all, and any lane has
-    loaded its order strictly later.
+    loaded its order strictly later. That includes the current snapshot: should the database archive
+    such an order afterwards, no older row is left to take its place.
     """
     tables = {STREAMING: staging.streaming, UPLOAD: staging.uploads}
     versions = {lane: table.version() for lane, table in tables.items()}

@@ -64,7 +64,7 @@ class UploadLane:
             return self._finish(stopped, started, clock).unionByName(self.ingest(clock))
 
         step = self.records.next_step(_JOB)
-        files = unseen_files(self.bucket, self.ledger)
+        files = discover_uploads(self.bucket, self.ledger)
         self.records.replace(judge_records(files).drop("sent"), step)
         return self._finish(step, started, clock)
 
@@ -82,7 +82,7 @@ class UploadLane:
         return verdicts
 
 
-def unseen_files(bucket: Bucket, ledger: Table) -> DataFrame:
+def discover_uploads(bucket: Bucket, ledger: Table) -> DataFrame:
     """The uploads on which the ledger has no verdict."""
     if not ledger.version():
         return bucket.uploads(ledger.spark)
@@ -96,7 +96,7 @@ def quarantine_uploads(bucket: Bucket, ledger: Table, rejected_root: str) -> Dat
     ``ledger`` is this job's own, not a lane's. It is written last, so a rerun after a stop finishes
     the remaining files.
     """
-    verdicts = saved(judge_files(unseen_files(bucket, ledger)))
+    verdicts = saved(judge_files(discover_uploads(bucket, ledger)))
     _set_aside(verdicts, bucket, ledger, rejected_root)
     ledger.append(verdicts)
     return rejected_files(ledger.read())

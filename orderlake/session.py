@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.schema import INSTANT
 from orderlake.storage import Location
 
 _DEFAULTS = {
@@ -50,6 +51,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Location(spark, shared).new_temporary_folder(f"orderlake-{label}")
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a new folder. Ids and times hardly repeat, so no dictionary is tried for them."""
+    unique = [f.name for f in rows.schema if f.dataType == INSTANT or f.name == "order_id"]
+    options = {f"parquet.enable.dictionary#{name}": "false" for name in unique}
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+
+
 def saved(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and read them from there.
 
@@ -58,7 +66,7 @@ def saved(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ a reader keeps the version with which it started.
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from datetime import date
 from functools import reduce
 from typing import NamedTuple, Self
@@ -16,14 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.session import estimated_bytes
+from orderlake.session import estimated_bytes, write_parquet
 from orderlake.sinks.versions import Versions
 from orderlake.storage import Location
 
 Transform = Callable[[DataFrame], DataFrame]
 
+SMALL_INPUT_BYTES = 16 * 2**20
+
 _WRITE_ID = "write_id"
-_SMALL_INPUT_BYTES = 16 * 2**20
+
+
+class ConflictError(RuntimeError):
+    """Rows that a job was rewriting have been rewritten by another. The table is unharmed."""
 
 
 class Step(NamedTuple):
@@ -133,7 +139,8 @@ class Table:
         self._publish(schema, lambda folders: folders + written, step)
         folders = self._state()["folders"]
         if len(folders) > self.max_writes and not self.partition_by:
-            self._exchange(self._small_writes(folders), schema, self._merged)
+            with suppress(ConflictError):
+                self._exchange(self._small_writes(folders), schema, self._merged)
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         if not self.has(step):
@@ -204,7 +211,7 @@ class Table:
 
         def change(folders: list[str]) -> list[str]:
             if not leaving.issubset(folders):
-                raise RuntimeError(f"another job has rewritten the same rows of {self.path}")
+                raise ConflictError(f"another job has rewritten the same rows of {self.path}")
             return [folder for folder in folders if folder not in leaving] + new
 
         self._publish(schema, change, step)
@@ -243,7 +250,7 @@ class Table:
         target = self._locate(folder)
         if not self.partition_by:
             clustered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
-            clustered.write.parquet(target)
+            write_parquet(clustered, target)
             return [folder]
         write_partitioned(rows, target, self.partition_by, self.cluster_by)
         written = Location(self.spark, target).children()
@@ -264,12 +271,11 @@ def write_partitioned(
     Rebalancing splits a value that is too big for one task. It would also merge a small input into
     a single task, which then creates all files one after the other, so that is hashed instead.
     """
-    if estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
+    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
         gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
     else:
         gathered = rows.hint("rebalance", partition_by)
-    clustered = gathered.sortWithinPartitions(partition_by, *cluster_by)
-    clustered.write.partitionBy(partition_by).parquet(path)
+    write_parquet(gathered.sortWithinPartitions(partition_by, *cluster_by), path, partition_by)
 
 
 def _absent() -> dict:

@@ -1,12 +1,12 @@
 """The order database, read over JDBC in parallel slices or from an exported copy."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, time, timedelta
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from orderlake.schema import SOURCE_ORDER
 
@@ -30,9 +30,12 @@ class ParquetExport:
 class JdbcTable:
     """A live table. ``properties`` holds credentials and other JDBC options.
 
-    Each of the ``slices`` tasks reads one range of the number, date or time column ``slice_by``.
-    The outer ranges are open and the first takes the nulls, so ``bounds`` affect only the balance,
-    never the rows. Slices are separate transactions: choose a column that does not change.
+    Each of the ``slices`` tasks reads one range of the time column ``slice_by``. The ranges follow
+    the database's own row counts per day, as most orders are recent. To save that query, or to
+    slice by a column of another type, give ``cuts`` as ascending SQL literals.
+
+    The outer ranges are open and the first takes the nulls, so cuts affect only the balance, never
+    the rows. Slices are separate transactions: choose a column that does not change.
     """
 
     url: str
@@ -40,28 +43,33 @@ class JdbcTable:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     slice_by: str = "created_at"
     slices: int = 8
-    bounds: tuple[str, str] | None = None
+    cuts: Sequence[str] | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows in the database's own types, with column names in lower case."""
-        low, high = self.bounds or self._stored_bounds(spark)
-        slicing = {
-            "partitionColumn": self.slice_by,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": self.slices,
-        }
-        rows = self._load(spark, dbtable=self.table, **({} if low is None else slicing))
+        cuts = self._even_cuts(spark) if self.cuts is None else self.cuts
+        rows = self._load(spark, self.table, self._ranges(cuts) if cuts else None)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
-    def _stored_bounds(self, spark: SparkSession) -> tuple[str | None, str | None]:
+    def _ranges(self, cuts: Sequence[str]) -> list[str]:
         column = self.slice_by
-        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}"
-        ends = self._load(spark, query=query)
-        if isinstance(ends.schema[0].dataType, NumericType):
-            ends = ends.select(*(F.floor(name).alias(name) for name in ends.columns))
-        return tuple(ends.select(*(F.col(name).cast("string") for name in ends.columns)).first())
-
-    def _load(self, spark: SparkSession, **options: str | int) -> DataFrame:
-        settings = {"fetchsize": 10_000, **self.properties, "url": self.url, **options}
-        return spark.read.format("jdbc").options(**settings).load()
+        inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _even_cuts(self, spark: SparkSession) -> list[str]:
+        """Times that share out the rows equally, if each day's rows are spread over the day."""
+        day = f"CAST({self.slice_by} AS DATE)"
+        per_day = f"(SELECT {day} AS d, COUNT(*) AS n FROM {self.table} GROUP BY {day}) per_day"
+        days = sorted(row for row in self._load(spark, per_day).collect() if row[0])
+        total = sum(count for _, count in days)
+        cuts, before = [], 0
+        for date, count in days:
+            while (position := total * (len(cuts) + 1) / self.slices) < before + count:
+                cut = datetime.combine(date, time.min) + timedelta((position - before) / count)
+                cuts.append(f"'{cut.isoformat(' ', 'seconds')}'")
+            before += count
+        return cuts
+
+    def _load(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
+        properties = {"fetchsize": "10000", **self.properties}
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)

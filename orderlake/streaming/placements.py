@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.analytics.lifecycle import is_placement
 from orderlake.functions.rules import is_given
 from orderlake.functions.times import MINUTE, elapsed, period_no
-from orderlake.operators.joins import null_safe_join
+from orderlake.operators.joins import is_among, null_safe_join
 from orderlake.schema import AMOUNT, INSTANT, LONG, RECORD_COLUMNS, STAGED_ORDER, TEXT, record
 from orderlake.sinks.keyed import taken_back, totals_table
 from orderlake.sinks.tables import Step, Table
@@ -33,7 +33,7 @@ class _PlacementView(LiveView):
         if self.seen.version():
             # Copies have the same date, so only the stored files of the batch's dates are read.
             dates = [row.order_date for row in placements.select("order_date").distinct().collect()]
-            earlier = self.seen.read().where(F.col("order_date").isin(dates))
+            earlier = self.seen.read().where(is_among("order_date", dates))
             placements = null_safe_join(placements, earlier, RECORD_COLUMNS, "anti")
         self.seen.append(placements, step)
         new = self.seen.rows_of(step).selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.schema import LANES, STAGED_ORDER
 from orderlake.sinks.tables import Table
 from orderlake.sinks.versions import Versions
+from orderlake.storage import Location
 from orderlake.warehouse.merge import Lanes
 
 CURATED_TABLES = (
@@ -79,6 +80,16 @@ class Warehouse:
             raise FileNotFoundError(f"no refresh has published {', '.join(names or self.tables)}")
         return self.read(release)
 
+    def register(self, release: int, curated: str = "curated", marts: str = "marts") -> None:
+        """Point catalog views at a release, for SQL and BI tools. Absent databases are created."""
+        for name, version in self._releases.read(release).items():
+            table, database = self.tables[name], curated if name in CURATED_TABLES else marts
+            (folder,) = table.folders(version)
+            files = _quoted(Location(table.spark, folder).url)
+            table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+            view = f"{_quoted(database)}.{name}"
+            table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+
     def unused_folders(self, keep_versions: int) -> list[str]:
         """As for a table, but nothing since the last whole release counts as unused."""
         released = self._releases.read(self._last_release_with(self.tables)) or {}
@@ -90,3 +101,7 @@ class Warehouse:
     def _last_release_with(self, names: Iterable[str]) -> int:
         newest_first = range(self._releases.latest(), 0, -1)
         return next((n for n in newest_first if set(names).issubset(self._releases.read(n))), 0)
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

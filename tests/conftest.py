@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from orderlake.session import build_session
 from orderlake.sinks.tables import Table
 from tests.support.awkward import write_awkward_folder
 from tests.support.faults import Stopped
+from tests.support.planning import changed_settings, planned_as_if_huge
 
 
 @pytest.fixture(scope="session")
@@ -70,26 +72,11 @@ def stop_before_commit(monkeypatch):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch, settings) -> None:
-    """Take the paths of large data: salt joins, cut groups, and merge no partitions."""
-    monkeypatch.setattr("orderlake.operators.joins.BROADCAST_BYTES", -1)
-    monkeypatch.setattr("orderlake.operators.sequences.LEAST_PIECE_ROWS", 1)
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_huge(spark) -> Iterator[None]:
+    with planned_as_if_huge(spark):
+        yield

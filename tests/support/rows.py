@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Rows = DataFrame | pa.Table | Iterable[dict]
+
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
 
@@ -64,7 +66,7 @@ def sql_rows(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def to_dicts(rows: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
+def to_dicts(rows: Rows) -> list[dict]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
     listed = rows.to_pylist() if isinstance(rows, pa.Table) else rows
@@ -88,9 +90,9 @@ def grouped(rows: Iterable[dict], *keys: str) -> dict[tuple, list[dict]]:
     return groups
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[dict]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Rows) -> None:
     """``expected`` has the same rows in the columns of ``actual``. Only floats may differ a bit."""
-    columns = actual.columns
+    columns = actual.schema.names
     got = sorted(to_dicts(actual), key=_sort_key)
     wanted = sorted((pick(row, *columns) for row in to_dicts(expected)), key=_sort_key)
     for got_row, wanted_row in zip(got, wanted, strict=False):

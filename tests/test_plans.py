@@ -56,7 +56,7 @@ def test_a_payload_is_parsed_once_in_the_jvm_whatever_is_filtered(data):
 )
 def test_an_upload_is_read_and_split_once(spark, data, query):
     plan = plan_of(query(spark, data.folder))
-    assert plan.count("FileScan") == plan.count("(?!\\r?\\n|\\z)") == 1
+    assert plan.count("FileScan") == plan.count("regexp_extract_all(text") == 1
     assert "StringStartsWith(object_name,raw/uploads/)" in plan
     assert "Python" not in plan
 

@@ -43,9 +43,9 @@ def database(spark) -> JdbcTable:
     "slicing",
     [
         {},
-        {"slice_by": "quantity", "slices": 3},
-        {"slice_by": "unit_price", "slices": 4},
-        {"bounds": ("2001-01-01 00:00:00", "2002-01-01 00:00:00")},
+        {"slice_by": "updated_at", "slices": 3},
+        {"slice_by": "unit_price", "slices": 4, "cuts": ["0", "1", "9.99"]},
+        {"slices": 3, "cuts": ["'2001-01-01 00:00:00'", "'2002-01-01 00:00:00'"]},
     ],
 )
 def test_slices_lose_and_double_no_row(spark, database, slicing):
@@ -56,7 +56,17 @@ def test_slices_lose_and_double_no_row(spark, database, slicing):
     assert_same_rows(sliced.read(spark), whole)
 
 
-def test_an_empty_database_table_has_no_bounds(spark, database):
+def test_slices_are_even_although_most_orders_are_recent(spark, database):
+    minutes = "IF(id < 5, -1000000 * id, id)"
+    times = spark.range(8000).selectExpr(f"timestamp_seconds(1.75e9 + 60 * {minutes}) CREATED_AT")
+    times.write.jdbc(database.url, "recent")
+    sliced = replace(database, table="recent").read(spark)
+    sizes = values(sliced.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 8000
+    assert max(sizes) < 1200
+
+
+def test_an_empty_database_table_needs_no_cuts(spark, database):
     assert replace(database, table="nothing").read(spark).count() == 0
 
 

@@ -8,7 +8,7 @@ from orderlake.plans.upkeep import compact_partitions
 from orderlake.schema import LONG, STAGED_ORDER, TEXT, record
 from orderlake.session import in_parallel
 from orderlake.sinks.keyed import totals_table
-from orderlake.sinks.tables import Step, Table
+from orderlake.sinks.tables import ConflictError, Step, Table
 from orderlake.warehouse.layers import staging_table, upload_staging_table
 from tests.support.faults import Stopped
 from tests.support.rows import assert_same_rows, at, frame, staged, values, write_parquet
@@ -84,7 +84,7 @@ def test_a_rewrite_keeps_rows_appended_meanwhile(table, orders):
 
 def test_two_rewrites_of_the_same_rows_conflict(table, orders):
     table.append(orders("A"))
-    with pytest.raises(RuntimeError, match="another job"):
+    with pytest.raises(ConflictError, match="another job"):
         table.rewrite(lambda rows: table.rewrite() or rows)
     assert ids(table) == ["A"]
 

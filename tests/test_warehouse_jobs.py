@@ -48,6 +48,15 @@ def test_readers_keep_the_last_whole_release_when_a_refresh_stops(
     assert set(released).issubset(warehouse.unused_folders(keep_versions=1))
 
 
+def test_catalog_views_follow_the_registered_release(spark, tmp_path):
+    warehouse = Warehouse.at(spark, f"{tmp_path}/the lake")
+    for count in (1, 2):
+        lanes = {"batch": frame(spark, [staged(str(n)) for n in range(count)], STAGED_ORDER)}
+        warehouse.register(refresh_warehouse(lanes, frame(spark, [], PRODUCT), warehouse))
+        assert spark.table("curated.orders_enriched").schema == STAGED_ORDER
+        assert values(spark.table("marts.agg_daily_sales"), "order_count") == [count]
+
+
 def test_release_checks_pass_a_refresh_and_catch_damage(spark, awkward_dir, tmp_path):
     data, warehouse = DataFolder(spark, awkward_dir), Warehouse.at(spark, str(tmp_path))
     tables = warehouse.read(refresh_warehouse(data.lanes(), data.catalog(), warehouse))
