@@ -103,7 +103,7 @@ def bind_records(objects: DataFrame) -> DataFrame:
         for index, name in enumerate(SOURCE_COLUMNS)
     )
     return (
-        dealt_by(chunked, "object_id", "chunk_no", sized_like=objects)
+        dealt_by(chunked, "object_id", "chunk_no")
         .select("*", F.posexplode_outer("chunk").alias("place", "record"))
         .withColumn("fields", split_fields(F.col("record")))
         .select(*_FILE, *_HEADER_CHECK, record_no.alias("record_no"), F.struct(*sent).alias("sent"))

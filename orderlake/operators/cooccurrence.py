@@ -66,7 +66,7 @@ def top_companions(
 
     work = _tile_work(lookup_join(contents, places, ["item"]), blocks, baskets_per_task)
     cells = (
-        dealt_by(work, *_SHARE, sized_like=contents)
+        dealt_by(work, *_SHARE)
         .groupBy(*_SHARE)
         .applyInArrow(count_tile, ", ".join(f"{name} long" for name in (*_CELL, "together")))
         .groupBy(*_CELL)

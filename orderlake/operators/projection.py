@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import estimated_bytes, shuffle_partitions
+from orderlake.session import scanned_bytes, shuffle_partitions
 
 _TASK_BYTES = 32 * 2**20
 
@@ -20,13 +20,13 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(computed)))
 
 
-def dealt_by(rows: DataFrame, *columns: str, sized_like: DataFrame | None = None) -> DataFrame:
+def dealt_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash rows over all cores, or over more tasks if the input is large.
 
     Adaptive execution would merge these partitions, as it sees their bytes but not their work.
     """
     spark = rows.sparkSession
-    by_size = min(estimated_bytes(sized_like or rows) // _TASK_BYTES, shuffle_partitions(spark))
+    by_size = min(scanned_bytes(rows) // _TASK_BYTES, shuffle_partitions(spark))
     return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *columns)
 
 

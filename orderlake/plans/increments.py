@@ -12,11 +12,10 @@ from orderlake.operators.joins import null_safe_join
 from orderlake.schema import AMOUNT, DATE, INSTANT, INT, LONG, TEXT, TOTAL, record
 from orderlake.sinks.keyed import KeyedTable
 from orderlake.sinks.tables import Step, Table
-from orderlake.warehouse.incremental import daily_sales_table, order_changes, sales_deltas
+from orderlake.warehouse.incremental import DAY_AND_REGION, order_changes, sales_deltas, sales_table
 from orderlake.warehouse.sales import SALES_MEASURES
 
 _JOB = "increments"
-_DAY_AND_REGION = ("order_date", "region")
 
 _ORDER_CHANGE = record(
     increment=INT,
@@ -71,18 +70,18 @@ class RestatedSales:
     """Daily sales by region, and a log of the old and new totals of each group that changed."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.totals = daily_sales_table(spark, f"{folder}/daily_sales_by_region")
+        self.totals = sales_table(spark, f"{folder}/daily_sales_by_region", DAY_AND_REGION)
         self.log = Table(spark, f"{folder}/restatements", _RESTATEMENT)
 
     def follow(self, changes: DataFrame, step: Step) -> None:
-        self.totals.append(sales_deltas(changes), step)
+        self.totals.append(sales_deltas(changes, DAY_AND_REGION), step)
         if step.number == 0 or self.log.has(step):
             return
         old = self.totals.read(self.totals.version_before(step)).select(
-            *_DAY_AND_REGION, F.struct(*SALES_MEASURES).alias("old")
+            *DAY_AND_REGION, F.struct(*SALES_MEASURES).alias("old")
         )
         was = {name: F.zeroifnull(F.col("old")[name]) for name in SALES_MEASURES}
-        restated = null_safe_join(self.totals.rows_of(step), old, _DAY_AND_REGION, "left")
+        restated = null_safe_join(self.totals.rows_of(step), old, DAY_AND_REGION, "left")
         figures = {
             "increment": F.lit(step.number),
             **{f"old_{name}": value for name, value in was.items()},

@@ -7,8 +7,9 @@ from orderlake.session import scratch_folder
 from orderlake.sources.data_folder import DataFolder
 from orderlake.streaming.messages import CurrentOrders, DistinctEvents, RejectRate
 from orderlake.streaming.placements import CategoryDemand, CustomerSessions
-from orderlake.streaming.sales import DailySales
+from orderlake.streaming.sales import SalesTotals
 from orderlake.streaming.shipping import ShippingBreaches
+from orderlake.warehouse.sales import best_earning
 
 
 def stream_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +36,17 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily regional sales, kept current from all three lanes."""
     data = DataFolder(spark, data_dir)
-    view = DailySales(spark, scratch_folder(spark, "daily-sales"))
+    view = SalesTotals(spark, scratch_folder(spark, "daily-sales"))
     return view.catch_up(data.staged_stream())
 
 
+def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products that earn the most, kept current from all three lanes."""
+    data = DataFolder(spark, data_dir)
+    view = SalesTotals(spark, scratch_folder(spark, "product-sales"), by=["product_id"])
+    return best_earning(view.catch_up(data.staged_stream()).drop("order_count"))
+
+
 def stream_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placed orders per category in sliding 24-hour windows."""
     data = DataFolder(spark, data_dir)

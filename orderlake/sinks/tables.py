@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.session import estimated_bytes, write_parquet
+from orderlake.session import scanned_bytes, write_parquet
 from orderlake.sinks.versions import Versions
 from orderlake.storage import Location
 
@@ -271,7 +271,7 @@ def write_partitioned(
     Rebalancing splits a value that is too big for one task. It would also merge a small input into
     a single task, which then creates all files one after the other, so that is hashed instead.
     """
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES:
+    if scanned_bytes(rows) <= SMALL_INPUT_BYTES:
         gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition_by)
     else:
         gathered = rows.hint("rebalance", partition_by)

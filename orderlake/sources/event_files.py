@@ -18,7 +18,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     lines = F.split(F.replace(F.replace("content", crlf, lf), cr, lf), "\n")
     placed = files.select("file_name", F.posexplode(lines).alias("place", "line"))
     numbered = placed.selectExpr("file_name", "place + 1L AS line_no", "line")
-    return dealt_by(numbered, "file_name", "line_no", sized_like=files)
+    return dealt_by(numbered, "file_name", "line_no")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -19,10 +19,11 @@ def read_event_stream(spark: SparkSession, source: str, options: Mapping[str, st
     """
     if source == "parquet":
         return stream_parquet(spark, schema=MESSAGE, **options)
-    readers = {"kafka": from_kafka, "text": from_text}
-    if source not in readers:
-        raise ValueError(f"unknown event source {source!r}; use kafka, parquet or text")
-    return readers[source](spark.readStream.format(source).options(**options).load())
+    if source == "text":
+        return from_text(spark.readStream.load(format=source, **_file_options(spark, options)))
+    if source == "kafka":
+        return from_kafka(spark.readStream.load(format=source, **options))
+    raise ValueError(f"unknown event source {source!r}; use kafka, parquet or text")
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -42,13 +43,17 @@ def from_text(lines: DataFrame) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """A Parquet file, or a folder that receives them, as a stream.
-
-    A backlog is worked off in micro-batches of a size that suits the cluster.
-    """
-    if "maxFilesPerTrigger" not in options:
-        budget = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        options.setdefault("maxBytesPerTrigger", str(budget))
+    """A Parquet file, or a folder that receives them, as a stream."""
+    reader = spark.readStream.schema(schema).options(**_file_options(spark, options))
     # The file source takes a plain path for a folder. As a pattern, it may also name a file.
     folder, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{folder}{slash}{{{name}}}")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
+
+
+def _file_options(spark: SparkSession, given: Mapping[str, str]) -> dict[str, str]:
+    """No file is skipped for its age, and a backlog comes in batches that suit the cluster."""
+    defaults = {"maxFileAge": "36500d"}
+    if "maxFilesPerTrigger" not in given:
+        budget = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        defaults["maxBytesPerTrigger"] = str(budget)
+    return defaults | dict(given)

@@ -1,31 +1,35 @@
-"""Daily regional sales, live from the streams of all three staging tables."""
+"""Sales totals, live from the streams of all three staging tables."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sinks.tables import Step
 from orderlake.streaming.batches import LiveView
 from orderlake.warehouse.incremental import (
-    daily_sales_table,
+    DAY_AND_REGION,
     merged_orders_table,
     order_changes,
     sales_deltas,
+    sales_table,
 )
 
 
-class DailySales(LiveView):
-    """Keeps the merged ``orders`` and their ``totals`` current.
+class SalesTotals(LiveView):
+    """Keeps the merged ``orders`` current, and their ``totals`` by some of the order columns.
 
     When an order changes, moves or is cancelled, what its earlier row contributed is taken back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = DAY_AND_REGION):
         super().__init__(folder)
         self.orders = merged_orders_table(spark, f"{folder}/orders_enriched")
-        self.totals = daily_sales_table(spark, f"{folder}/daily_sales_by_region")
+        self.totals = sales_table(spark, f"{folder}/totals", by)
+        self.by = by
 
     def update(self, batch: DataFrame, step: Step) -> None:
         self.orders.upsert(batch, step)
-        self.totals.append(sales_deltas(order_changes(self.orders, step)), step)
+        self.totals.append(sales_deltas(order_changes(self.orders, step), self.by), step)
 
     def read(self) -> DataFrame:
         return self.totals.read()

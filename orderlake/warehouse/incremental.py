@@ -1,25 +1,30 @@
-"""What newly staged rows change in the merged orders and in daily sales."""
+"""What newly staged rows change in the merged orders and in sales totals."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_sale
 from orderlake.operators.joins import null_safe_join
-from orderlake.schema import AMOUNT, DATE, LONG, STAGED_ORDER, TEXT, record
+from orderlake.schema import AMOUNT, LONG, STAGED_ORDER, record
 from orderlake.sinks.keyed import KeyedTable, net_totals, totals_table
 from orderlake.sinks.tables import Step
 from orderlake.warehouse.merge import BY_INGEST, latest_by_ingest
 from orderlake.warehouse.sales import SALES_MEASURES
 
-_DAILY_SALES = record(order_date=DATE, region=TEXT, order_count=LONG, units=LONG, revenue=AMOUNT)
+DAY_AND_REGION = ("order_date", "region")
 
 
 def merged_orders_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STAGED_ORDER, latest_by_ingest)
 
 
-def daily_sales_table(spark: SparkSession, path: str) -> KeyedTable:
-    return totals_table(spark, path, _DAILY_SALES, SALES_MEASURES)
+def sales_table(spark: SparkSession, path: str, by: Sequence[str]) -> KeyedTable:
+    """Sales totals by some of the order columns, to which :func:`sales_deltas` are added."""
+    keys = {name: STAGED_ORDER[name].dataType for name in by}
+    layout = record(**keys, order_count=LONG, units=LONG, revenue=AMOUNT)
+    return totals_table(spark, path, layout, SALES_MEASURES)
 
 
 def order_changes(orders: KeyedTable, step: Step) -> DataFrame:
@@ -42,13 +47,12 @@ def order_changes(orders: KeyedTable, step: Step) -> DataFrame:
     ).select("order_id", "before", F.greatest("before", "arrived").alias("after"))
 
 
-def sales_deltas(changes: DataFrame) -> DataFrame:
-    """By how much each day and region moves once old rows are taken back and new ones added."""
+def sales_deltas(changes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """By how much each group moves once old rows are taken back and new ones added."""
 
     def contribution(order: Column, sign: int) -> Column:
         return F.struct(
-            order["order_date"].alias("order_date"),
-            order["region"].alias("region"),
+            *(order[name].alias(name) for name in by),
             F.lit(sign).cast(LONG).alias("order_count"),
             (sign * order["quantity"]).alias("units"),
             (sign * order["order_total"]).cast(AMOUNT).alias("revenue"),

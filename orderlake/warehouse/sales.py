@@ -52,9 +52,13 @@ def product_revenue(orders: DataFrame) -> DataFrame:
     return sales_by(orders, "product_id").drop("order_count")
 
 
+def best_earning(products: DataFrame, count: int = 10) -> DataFrame:
+    """The top rows of :func:`product_revenue`; ties go to the lower id."""
+    return products.orderBy(F.desc("revenue"), "product_id").limit(count)
+
+
 def top_products_by_revenue(orders: DataFrame, count: int = 10) -> DataFrame:
-    """The best-earning products; ties go to the lower id."""
-    return product_revenue(orders).orderBy(F.desc("revenue"), "product_id").limit(count)
+    return best_earning(product_revenue(orders), count)
 
 
 def customer_lifetime_value(orders: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -74,6 +75,14 @@ def test_a_stop_between_the_writes_loses_and_doubles_nothing(
     assert values(lane.dead_letters.read(), "message_id") == [2]
 
 
+def test_a_file_that_keeps_an_old_modification_time_is_loaded(lane, deliver, tmp_path):
+    deliver(lane, message(1, "A"))
+    restored = write_parquet(tmp_path / "in" / "restored", [message(2, "B")], MESSAGE)
+    os.utime(restored, (1e9, 1e9))
+    deliver(lane)
+    assert values(lane.staging.read(), "order_id") == ["A", "B"]
+
+
 def test_a_new_checkpoint_is_not_taken_for_a_replay(lane, deliver):
     deliver(lane, message(1, "A"))
     deliver(lane, checkpoint="another")

@@ -13,7 +13,7 @@ from orderlake.sources.data_folder import STAGED_TABLES, DataFolder
 from orderlake.sources.subscription import stream_parquet
 from orderlake.streaming.messages import CurrentOrders, DistinctEvents, RejectRate
 from orderlake.streaming.placements import CategoryDemand, CustomerSessions
-from orderlake.streaming.sales import DailySales
+from orderlake.streaming.sales import SalesTotals
 from orderlake.streaming.shipping import ShippingBreaches
 from orderlake.warehouse.layers import Staging
 from orderlake.warehouse.merge import union_sources
@@ -32,7 +32,7 @@ VIEWS = {
     "stream_current_orders": (CurrentOrders, ["order_messages"], "orders"),
     "stream_distinct_events": (DistinctEvents, ["order_messages"], "events"),
     "stream_reject_rate": (RejectRate, ["order_messages"], "counts"),
-    "stream_daily_sales_by_region": (DailySales, list(STAGED_TABLES.values()), "totals"),
+    "stream_daily_sales_by_region": (SalesTotals, list(STAGED_TABLES.values()), "totals"),
     "stream_category_demand": (CategoryDemand, ["staged_streaming"], "demand"),
     "stream_customer_sessions": (CustomerSessions, ["staged_streaming"], "sessions"),
     "stream_shipping_breaches": (ShippingBreaches, ["staged_streaming"], "alerts"),
@@ -76,7 +76,7 @@ def feed(spark):
 
 
 def test_a_moved_or_cancelled_order_is_taken_back(spark, tmp_path, feed):
-    view = DailySales(spark, str(tmp_path))
+    view = SalesTotals(spark, str(tmp_path))
     assert values(feed(view, staged("A"), staged("B")), "region", "order_count") == [("North", 2)]
     moved = staged("A", region="South", ingested_at=at(hours=2))
     cancelled = staged("B", order_status="CANCELLED", ingested_at=at(hours=2))
@@ -88,7 +88,7 @@ def test_a_moved_or_cancelled_order_is_taken_back(spark, tmp_path, feed):
 
 def test_daily_sales_follow_the_stored_staging_tables(spark, tmp_path):
     staging = Staging.at(spark, f"{tmp_path}/staging")
-    view = DailySales(spark, f"{tmp_path}/view")
+    view = SalesTotals(spark, f"{tmp_path}/view")
     query = view.start(union_sources(*(table.stream() for table in staging)), "100 milliseconds")
     try:
         for day, table in enumerate(staging):
