@@ -2,25 +2,16 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.rules import amount, is_given
+from orderlake.functions.rules import amount, is_given, is_placement, is_resolution
 from orderlake.functions.times import HOUR, days_from, elapsed, month_of, utc_date
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.quantiles import exact_quantiles
 from orderlake.operators.ranking import greatest_per_key, top_per_key
 from orderlake.operators.sequences import Sequences
-from orderlake.schema import CANCELLED, DELIVERED, PLACED, SHIPPED
-
-
-def is_placement() -> Column:
-    return F.col("order_status") == PLACED
-
-
-def is_resolution() -> Column:
-    """The order no longer waits to be shipped."""
-    return F.col("order_status").isin(SHIPPED, DELIVERED, CANCELLED)
+from orderlake.schema import DELIVERED, SHIPPED
 
 
 def status_history(staged: DataFrame) -> DataFrame:

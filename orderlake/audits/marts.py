@@ -13,7 +13,7 @@ from orderlake.functions.rules import (
     sum_amount,
 )
 from orderlake.functions.times import month_of
-from orderlake.sinks.keyed import net_totals, taken_back
+from orderlake.operators.totals import net_totals, taken_back
 from orderlake.warehouse.merge import BY_INGEST, union_sources
 from orderlake.warehouse.sales import sales_by
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.schema import AMOUNT, CANCELLED, STATUSES
+from orderlake.schema import AMOUNT, CANCELLED, DELIVERED, PLACED, SHIPPED, STATUSES
 
 
 def positive_quantity(quantity: Column) -> Column:
@@ -23,6 +23,15 @@ def is_sale(status: Column) -> Column:
     return status.isNotNull() & (status != CANCELLED)
 
 
+def is_placement() -> Column:
+    return F.col("order_status") == PLACED
+
+
+def is_resolution() -> Column:
+    """The order no longer waits to be shipped."""
+    return F.col("order_status").isin(SHIPPED, DELIVERED, CANCELLED)
+
+
 def is_given(column: str) -> Column:
     """The id is neither null nor empty."""
     return F.col(column).isNotNull() & (F.col(column) != "")

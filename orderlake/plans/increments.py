@@ -42,8 +42,8 @@ _RESTATEMENT = record(
 
 
 class Follower(Protocol):
-    def follow(self, changes: DataFrame, step: Step) -> None:
-        """Take in the changes of an increment, unless that has been done. Number 0 is the start."""
+    def follow(self, orders: KeyedTable, step: Step) -> None:
+        """Take in what the step changed in ``orders``, unless that is done. Step 0 is the start."""
 
 
 class ChangeFeed:
@@ -52,10 +52,10 @@ class ChangeFeed:
     def __init__(self, spark: SparkSession, path: str):
         self.log = Table(spark, path, _ORDER_CHANGE)
 
-    def follow(self, changes: DataFrame, step: Step) -> None:
+    def follow(self, orders: KeyedTable, step: Step) -> None:
         if step.number == 0 or self.log.has(step):
             return
-        feed = changes.select(
+        feed = order_changes(orders, step).select(
             F.lit(step.number).alias("increment"),
             "order_id",
             F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"),
@@ -73,8 +73,9 @@ class RestatedSales:
         self.totals = sales_table(spark, f"{folder}/daily_sales_by_region", DAY_AND_REGION)
         self.log = Table(spark, f"{folder}/restatements", _RESTATEMENT)
 
-    def follow(self, changes: DataFrame, step: Step) -> None:
-        self.totals.append(sales_deltas(changes, DAY_AND_REGION), step)
+    def follow(self, orders: KeyedTable, step: Step) -> None:
+        if not self.totals.has(step):
+            self.totals.append(sales_deltas(order_changes(orders, step), DAY_AND_REGION), step)
         if step.number == 0 or self.log.has(step):
             return
         old = self.totals.read(self.totals.version_before(step)).select(
@@ -105,7 +106,7 @@ def merge_increment(
 
     def pass_on(step: Step) -> None:
         for follower in followers:
-            follower.follow(order_changes(orders, step), step)
+            follower.follow(orders, step)
 
     last = orders.last_step(_JOB)
     if last:

@@ -132,13 +132,13 @@ class Platform:
         finally:
             events.stop()
 
-    def leftovers(self, keep_versions: int, bucket: FolderBucket | None = None) -> DataFrame:
+    def leftovers(self, grace: timedelta, bucket: FolderBucket | None = None) -> DataFrame:
         """The ``path`` of everything that a retention job may remove. Nothing is removed here."""
         lane = self.upload_lane(bucket or FolderBucket(self.root))
         tables = [*self.staging, self.dead_letters, self.replayed_events, lane.ledger, lane.records]
         tables.append(ServingTable(self.spark, f"{self.root}/serving").table)
-        folders = [folder for table in tables for folder in table.unused_folders(keep_versions)]
-        folders += self.warehouse.unused_folders(keep_versions)
+        folders = [folder for table in tables for folder in table.unused_folders(grace)]
+        folders += self.warehouse.unused_folders(grace)
         paths = self.spark.createDataFrame([(folder,) for folder in folders], "path string")
         if bucket is None:
             return paths

@@ -1,6 +1,6 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` is a :class:`~orderlake.sources.data_folder.DataFolder`. Jobs write their tables to a
+``data_dir`` is a :class:`~orderlake.queries.data_folder.DataFolder`. Jobs write their tables to a
 new folder under ``spark.checkpoint.dir`` and leave the input as it is, which makes these functions
 dry runs on a copy of real data, and worked examples of the library.
 

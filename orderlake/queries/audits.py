@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.audits import events, lanes, marts, sampling, source, staging, uploads
 from orderlake.lanes.uploads import judge_files
+from orderlake.queries.data_folder import STAGED_TABLES, DataFolder
 from orderlake.schema import BATCH, STREAMING, UPLOAD
-from orderlake.sources.data_folder import STAGED_TABLES, DataFolder
 
 
 def check_source_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake.operators.projection import on_all_cores
+from orderlake.plans.platform import Platform
 from orderlake.schema import (
     BATCH,
     BUCKET_OBJECT,
@@ -21,6 +22,7 @@ from orderlake.sources.bucket import ObjectLog
 from orderlake.sources.database import ParquetExport
 from orderlake.sources.event_files import split_lines
 from orderlake.sources.subscription import read_event_stream, stream_parquet
+from orderlake.storage import Location
 from orderlake.warehouse.layers import Staging
 from orderlake.warehouse.merge import Lanes, merge_lanes, union_sources
 
@@ -29,7 +31,11 @@ STAGED_TABLES = {BATCH: "staged_batch", STREAMING: "staged_streaming", UPLOAD: "
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Raw inputs that are not loaded yet, the three staging tables, and the product catalog."""
+    """Raw inputs that are not loaded yet, the three staging tables, and the product catalog.
+
+    The folder may also be the root of a running platform. That has no raw inputs, but its staging
+    tables and its released catalog serve all audits, reports and models that need nothing else.
+    """
 
     spark: SparkSession
     folder: str
@@ -59,17 +65,22 @@ class DataFolder:
         return self._read("bucket_objects", BUCKET_OBJECT)
 
     def catalog(self) -> DataFrame:
+        if self._is_platform():
+            return Platform(self.spark, self.folder).warehouse.latest("dim_product")["dim_product"]
         return self._read("product_catalog", PRODUCT)
 
     def lanes(self, *lanes: str) -> Lanes:
         """The staging tables of these lanes, by default of all."""
+        if self._is_platform():
+            stored = Platform(self.spark, self.folder).staging.read()
+            return {lane: stored[lane] for lane in lanes or LANES}
         return {lane: self._read(STAGED_TABLES[lane], STAGED_ORDER) for lane in lanes or LANES}
 
     def staged(self, *lanes: str) -> DataFrame:
         return union_sources(*self.lanes(*lanes).values())
 
     def staged_stream(self, *lanes: str) -> DataFrame:
-        paths = (self.path(STAGED_TABLES[lane]) for lane in lanes or STAGED_TABLES)
+        paths = (self.path(STAGED_TABLES[lane]) for lane in lanes or LANES)
         return union_sources(*(stream_parquet(self.spark, path, STAGED_ORDER) for path in paths))
 
     def orders(self) -> DataFrame:
@@ -82,5 +93,8 @@ class DataFolder:
             table.adopt(self.path(name))
         return staging
 
+    def _is_platform(self) -> bool:
+        return Location(self.spark, f"{self.folder}/staging").exists()
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

@@ -8,10 +8,10 @@ from orderlake.lanes import uploads as upload_rules
 from orderlake.plans import events, snapshot, uploads
 from orderlake.plans.platform import Clock, Pace, Platform, Sources
 from orderlake.plans.refresh import control_totals
+from orderlake.queries.data_folder import DataFolder
 from orderlake.session import scratch_folder
 from orderlake.sinks.serving import ServingTable
 from orderlake.sinks.tables import Table
-from orderlake.sources.data_folder import DataFolder
 from orderlake.warehouse.layers import staging_table, upload_staging_table
 
 SNAPSHOT_TAKEN_AT = datetime(2025, 12, 28, 2, tzinfo=UTC)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.queries.data_folder import DataFolder
 from orderlake.schema import STREAMING
 from orderlake.session import scratch_folder
-from orderlake.sources.data_folder import DataFolder
 from orderlake.streaming.messages import CurrentOrders, DistinctEvents, RejectRate
 from orderlake.streaming.placements import CategoryDemand, CustomerSessions
 from orderlake.streaming.sales import SalesTotals

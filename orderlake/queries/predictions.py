@@ -11,8 +11,8 @@ from orderlake.models.cancellation import CancellationModel, with_outcome
 from orderlake.models.customer_value import forecast_customer_value
 from orderlake.models.recommendations import recommend_products
 from orderlake.models.segments import SegmentModel
+from orderlake.queries.data_folder import DataFolder
 from orderlake.session import saved, scratch_folder
-from orderlake.sources.data_folder import DataFolder
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

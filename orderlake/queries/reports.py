@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics import activity, baskets, customers, lifecycle, products, sales
+from orderlake.queries.data_folder import DataFolder
 from orderlake.schema import STREAMING
 from orderlake.session import scratch_folder
 from orderlake.sinks.tables import Table, materialize
-from orderlake.sources.data_folder import DataFolder
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.lanes import events, snapshot, uploads
+from orderlake.queries.data_folder import DataFolder
 from orderlake.schema import EVENT_KEYS
-from orderlake.sources.data_folder import DataFolder
 from orderlake.warehouse import sales, star
 
 

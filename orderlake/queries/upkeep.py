@@ -10,11 +10,11 @@ from orderlake.lanes.events import is_valid, judge_events
 from orderlake.plans import recovery, upkeep
 from orderlake.plans.events import dead_letter_table
 from orderlake.plans.increments import ChangeFeed, Follower, RestatedSales, merge_increment
+from orderlake.queries.data_folder import DataFolder
 from orderlake.schema import STREAMING
 from orderlake.session import scratch_folder
 from orderlake.sinks.serving import ServingTable
 from orderlake.sinks.tables import Table
-from orderlake.sources.data_folder import DataFolder
 from orderlake.warehouse.incremental import merged_orders_table
 from orderlake.warehouse.layers import Staging, staging_table, upload_staging_table
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.audits.marts import release_checks
 from orderlake.plans import refresh
+from orderlake.queries.data_folder import DataFolder
 from orderlake.session import scratch_folder
 from orderlake.sinks.tables import Table, materialize
-from orderlake.sources.data_folder import DataFolder
 from orderlake.warehouse import merge, sales, star
 from orderlake.warehouse.layers import Staging, Warehouse
 

@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.operators.totals import net_totals
 from orderlake.sinks.tables import Step, Table, Transform
 
 
@@ -55,15 +55,3 @@ def totals_table(
 ) -> KeyedTable:
     """A table whose upserts add to ``measures``. A key goes once all of them are back at zero."""
     return KeyedTable(spark, path, schema, lambda rows: net_totals(rows, measures))
-
-
-def net_totals(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Sum ``measures`` by all other columns, and leave out groups that cancel out."""
-    keys = [name for name in rows.columns if name not in measures]
-    totals = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
-    return totals.where(" OR ".join(f"{name} != 0" for name in measures))
-
-
-def taken_back(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The rows that undo ``rows`` in a totals table."""
-    return rows.withColumns({name: -F.col(name) for name in measures})

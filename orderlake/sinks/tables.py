@@ -6,10 +6,11 @@ table. Stored data is never changed or deleted: a stopped job leaves the last ve
 a reader keeps the version with which it started.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from typing import NamedTuple, Self
 
@@ -167,15 +168,18 @@ class Table:
         if not self.has(step):
             self._exchange(folders, self._schema_of(state), transform, step)
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that the last versions do not need, for the storage's retention job to remove.
+    def unused_folders(self, grace: timedelta, keep_from: int | None = None) -> list[str]:
+        """Folders that no version needs, for the storage's retention job to remove.
 
-        A write that is still running also counts as unused, so leave recent folders alone.
+        Whatever was current or written within ``grace`` is still needed, as a reader or writer may
+        be at work on it. So are the versions from ``keep_from`` on.
         """
-        kept = range(1, self.version() + 1)[-keep_versions:]
-        used = {name.split("/")[0] for number in kept for name in self._state(number)["folders"]}
+        first = min(self._versions.current_before(grace), keep_from or math.inf)
+        kept = (self._state(number) for number in range(first, self.version() + 1))
+        used = {name.split("/")[0] for state in kept for name in state["folders"]}
         stored = Location(self.spark, self._data).children()
-        return [f"{self._data}/{folder}" for folder in stored if folder not in used]
+        unused = (f"{self._data}/{folder}" for folder in stored if folder not in used)
+        return [path for path in unused if Location(self.spark, path).age() >= grace]
 
     def _state(self, version: int | None = None) -> dict:
         return self._versions.read(version) or _absent()

@@ -3,6 +3,7 @@
 import json
 from bisect import bisect_left
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,11 @@ class Versions:
         self._known = known
         return known
 
+    def current_before(self, time_ago: timedelta) -> int:
+        """The number of the document that was the current one that long ago."""
+        numbers = range(1, self.latest() + 1)
+        return bisect_left(numbers, True, key=lambda number: self._file(number).age() < time_ago)
+
     def read(self, number: int | None = None) -> dict | None:
         """A document, by default the current one; none before the first."""
         number = self.latest() if number is None else number

@@ -1,7 +1,9 @@
 """Small files and folder listings on whichever file system Spark is configured for."""
 
 import threading
+import time
 import uuid
+from datetime import timedelta
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -31,6 +33,11 @@ class Location:
         """Bytes stored at or below this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def age(self) -> timedelta:
+        """The time since the path was last modified."""
+        modified = self._fs.getFileStatus(self._path).getModificationTime()
+        return timedelta(seconds=time.time(), milliseconds=-modified)
+
     def children(self) -> list[str]:
         """Sorted names of the entries of this folder; none if it is absent."""
         if not self.exists():

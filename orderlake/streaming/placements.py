@@ -5,12 +5,12 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.analytics.lifecycle import is_placement
-from orderlake.functions.rules import is_given
+from orderlake.functions.rules import is_given, is_placement
 from orderlake.functions.times import MINUTE, elapsed, period_no
 from orderlake.operators.joins import is_among, null_safe_join
+from orderlake.operators.totals import taken_back
 from orderlake.schema import AMOUNT, INSTANT, LONG, RECORD_COLUMNS, STAGED_ORDER, TEXT, record
-from orderlake.sinks.keyed import taken_back, totals_table
+from orderlake.sinks.keyed import totals_table
 from orderlake.sinks.tables import Step, Table
 from orderlake.streaming.batches import LiveView
 from orderlake.warehouse.star import with_product

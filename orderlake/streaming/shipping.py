@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.analytics.lifecycle import is_placement, is_resolution
-from orderlake.functions.rules import is_given
+from orderlake.functions.rules import is_given, is_placement, is_resolution
 from orderlake.functions.times import HOUR, at_micros, shifted
+from orderlake.operators.totals import taken_back
 from orderlake.schema import INSTANT, LONG, TEXT, record
 from orderlake.session import cached
-from orderlake.sinks.keyed import KeyedTable, taken_back, totals_table
+from orderlake.sinks.keyed import KeyedTable, totals_table
 from orderlake.sinks.tables import Step, Transform
 from orderlake.streaming.batches import LiveView
 

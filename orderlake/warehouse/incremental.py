@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_sale
 from orderlake.operators.joins import null_safe_join
+from orderlake.operators.totals import net_totals
 from orderlake.schema import AMOUNT, LONG, STAGED_ORDER, record
-from orderlake.sinks.keyed import KeyedTable, net_totals, totals_table
+from orderlake.sinks.keyed import KeyedTable, totals_table
 from orderlake.sinks.tables import Step
 from orderlake.warehouse.merge import BY_INGEST, latest_by_ingest
 from orderlake.warehouse.sales import SALES_MEASURES

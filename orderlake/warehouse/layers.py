@@ -1,6 +1,7 @@
 """Where the staging, curated and mart tables are stored."""
 
 from collections.abc import Iterable
+from datetime import timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,7 @@ class Warehouse:
 
     def latest(self, *names: str) -> dict[str, DataFrame]:
         """The last release that has the named tables, by default all eight."""
-        release = self._last_release_with(names or self.tables)
+        release = self._last_release_with(names or self.tables, self._releases.latest())
         if not release:
             raise FileNotFoundError(f"no refresh has published {', '.join(names or self.tables)}")
         return self.read(release)
@@ -90,17 +91,16 @@ class Warehouse:
             view = f"{_quoted(database)}.{name}"
             table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """As for a table, but nothing since the last whole release counts as unused."""
-        released = self._releases.read(self._last_release_with(self.tables)) or {}
-        unused = []
-        for name, table in self.tables.items():
-            unused += table.unused_folders(keep_versions + table.version() - released.get(name, 0))
-        return unused
-
-    def _last_release_with(self, names: Iterable[str]) -> int:
-        newest_first = range(self._releases.latest(), 0, -1)
-        return next((n for n in newest_first if set(names).issubset(self._releases.read(n))), 0)
+    def unused_folders(self, grace: timedelta) -> list[str]:
+        """As for a table, but readers also need the last whole release from before ``grace``."""
+        release = self._last_release_with(self.tables, self._releases.current_before(grace))
+        versions = self._releases.read(release) or {}
+        unused = (self.tables[name].unused_folders(grace, versions[name]) for name in versions)
+        return [folder for folders in unused for folder in folders]
+
+    def _last_release_with(self, names: Iterable[str], newest: int) -> int:
+        releases = range(newest, 0, -1)
+        return next((n for n in releases if set(names).issubset(self._releases.read(n))), 0)
 
 
 def _quoted(identifier: str) -> str:

@@ -1,9 +1,12 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from orderlake.cli import main
-from orderlake.schema import PRODUCT, SOURCE_ORDER
+from orderlake.plans.platform import Platform
+from orderlake.schema import PRODUCT, SOURCE_ORDER, STAGED_ORDER
 from tests.support.awkward import csv_file, csv_record, event
-from tests.support.rows import staged, values, write_parquet
+from tests.support.rows import frame, staged, values, write_parquet
 
 
 @pytest.fixture
@@ -40,6 +43,27 @@ def test_from_raw_files_to_sql_over_the_marts(orderlake, tmp_path):
     assert values(orderlake("sql", *lake, statement), "order_id", "category") == [
         (order_id, "Tea") for order_id in ("DATABASE", "EVENT", "REPLAYED", "UPLOAD")
     ]
+    report = orderlake("query", "cancellation_rates", "--data", tmp_path / "lake")
+    assert values(report, "category", "orders") == [("Tea", 4)]
+
+
+def test_followers_of_staging_catch_up(spark, orderlake, tmp_path):
+    lake, streaming = ("--lake", tmp_path), Platform(spark, str(tmp_path)).staging.streaming
+    for order_id in "AB":
+        row = staged(order_id, ingested_at=datetime.now(UTC))
+        streaming.append(frame(spark, [row], STAGED_ORDER))
+        restated = orderlake("merge", *lake, "--settle-minutes", 0)
+    assert values(restated, "old_order_count", "new_order_count") == [(1, 2)]
+    assert values(orderlake("live", "daily_sales", *lake), "order_count") == [2]
+    assert values(orderlake("live", "customer_sessions", *lake), "placements") == [2]
+    assert values(orderlake("serve", *lake), "order_id") == ["B"]
+
+
+def test_a_failed_data_test_fails_the_command(orderlake, tmp_path):
+    catalog = write_parquet(tmp_path / "catalog", [{"product_id": "P1"}] * 2, PRODUCT)
+    orderlake("refresh", "--lake", tmp_path, "--catalog", catalog)
+    with pytest.raises(SystemExit, match="dim_product fails unique_key on 1 keys"):
+        orderlake("check", "--lake", tmp_path)
 
 
 def test_publishing_reports_the_count_and_the_skipped_lines(orderlake, tmp_path, capsys):
@@ -61,7 +85,7 @@ def test_leftovers_are_listed_and_left_in_place(orderlake, tmp_path):
     (first_snapshot,) = (tmp_path / "lake/staging/batch/data").iterdir()
     orderlake("snapshot", *lake, "--database", export)
 
-    listed = orderlake("leftovers", *lake, "--keep-versions", 1, "--bucket", tmp_path)
+    listed = orderlake("leftovers", *lake, "--grace-days", 0, "--bucket", tmp_path)
     assert values(listed, "path") == [str(first_snapshot), str(load_without_rows), str(refused)]
     assert first_snapshot.exists() and refused.exists()
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderlake.queries import by_name
+from orderlake.queries.data_folder import STAGED_TABLES, DataFolder
 from orderlake.schema import MESSAGE, STAGED_ORDER
 from orderlake.sinks.tables import Step
-from orderlake.sources.data_folder import STAGED_TABLES, DataFolder
 from orderlake.sources.subscription import stream_parquet
 from orderlake.streaming.messages import CurrentOrders, DistinctEvents, RejectRate
 from orderlake.streaming.placements import CategoryDemand, CustomerSessions

@@ -17,8 +17,8 @@ from orderlake.models.demand import forecast_daily_orders, price_sensitivity
 from orderlake.models.outliers import suspicious_orders
 from orderlake.models.segments import SegmentModel
 from orderlake.queries import predictions
+from orderlake.queries.data_folder import DataFolder
 from orderlake.schema import PRODUCT, STAGED_ORDER
-from orderlake.sources.data_folder import DataFolder
 from tests.support import plain
 from tests.support.rows import (
     assert_same_rows,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from orderlake.lanes.events import stage_events, valid_events
 from orderlake.lanes.snapshot import stage_snapshot
 from orderlake.queries import audits, ingest, reports
-from orderlake.sources.data_folder import DataFolder
+from orderlake.queries.data_folder import DataFolder
 from orderlake.warehouse.sales import top_products_by_revenue
 
 

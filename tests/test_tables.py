@@ -1,4 +1,5 @@
-from datetime import date
+import os
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -60,10 +61,20 @@ def test_a_stopped_write_is_invisible_and_listed_as_unused(table, orders, stop_b
     with pytest.raises(Stopped):
         table.replace(orders("B"))
     assert ids(table) == ["A"]
-    (unused,) = table.unused_folders()
+    assert not table.unused_folders(timedelta(hours=1))
+    (unused,) = table.unused_folders(timedelta(0))
     assert not any(folder.startswith(unused) for folder in table.folders())
 
 
+def test_an_old_folder_that_was_current_until_just_now_is_still_needed(table, orders):
+    table.replace(orders("A"))
+    for path in Path(table.path).glob("*/*"):
+        os.utime(path, (1e9, 1e9))
+    table.replace(orders("B"))
+    assert not table.unused_folders(timedelta(hours=1))
+    assert len(table.unused_folders(timedelta(0))) == 1
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(table, orders):
     table.replace(orders("A"))
     earlier = table.read()

@@ -8,9 +8,9 @@ from orderlake.plans.platform import Clock, Pace, Platform, Sources
 from orderlake.plans.refresh import control_totals, refresh_daily_sales, refresh_warehouse
 from orderlake.plans.upkeep import prune_superseded
 from orderlake.queries import sql
+from orderlake.queries.data_folder import DataFolder
 from orderlake.queries.upkeep import EARLIER_RUNS
 from orderlake.schema import BUCKET_OBJECT, MESSAGE, PRODUCT, SOURCE_ORDER, STAGED_ORDER
-from orderlake.sources.data_folder import DataFolder
 from orderlake.warehouse.incremental import merged_orders_table
 from orderlake.warehouse.layers import Staging, Warehouse
 from orderlake.warehouse.merge import merge_lanes
@@ -40,12 +40,12 @@ def test_readers_keep_the_last_whole_release_when_a_refresh_stops(
     refresh_daily_sales(lanes("A", "B", "C"), warehouse)
     assert amounts() == {None, 10}
     released = warehouse.tables["orders_enriched"].folders(version=1)
-    assert not set(released).intersection(warehouse.unused_folders(keep_versions=1))
+    assert not set(released).intersection(warehouse.unused_folders(timedelta(0)))
     assert warehouse.latest("orders_enriched")["orders_enriched"].count() == 3
 
     refresh_warehouse(lanes("A", "B"), catalog, warehouse)
     assert amounts() == {None, 20}
-    assert set(released).issubset(warehouse.unused_folders(keep_versions=1))
+    assert set(released).issubset(warehouse.unused_folders(timedelta(0)))
 
 
 def test_catalog_views_follow_the_registered_release(spark, tmp_path):
