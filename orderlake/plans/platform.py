@@ -21,8 +21,12 @@ from orderlake.sinks.serving import ServingTable
 from orderlake.sinks.tables import Table
 from orderlake.sources.bucket import Bucket, FolderBucket
 from orderlake.sources.database import OrderDatabase
+from orderlake.storage import Location
 from orderlake.warehouse.layers import Staging, Warehouse
 
+# Where, below a platform's root, the tables outside the warehouse lie.
+_TABLE_FOLDERS = ("staging/*", "events/*", "uploads/*", "serving", "incremental/*", "live/*/*")
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -134,13 +138,14 @@ class Platform:
 
     def leftovers(self, grace: timedelta, bucket: FolderBucket | None = None) -> DataFrame:
         """The ``path`` of everything that a retention job may remove. Nothing is removed here."""
-        lane = self.upload_lane(bucket or FolderBucket(self.root))
-        tables = [*self.staging, self.dead_letters, self.replayed_events, lane.ledger, lane.records]
-        tables.append(ServingTable(self.spark, f"{self.root}/serving").table)
+        stored = Location(self.spark, f"{self.root}/{{{','.join(_TABLE_FOLDERS)}}}").matches()
+        tables = (Table(self.spark, path) for path in stored)
         folders = [folder for table in tables for folder in table.unused_folders(grace)]
         folders += self.warehouse.unused_folders(grace)
         paths = self.spark.createDataFrame([(folder,) for folder in folders], "path string")
         if bucket is None:
             return paths
-        refused = awaiting_removal(bucket.listing(self.spark), lane.ledger.read())
-        return paths.union(refused.select(F.concat(F.lit(f"{bucket.root}/"), "object_name")))
+        verdicts = self.upload_lane(bucket).ledger.read()
+        refused = awaiting_removal(bucket.listing(self.spark), verdicts)
+        bucket_url = Location(self.spark, bucket.root).url
+        return paths.union(refused.select(F.concat(F.lit(f"{bucket_url}/"), "object_name")))

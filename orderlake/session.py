@@ -18,6 +18,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams have a pool of their own, so a long refresh does not hold up their batches.
+    "spark.scheduler.mode": "FAIR",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -169,7 +169,7 @@ class Table:
             self._exchange(folders, self._schema_of(state), transform, step)
 
     def unused_folders(self, grace: timedelta, keep_from: int | None = None) -> list[str]:
-        """Folders that no version needs, for the storage's retention job to remove.
+        """URLs of folders that no version needs, for the storage's retention job to remove.
 
         Whatever was current or written within ``grace`` is still needed, as a reader or writer may
         be at work on it. So are the versions from ``keep_from`` on.
@@ -178,8 +178,8 @@ class Table:
         kept = (self._state(number) for number in range(first, self.version() + 1))
         used = {name.split("/")[0] for state in kept for name in state["folders"]}
         stored = Location(self.spark, self._data).children()
-        unused = (f"{self._data}/{folder}" for folder in stored if folder not in used)
-        return [path for path in unused if Location(self.spark, path).age() >= grace]
+        unused = (Location(self.spark, f"{self._data}/{f}") for f in stored if f not in used)
+        return [folder.url for folder in unused if folder.age() >= grace]
 
     def _state(self, version: int | None = None) -> dict:
         return self._versions.read(version) or _absent()

@@ -25,7 +25,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files at or below ``path``, named by their URL.
 
     A large file is read in splits by many tasks. Each numbers its own lines, and the line counts of
-    the earlier splits are added afterwards.
+    the earlier splits are added afterwards. Names that start with ``_`` or ``.`` are skipped.
     """
     lines = saved(
         spark.read.text(path, recursiveFileLookup=True).select(

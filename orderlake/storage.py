@@ -44,6 +44,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The URLs that this path matches as a glob pattern."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path) or []]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -22,8 +22,10 @@ def for_each_batch(
     """
 
     def handle_batch(batch: DataFrame, number: int) -> None:
+        context = batch.sparkSession.sparkContext
+        context.setLocalProperty("spark.scheduler.pool", "streams")
         # The id belongs to the checkpoint, so a query that starts afresh is not taken for a replay.
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query_id = context.getLocalProperty("sql.streaming.queryId")
         handle(batch, Step(query_id or checkpoint, number))
 
     return (

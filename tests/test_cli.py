@@ -86,7 +86,8 @@ def test_leftovers_are_listed_and_left_in_place(orderlake, tmp_path):
     orderlake("snapshot", *lake, "--database", export)
 
     listed = orderlake("leftovers", *lake, "--grace-days", 0, "--bucket", tmp_path)
-    assert values(listed, "path") == [str(first_snapshot), str(load_without_rows), str(refused)]
+    expected = (first_snapshot, load_without_rows, refused)
+    assert values(listed, "path") == [f"file:{path}" for path in expected]
     assert first_snapshot.exists() and refused.exists()
 
 

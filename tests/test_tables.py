@@ -63,7 +63,7 @@ def test_a_stopped_write_is_invisible_and_listed_as_unused(table, orders, stop_b
     assert ids(table) == ["A"]
     assert not table.unused_folders(timedelta(hours=1))
     (unused,) = table.unused_folders(timedelta(0))
-    assert not any(folder.startswith(unused) for folder in table.folders())
+    assert not any(f"file:{folder}".startswith(unused) for folder in table.folders())
 
 
 def test_an_old_folder_that_was_current_until_just_now_is_still_needed(table, orders):

@@ -39,7 +39,7 @@ def test_readers_keep_the_last_whole_release_when_a_refresh_stops(
         refresh_warehouse(lanes("A", "B"), catalog, warehouse)
     refresh_daily_sales(lanes("A", "B", "C"), warehouse)
     assert amounts() == {None, 10}
-    released = warehouse.tables["orders_enriched"].folders(version=1)
+    released = [f"file:{path}" for path in warehouse.tables["orders_enriched"].folders(version=1)]
     assert not set(released).intersection(warehouse.unused_folders(timedelta(0)))
     assert warehouse.latest("orders_enriched")["orders_enriched"].count() == 3
 
