@@ -7,14 +7,16 @@ absent one, so uploads are split with these expressions instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'(?:"(?:[^"]++|"")*+"?)?+'
-_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'"(?:[^"]++|"")*+"?'
+# A quote protects line breaks only at the start of a field; elsewhere it is an ordinary character.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 
 def header_names(text: Column) -> Column:
     """The fields of a file's first record; null if the file or its first line is empty."""
-    return F.transform(split_fields(F.regexp_substr(text, F.lit(rf"\A{_RECORD}"))), unquote)
+    line = F.concat(F.substring_index(text, "\n", 1), F.lit("\n"))
+    first = F.regexp_substr(F.when(line.contains('"'), text).otherwise(line), F.lit(f"^{_RECORD}"))
+    return F.transform(split_fields(first), unquote)
 
 
 def split_records(text: Column) -> Column:
@@ -26,12 +28,14 @@ def split_records(text: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, still in their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"))
+    field = F.lit(f",((?:{_QUOTED})?+[^,]*+)")
+    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), field)
     return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    """A field's value. Anything that follows its closing quote is kept as it is."""
+    inner = F.regexp_replace(F.substr(field, F.lit(2)), '(?s)"("|.*)', "$1")
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 

@@ -4,12 +4,15 @@ import csv
 import io
 import random
 
+from pyspark.sql import functions as F
+
+from orderlake.functions.csv_text import header_names, split_fields, split_records, unquote
 from orderlake.lanes.events import is_valid, judge_events
 from orderlake.lanes.uploads import gate_files, judge_records, stage_uploads
-from orderlake.schema import BUCKET_OBJECT, MESSAGE, SOURCE_COLUMNS
+from orderlake.schema import BUCKET_OBJECT, MESSAGE, SOURCE_COLUMNS, TEXT, record
 from tests.support import plain
 from tests.support.awkward import csv_record, event
-from tests.support.rows import assert_same_rows, at, write_parquet
+from tests.support.rows import assert_same_rows, at, to_dicts, write_parquet
 
 CASES = 20_000
 DEBRIS = [*'{}[]",:\\/ \t\r\n\x0b\x00+-.eE0123456789TZé\xa0', "null", "true", '""', "\\u00"]
@@ -58,3 +61,22 @@ def test_damaged_upload_fields(spark, tmp_path):
     assert_same_rows(verdicts.select("object_id", "verdict"), files)
     staged = stage_uploads(records, verdicts).drop("ingested_at")
     assert_same_rows(staged, (order for file in files for order in file["orders"]))
+
+
+def test_any_mix_of_quotes_commas_and_line_ends(spark, tmp_path):
+    def fields(line):
+        return F.transform(split_fields(line), unquote)
+
+    rng = random.Random(13)
+    pieces = ["a", "é", " ", ",", '"', '"', "\n", "\r\n"]
+    texts = [{"text": "".join(rng.choices(pieces, k=rng.randint(0, 14)))} for _ in range(CASES)]
+    text = F.col("text")
+    parsed = spark.read.parquet(write_parquet(tmp_path / "in", texts, record(text=TEXT))).select(
+        text,
+        header_names(text).alias("header"),
+        F.transform(split_records(text), fields).alias("records"),
+    )
+    for row in to_dicts(parsed):
+        lines = list(csv.reader(io.StringIO(row["text"], newline=""))) or [[]]
+        assert row["header"] == (lines[0] or None), row["text"]
+        assert row["records"] == [line for line in lines if line], row["text"]
