@@ -70,5 +70,6 @@ def frequent_product_sets(
 
 
 def _baskets(contents: DataFrame) -> DataFrame:
+    """One array per basket. Contents are distinct, so it is no longer than there are products."""
     items = F.collect_list("item").alias("items")
     return saved(contents.groupBy("basket").agg(items).drop("basket"))

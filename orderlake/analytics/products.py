@@ -45,11 +45,11 @@ def abc_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
 
     Products that earn nothing or less are class C and have no share.
     """
-    earns = F.col("revenue") > 0
-    earned = F.when(earns, F.col("revenue")).otherwise(0)
-    ranked = Sequences.of(_with_sort_key(product_revenue(orders)), [], _BEST_FIRST).running(
-        totals={"through": earned}, overall={"total": earned}
+    products = _with_sort_key(product_revenue(orders)).withColumn("earns", F.col("revenue") > 0)
+    ranked = Sequences.of(products, ["earns"], _BEST_FIRST).running(
+        totals={"through": F.col("revenue")}, overall={"total": F.col("revenue")}
     )
+    earns = F.col("earns")
     through, total = amount(F.col("through")), amount(F.col("total"))
     before = (through - F.col("revenue")) * 100
     abc_class = (

@@ -55,6 +55,9 @@ def _parser() -> ArgumentParser:
     following.add_argument("view", choices=commands.VIEWS)
     following.add_argument("--every", help="the time between micro-batches")
     command(commands.serve, add_lake)
+    recovering = command(commands.backfill, add_lake)
+    recovering.add_argument("files", help="a JSON-lines file or a folder of them")
+    recovering.add_argument("messages", help="the messages that did come, in Parquet")
     command(commands.replay, add_lake)
     command(commands.compact, add_lake)
     command(commands.prune, add_lake).add_argument("--keep-days", type=float, default=30)

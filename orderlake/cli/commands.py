@@ -12,10 +12,11 @@ from orderlake.lanes.uploads import is_accepted
 from orderlake.plans.events import publish_event_files
 from orderlake.plans.increments import ChangeFeed, RestatedSales, merge_increment
 from orderlake.plans.platform import Pace, Platform, Sources
-from orderlake.plans.recovery import replay_rejected_events
+from orderlake.plans.recovery import backfill_missing_events, replay_rejected_events
 from orderlake.plans.refresh import control_totals, refresh_warehouse
 from orderlake.plans.snapshot import ingest_snapshot
 from orderlake.plans.upkeep import compact_partitions, prune_superseded
+from orderlake.schema import MESSAGE
 from orderlake.session import saved
 from orderlake.sources.bucket import FolderBucket
 from orderlake.sources.event_files import read_lines
@@ -117,6 +118,13 @@ def serve(spark: SparkSession, args: Namespace) -> DataFrame:
     return platform.serving.read()
 
 
+def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Stage the events of exported files that never came through the subscription."""
+    messages = spark.read.schema(MESSAGE).parquet(args.messages)
+    staging = inputs.platform(spark, args).staging.streaming
+    return backfill_missing_events(read_lines(spark, args.files), messages, staging)
+
+
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage the dead letters whose only fault is a miscased or padded status."""
     platform = inputs.platform(spark, args)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.rules import ascii_upper, is_given, strip_blanks
 from orderlake.lanes.events import is_valid, judge_events, line_payloads, stage_events, valid_events
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.ranking import top_per_key
 from orderlake.session import saved
 from orderlake.sinks.tables import Step, Table
@@ -57,7 +58,8 @@ def replay_rejected_events(
     def complete(step: Step) -> DataFrame:
         recovered = journal.read()
         staging.append(stage_events(recovered, clock), step)
-        dead_letters.rewrite(lambda rows: rows.join(recovered, "message_id", "anti"), step=step)
+        ids = recovered.select("message_id")
+        dead_letters.rewrite(lambda rows: lookup_join(rows, ids, ids.columns, "anti"), step=step)
         return recovered
 
     stopped = journal.last_step(_REPLAY)

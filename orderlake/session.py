@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams have a pool of their own, so a long refresh does not hold up their batches.
     "spark.scheduler.mode": "FAIR",
+    # A running platform repeats more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,6 +4,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable
 from datetime import timedelta
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ class Versions:
         self._spark = spark
         self._folder = folder
         self._known = 0
+        self._text = lru_cache(maxsize=4)(lambda number: self._file(number).read_text())
 
     def latest(self) -> int:
         """The number of the current document, 0 if there is none.
@@ -41,7 +43,7 @@ class Versions:
     def read(self, number: int | None = None) -> dict | None:
         """A document, by default the current one; none before the first."""
         number = self.latest() if number is None else number
-        return json.loads(self._file(number).read_text()) if number else None
+        return json.loads(self._text(number)) if number else None
 
     def publish(self, document: Callable[[int], dict]) -> int:
         """Publish ``document(next number)``, anew if another writer takes that number first."""

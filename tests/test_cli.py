@@ -66,12 +66,16 @@ def test_a_failed_data_test_fails_the_command(orderlake, tmp_path):
         orderlake("check", "--lake", tmp_path)
 
 
-def test_publishing_reports_the_count_and_the_skipped_lines(orderlake, tmp_path, capsys):
+def test_files_are_published_and_unpublished_events_are_backfilled(orderlake, tmp_path, capsys):
     (tmp_path / "a.jsonl").write_text(f"{event()}\n\n{event(quantity='0')}\n")
     skipped = orderlake("publish", tmp_path / "a.jsonl", tmp_path / "subscription")
     assert values(skipped, "line_no", "verdict") == [(3, "nonpositive_quantity")]
     assert "published 1 messages" in capsys.readouterr().out
 
+    (tmp_path / "b.jsonl").write_text(event() + "\n" + event(order_id='"LOST"'))
+    files = (tmp_path / "b.jsonl", tmp_path / "subscription")
+    assert values(orderlake("backfill", *files, "--lake", tmp_path), "order_id") == ["LOST"]
+
 
 def test_leftovers_are_listed_and_left_in_place(orderlake, tmp_path):
     lake = ("--lake", tmp_path / "lake")
