@@ -17,19 +17,19 @@ from orderlake.warehouse.sales import customer_sales
 _SAFE_DEPTH = 500
 
 
-def basket_contents(orders: DataFrame) -> DataFrame:
-    """Distinct ``(basket, item)`` rows."""
+def baskets_of(orders: DataFrame) -> DataFrame:
+    """Each ``basket`` with its distinct ``items``, of which there are no more than products."""
     basket = F.concat(F.col("order_date").cast("string"), "customer_id").alias("basket")
     sales = customer_sales(orders).where(is_given("product_id"))
-    return saved(sales.select(basket, F.col("product_id").alias("item")).distinct())
+    return _gathered(sales.select(basket, F.col("product_id").alias("item")))
 
 
 def bought_together(orders: DataFrame, count: int = 5, min_together: int = 2) -> DataFrame:
     """Each product's most frequent companions, with the confidence and lift of the pair."""
-    contents = basket_contents(orders)
-    all_baskets = contents.agg(F.count_distinct("basket")).scalar()
+    baskets = baskets_of(orders)
+    all_baskets = baskets.count()
     confidence = F.col("together") / F.col("baskets")
-    return top_companions(contents, count, min_together).select(
+    return top_companions(baskets, count, min_together).select(
         F.col("item").alias("product_id"),
         "position",
         F.col("other").alias("other_id"),
@@ -43,16 +43,16 @@ def frequent_product_sets(
     orders: DataFrame, min_baskets: int = 3, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """Sets of two or more products, of any size, that enough baskets contain."""
-    contents = basket_contents(orders)
-    baskets = _baskets(contents)
+    baskets = baskets_of(orders)
     total, largest = baskets.agg(F.count("*"), F.zeroifnull(F.max(F.size("items")))).first()
     needed = max(min_baskets, math.ceil(total * min_share))
 
+    contents = baskets.select("basket", F.explode("items").alias("item"))
     frequent_items = contents.groupBy("item").count().where(F.col("count") >= needed)
     if largest > _SAFE_DEPTH and frequent_items.count() > _SAFE_DEPTH:
         # A product that is in no frequent pair is in no frequent set.
-        paired = saved(top_companions(contents, 1, needed).select("item"))
-        baskets = _baskets(lookup_join(contents, paired, ["item"], "semi"))
+        paired = saved(top_companions(baskets, 1, needed).select("item"))
+        baskets = _gathered(lookup_join(contents, paired, ["item"], "semi"))
 
     several = baskets.where(F.size("items") > 1)
     candidates = several.count()
@@ -69,7 +69,5 @@ def frequent_product_sets(
     )
 
 
-def _baskets(contents: DataFrame) -> DataFrame:
-    """One array per basket. Contents are distinct, so it is no longer than there are products."""
-    items = F.collect_list("item").alias("items")
-    return saved(contents.groupBy("basket").agg(items).drop("basket"))
+def _gathered(contents: DataFrame) -> DataFrame:
+    return saved(contents.groupBy("basket").agg(F.collect_set("item").alias("items")))

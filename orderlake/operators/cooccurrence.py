@@ -26,18 +26,19 @@ _CELL = ["block", "slot", "other_block", "other_slot"]
 
 
 def top_companions(
-    contents: DataFrame,
+    baskets: DataFrame,
     count: int,
     min_together: int = 1,
     block_size: int = 2048,
     baskets_per_task: int = 20_000,
 ) -> DataFrame:
-    """From distinct, non-null ``(basket, item)`` rows: each item's best ``count`` companions.
+    """From ``basket`` rows with a set of ``items`` each: every item's best ``count`` companions.
 
     ``position`` ranks the ``other`` items by the baskets shared ``together``, ties to the lower
     item. ``baskets`` and ``other_baskets`` are those that hold each of the two.
     """
-    holding = contents.groupBy("item").agg(F.count("*").alias("baskets"))
+    item = F.explode("items").alias("item")
+    holding = baskets.select(item).groupBy("item").agg(F.count("*").alias("baskets"))
     frequent = saved(holding.where(F.col("baskets") >= min_together))
     blocks = max(1, math.ceil(frequent.count() / block_size))
     # Slots follow the order of the items, so a tile can break ties without knowing the items.
@@ -64,6 +65,7 @@ def top_companions(
             cells = np.nonzero(counts) if tasks > 1 else _best_cells(counts, count, min_together)
             yield _cell_batch(row_block, column_block, *cells, counts[cells])
 
+    contents = baskets.where(F.size("items") > 1).select("basket", item)
     work = _tile_work(lookup_join(contents, places, ["item"]), blocks, baskets_per_task)
     cells = (
         dealt_by(work, *_SHARE)
@@ -80,9 +82,8 @@ def top_companions(
 
 def _tile_work(placed: DataFrame, blocks: int, baskets_per_task: int) -> DataFrame:
     """Per basket and tile that it touches: its slots on both axes, and the task to count it."""
-    pieces = placed.groupBy("basket", "block").agg(F.collect_list("slot").alias("slots"))
+    pieces = saved(placed.groupBy("basket", "block").agg(F.collect_list("slot").alias("slots")))
     has_pairs = F.size("slots") > 1
-    pieces = saved(pieces.where(has_pairs | F.lit(blocks > 1)))
     work = pieces.where(has_pairs).selectExpr("*", "block AS other_block", "slots AS other_slots")
     if blocks > 1:
         across = pieces.join(pieces.toDF("basket", "other_block", "other_slots"), "basket")

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.times import micros_of, shifted
 from orderlake.lanes.uploads import gate_files, judge_files, judge_records, stage_uploads
@@ -17,6 +18,7 @@ from orderlake.session import in_parallel, saved
 from orderlake.sinks.quarantine import quarantine_files, rejected_files
 from orderlake.sinks.tables import Step, Table
 from orderlake.sources.bucket import Bucket
+from orderlake.streaming.batches import for_each_batch
 
 FILE_VERDICT = record(
     object_id=LONG,
@@ -50,6 +52,7 @@ class UploadLane:
         self.rejected_root = rejected_root
         self.ledger = Table(staging.spark, f"{folder}/ledger", FILE_VERDICT)
         self.records = Table(staging.spark, f"{folder}/records")
+        self._checkpoint = f"{folder}/checkpoint"
 
     def ingest(self, clock: Column | None = None) -> DataFrame:
         """Load every file that is new or rewritten, and return the verdicts on those files.
@@ -59,15 +62,25 @@ class UploadLane:
         """
         started = datetime.now(UTC)
         self.staging.ensure()
-        stopped = self.records.last_step(_JOB)
-        if stopped and not self.ledger.has(stopped):
-            return self._finish(stopped, started, clock).unionByName(self.ingest(clock))
+        last = self.records.last_step(_JOB)
+        if last and not self.ledger.has(last):
+            return self._finish(last, started, clock).unionByName(self.ingest(clock))
 
         step = self.records.next_step(_JOB)
         files = discover_uploads(self.bucket, self.ledger)
+        if last and files.isEmpty():
+            return self.ledger.read().limit(0)
         self.records.replace(judge_records(files).drop("sent"), step)
         return self._finish(step, started, clock)
 
+    def start(self, notifications: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Load whenever a stream of the bucket's notifications has news.
+
+        They only say when to look. The ledger decides what is new, so a repeated notification does
+        no harm and a lost one is made up for by the next.
+        """
+        return for_each_batch(notifications, lambda *_: self.ingest(), self._checkpoint, every)
+
     def _finish(self, step: Step, started: datetime, clock: Column | None) -> DataFrame:
         records = self.records.read()
         verdicts = saved(gate_files(records))

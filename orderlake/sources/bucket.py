@@ -20,6 +20,7 @@ from orderlake.operators.projection import dealt_by
 from orderlake.schema import BUCKET_OBJECT, INSTANT, LONG, TEXT, UPLOAD_PREFIX, record
 from orderlake.session import saved
 from orderlake.sinks.tables import Transform
+from orderlake.sources.subscription import stream_parquet
 from orderlake.storage import Location, task_file_system
 
 _ENTRY = record(object_id=LONG, object_name=TEXT, finalized_at=INSTANT, is_folder=BooleanType())
@@ -44,6 +45,10 @@ class ObjectLog:
         oldest = choose(files).agg(F.unix_micros(F.min("finalized_at"))).first()[0]
         return choose(files.where(F.col("finalized_at") >= at_micros(oldest)))
 
+    def notifications(self, spark: SparkSession) -> DataFrame:
+        """The log's new writes as a stream, without their content."""
+        return stream_parquet(spark, self.path, BUCKET_OBJECT).drop("content")
+
 
 @dataclass(frozen=True)
 class FolderBucket:

@@ -11,7 +11,7 @@ from orderlake.sinks.tables import Step
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, Step], None],
+    handle: Callable[[DataFrame, Step], object],
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:

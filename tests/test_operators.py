@@ -112,6 +112,6 @@ def test_top_companions_equal_counting_every_pair(spark, tiling):
         ranked = sorted((-pairs[item, other], other) for other in items if pairs[item, other] > 1)
         expected += [(item, n, other, -count) for n, (count, other) in enumerate(ranked[:3], 1)]
 
-    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    best = top_companions(spark.createDataFrame(rows, "basket int, item string"), 3, 2, **tiling)
+    rows = spark.createDataFrame(list(enumerate(baskets)), "basket int, items array<string>")
+    best = top_companions(rows, 3, 2, **tiling)
     assert values(best, "item", "position", "other", "together") == sorted(expected)

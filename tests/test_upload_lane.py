@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from orderlake.plans.uploads import FILE_VERDICT, UploadLane, quarantine_uploads
+from orderlake.schema import BUCKET_OBJECT
 from orderlake.sinks.quarantine import awaiting_removal
 from orderlake.sinks.tables import Table
 from orderlake.sources.bucket import FolderBucket, ObjectLog
@@ -13,7 +14,7 @@ from orderlake.warehouse.merge import latest_by_ingest
 from tests.support import plain
 from tests.support.awkward import csv_file, csv_record
 from tests.support.faults import Stopped
-from tests.support.rows import values
+from tests.support.rows import at, values, write_parquet
 
 # A made-up file with a deliberately bad second record.
 FAULTY = csv_file(csv_record("GOOD"), csv_record("BAD", quantity="-3"))
@@ -76,6 +77,24 @@ def test_a_rewritten_file_is_loaded_and_a_finished_one_is_not(spark, lane, send)
     assert values(leftovers, "object_name") == ["raw/uploads/owed.csv"]
 
 
+def test_a_load_that_finds_nothing_new_writes_nothing(lane, send):
+    send("raw/uploads/a.csv", csv_file(csv_record("A")))
+    lane.ingest()
+    versions = [table.version() for table in (lane.staging, lane.ledger, lane.records)]
+    assert lane.ingest().isEmpty()
+    assert [table.version() for table in (lane.staging, lane.ledger, lane.records)] == versions
+
+
+def test_notifications_start_loads_and_a_write_logged_late_is_not_missed(spark, lane, tmp_path):
+    lane.bucket = ObjectLog(f"{tmp_path}/log")
+    for number, day in enumerate([5, 1]):
+        write = {"object_id": number, "object_name": "raw/uploads/a", "finalized_at": at(days=day)}
+        write["content"] = csv_file(csv_record(f"DAY {day}"))
+        write_parquet(tmp_path / "log" / str(number), [write], BUCKET_OBJECT)
+        lane.start(lane.bucket.notifications(spark)).awaitTermination()
+    assert values(lane.staging.read(), "order_id") == ["DAY 1", "DAY 5"]
+
+
 def test_a_bucket_without_uploads_loads_nothing(lane):
     assert lane.ingest().isEmpty()
     assert lane.staging.read().isEmpty()
