@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import amount, is_given, is_placement, is_resolution
@@ -85,9 +85,42 @@ def fulfilment_times(events: DataFrame) -> DataFrame:
 def open_backlog(events: DataFrame) -> DataFrame:
     """Per day and region, the orders that wait to be shipped: number, value and greatest age.
 
-    Orders are reduced to counts by day of placing and leaving before anything is spread over the
-    calendar, so an order that stays open for months costs no more than any other.
+    The figures are running sums of arrivals and departures, so an order that stays open for years
+    costs no more than any other.
     """
+    # Each date is listed once, by the oldest spell that is open on it.
+    oldest_first = Window.partitionBy("region").orderBy("placed_on", "left_on")
+    covered = F.max("left_on").over(oldest_first.rowsBetween(Window.unboundedPreceding, -1))
+    own_days = days_from(F.greatest("placed_on", "covered"), F.date_sub("left_on", 1))
+
+    def entry(day: Column, sign: int) -> Column:
+        return F.struct(day.alias("backlog_date"), F.lit(sign).alias("sign"))
+
+    moves = F.array(entry(F.col("placed_on"), 1), entry(F.col("left_on"), -1))
+    listed = F.transform(own_days, lambda day: entry(day, 0))
+    sign, so_far = F.col("sign"), Window.partitionBy("region").orderBy("backlog_date")
+    return (
+        _waiting_spells(events)
+        .withColumn("covered", covered)
+        .select("*", F.inline(F.coalesce(F.concat(moves, listed), moves)))
+        .groupBy("backlog_date", "region")
+        .agg(
+            *(F.sum(sign * F.col(name)).alias(name) for name in ("orders", "value")),
+            F.min(F.when(sign == 0, F.col("placed_on"))).alias("oldest"),
+        )
+        .select(
+            "backlog_date",
+            "region",
+            F.sum("orders").over(so_far).alias("open_orders"),
+            amount(F.sum("value").over(so_far)).alias("open_value"),
+            F.datediff("backlog_date", "oldest").alias("oldest_days"),
+        )
+        .where(F.col("open_orders") > 0)
+    )
+
+
+def _waiting_spells(events: DataFrame) -> DataFrame:
+    """The number and value of orders by region, day of placing, and day of leaving the backlog."""
     # Negating the time lets one maximum find the earliest placement and break its ties.
     placement = F.struct((-F.unix_micros("updated_at")).alias("age"), "region", "order_total")
     orders = (
@@ -99,7 +132,7 @@ def open_backlog(events: DataFrame) -> DataFrame:
         )
     )
     last_day = events.where(is_given("order_id")).agg(utc_date(F.max("updated_at"))).scalar()
-    spells = (
+    return (
         orders.groupBy(
             "placement.region",
             utc_date(F.timestamp_micros(-F.col("placement.age"))).alias("placed_on"),
@@ -109,22 +142,3 @@ def open_backlog(events: DataFrame) -> DataFrame:
         .withColumn("left_on", F.coalesce("left_on", F.date_add(last_day, 1)))
         .where(F.col("placed_on") < F.col("left_on"))
     )
-    # Of one day's orders, those still open on a date are the ones that leave after it.
-    last_first = Window.partitionBy("region", "placed_on").orderBy(F.desc("left_on"))
-    since = F.coalesce(F.lead("left_on").over(last_first), "placed_on")
-    waiting = spells.select(
-        "region",
-        "placed_on",
-        *(F.sum(name).over(last_first).alias(name) for name in ("orders", "value")),
-        since.alias("since"),
-        F.date_sub("left_on", 1).alias("through"),
-    )
-    return (
-        waiting.withColumn("backlog_date", F.explode(days_from("since", "through")))
-        .groupBy("backlog_date", "region")
-        .agg(
-            F.sum("orders").alias("open_orders"),
-            amount(F.sum("value")).alias("open_value"),
-            F.datediff("backlog_date", F.min("placed_on")).alias("oldest_days"),
-        )
-    )
