@@ -3,6 +3,8 @@
 import threading
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from urllib.parse import quote
 
@@ -73,11 +75,24 @@ class Location:
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Create a subfolder with a fresh name that lasts until the application ends."""
-        folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(folder)
+        folder = self._new_folder(prefix)
         self._fs.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a fresh name, and remove it when the block ends."""
+        folder = self._new_folder(prefix)
+        try:
+            yield folder.toString()
+        finally:
+            self._fs.delete(folder, True)
+
+    def _new_folder(self, prefix: str):
+        folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(folder)
+        return folder
+
 
 def task_file_system(url: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a :attr:`Location.url`, for Python code that runs in a task."""
