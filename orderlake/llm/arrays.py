@@ -4,7 +4,7 @@ Rows of varying length are held as one flat array and ``offsets``, which has one
 there are rows: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -84,6 +84,10 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, buffers).cast(pa.binary())
 
 
+def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
 def python_values(column: pa.Array | pa.ChunkedArray) -> list:
     """``to_pylist`` for a flat column without nulls, several times as fast."""
     return column.to_numpy(zero_copy_only=False).tolist()
@@ -115,3 +119,7 @@ def unpack(packed: bytes, dtype) -> np.ndarray:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
     planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.stack(list(planes), axis=1).view(dtype).ravel()
+
+
+def unpack_all(column: pa.ChunkedArray, dtype) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype), *(unpack(each, dtype) for each in column.to_pylist())])

@@ -6,23 +6,39 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import wraps
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderlake.operators.joins import lookup_join
-from orderlake.session import saved, scanned_bytes, scratch_folder, scratch_scope, write_parquet
+from orderlake.session import (
+    saved,
+    scanned_bytes,
+    scratch_folder,
+    scratch_scope,
+    shuffle_partitions,
+    write_parquet,
+)
+from orderlake.storage import Location
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALL_INPUT_BYTES = range(2**20, 24 * 2**20)
 _UNKNOWN_BYTES = 2**62
 _HOT_KEYS = 10_000
+_ROWS_PER_SHARE = 32
 
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("text")
 
 
+def spark_schema(schema: pa.Schema) -> StructType:
+    return from_arrow_schema(schema)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input out to all cores if its files are too small for the scan to do so."""
     if scanned_bytes(rows) in _SMALL_INPUT_BYTES:
@@ -78,6 +94,15 @@ def stored_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+@contextmanager
+def saved_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store bulky rows that only the steps in this block read."""
+    spark = rows.sparkSession
+    with Location(spark, scratch_folder(spark, "step")).working_folder("rows") as folder:
+        write_parquet(rows, f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def join_counted(rows: DataFrame, counted: DataFrame, on: str) -> DataFrame:
     """Inner join to narrow rows that are unique by ``on`` and whose ``count`` says how hot it is.
 
@@ -88,6 +113,22 @@ def join_counted(rows: DataFrame, counted: DataFrame, on: str) -> DataFrame:
     return rows.join(hottest, on).unionByName(rows.join(hottest, on, "anti").join(counted, on))
 
 
+def join_shared(rows: DataFrame, wide: DataFrame, on: str) -> DataFrame:
+    """Inner join of stored rows with a ``key`` to rows that are unique by ``on`` and may be large.
+
+    The rows of the 10,000 hottest keys are salted, and their wide row is repeated for each salt.
+    """
+    most = F.lit(shuffle_partitions(rows.sparkSession))
+    counts = rows.groupBy(on).count().where(F.col("count") > _ROWS_PER_SHARE)
+    hottest = counts.orderBy(F.desc("count"), on).limit(_HOT_KEYS)
+    shares = F.least(F.ceil(F.col("count") / _ROWS_PER_SHARE), most).alias("shares")
+    hottest = F.broadcast(saved(hottest.select(on, shares)))
+    rows, wide = (side.join(hottest, on, "left").fillna({"shares": 1}) for side in (rows, wide))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("key"), "shares"))
+    repeated = wide.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    return salted.drop("shares").join(repeated.drop("shares"), [on, "salt"]).drop("salt")
+
+
 class Keyed:
     """Input rows, each with a unique whole-number key that is ordered like their ids.
 

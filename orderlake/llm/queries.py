@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from orderlake.llm.byte_pairs import decode_ids, encode_texts
 from orderlake.llm.embedding_dedup import find_similar_embeddings
 from orderlake.llm.exact_dedup import find_exact_copies
+from orderlake.llm.frames import text_or_empty
+from orderlake.llm.html_extraction import extract_main_text
+from orderlake.llm.jaccard_join import find_near_duplicates
 from orderlake.llm.packing import decompose, number_sequences
+from orderlake.llm.passage_dedup import remove_repeated_passages
+from orderlake.llm.quality import judge_quality, trusted_documents
+from orderlake.llm.suffix_dedup import remove_repeated_bytes
 from orderlake.llm.token_cache import TOKEN, tokenizer_file
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -32,6 +38,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses, and keeps, when all repeated strings of 200 bytes are removed."""
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     ranks = tokenizer_file(BYTE_PAIR_RANKS)
@@ -43,6 +61,25 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has."""
+    return remove_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id", "n_removed_words", "source_id", "is_source", "removed", "text"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and links at a Jaccard similarity of 0.75 on five-word shingles."""
+    groups = find_near_duplicates(_texts(spark, data_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what its site puts around it."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages.select("page_id", "url", "html"))
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.9 or more, its group, and whether it is kept."""
     groups = find_similar_embeddings(read_table(spark, data_dir, "embeddings"))
@@ -52,3 +89,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those that are the same but for white space."""
     return find_exact_copies(_texts(spark, data_dir)).drop("text")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the well-labelled ones, and if it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return judge_quality(docs, trusted_documents(read_table(spark, data_dir, "labels"))).drop("text")
