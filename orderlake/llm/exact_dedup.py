@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import python_values
-from orderlake.llm.frames import Keyed, join_counted, stored_step, task_count
+from orderlake.llm.frames import Keyed, join_counted, join_shared, stored_step, task_count
 from orderlake.llm.fuse_filter import FuseFilter, build_filter
 from orderlake.llm.words import WHITE_SPACE
 from orderlake.operators.joins import lookup_join
@@ -180,16 +180,8 @@ def _confirmed(matches: DataFrame, texts: DataFrame, originals: DataFrame) -> Da
         pairs = saved(pairs)
         bodies = _bodies(texts, pairs.select("key"))
         original_bodies = _bodies(originals, pairs.select("original"))
-    # An original is sent to one task for every 64 of its copies, so a large group is shared out.
-    counts = saved(pairs.groupBy("original").count())
-    shares = F.ceil(F.col("count") / 64)
-    dealt = join_counted(pairs, counts, "original").withColumn(
-        "share", F.pmod(F.xxhash64("key"), shares)
-    )
-    expected = original_bodies.toDF("original", "body").join(counts, "original")
-    expected = expected.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-    checked = dealt.join(bodies, "key").join(expected, ["original", "share", "body"])
-    return checked.select("key", "original")
+    checked = join_shared(pairs, original_bodies.toDF("original", "body"), "original")
+    return checked.join(bodies, ["key", "body"]).select("key", "original")
 
 
 @stored_step
