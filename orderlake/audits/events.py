@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_text import member_types, utf8_text
+from orderlake.functions.json_text import utf8_text, with_member_types
 from orderlake.functions.rules import is_given, sum_amount
 from orderlake.functions.times import HOUR, elapsed, period_no
 from orderlake.operators.joins import lookup_join
@@ -21,7 +21,8 @@ def event_schema_drift(messages: DataFrame) -> DataFrame:
     Redeliveries count once; payloads that are not one JSON object are skipped. Messages are first
     reduced to their distinct shapes, of which there are far fewer.
     """
-    shaped = with_costly_columns(messages, shape=member_types(utf8_text(F.col("payload"))))
+    shaped = with_member_types(messages, utf8_text(F.col("payload")))
+    shaped = with_costly_columns(shaped, shape=F.col("shape"))
     shapes = saved(
         shaped.where(F.col("shape").isNotNull())
         .select("message_id", "publish_time", "shape")

@@ -1,11 +1,19 @@
-"""Strict readings of JSON text with Spark's own JSON functions."""
+"""Strict readings of JSON text.
+
+Spark's own parser reads nearly every payload, in the JVM. But it has limits of size and depth, and
+it passes some numbers through a double. Payloads that it refuses or may have changed get a second
+reading in Python, which has no limits and keeps the text of every number.
+"""
 
 import secrets
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.json_members import STRING_MARK, read_members, variant_text
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -13,6 +21,8 @@ _STRICT = {
 }
 _SEAL = secrets.token_hex(8)
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
+# How Spark spells a nested value, an infinite or fractional number, and a negative zero.
+_RESPELLED = r'(?m)^(?:[\[{"]|-?\d++\.\d|0$)'
 
 
 def utf8_text(content: Column) -> Column:
@@ -20,29 +30,43 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
-def object_members(text: Column, members: Mapping[str, str]) -> Column:
-    """A struct of the wanted members, or null unless ``text`` is exactly one JSON object.
+def with_members(
+    rows: DataFrame, text: Column, members: Mapping[str, str], required: Sequence[str]
+) -> DataFrame:
+    """Add the struct ``members``, and the sorted ``absent`` keys of those that are ``required``.
 
     ``members`` maps keys to ``string`` or ``variant``. As ``string``, a JSON string is decoded and
-    any other value is its JSON text. Of a repeated key the last value counts.
+    any other value is its JSON text. Of a repeated key the last value counts, and null is present.
+    The struct is null unless ``text`` is exactly one JSON object.
     """
     fields = ", ".join(f"`{key}`: {kind}" for key, kind in members.items())
-    return _sole_object(text, f"struct<{fields}, seal: string>")
-
-
-def missing_keys(text: Column, required: Sequence[str]) -> Column:
-    """The sorted required keys that a JSON object lacks. A null value counts as present."""
-    return F.array_except(F.lit(sorted(required)), F.json_object_keys(text))
-
-
-def is_json_string(text: Column, key: str, member: Column) -> Column:
-    """Whether the ``member`` that was read from an object as text is a JSON string there.
-
-    The object is parsed again only if the member looks like a value of another type.
-    """
-    looks_typed = member.rlike(r"\A(?:[\[{]|(?:true|false|-?\d[\d.E-]*|\"-?Infinity\")\z)")
-    typed = F.from_json(text, f"`{key}` variant", _STRICT)[key]
-    return F.when(looks_typed, has_type(typed, "STRING")).otherwise(member.isNotNull())
+    typed = [key for key, kind in members.items() if kind == "variant"]
+    quick, exact = F.col("members"), F.col("_exact")
+    doubts = [
+        quick.isNull(),
+        F.concat_ws("\n", *(quick[key] for key in members if key not in typed)).rlike(_RESPELLED),
+        *(has_type(quick[key], "DOUBLE") for key in typed),
+    ]
+
+    def exactly(key: str) -> Column:
+        other = F.try_parse_json(exact[key]) if key in typed else exact[key]
+        string = F.substr(exact[key], F.lit(2)).cast(members[key])
+        return F.when(exact[key].startswith(STRING_MARK), string).otherwise(other).alias(key)
+
+    # Listing the keys parses the payload again, so it is done only if a member came back empty.
+    has_gaps = F.greatest(*(quick[key].isNull() for key in required)) & quick.isNotNull()
+    present = F.when(exact.isNotNull(), F.map_keys(exact)).when(has_gaps, F.json_object_keys(text))
+    reread = F.struct(*map(exactly, members), quick["seal"].alias("seal"))
+    results = {
+        "members": F.when(exact.isNotNull(), reread).otherwise(quick),
+        "absent": F.array_except(F.lit(sorted(required)), present),
+    }
+    return (
+        rows.withColumn("members", _sole_object(text, f"struct<{fields}, seal: string>"))
+        .withColumn("_exact", _exact_members(F.when(F.greatest(*doubts), text), typed))
+        .withColumns(results)
+        .drop("_exact")
+    )
 
 
 def has_type(value: Column, name: str) -> Column:
@@ -50,29 +74,50 @@ def has_type(value: Column, name: str) -> Column:
     return F.schema_of_variant(value) == name
 
 
-def member_types(text: Column) -> Column:
-    """``(key_name, value_type)`` for each member, in order and with repeats.
+def with_member_types(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``shape``: ``(key_name, value_type)`` for each member; a repeated key's last counts.
 
-    Null unless ``text`` is exactly one JSON object.
+    It is null unless ``text`` is exactly one JSON object.
     """
+
+    def shape(members: Column, string_mark: str, key_start: int) -> Column:
+        def describe(member: Column) -> Column:
+            first = F.substring(member["value"], 1, 1)
+            value_type = (
+                F.when(first == string_mark, "string")
+                .when(first.isNull(), "null")
+                .when(first == "{", "object")
+                .when(first == "[", "array")
+                .when(first.isin("t", "f"), "boolean")
+                .otherwise("number")
+            )
+            key_name = F.substr(member["key"], F.lit(key_start))
+            return F.struct(key_name.alias("key_name"), value_type.alias("value_type"))
+
+        return F.transform(F.map_entries(members), describe)
+
     # Once every string starts with "s", the first character of a value tells its type.
     marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
-
-    def describe(member: Column) -> Column:
-        first = F.substring(member["value"], 1, 1)
-        value_type = (
-            F.when(first == "s", "string")
-            .when(first.isNull(), "null")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        key_name = F.substr(member["key"], F.lit(2))
-        return F.struct(key_name.alias("key_name"), value_type.alias("value_type"))
-
-    members = _once(marked, lambda document: _sole_object(document, "map<string, string>"))
-    return F.transform(F.map_entries(members), describe)
+    quick = _once(marked, lambda document: _sole_object(document, "map<string, string>"))
+    return (
+        rows.withColumn("shape", shape(quick, "s", 2))
+        .withColumn("_exact", _exact_members(F.when(F.col("shape").isNull(), text)))
+        .withColumn("shape", F.coalesce("shape", shape(F.col("_exact"), STRING_MARK, 1)))
+        .drop("_exact")
+    )
+
+
+def _exact_members(text: Column, typed: Collection[str] = ()) -> Column:
+    """:func:`read_members` as a map. The values of ``typed`` keys are fit to become variants."""
+
+    @F.arrow_udf("map<string, string>")
+    def read(texts: pa.Array) -> pa.Array:
+        objects = [None if each is None else read_members(each) for each in texts.to_pylist()]
+        for members in filter(None, objects):
+            members.update({key: variant_text(members[key]) for key in typed if members.get(key)})
+        return pa.array(objects, pa.map_(pa.string(), pa.string()))
+
+    return read(text)
 
 
 def _sole_object(text: Column, object_type: str) -> Column:

@@ -15,7 +15,7 @@ from orderlake.functions.coercion import (
     parse_iso_timestamp,
     parse_price,
 )
-from orderlake.functions.json_text import has_type, missing_keys, object_members, utf8_text
+from orderlake.functions.json_text import has_type, utf8_text, with_members
 from orderlake.functions.rules import first_that_applies, known_status, positive_quantity
 from orderlake.lanes.staging import conform_orders, stamp_lineage
 from orderlake.operators.projection import with_costly_columns
@@ -29,10 +29,11 @@ _ASCII_WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def decode_events(messages: DataFrame, optional_keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``event``, the wanted members of the payload; null unless it is one JSON object."""
-    keys = (*EVENT_KEYS, *optional_keys)
-    members = {key: "variant" if key in _NUMBER_KEYS else "string" for key in keys}
-    return messages.withColumn("event", object_members(utf8_text(F.col("payload")), members))
+    """Add ``event``, the wanted members or null for bad JSON, and the required keys ``absent``."""
+    kinds = dict.fromkeys(EVENT_KEYS, "string")
+    kinds |= dict.fromkeys((*_NUMBER_KEYS, *optional_keys), "variant")
+    decoded = with_members(messages, utf8_text(F.col("payload")), kinds, EVENT_KEYS)
+    return decoded.withColumnRenamed("members", "event")
 
 
 def coerce_quantity(value: Column) -> Column:
@@ -48,6 +49,10 @@ def coerce_price(value: Column) -> Column:
     return parse_price(F.when(is_boolean, value.try_cast("int").cast("string")).otherwise(text))
 
 
+def _string_only(value: Column) -> Column:
+    return F.when(has_type(value, "STRING"), value.cast("string"))
+
+
 def judge_events(
     messages: DataFrame,
     check_price: bool = True,
@@ -61,18 +66,16 @@ def judge_events(
     payload's own ``created_at`` and ``updated_at`` are ignored like any other extra key.
     """
     event, time = F.col("event"), F.col("event.event_timestamp")
-    # Listing the keys parses the payload again, so it is done only if a member came back empty.
-    has_gaps = F.greatest(*(event[key].isNull() for key in EVENT_KEYS)) & event.isNotNull()
-    absent = missing_keys(F.col("payload").cast("string"), EVENT_KEYS)
     converted = {
-        **{key: event[key] for key in (*_TEXT_KEYS, *optional_keys)},
+        **{key: event[key] for key in _TEXT_KEYS},
+        **{key: _string_only(event[key]) for key in optional_keys},
         "sent_status": event["order_status"],
         "order_status": repair_status(event["order_status"]),
         "quantity": coerce_quantity(event["quantity"]),
         "unit_price": coerce_price(event["unit_price"]),
         "updated_at": parse_iso_timestamp(time),
         "order_date": order_date(time),
-        "missing": F.when(has_gaps, F.array_join(absent, ",")),
+        "missing": F.array_join("absent", ","),
     }
     events = (
         decode_events(messages, optional_keys)
@@ -93,7 +96,7 @@ def judge_events(
         "missing": F.nullif("missing", F.lit("")),
         "verdict": F.coalesce(first_that_applies(faults), F.lit(VALID)),
     }
-    return with_costly_columns(events, **results).drop("event")
+    return with_costly_columns(events, **results).drop("event", "absent")
 
 
 def is_valid() -> Column:
@@ -101,7 +104,7 @@ def is_valid() -> Column:
 
 
 def valid_events(messages: DataFrame, *optional_keys: str) -> DataFrame:
-    """The messages that break no rule, with their order columns and any further keys as text."""
+    """The messages that break no rule, with their order columns and further keys' strings."""
     return judge_events(messages, optional_keys=optional_keys).where(is_valid())
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_text import is_json_string
 from orderlake.functions.rules import is_given, most_frequent
 from orderlake.functions.times import HOUR, period_no
 from orderlake.lanes.events import is_valid, judge_events, valid_events
@@ -68,12 +67,10 @@ class DistinctEvents(LiveView):
         self.events = KeyedTable(spark, f"{folder}/events", _DISTINCT_EVENT, _first_published)
 
     def update(self, batch: DataFrame, step: Step) -> None:
-        event_id, text = F.col("event_id"), F.col("payload").cast("string")
-        is_usable = is_given("event_id") & is_json_string(text, "event_id", event_id)
-        digest = F.when(event_id.isNull(), F.unhex(F.sha2("payload", 256)))
+        digest = F.when(F.col("event_id").isNull(), F.unhex(F.sha2("payload", 256)))
         events = (
             valid_events(on_all_cores(batch), "event_id")
-            .withColumn("event_id", F.when(is_usable, event_id))
+            .withColumn("event_id", F.nullif("event_id", F.lit("")))
             .withColumns({"digest": digest, "event_at": F.col("updated_at")})
         )
         self.events.upsert(events, step)

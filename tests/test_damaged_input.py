@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from orderlake.functions.csv_text import header_names, split_fields, split_records, unquote
+from orderlake.functions.json_members import read_members
 from orderlake.lanes.events import is_valid, judge_events
 from orderlake.lanes.uploads import gate_files, judge_records, stage_uploads
 from orderlake.schema import BUCKET_OBJECT, MESSAGE, SOURCE_COLUMNS, TEXT, record
@@ -43,6 +44,14 @@ def test_damaged_events(spark, tmp_path):
     assert_same_rows(valid, (row for row in expected if row["verdict"] == "valid"))
 
 
+def test_the_second_reading_accepts_exactly_the_objects_that_python_does():
+    rng = random.Random(14)
+    for _ in range(CASES):
+        text = damaged(rng, '{"a":[1,{"b":[],"c":{}},"x"], "d":-0.5e3,"e":{"f":null}}')
+        members, expected = read_members(text), plain.json_object(text.encode())
+        assert (members and list(members)) == (expected and list(expected)), text
+
+
 def test_damaged_upload_fields(spark, tmp_path):
     rng = random.Random(12)
     files = []

@@ -48,7 +48,8 @@ def test_a_payload_is_parsed_once_in_the_jvm_whatever_is_filtered(data):
     staged = stage_events(valid_events(data.messages()))
     plan = plan_of(staged.where("quantity > 1 AND region > ''"))
     assert plan.count("from_json(") == 1
-    assert "Python" not in plan
+    (second_reading,) = (line for line in plan.splitlines() if "Python" in line)
+    assert "ArrowEvalPython [read(CASE WHEN greatest(isnull(members" in second_reading
 
 
 @pytest.mark.parametrize(

@@ -20,7 +20,21 @@ EVENTS = [
     (event(quantity='" 3 "'), {"quantity": 3}),
     (event(quantity="true", unit_price="2.675"), {"quantity": 1, "order_total": Decimal("2.68")}),
     (event(quantity="1", unit_price="-0.005"), {"order_total": Decimal("-0.01")}),
-    (event(order_id="17"), {"order_id": "17"}),
+    *(
+        (event(order_id=number), {"order_id": number})
+        for number in ("17", "12.50", "1e2", "-0", "1e999", "12345678901234567.1", "[1.50]")
+    ),
+    (event(unit_price="123456789012.123456e0"), {"unit_price": Decimal("123456789012.123456")}),
+    (event(quantity="9007199254740993e0", unit_price="0"), {"quantity": 9007199254740993}),
+    (event(quantity="2." + "9" * 60, unit_price="4.9999999999999999e-7"), {"quantity": 2}),
+    (event(unit_price="4.9999999999999999e-7"), {"verdict": "valid", "unit_price": 0}),
+    (event(quantity='{"a":1,"a":2}'), {"verdict": "bad_quantity"}),
+    (event(extra="1" * 5000), {"verdict": "valid", "order_total": 19}),
+    (event(extra="[" * 100_000 + "]" * 100_000), {"verdict": "valid"}),
+    (event(extra="[" * 2000 + "]" * 1999), {"verdict": "bad_json"}),
+    (event(**{"k" * 60_000: "1"}), {"verdict": "valid"}),
+    (event(**{"k" * 60_000: "1"}, region=None, order_id="null"), {"missing": "region"}),
+    (event(region=f'"{"r" * 21_000_000}"'), {"verdict": "valid", "order_id": "A"}),
     (
         event(event_timestamp='"2026-01-01T23:30:00-05:00"', created_at='"2020-01-01"'),
         {"created_at": datetime(2026, 1, 2, 4, 30, tzinfo=UTC), "order_date": date(2026, 1, 1)},
@@ -64,7 +78,7 @@ def test_event_verdicts_and_conversions(spark):
     messages = [{"message_id": n, "payload": text.encode()} for n, (text, _) in enumerate(EVENTS)]
     judged = to_dicts(judge_events(frame(spark, messages, MESSAGE)).orderBy("message_id"))
     for row, (text, expected) in zip(judged, EVENTS, strict=True):
-        assert pick(row, *expected) == expected, text
+        assert pick(row, *expected) == expected, text[:300]
 
 
 def test_file_verdicts(spark):
