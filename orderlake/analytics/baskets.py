@@ -3,25 +3,24 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_given
 from orderlake.operators.cooccurrence import top_companions
 from orderlake.operators.joins import lookup_join
-from orderlake.session import saved, shuffle_partitions
+from orderlake.session import saved
+from orderlake.warehouse.merge import union_sources
 from orderlake.warehouse.sales import customer_sales
 
-# FP-growth recurses once per frequent item of a basket, and the JVM's stack allows about this many.
-_SAFE_DEPTH = 500
+_ALL_COMPANIONS = 2**31 - 1
 
 
 def baskets_of(orders: DataFrame) -> DataFrame:
     """Each ``basket`` with its distinct ``items``, of which there are no more than products."""
     basket = F.concat(F.col("order_date").cast("string"), "customer_id").alias("basket")
     sales = customer_sales(orders).where(is_given("product_id"))
-    return _gathered(sales.select(basket, F.col("product_id").alias("item")))
+    return saved(sales.groupBy(basket).agg(F.collect_set("product_id").alias("items")))
 
 
 def bought_together(orders: DataFrame, count: int = 5, min_together: int = 2) -> DataFrame:
@@ -42,32 +41,43 @@ def bought_together(orders: DataFrame, count: int = 5, min_together: int = 2) ->
 def frequent_product_sets(
     orders: DataFrame, min_baskets: int = 3, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
-    """Sets of two or more products, of any size, that enough baskets contain."""
+    """Sets of two or more products, of any size, that enough baskets contain.
+
+    Sets grow level by level. An occurrence of a set carries the rest of its basket, narrowed to the
+    later products that form a frequent pair with each member. So a basket of the whole catalog adds
+    one row per candidate, and nothing recurses.
+    """
     baskets = baskets_of(orders)
-    total, largest = baskets.agg(F.count("*"), F.zeroifnull(F.max(F.size("items")))).first()
+    total = baskets.count()
     needed = max(min_baskets, math.ceil(total * min_share))
+    pairs = top_companions(baskets, _ALL_COMPANIONS, needed).where("item < other")
+    partners = saved(pairs.groupBy("item").agg(F.collect_list("other").alias("partners")))
 
-    contents = baskets.select("basket", F.explode("items").alias("item"))
-    frequent_items = contents.groupBy("item").count().where(F.col("count") >= needed)
-    if largest > _SAFE_DEPTH and frequent_items.count() > _SAFE_DEPTH:
-        # A product that is in no frequent pair is in no frequent set.
-        paired = saved(top_companions(baskets, 1, needed).select("item"))
-        baskets = _gathered(lookup_join(contents, paired, ["item"], "semi"))
-
-    several = baskets.where(F.size("items") > 1)
-    candidates = several.count()
-    growth = FPGrowth(
-        minSupport=(needed - 0.5) / max(candidates, needed),
-        numPartitions=shuffle_partitions(orders.sparkSession),
+    no_items = F.array().cast("array<string>").alias("items")
+    occurrences = (
+        baskets.where(F.size("items") > 1)
+        .groupBy(F.sort_array("items").alias("rest"))
+        .agg(F.count("*").alias("baskets"))
+        .select(no_items, "rest", "baskets")
     )
-    sets = growth.fit(several.where(F.lit(candidates >= needed))).freqItemsets
-    return sets.where(F.size("items") > 1).select(
-        F.array_join(F.sort_array("items"), "|").alias("products"),
+    occurrences, levels = _grown(occurrences), []
+    while not levels or not levels[-1].isEmpty():
+        narrowed = lookup_join(occurrences, partners, ["item"]).select(
+            "items", F.array_intersect("rest", "partners").alias("rest"), "baskets"
+        )
+        candidates = _grown(saved(narrowed.where(F.size("rest") > 0)))
+        counted = candidates.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        levels.append(saved(counted.where(F.col("baskets") >= needed)))
+        occurrences = lookup_join(candidates, levels[-1].select("items"), ["items"], "semi")
+    return union_sources(*levels).select(
+        F.array_join("items", "|").alias("products"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / total).alias("support"),
+        "baskets",
+        (F.col("baskets") / total).alias("support"),
     )
 
 
-def _gathered(contents: DataFrame) -> DataFrame:
-    return saved(contents.groupBy("basket").agg(F.collect_set("item").alias("items")))
+def _grown(occurrences: DataFrame) -> DataFrame:
+    """Each occurrence once for every ``item`` of its rest, with that added to its set."""
+    each = occurrences.withColumn("item", F.explode("rest"))
+    return each.withColumn("items", F.array_append("items", F.col("item")))

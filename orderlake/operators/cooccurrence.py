@@ -2,7 +2,7 @@
 
 The counts are the matrix product of the basket-item table with itself, computed in tiles. Items
 are dealt into blocks of fixed size, a basket becomes one short array for each block that it
-touches, and a task adds such arrays into the count matrix of two blocks. While the items fit one
+touches, and a task counts where the arrays of two blocks cross. While the items fit one
 block, a basket of any size is a single row. Tiles with many baskets are shared between tasks.
 """
 
@@ -23,6 +23,7 @@ from orderlake.session import saved, shuffle_partitions
 _TILE = ["block", "other_block"]
 _SHARE = [*_TILE, "tasks", "task"]
 _CELL = ["block", "slot", "other_block", "other_slot"]
+_DENSE_FROM_ONE_IN = 16
 
 
 def top_companions(
@@ -52,18 +53,14 @@ def top_companions(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         block, other_block, tasks, _ = (value.as_py() for value in key)
-        tile = np.zeros((width, width), np.int64)
-        for batch in batches:
-            _add_baskets(tile, batch["slots"], batch["other_slots"])
-        sides = [(block, other_block, tile)]
+        rows, columns, counts = _count_cells(batches, width)
         if block == other_block:
-            np.fill_diagonal(tile, 0)
-        else:
-            sides.append((other_block, block, tile.T))
-        for row_block, column_block, counts in sides:
+            rows, columns, counts = (values[rows != columns] for values in (rows, columns, counts))
+        sides = {(block, other_block): (rows, columns), (other_block, block): (columns, rows)}
+        for blocks, cells in sides.items():
             # Partial counts must all be kept. Of final ones, only each row's best can matter.
-            cells = np.nonzero(counts) if tasks > 1 else _best_cells(counts, count, min_together)
-            yield _cell_batch(row_block, column_block, *cells, counts[cells])
+            kept = slice(None) if tasks > 1 else _best_cells(*cells, counts, count, min_together)
+            yield _cell_batch(*blocks, *(values[kept] for values in (*cells, counts)))
 
     contents = baskets.where(F.size("items") > 1).select("basket", item)
     work = _tile_work(lookup_join(contents, places, ["item"]), blocks, baskets_per_task)
@@ -99,23 +96,42 @@ def _tile_work(placed: DataFrame, blocks: int, baskets_per_task: int) -> DataFra
     )
 
 
-def _add_baskets(tile: np.ndarray, rows: pa.ListArray, columns: pa.ListArray) -> None:
-    """Add one at the crossings of each basket's rows and columns: small baskets all at once."""
+def _count_cells(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, ...]:
+    """The rows, columns and counts of a tile. Only one with many crossings gets a matrix."""
+    matrix, pending, seen = None, [np.zeros(0, np.int64)], 0
+    for batch in batches:
+        for cells in _crossings(batch["slots"], batch["other_slots"], width):
+            pending.append(cells)
+            seen += len(cells)
+            if seen > width * width // _DENSE_FROM_ONE_IN:
+                matrix = np.zeros(width * width, np.int64) if matrix is None else matrix
+                np.add.at(matrix, np.concatenate(pending), 1)
+                pending = []
+    if matrix is None:
+        cells, counts = np.unique(np.concatenate(pending), return_counts=True)
+    else:
+        cells, counts = np.flatnonzero(matrix), matrix[matrix > 0]
+    return *np.divmod(cells, width), counts
+
+
+def _crossings(rows: pa.ListArray, columns: pa.ListArray, width: int) -> Iterator[np.ndarray]:
+    """The cells at which each basket's rows and columns cross: small baskets all at once."""
     large = rows.value_lengths().to_numpy() * columns.value_lengths().to_numpy() > 256
     for basket in np.flatnonzero(large):
-        tile[np.ix_(rows[basket].values.to_numpy(), columns[basket].values.to_numpy())] += 1
+        starts = rows[basket].values.to_numpy().astype(np.int64) * width
+        yield np.add.outer(starts, columns[basket].values.to_numpy()).ravel()
     rows, columns = rows.filter(~large), columns.filter(~large)
     crossed = columns.take(pc.list_parent_indices(rows))
     row_of_crossing = rows.flatten().take(pc.list_parent_indices(crossed))
-    np.add.at(tile, (row_of_crossing.to_numpy(), crossed.flatten().to_numpy()), 1)
+    yield row_of_crossing.to_numpy().astype(np.int64) * width + crossed.flatten().to_numpy()
 
 
-def _best_cells(counts: np.ndarray, count: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    rows, columns = np.nonzero(counts >= max(least, 1))
-    order = np.lexsort((columns, -counts[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
-    best = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
-    return rows[best], columns[best]
+def _best_cells(
+    rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, count: int, least: int
+) -> np.ndarray:
+    enough = np.flatnonzero(counts >= least)
+    order = enough[np.lexsort((columns[enough], -counts[enough], rows[enough]))]
+    return order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < count]
 
 
 def _cell_batch(

@@ -95,6 +95,15 @@ def test_frequent_sets_with_baskets_that_hold_the_whole_catalog(spark):
     ]
 
 
+def test_frequent_sets_when_every_product_of_a_huge_basket_is_in_one(spark):
+    products = [f"P{n:04}" for n in range(1176)]
+    rows = [staged(customer_id="guest", product_id=product) for product in products]
+    for n, product in enumerate(products):
+        rows += [staged(customer_id=f"{n // 4} {fan}", product_id=product) for fan in range(3)]
+    sets = baskets.frequent_product_sets(frame(spark, rows, STAGED_ORDER))
+    assert values(sets, "baskets") == [4] * 3234
+
+
 def test_one_large_basket_alone_has_no_frequent_sets(spark):
     rows = [staged(product_id=f"P{n}") for n in range(60)]
     assert baskets.frequent_product_sets(frame(spark, rows, STAGED_ORDER)).isEmpty()
