@@ -1,35 +1,49 @@
 """Orders that pass validation but look like entry errors or abuse."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import all_that_apply, is_given
+from orderlake.functions.times import MINUTE, period_no
 from orderlake.operators.joins import lookup_join
 from orderlake.session import in_parallel, saved
 
 _SHOWN = ("order_id", "customer_id", "product_id", "quantity", "unit_price", "order_total")
 
-# A product with fewer orders is judged by its list price, if it has one.
+# A product with fewer orders is judged by its list price, or else by the prices of all products.
 _ENOUGH_ORDERS = 5
 # The least spread assumed for logarithms, so that an ordinary discount or second unit is not odd.
 _LEAST_PRICE_SPREAD = 0.2
 _LEAST_QUANTITY_SPREAD = 0.4
+_LEAST_SPREAD_ACROSS_PRODUCTS = 1.0
+_RATE_SPREAD = 0.6
+# An order is one product, so an ordinary checkout places several in the same minute.
+_USUAL_CHECKOUT = 3
 # Standard deviations between the 10th and the 90th percentile of a normal distribution.
 _DECILE_RANGE = 2.563
 
 
 def suspicious_orders(orders: DataFrame, catalog: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Orders whose price or quantity is over ``threshold`` spreads from usual, with ``reasons``.
+    """Orders whose price, quantity or pace is over ``threshold`` spreads from usual, and why.
 
-    A price is compared with the product's median price. A quantity is compared with the customer's
-    other orders, so a bulk buyer's usual order passes and the same order from a household does not.
-    ``score`` is the larger of the two distances. A price of zero or less is always flagged.
+    A price is compared with the product's median, or with all prices if the product is unknown. A
+    quantity is compared with the customer's other orders, and the number of orders in a minute with
+    the customer's other minutes, so a bulk buyer or a shared account passes where a household does
+    not. ``score`` is the largest distance. A price of zero or less is always flagged.
     """
-    orders = saved(orders.select(*_SHOWN, F.log(F.greatest("quantity", F.lit(1))).alias("size")))
-    products, customers = in_parallel(
+    measured = {
+        "size": F.log(F.greatest("quantity", F.lit(1))),
+        "minute": period_no("created_at", MINUTE),
+    }
+    orders = saved(orders.withColumns(measured).select(*_SHOWN, *measured))
+    products, customers, bursts, any_product = in_parallel(
         orders.sparkSession,
         lambda: saved(_usual_prices(orders, catalog)),
         lambda: saved(_customer_sizes(orders)),
+        lambda: saved(_order_rates(orders).where(F.col("rate_distance") > threshold)),
+        lambda: _price_range(orders),
     )
     usual_size, size_variance = customers.selectExpr(
         "try_divide(sum(summed_size), sum(orders))", "try_divide(sum(scatter), sum(orders - 1))"
@@ -46,16 +60,20 @@ def suspicious_orders(orders: DataFrame, catalog: DataFrame, threshold: float =
         "price_too_low": price_distance < -threshold,
         "price_too_high": price_distance > threshold,
         "quantity_too_high": quantity_distance > threshold,
+        "too_many_orders": F.col("rate_distance") > threshold,
     }
     floor = F.when(reasons["nonpositive_price"], threshold)
     with_customer = lookup_join(orders, customers, ["customer_id"], "left")
+    with_rate = lookup_join(with_customer, bursts, ["customer_id", "minute"], "left")
+    distances = F.abs(price_distance), quantity_distance, "rate_distance", floor
     return (
-        lookup_join(with_customer, products, ["product_id"], "left")
+        lookup_join(with_rate, products, ["product_id"], "left")
+        .fillna(any_product)
         .select(
             *_SHOWN,
             F.exp(expected_size).alias("usual_quantity"),
             "usual_price",
-            F.greatest(F.abs(price_distance), quantity_distance, floor).alias("score"),
+            F.greatest(*distances).alias("score"),
             all_that_apply(reasons).alias("reasons"),
         )
         .where(F.col("reasons") != "")
@@ -74,6 +92,7 @@ def _usual_prices(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.count("*").alias("orders"), deciles.alias("deciles"))
         .join(catalog, "product_id", "left")
+        .where(~is_rare | list_price.isNotNull())
         .select(
             "product_id",
             F.coalesce(list_price, median).alias("usual_price"),
@@ -82,6 +101,28 @@ def _usual_prices(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _price_range(orders: DataFrame) -> dict[str, float]:
+    prices = orders.where(F.col("unit_price") > 0).select(F.col("unit_price").cast("double"))
+    (deciles,) = prices.agg(F.percentile_approx("unit_price", [0.1, 0.5, 0.9], 1000)).first()
+    low, median, high = deciles or (1.0, 1.0, 1.0)
+    spread = max(math.log(high / low) / _DECILE_RANGE, _LEAST_SPREAD_ACROSS_PRODUCTS)
+    return {"usual_price": median, "price_spread": spread}
+
+
+def _order_rates(orders: DataFrame) -> DataFrame:
+    """For each busy minute of a customer, how far it is above their mean with it counted as one."""
+    dated = orders.where(is_given("customer_id") & F.col("minute").isNotNull())
+    minutes = saved(dated.groupBy("customer_id", "minute").count())
+    habits = minutes.groupBy("customer_id").agg(
+        F.sum("count").alias("all_orders"), F.count("*").alias("minutes")
+    )
+    mean = (F.col("all_orders") - F.col("count") + 1) / F.col("minutes")
+    usual = F.greatest(mean, F.lit(_USUAL_CHECKOUT))
+    distance = (F.log(F.col("count") / usual) / _RATE_SPREAD).alias("rate_distance")
+    busy = lookup_join(minutes.where("count > 1"), saved(habits), ["customer_id"])
+    return busy.select("customer_id", "minute", distance)
+
+
 def _customer_sizes(orders: DataFrame) -> DataFrame:
     return (
         orders.where(is_given("customer_id"))

@@ -22,6 +22,7 @@ from orderlake.schema import PRODUCT, STAGED_ORDER
 from tests.support import plain
 from tests.support.rows import (
     assert_same_rows,
+    at,
     frame,
     grouped,
     staged,
@@ -242,6 +243,21 @@ def test_entry_errors_are_flagged_and_a_bulk_buyer_is_not(spark):
     ]
 
 
+def test_bursts_and_absurd_prices_of_unknown_products_are_flagged(spark):
+    def orders(customer: str, minutes) -> list[dict]:
+        return [staged(customer, customer_id=customer, updated_at=at(minutes=n)) for n in minutes]
+
+    rows = orders("HOUSEHOLD", range(30)) + orders("SHARED", [*range(20)] * 50)
+    rows += orders("BOT", [0] * 500)
+    rows += [staged(str(p), product_id=p, unit_price=Decimal(99_999_999)) for p in (None, "NEW")]
+    flagged = suspicious_orders(frame(spark, rows, STAGED_ORDER), frame(spark, [], PRODUCT))
+    assert values(flagged, "order_id", "reasons") == [
+        *[("BOT", "too_many_orders")] * 500,
+        ("NEW", "price_too_high"),
+        ("None", "price_too_high"),
+    ]
+
+
 def test_few_sample_orders_are_suspicious(spark, sample_dir):
     scores = values(predictions.suspicious_orders(spark, sample_dir), "score")
     assert 0 < len(scores) < 0.02 * len(plain.merged(plain.staged_rows(sample_dir)))
