@@ -13,7 +13,8 @@ from orderlake.functions.rules import (
     sum_amount,
 )
 from orderlake.functions.times import month_of
-from orderlake.operators.totals import net_totals, taken_back
+from orderlake.operators.totals import net_totals
+from orderlake.warehouse import sales, star
 from orderlake.warehouse.merge import BY_INGEST, union_sources
 from orderlake.warehouse.sales import sales_by
 
@@ -28,7 +29,6 @@ _KEYS = {
     "daily_sales_by_region": ["order_date", "region"],
     "agg_daily_sales": ["order_date"],
 }
-_SUMS_OF_FACTS = ("dim_customer", "daily_sales_by_region", "agg_daily_sales")
 
 
 def serving_key_collisions(staged_events: DataFrame) -> DataFrame:
@@ -112,17 +112,27 @@ def order_date_drift(staged: DataFrame) -> DataFrame:
 def release_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Data tests of a warehouse release: per table and check, the number of keys that fail it.
 
-    No key may occur twice, and each summary must agree with the facts on every one of its keys.
+    No key may occur twice. Each summary must be what the facts give, on every key and in every
+    column, and the facts must be the merged orders.
     """
-    measures = ["order_count", "revenue"]
+    facts = tables["fact_orders"]
+    customers = sales.customer_lifetime_value(facts)
+    from_facts = {
+        "orders_enriched": facts,
+        "daily_sales_by_region": sales.daily_sales_by_region(facts),
+        "top_products_by_revenue": sales.top_products_by_revenue(facts),
+        "customer_lifetime_value": customers,
+        "dim_customer": star.dim_customer(customers),
+        "agg_daily_sales": sales.agg_daily_sales(facts),
+    }
     failing = {
         (name, "unique_key"): tables[name].groupBy(*key).count().where("count > 1")
         for name, key in _KEYS.items()
     }
-    for name in _SUMS_OF_FACTS:
-        recomputed = sales_by(tables["fact_orders"], *_KEYS[name]).drop("units")
-        stored = tables[name].withColumnRenamed("lifetime_value", "revenue")
-        both = recomputed.union(taken_back(stored, measures).select(*recomputed.columns))
-        failing[name, "agrees_with_facts"] = net_totals(both, measures)
+    for name, expected in from_facts.items():
+        both = union_sources(
+            expected.withColumn("surplus", F.lit(-1)), tables[name].withColumn("surplus", F.lit(1))
+        )
+        failing[name, "agrees_with_facts"] = net_totals(both, ["surplus"])[_KEYS[name]].distinct()
     counts = (keys.agg(*map(F.lit, check), F.count("*")) for check, keys in failing.items())
     return union_sources(*(count.toDF("table_name", "check", "failing_keys") for count in counts))

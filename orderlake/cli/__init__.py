@@ -39,18 +39,19 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--every", help="the time between micro-batches, such as '10 seconds'")
     loading.add_argument("--fail-on-invalid", action="store_true", help="stop at a bad message")
     command(commands.uploads, add_lake, add_bucket)
+    notifying = command(commands.notified, add_lake, add_bucket)
+    notifying.add_argument("notifications", help="the folder that receives them, in Parquet")
+    notifying.add_argument("--every", help="the time between micro-batches")
     publishing = command(commands.publish)
     publishing.add_argument("files", help="a JSON-lines file or a folder of them")
     publishing.add_argument("subscription", help="the folder of Parquet messages to add to")
     command(commands.refresh, add_lake, add_catalog).add_argument(
-        "--register", nargs=2, metavar=("CURATED", "MARTS"), help="databases for catalog views"
+        "--register", nargs=3, metavar=("STAGING", "CURATED", "MARTS"), help="databases for views"
     )
     running = command(commands.run, add_lake, add_database, add_messages, add_bucket, add_catalog)
     running.add_argument("--refresh-minutes", type=float, default=15)
     running.add_argument("--refreshes", type=int, help="shut down after this many")
-    command(commands.merge, add_lake).add_argument(
-        "--settle-minutes", type=float, default=60, help="longer than any load takes"
-    )
+    command(commands.merge, add_lake)
     following = command(commands.live, add_lake, add_messages)
     following.add_argument("view", choices=commands.VIEWS)
     following.add_argument("--every", help="the time between micro-batches")
@@ -61,6 +62,8 @@ def _parser() -> ArgumentParser:
     command(commands.replay, add_lake)
     command(commands.compact, add_lake)
     command(commands.prune, add_lake).add_argument("--keep-days", type=float, default=30)
+    erasing = command(commands.erase, add_lake, add_catalog)
+    erasing.add_argument("requests", help="the erasure requests, in Parquet")
     command(commands.counts, add_lake)
     command(commands.check, add_lake)
     listing = command(commands.leftovers, add_lake)

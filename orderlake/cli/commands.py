@@ -1,7 +1,7 @@
 """One function per command. Each runs a job and returns its report."""
 
 from argparse import Namespace
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from orderlake import queries
 from orderlake.audits.marts import release_checks
 from orderlake.cli import inputs
 from orderlake.lanes.uploads import is_accepted
+from orderlake.plans.erasure import erase_customers
 from orderlake.plans.events import publish_event_files
 from orderlake.plans.increments import ChangeFeed, RestatedSales, merge_increment
 from orderlake.plans.platform import Pace, Platform, Sources
@@ -16,16 +17,18 @@ from orderlake.plans.recovery import backfill_missing_events, replay_rejected_ev
 from orderlake.plans.refresh import control_totals, refresh_warehouse
 from orderlake.plans.snapshot import ingest_snapshot
 from orderlake.plans.upkeep import compact_partitions, prune_superseded
-from orderlake.schema import MESSAGE
+from orderlake.schema import ERASURE_REQUEST, MESSAGE, NOTIFICATION
 from orderlake.session import saved
 from orderlake.sources.bucket import FolderBucket
 from orderlake.sources.event_files import read_lines
+from orderlake.sources.subscription import stream_parquet
 from orderlake.streaming.messages import CurrentOrders, DistinctEvents, RejectRate
 from orderlake.streaming.placements import CategoryDemand, CustomerSessions
 from orderlake.streaming.sales import SalesTotals
 from orderlake.streaming.shipping import ShippingBreaches
+from orderlake.warehouse.catalog import run_sql
 from orderlake.warehouse.incremental import merged_orders_table
-from orderlake.warehouse.merge import source_row_counts, union_sources
+from orderlake.warehouse.merge import source_row_counts
 
 _MESSAGE_VIEWS = {
     "current_orders": CurrentOrders,
@@ -57,6 +60,14 @@ def uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     return verdicts.orderBy(is_accepted(), "object_name")
 
 
+def notified(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the CSV files that notifications name, without listing the bucket."""
+    lane = inputs.platform(spark, args).upload_lane(inputs.bucket(args))
+    notifications = stream_parquet(spark, args.notifications, NOTIFICATION)
+    lane.start(notifications, args.every).awaitTermination()
+    return lane.outcomes()
+
+
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the good lines of JSON-lines files as messages, and report the skipped ones."""
     screening = publish_event_files(read_lines(spark, args.files), args.subscription)
@@ -69,7 +80,8 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     platform, catalog = inputs.platform(spark, args), inputs.catalog(spark, args)
     release = refresh_warehouse(platform.staging.read(), catalog, platform.warehouse)
     if args.register:
-        platform.warehouse.register(release, *args.register)
+        platform.staging.register(args.register[0])
+        platform.warehouse.register(release, *args.register[1:])
     return control_totals(platform.warehouse.read(release))
 
 
@@ -88,9 +100,7 @@ def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     folder = f"{args.lake}/incremental"
     orders = merged_orders_table(spark, f"{folder}/orders_enriched")
     sales, feed = RestatedSales(spark, folder), ChangeFeed(spark, f"{folder}/changes")
-    staged = union_sources(*inputs.platform(spark, args).staging.read().values())
-    until = datetime.now(UTC) - timedelta(minutes=args.settle_minutes)
-    merge_increment(staged, orders, [feed, sales], until)
+    merge_increment(inputs.platform(spark, args).staging, orders, [feed, sales])
     return sales.log.read().orderBy("increment", ascending=False)
 
 
@@ -98,16 +108,17 @@ def live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring a live view up to date, or with --every, keep it so until stopped."""
     platform, folder = inputs.platform(spark, args), f"{args.lake}/live/{args.view}"
     if args.view in _MESSAGE_VIEWS:
-        view, stream = _MESSAGE_VIEWS[args.view](spark, folder), inputs.messages(spark, args)
-    elif args.view in _EVENT_VIEWS:
-        view, stream = _EVENT_VIEWS[args.view](spark, folder), platform.staging.streaming.stream()
+        view = _MESSAGE_VIEWS[args.view](spark, folder)
+        view.start(inputs.messages(spark, args), args.every).awaitTermination()
+        return view.read()
+    tables = [platform.staging.streaming]
+    if args.view in _EVENT_VIEWS:
+        view = _EVENT_VIEWS[args.view](spark, folder)
     elif args.view == "category_demand":
-        catalog = platform.warehouse.latest("dim_product")["dim_product"]
-        view, stream = CategoryDemand(catalog, folder), platform.staging.streaming.stream()
+        view = CategoryDemand(platform.warehouse.latest("dim_product")["dim_product"], folder)
     else:
-        view = SalesTotals(spark, folder)
-        stream = union_sources(*(table.stream() for table in platform.staging))
-    view.start(stream, args.every).awaitTermination()
+        view, tables = SalesTotals(spark, folder), platform.staging
+    view.follow(tables, args.every).awaitTermination()
     return view.read()
 
 
@@ -143,6 +154,16 @@ def prune(spark: SparkSession, args: Namespace) -> DataFrame:
     return prune_superseded(inputs.platform(spark, args).staging, timedelta(days=args.keep_days))
 
 
+def erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove the orders of customers who asked for it from staging, serving and the warehouse."""
+    platform = Platform(spark, args.lake, with_serving=True)
+    if not platform.serving.table.version():
+        platform.serving = None
+    requests = spark.read.schema(ERASURE_REQUEST).parquet(args.requests)
+    release = erase_customers(requests, inputs.catalog(spark, args), platform)
+    return control_totals(platform.warehouse.read(release))
+
+
 def counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows of each staging table."""
     tables = inputs.platform(spark, args).staging._asdict()
@@ -164,10 +185,9 @@ def leftovers(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run Spark SQL over the tables of the latest warehouse release."""
-    for name, rows in inputs.platform(spark, args).warehouse.latest().items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(args.statement)
+    """Run Spark SQL over the staging tables and the latest warehouse release."""
+    platform = inputs.platform(spark, args)
+    return run_sql(args.statement, platform.staging, platform.warehouse)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 # A quote protects line breaks only at the start of a field; elsewhere it is an ordinary character.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 
 
 def header_names(text: Column) -> Column:
     """The fields of a file's first record; null if the file or its first line is empty."""
     line = F.concat(F.substring_index(text, "\n", 1), F.lit("\n"))
-    first = F.regexp_substr(F.when(line.contains('"'), text).otherwise(line), F.lit(f"^{_RECORD}"))
+    first = F.regexp_substr(F.when(line.contains('"'), text).otherwise(line), F.lit(f"^{RECORD}"))
     return F.transform(split_fields(first), unquote)
 
 
 def split_records(text: Column) -> Column:
     """The records of a file. Empty lines are skipped; quoted line breaks stay in their record."""
-    quote_aware = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    quote_aware = F.regexp_extract_all(text, F.lit(RECORD), 0)
     lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
     return F.when(text.contains('"'), quote_aware).otherwise(F.array_remove(lines, ""))
 

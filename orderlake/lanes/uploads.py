@@ -2,6 +2,9 @@
 
 A file is accepted or refused as a whole, but it is not processed as a whole: its records are dealt
 out in chunks, judged wherever they land, and only each task's first faults meet again.
+
+A bucket may hand over a file in parts. Each then starts with the file's header, and has the file's
+``size_bytes`` and the number of data ``records_before`` it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +30,7 @@ from orderlake.functions.times import shifted
 from orderlake.lanes.staging import conform_orders, load_time, stamp_lineage
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.projection import dealt_by, with_costly_columns
+from orderlake.operators.sequences import Sequences
 from orderlake.schema import SOURCE_COLUMNS, UPLOAD, UPLOAD_PREFIX
 
 ACCEPTED = "accepted"
@@ -55,25 +59,27 @@ def upload_files(objects: DataFrame) -> DataFrame:
 def check_headers(objects: DataFrame) -> DataFrame:
     """Per upload: its ``header``, its ``records`` with the header's line first, and what is wrong.
 
-    ``file_fault`` is ``bad_encoding``, ``no_header``, ``missing_columns`` or null, and ``missing``
-    lists the absent columns.
+    ``file_fault`` is ``oversized_record``, ``bad_encoding``, ``no_header``, ``missing_columns`` or
+    null, and ``missing`` lists the absent columns.
     """
     text, header = F.col("text"), F.col("header")
     absent = F.array_join(F.array_except(F.lit(sorted(SOURCE_COLUMNS)), header), ",")
     faults = {
+        "oversized_record": F.col("content").isNull(),
         "bad_encoding": text.isNull(),
         "no_header": header.isNull(),
         "missing_columns": F.col("missing").isNotNull(),
     }
-    files = upload_files(objects).withColumns(
-        {"size_bytes": F.length("content").cast("long"), "text": utf8_text(F.col("content"))}
-    )
+    files = upload_files(objects).withColumn("text", utf8_text(F.col("content")))
+    if not _is_in_parts(objects):
+        whole = {"size_bytes": F.length("content").cast("long"), "records_before": F.lit(0)}
+        files = files.withColumns(whole)
     return (
         with_costly_columns(files, text=text, header=header_names(text))
         .withColumn("missing", F.nullif(absent, F.lit("")))
         .withColumn("file_fault", first_that_applies(faults))
         .withColumn("records", F.when(header.isNotNull(), split_records(text)))
-        .select(*_FILE, *_HEADER_CHECK, "header", "records")
+        .select(*_FILE, *_HEADER_CHECK, "header", "records", "records_before")
     )
 
 
@@ -94,16 +100,18 @@ def bind_records(objects: DataFrame) -> DataFrame:
     )
     chunked = (
         check_headers(objects)
-        .withColumn("places", places)
-        .select(*_FILE, *_HEADER_CHECK, "places", F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .select("*", places.alias("places"))
+        .select("*", F.posexplode(chunks).alias("chunk_no", "chunk"))
+        .drop("header", "records")
     )
-    record_no = F.col("chunk_no").cast("long") * _CHUNK_RECORDS + F.col("place") + _FIRST_RECORD_NO
+    before = F.col("records_before") + F.col("chunk_no").cast("long") * _CHUNK_RECORDS
+    record_no = before + F.col("place") + _FIRST_RECORD_NO
     sent = (
         unquote(F.get("fields", F.col("places")[index])).alias(name)
         for index, name in enumerate(SOURCE_COLUMNS)
     )
     return (
-        dealt_by(chunked, "object_id", "chunk_no")
+        (chunked if _is_in_parts(objects) else dealt_by(chunked, "object_id", "chunk_no"))
         .select("*", F.posexplode_outer("chunk").alias("place", "record"))
         .withColumn("fields", split_fields(F.col("record")))
         .select(*_FILE, *_HEADER_CHECK, record_no.alias("record_no"), F.struct(*sent).alias("sent"))
@@ -184,6 +192,14 @@ def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
+def with_turns(verdicts: DataFrame) -> DataFrame:
+    """Give each accepted file of stored verdicts a ``turn``: the records of all before it."""
+    files = verdicts.where(is_accepted()).select("object_id", "finalized_at", "records")
+    in_order = Sequences.of(files, [], ["finalized_at", "object_id"], like=files)
+    through = in_order.running(totals={"through": F.col("records")}).to_frame()
+    return through.select("object_id", (F.col("through") - F.col("records")).alias("turn"))
+
+
 def stage_uploads(
     records: DataFrame, verdicts: DataFrame, clock: Column | None = None
 ) -> DataFrame:
@@ -193,6 +209,18 @@ def stage_uploads(
     later record wins the merge.
     """
     refused = verdicts.where(~is_accepted()).select("object_id")
-    accepted = lookup_join(records, refused, ["object_id"], "anti").dropna(subset="record_no")
-    loaded_at = shifted(load_time(clock), F.col("record_no"))
-    return conform_orders(stamp_lineage(accepted, UPLOAD, loaded_at))
+    return _staged(lookup_join(records, refused, ["object_id"], "anti"), load_time(clock))
+
+
+def stage_in_turn(records: DataFrame, turns: DataFrame, start: Column) -> DataFrame:
+    """As :func:`stage_uploads`, but a later file's stamps all come after an earlier file's."""
+    return _staged(lookup_join(records, turns, ["object_id"]), shifted(start, F.col("turn")))
+
+
+def _staged(records: DataFrame, file_time: Column) -> DataFrame:
+    loaded_at = shifted(file_time, F.col("record_no"))
+    return conform_orders(stamp_lineage(records.dropna(subset="record_no"), UPLOAD, loaded_at))
+
+
+def _is_in_parts(objects: DataFrame) -> bool:
+    return "records_before" in objects.columns

@@ -13,13 +13,22 @@ BROADCAST_BYTES = 8 * 2**20
 # Bounds both the number of hot keys and the number of parts into which each is split.
 _MAX_PARTS = 2000
 
+# Bounds the number of keys that are collected to become a filter of a scan.
+_MAX_PUSHED_KEYS = 5000
 
-def is_among(column: str, values: Iterable[int | date]) -> Column:
-    """``isin`` for whole numbers or dates, sent to the JVM in one call instead of one per value."""
-    listed = ", ".join(f"DATE '{v}'" if isinstance(v, date) else f"{v:d}L" for v in values)
+
+def is_among(column: str, values: Iterable[int | date | str]) -> Column:
+    """``isin``, with the values sent to the JVM in one call instead of one call each."""
+    listed = ", ".join(map(_literal, values))
     return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
 
 
+def _literal(value: int | date | str) -> str:
+    if isinstance(value, str):
+        return f"string(X'{value.encode().hex()}')"
+    return f"DATE '{value}'" if isinstance(value, date) else f"{value:d}L"
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -29,6 +38,21 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def rows_with_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in ``wanted``, null included, reading few others.
+
+    A few thousand keys go into the scan as a list, and more as their range. With files sorted by
+    the key, Parquet's statistics then skip all other row groups and pages.
+    """
+    keys, column = wanted.select(key).distinct(), F.col(key)
+    values = [value for (value,) in keys.take(_MAX_PUSHED_KEYS + 1)]
+    if len(values) <= _MAX_PUSHED_KEYS:
+        among = is_among(key, (value for value in values if value is not None))
+        return stored.where(among | column.isNull() if None in values else among)
+    in_range = column.between(*wanted.agg(F.min(key), F.max(key)).first()) | column.isNull()
+    return null_safe_join(stored.where(in_range), keys, [key], "semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

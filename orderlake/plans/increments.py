@@ -1,18 +1,17 @@
 """Keeping the merged orders and daily sales current without rebuilding them."""
 
 from collections.abc import Sequence
-from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import at_micros, micros_of
-from orderlake.operators.joins import null_safe_join
+from orderlake.operators.joins import null_safe_join, rows_with_keys
 from orderlake.schema import AMOUNT, DATE, INSTANT, INT, LONG, TEXT, TOTAL, record
 from orderlake.sinks.keyed import KeyedTable
 from orderlake.sinks.tables import Step, Table
 from orderlake.warehouse.incremental import DAY_AND_REGION, order_changes, sales_deltas, sales_table
+from orderlake.warehouse.merge import union_sources
 from orderlake.warehouse.sales import SALES_MEASURES
 
 _JOB = "increments"
@@ -78,11 +77,11 @@ class RestatedSales:
             self.totals.append(sales_deltas(order_changes(orders, step), DAY_AND_REGION), step)
         if step.number == 0 or self.log.has(step):
             return
-        old = self.totals.read(self.totals.version_before(step)).select(
-            *DAY_AND_REGION, F.struct(*SALES_MEASURES).alias("old")
-        )
+        deltas, before = self.totals.rows_of(step), self.totals.version_before(step)
+        old = self.totals.read_keys(lambda rows: rows_with_keys(rows, deltas, "order_date"), before)
+        old = old.select(*DAY_AND_REGION, F.struct(*SALES_MEASURES).alias("old"))
         was = {name: F.zeroifnull(F.col("old")[name]) for name in SALES_MEASURES}
-        restated = null_safe_join(self.totals.rows_of(step), old, DAY_AND_REGION, "left")
+        restated = null_safe_join(deltas, old, DAY_AND_REGION, "left")
         figures = {
             "increment": F.lit(step.number),
             **{f"old_{name}": value for name, value in was.items()},
@@ -92,16 +91,13 @@ class RestatedSales:
 
 
 def merge_increment(
-    staged: DataFrame,
-    orders: KeyedTable,
-    followers: Sequence[Follower] = (),
-    until: datetime | None = None,
+    staging: Sequence[Table], orders: KeyedTable, followers: Sequence[Follower] = ()
 ) -> None:
-    """Upsert into ``orders`` the rows loaded since the last call and before ``until``, or all.
+    """Upsert into ``orders`` what has been committed to the staging tables since the last call.
 
-    The first call stores the starting tables. ``orders`` remembers up to which load time it has
-    come, and followers that a stop left behind catch up with it first. While lanes are loading,
-    choose an ``until`` before the start of any load that may still be running.
+    The first call stores the starting tables. ``orders`` remembers the version of each table that
+    it has reached, so a slow load is merged whenever it commits, whatever load time its rows carry.
+    Followers that a stop left behind catch up first.
     """
 
     def pass_on(step: Step) -> None:
@@ -111,13 +107,11 @@ def merge_increment(
     last = orders.last_step(_JOB)
     if last:
         pass_on(last)
-        staged = staged.where(F.col("ingested_at") >= at_micros(last.position))
-    end = micros_of(until) if until else _just_after(staged)
-    if end is not None and (last is None or end > last.position):
-        step = orders.next_step(_JOB)._replace(position=end)
-        orders.upsert(staged.where(F.col("ingested_at") < at_micros(end)), step)
+    merged = last.position if last else [0] * len(staging)
+    current = [table.version() for table in staging]
+    if current != merged:
+        spans = zip(staging, merged, current, strict=True)
+        added = (table.added_by(range(old + 1, new + 1)) for table, old, new in spans)
+        step = orders.next_step(_JOB)._replace(position=current)
+        orders.upsert(union_sources(*added), step)
         pass_on(step)
-
-
-def _just_after(staged: DataFrame) -> int | None:
-    return staged.agg(F.unix_micros(F.max("ingested_at")) + 1).first()[0]

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.plans.events import EventLane, dead_letter_table, ingest_events
 from orderlake.plans.refresh import refresh_daily_sales, refresh_warehouse
 from orderlake.plans.snapshot import ingest_snapshot
+from orderlake.plans.upkeep import compact_partitions
 from orderlake.plans.uploads import UploadLane
-from orderlake.session import in_parallel
+from orderlake.session import in_parallel, scratch_scope
 from orderlake.sinks.quarantine import awaiting_removal
 from orderlake.sinks.serving import ServingTable
 from orderlake.sinks.tables import Table
@@ -25,7 +26,7 @@ from orderlake.storage import Location
 from orderlake.warehouse.layers import Staging, Warehouse
 
 # Where, below a platform's root, the tables outside the warehouse lie.
-_TABLE_FOLDERS = ("staging/*", "events/*", "uploads/*", "serving", "incremental/*", "live/*/*")
+_TABLE_FOLDERS = ("{staging,events,uploads,incremental,erasure}/*", "serving", "live/*/*")
 
 
 @dataclass(frozen=True)
@@ -56,12 +57,14 @@ class Pace:
     """How often a running platform does what.
 
     With a number of ``refreshes`` it shuts down after the last, which waits for all pending events.
+    A date of upload staging is compacted once more than ``writes_per_date`` loads have added to it.
     """
 
     events_every: str = "10 seconds"
     refresh_every: timedelta = timedelta(minutes=15)
     snapshot_every: timedelta = timedelta(days=1)
     refreshes: int | None = None
+    writes_per_date: int = 8
 
 
 class Platform:
@@ -126,7 +129,9 @@ class Platform:
                     snapshot_due = started + pace.snapshot_every.total_seconds()
                 if refresh_no == pace.refreshes:
                     loads.append(events.processAllAvailable)
-                in_parallel(self.spark, *loads)
+                with scratch_scope(self.spark):
+                    in_parallel(self.spark, *loads)
+                    compact_partitions(self.staging.uploads, max_writes=pace.writes_per_date)
                 yield refresh_warehouse(self.staging.read(), read_catalog(), self.warehouse)
 
                 # Waiting on the stream, unlike sleeping, raises at once if the stream fails.

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake.schema import AMOUNT
 from orderlake.session import in_parallel
-from orderlake.sinks.tables import materialize
 from orderlake.warehouse import sales, star
-from orderlake.warehouse.layers import Warehouse
+from orderlake.warehouse.layers import Draft, Warehouse
 from orderlake.warehouse.merge import Lanes, merge_lanes, union_sources
 
 STAR_TABLES = ("fact_orders", "dim_customer", "dim_product")
@@ -23,55 +22,53 @@ def refresh_warehouse(lanes: Lanes, catalog: DataFrame, warehouse: Warehouse) ->
     Readers keep the previous release until every table is written, so a stopped run does no harm.
     """
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return materialize(rows, warehouse.tables[name])
-
     def store_customers() -> None:
-        values = store("customer_lifetime_value", sales.customer_lifetime_value(orders))
-        store("dim_customer", star.dim_customer(values))
+        values = draft.store("customer_lifetime_value", sales.customer_lifetime_value(orders))
+        draft.store("dim_customer", star.dim_customer(values))
 
-    orders = store("orders_enriched", merge_lanes(lanes))
+    draft = Draft(warehouse)
+    orders = draft.store("orders_enriched", merge_lanes(lanes))
     in_parallel(
         catalog.sparkSession,
         store_customers,
-        lambda: store("fact_orders", star.fact_orders(orders)),
-        lambda: store("daily_sales_by_region", sales.daily_sales_by_region(orders)),
-        lambda: store("top_products_by_revenue", sales.top_products_by_revenue(orders)),
-        lambda: store("agg_daily_sales", sales.agg_daily_sales(orders)),
-        lambda: store("dim_product", star.dim_product(catalog)),
+        lambda: draft.store("fact_orders", star.fact_orders(orders)),
+        lambda: draft.store("daily_sales_by_region", sales.daily_sales_by_region(orders)),
+        lambda: draft.store("top_products_by_revenue", sales.top_products_by_revenue(orders)),
+        lambda: draft.store("agg_daily_sales", sales.agg_daily_sales(orders)),
+        lambda: draft.store("dim_product", star.dim_product(catalog)),
     )
-    return warehouse.publish(warehouse.tables)
+    return draft.publish()
 
 
 def build_star_schema(orders: DataFrame, catalog: DataFrame, warehouse: Warehouse) -> int:
     """Publish a release that has only the fact table and its two dimensions."""
-    facts, customers, products = (warehouse.tables[name] for name in STAR_TABLES)
 
     def store_facts_and_customers() -> None:
-        stored = materialize(star.fact_orders(orders), facts)
-        customers.replace(star.dim_customer(sales.customer_lifetime_value(stored)))
+        facts = draft.store("fact_orders", star.fact_orders(orders))
+        draft.store("dim_customer", star.dim_customer(sales.customer_lifetime_value(facts)))
 
+    draft = Draft(warehouse)
     in_parallel(
         catalog.sparkSession,
         store_facts_and_customers,
-        lambda: products.replace(star.dim_product(catalog)),
+        lambda: draft.store("dim_product", star.dim_product(catalog)),
     )
-    return warehouse.publish(STAR_TABLES)
+    return draft.publish()
 
 
 def refresh_daily_sales(lanes: Lanes, warehouse: Warehouse) -> int:
     """Publish a release that has only the merged orders and their daily sales by region."""
-    names = ("orders_enriched", "daily_sales_by_region")
-    orders, daily_sales = (warehouse.tables[name] for name in names)
-    daily_sales.replace(sales.daily_sales_by_region(materialize(merge_lanes(lanes), orders)))
-    return warehouse.publish(names)
+    draft = Draft(warehouse)
+    orders = draft.store("orders_enriched", merge_lanes(lanes))
+    draft.store("daily_sales_by_region", sales.daily_sales_by_region(orders))
+    return draft.publish()
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's number of rows and the sum of its money column, if it has one."""
 
     def totals(name: str, rows: DataFrame) -> DataFrame:
-        money = [F.sum(column) for column in _MONEY_COLUMNS if column in rows.columns]
+        money = [F.sum(rows[n].cast(AMOUNT)) for n in _MONEY_COLUMNS if n in rows.columns]
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),

@@ -17,16 +17,18 @@ from orderlake.warehouse.layers import Staging
 from orderlake.warehouse.merge import union_sources, with_lane
 
 
-def compact_partitions(table: Table, dates: Collection[date] | None = None) -> None:
+def compact_partitions(
+    table: Table, dates: Collection[date] | None = None, max_writes: int = 1
+) -> None:
     """Rewrite dates of a partitioned table into few, clustered files; other dates are untouched.
 
-    By default these are the dates that more than one load has written to, and any data that is not
-    in the table's layout yet.
+    By default these are the dates that more than ``max_writes`` loads have written to, and any data
+    that is not in the table's layout yet.
     """
     if dates is None:
         marker = f"/{table.partition_by}="
         writes = Counter(folder.partition(marker)[2] for folder in table.folders())
-        dates = [value for value, count in writes.items() if count > 1]
+        dates = [value for value, count in writes.items() if count > max_writes]
     table.rewrite(partitions=dates)
 
 
@@ -45,7 +47,8 @@ def prune_superseded(staging: Staging, keep: timedelta = timedelta(days=30)) ->
 
     A row goes if it was loaded more than ``keep`` before the last load of all, and any lane has
     loaded its order strictly later. That includes the current snapshot: should the database archive
-    such an order afterwards, no older row is left to take its place.
+    such an order afterwards, no older row is left to take its place. Only folders that lose a row
+    are rewritten, so a second run writes nothing.
     """
     tables = {STREAMING: staging.streaming, UPLOAD: staging.uploads}
     versions = {lane: table.version() for lane, table in tables.items()}
@@ -58,12 +61,15 @@ def prune_superseded(staging: Staging, keep: timedelta = timedelta(days=30)) ->
     newest = last_loads.agg(F.unix_micros(F.max("last_load"))).first()[0] or 0
     horizon = at_micros(newest - keep // timedelta(microseconds=1))
 
-    def survivors(rows: DataFrame) -> DataFrame:
-        dated = lookup_join(rows, last_loads, ["order_id"], null_safe=True)
-        return dated.where(F.col("ingested_at") >= F.least("last_load", horizon))
+    def mark(rows: DataFrame) -> DataFrame:
+        is_old = F.col("ingested_at") < horizon
+        old = lookup_join(rows.where(is_old), last_loads, ["order_id"], null_safe=True)
+        judged = old.withColumn("doomed", F.col("ingested_at") < F.col("last_load"))
+        recent = rows.where(~is_old).withColumn("doomed", F.lit(False))
+        return judged.drop("last_load").unionByName(recent)
 
-    rewrites = (partial(tables[lane].rewrite, survivors, version=versions[lane]) for lane in tables)
-    in_parallel(last_loads.sparkSession, *rewrites)
+    deletions = (partial(tables[lane].delete, mark, versions[lane]) for lane in tables)
+    in_parallel(last_loads.sparkSession, *deletions)
 
     after = {lane: table.read() for lane, table in tables.items()}
     counted = union_sources(

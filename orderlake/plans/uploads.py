@@ -11,13 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.times import micros_of, shifted
-from orderlake.lanes.uploads import gate_files, judge_files, judge_records, stage_uploads
-from orderlake.schema import AMOUNT, INSTANT, LONG, TEXT, record
+from orderlake.functions.rules import amount
+from orderlake.functions.times import at_micros, micros_of
+from orderlake.lanes.uploads import (
+    gate_files,
+    is_accepted,
+    judge_files,
+    judge_records,
+    stage_in_turn,
+    stage_uploads,
+    with_turns,
+)
+from orderlake.schema import AMOUNT, INSTANT, LONG, TEXT, UPLOAD_PREFIX, record
 from orderlake.session import in_parallel, saved
 from orderlake.sinks.quarantine import quarantine_files, rejected_files
 from orderlake.sinks.tables import Step, Table
-from orderlake.sources.bucket import Bucket
+from orderlake.sources.bucket import Bucket, written_during
 from orderlake.streaming.batches import for_each_batch
 
 FILE_VERDICT = record(
@@ -33,6 +42,8 @@ FILE_VERDICT = record(
     loaded_total=AMOUNT,
 )
 
+_IGNORED = record(object_id=LONG, object_name=TEXT)
+
 _JOB = "ingest_uploads"
 _RETRY_SECONDS = (1, 10)
 _LOG = logging.getLogger(__name__)
@@ -52,55 +63,99 @@ class UploadLane:
         self.rejected_root = rejected_root
         self.ledger = Table(staging.spark, f"{folder}/ledger", FILE_VERDICT)
         self.records = Table(staging.spark, f"{folder}/records")
+        self.ignored = Table(staging.spark, f"{folder}/ignored", _IGNORED)
         self._checkpoint = f"{folder}/checkpoint"
 
     def ingest(self, clock: Column | None = None) -> DataFrame:
-        """Load every file that is new or rewritten, and return the verdicts on those files.
+        """List the bucket, load every file that is new or rewritten, and return their verdicts.
 
         ``clock`` replaces the real load time and may use ``finalized_at``. A failed write never
         refuses a file: it is retried, and if it keeps failing, the next call takes it up again.
         """
-        started = datetime.now(UTC)
+        return self._load(None, clock)
+
+    def start(self, notifications: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Load just the objects that a stream of the bucket's notifications names.
+
+        The ledger decides what is new, so a repeated notification does no harm. The bucket is never
+        listed; an occasional :meth:`ingest` makes up for notifications that were lost.
+        """
+
+        def handle(batch: DataFrame, step: Step) -> None:
+            batch = saved(batch)
+            elsewhere = batch.where(~F.col("object_name").startswith(UPLOAD_PREFIX))
+            if not elsewhere.isEmpty():
+                self.ignored.append(elsewhere, step)
+            self._load(saved(self.bucket.notified(batch)), None)
+
+        return for_each_batch(notifications, handle, self._checkpoint, every)
+
+    def outcomes(self) -> DataFrame:
+        """What came of each object: ``inserted``, ``rejected``, or ``ignored`` for its prefix."""
+        outcome = F.when(is_accepted(), "inserted").when(~is_accepted(), "rejected")
+        ignored = self.ignored.read().distinct()
+        return (
+            self.ledger.read()
+            .unionByName(ignored, allowMissingColumns=True)
+            .select(
+                "object_id",
+                "object_name",
+                outcome.otherwise("ignored").alias("outcome"),
+                "verdict",
+                F.zeroifnull("rows_loaded").alias("rows_inserted"),
+                amount(F.col("loaded_total")).alias("amount"),
+            )
+        )
+
+    def _load(self, writes: DataFrame | None, clock: Column | None) -> DataFrame:
         self.staging.ensure()
         last = self.records.last_step(_JOB)
         if last and not self.ledger.has(last):
-            return self._finish(last, started, clock).unionByName(self.ingest(clock))
+            return self._finish(last, clock).unionByName(self._load(writes, clock))
 
-        step = self.records.next_step(_JOB)
-        files = discover_uploads(self.bucket, self.ledger)
-        if last and files.isEmpty():
+        writes = discover_uploads(self.bucket, self.ledger, writes)
+        if writes is not None and writes.isEmpty():
             return self.ledger.read().limit(0)
+        step, files = self.records.next_step(_JOB), self.bucket.uploads(self.staging.spark, writes)
         self.records.replace(judge_records(files).drop("sent"), step)
-        return self._finish(step, started, clock)
-
-    def start(self, notifications: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Load whenever a stream of the bucket's notifications has news.
-
-        They only say when to look. The ledger decides what is new, so a repeated notification does
-        no harm and a lost one is made up for by the next.
-        """
-        return for_each_batch(notifications, lambda *_: self.ingest(), self._checkpoint, every)
+        return self._finish(step, clock)
 
-    def _finish(self, step: Step, started: datetime, clock: Column | None) -> DataFrame:
+    def _finish(self, step: Step, clock: Column | None) -> DataFrame:
         records = self.records.read()
         verdicts = saved(gate_files(records))
-        loaded_at = _in_order_of_arrival(verdicts, started) if clock is None else clock
-        orders = stage_uploads(records, verdicts, loaded_at)
         in_parallel(
             self.staging.spark,
-            lambda: _with_retries(lambda: self.staging.append(orders, step)),
-            lambda: _set_aside(verdicts, self.bucket, self.ledger, self.rejected_root),
+            lambda: _with_retries(lambda: self._stage(records, verdicts, step, clock)),
+            lambda: quarantine_files(verdicts, self.ledger.read(), self.bucket, self.rejected_root),
         )
         self.ledger.append(verdicts, step)
         return verdicts
 
+    def _stage(
+        self, records: DataFrame, verdicts: DataFrame, step: Step, clock: Column | None
+    ) -> None:
+        """The step remembers the last stamp, so that the next load's come after it."""
+        if clock is not None:
+            return self.staging.append(stage_uploads(records, verdicts, clock), step)
+        last = self.staging.last_step(_JOB)
+        start = max(micros_of(datetime.now(UTC)), last and last.position or 0)
+        turns, (loaded,) = in_parallel(
+            self.staging.spark,
+            lambda: saved(with_turns(verdicts)),
+            verdicts.agg(F.zeroifnull(F.sum("rows_loaded"))).first,
+        )
+        orders = stage_in_turn(records, turns, at_micros(start))
+        self.staging.append(orders, step._replace(position=start + loaded))
+
 
-def discover_uploads(bucket: Bucket, ledger: Table) -> DataFrame:
-    """The uploads on which the ledger has no verdict."""
+def discover_uploads(
+    bucket: Bucket, ledger: Table, writes: DataFrame | None = None
+) -> DataFrame | None:
+    """Those of the writes that have no verdict yet. None stands for all that the bucket has."""
     if not ledger.version():
-        return bucket.uploads(ledger.spark)
-    finished = ledger.read().select("object_id")
-    return bucket.uploads(ledger.spark, lambda listed: listed.join(finished, "object_id", "anti"))
+        return writes
+    writes = bucket.listing(ledger.spark) if writes is None else writes
+    return saved(writes.join(written_during(ledger.read(), writes), "object_id", "anti"))
 
 
 def quarantine_uploads(bucket: Bucket, ledger: Table, rejected_root: str) -> DataFrame:
@@ -109,21 +164,12 @@ def quarantine_uploads(bucket: Bucket, ledger: Table, rejected_root: str) -> Dat
     ``ledger`` is this job's own, not a lane's. It is written last, so a rerun after a stop finishes
     the remaining files.
     """
-    verdicts = saved(judge_files(discover_uploads(bucket, ledger)))
-    _set_aside(verdicts, bucket, ledger, rejected_root)
+    verdicts = saved(judge_files(bucket.uploads(ledger.spark, discover_uploads(bucket, ledger))))
+    quarantine_files(verdicts, ledger.read(), bucket, rejected_root)
     ledger.append(verdicts)
     return rejected_files(ledger.read())
 
 
-def _in_order_of_arrival(files: DataFrame, started: datetime) -> Column:
-    """Times between the start of the load and now, so that a later file wins the merge."""
-    arrival = F.unix_micros("finalized_at")
-    first, last = files.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    duration = micros_of(datetime.now(UTC)) - micros_of(started)
-    turn = (arrival - first) * (duration / max(last - first, 1))
-    return shifted(F.lit(started), turn.cast("long"))
-
-
 def _with_retries(write: Callable[[], None]) -> None:
     for pause in _RETRY_SECONDS:
         try:
@@ -132,9 +178,3 @@ def _with_retries(write: Callable[[], None]) -> None:
             _LOG.warning("writing uploads failed; trying again in %s s", pause, exc_info=True)
             time.sleep(pause)
     return write()
-
-
-def _set_aside(verdicts: DataFrame, bucket: Bucket, ledger: Table, root: str) -> None:
-    """Quarantine the newly refused files, except where a later file has their place already."""
-    staying = rejected_files(ledger.read().unionByName(verdicts))
-    quarantine_files(staying.join(ledger.read(), "object_id", "anti"), bucket, root)

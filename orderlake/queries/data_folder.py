@@ -1,15 +1,20 @@
 """A folder that holds a copy of the platform's inputs, one Parquet file or folder each."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.functions.times import at_micros, micros_of
 from orderlake.operators.projection import on_all_cores
 from orderlake.plans.platform import Platform
 from orderlake.schema import (
     BATCH,
     BUCKET_OBJECT,
+    ERASURE_REQUEST,
     EVENT_FILE,
     LANES,
     MESSAGE,
@@ -64,6 +69,24 @@ class DataFolder:
     def objects(self) -> DataFrame:
         return self._read("bucket_objects", BUCKET_OBJECT)
 
+    def erasure_requests(self) -> DataFrame:
+        return self._read("erasure_requests", ERASURE_REQUEST)
+
+    def raw_items(self) -> DataFrame:
+        """Every raw message and file as ``(store, item, content)``, redeliveries included."""
+        stores = {
+            "order_messages": (MESSAGE, "message_id", "payload"),
+            "event_files": (EVENT_FILE, "file_name", "content"),
+            "bucket_objects": (BUCKET_OBJECT, "object_id", "content"),
+        }
+        items = (
+            self._read(store, layout).selectExpr(
+                f"'{store}' AS store", f"string({item}) AS item", f"binary({content}) AS content"
+            )
+            for store, (layout, item, content) in stores.items()
+        )
+        return on_all_cores(union_sources(*items))
+
     def catalog(self) -> DataFrame:
         if self._is_platform():
             return Platform(self.spark, self.folder).warehouse.latest("dim_product")["dim_product"]
@@ -79,6 +102,15 @@ class DataFolder:
     def staged(self, *lanes: str) -> DataFrame:
         return union_sources(*self.lanes(*lanes).values())
 
+    def staged_between(self, load_times: Sequence[datetime]) -> Iterator[DataFrame]:
+        """All staged rows, in the portions before, between and after ascending load times."""
+        later = self.staged()
+        for load_time in load_times:
+            is_earlier = F.col("ingested_at") < at_micros(micros_of(load_time))
+            yield later.where(is_earlier)
+            later = later.where(~is_earlier)
+        yield later
+
     def staged_stream(self, *lanes: str) -> DataFrame:
         paths = (self.path(STAGED_TABLES[lane]) for lane in lanes or LANES)
         return union_sources(*(stream_parquet(self.spark, path, STAGED_ORDER) for path in paths))

@@ -66,6 +66,14 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read()
 
 
+def load_notified_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What came of every object, each handled when its notification arrived."""
+    root, bucket = scratch_folder(spark, "uploads"), DataFolder(spark, data_dir).bucket()
+    lane = uploads.UploadLane(bucket, upload_staging_table(spark, f"{root}/staging"), root, root)
+    lane.start(bucket.notifications(spark)).awaitTermination()
+    return lane.outcomes()
+
+
 def quarantine_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rejected folder holds after all refused files have gone there."""
     root = scratch_folder(spark, "quarantine")

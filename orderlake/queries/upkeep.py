@@ -6,13 +6,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.audits.mentions import find_mentions
 from orderlake.lanes.events import is_valid, judge_events
-from orderlake.plans import recovery, upkeep
+from orderlake.plans import erasure, recovery, upkeep
 from orderlake.plans.events import dead_letter_table
 from orderlake.plans.increments import ChangeFeed, Follower, RestatedSales, merge_increment
-from orderlake.queries.data_folder import DataFolder
+from orderlake.plans.platform import Platform
+from orderlake.plans.refresh import control_totals, refresh_warehouse
+from orderlake.queries.data_folder import STAGED_TABLES, DataFolder
 from orderlake.schema import STREAMING
-from orderlake.session import scratch_folder
+from orderlake.session import in_parallel, saved, scratch_folder
 from orderlake.sinks.serving import ServingTable
 from orderlake.sinks.tables import Table
 from orderlake.warehouse.incremental import merged_orders_table
@@ -84,8 +87,41 @@ def prune_superseded_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.prune_superseded(DataFolder(spark, data_dir).seed(staging))
 
 
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored table's rows and amount before and after the erasure requests are carried out."""
+    data = DataFolder(spark, data_dir)
+    platform = Platform(spark, scratch_folder(spark, "platform"), with_serving=True)
+    staging = data.seed(platform.staging)
+    in_parallel(
+        spark,
+        lambda: platform.serving.backfill(staging.streaming.read()),
+        lambda: refresh_warehouse(staging.read(), data.catalog(), platform.warehouse),
+    )
+
+    def totals(when: str) -> DataFrame:
+        tables = dict(zip(STAGED_TABLES.values(), staging.read().values(), strict=True))
+        tables |= {"serving": platform.serving.read()} | platform.warehouse.latest()
+        return saved(control_totals(tables).toDF("table_name", f"rows_{when}", f"amount_{when}"))
+
+    before = totals("before")
+    erasure.erase_customers(data.erasure_requests(), data.catalog(), platform)
+    return before.join(totals("after"), "table_name").select(
+        "table_name", "rows_before", "rows_after", "amount_before", "amount_after"
+    )
+
+
+def locate_erased_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw messages and files that still name a customer who asked to be erased."""
+    data = DataFolder(spark, data_dir)
+    found = find_mentions(data.raw_items(), erasure.named_customers(data.erasure_requests()))
+    return found.select("store", "item", "customer_id", "mentions", "first_offset").distinct()
+
+
 def _merge_increments(data: DataFolder, follower: Follower, ends: Sequence[datetime]) -> None:
-    orders = merged_orders_table(data.spark, scratch_folder(data.spark, "orders"))
-    staged = data.staged()
-    for until in (*ends, None):
-        merge_increment(staged, orders, [follower], until)
+    """Commit the staged rows as they had come by the time of each run, and merge after each."""
+    root = scratch_folder(data.spark, "increments")
+    staging = staging_table(data.spark, f"{root}/staging")
+    orders = merged_orders_table(data.spark, f"{root}/orders")
+    for portion in data.staged_between(ends):
+        staging.append(portion)
+        merge_increment([staging], orders, [follower])

@@ -7,7 +7,7 @@ from orderlake.plans import refresh
 from orderlake.queries.data_folder import DataFolder
 from orderlake.session import scratch_folder
 from orderlake.sinks.tables import Table, materialize
-from orderlake.warehouse import merge, sales, star
+from orderlake.warehouse import catalog, merge, sales, star
 from orderlake.warehouse.layers import Staging, Warehouse
 
 
@@ -52,6 +52,15 @@ def check_warehouse_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_checks(_rebuilt_tables(DataFolder(spark, data_dir)))
 
 
+def publish_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary of all eleven tables, as SQL sees them under their names."""
+    data, root = DataFolder(spark, data_dir), scratch_folder(spark, "catalog")
+    staging, warehouse = data.seed(Staging.at(spark, f"{root}/staging")), Warehouse.at(spark, root)
+    refresh.refresh_warehouse(staging.read(), data.catalog(), warehouse)
+    catalog.name_tables(staging, warehouse)
+    return catalog.data_dictionary(spark)
+
+
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored fact with the attributes of its customer and product."""
     data = DataFolder(spark, data_dir)

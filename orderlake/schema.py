@@ -83,10 +83,14 @@ MESSAGE = record(message_id=LONG, publish_time=INSTANT, payload=BYTES)
 
 EVENT_FILE = record(file_name=TEXT, content=TEXT)
 
+NOTIFICATION = record(object_id=LONG, object_name=TEXT, finalized_at=INSTANT)
+
 BUCKET_OBJECT = record(object_id=LONG, object_name=TEXT, finalized_at=INSTANT, content=BYTES)
 
 PRODUCT = record(product_id=TEXT, product_name=TEXT, category=TEXT, list_price=DecimalType(10, 2))
 
+ERASURE_REQUEST = record(request_id=LONG, customer_id=TEXT, requested_at=INSTANT)
+
 SOURCE_COLUMNS = tuple(SOURCE_ORDER.names)
 STAGED_COLUMNS = tuple(STAGED_ORDER.names)
 

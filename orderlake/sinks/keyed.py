@@ -1,4 +1,4 @@
-"""Tables with one row per key, whose upserts cost what they add rather than what is there."""
+"""Tables with one row per key, whose upserts and lookups cost what they touch."""
 
 from collections.abc import Sequence
 
@@ -14,20 +14,14 @@ class KeyedTable(Table):
 
     ``combine`` reduces any rows of the schema to one per key. It must give the same result in
     whatever portions it is applied, as a latest row, a minimum and a sum do. Rows that are known to
-    have no key twice may be appended directly.
+    have no key twice may be appended directly. Files are sorted by the schema's first column, so a
+    filter on it reads only the pages that can hold its values.
     """
 
     max_writes = 12
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        combine: Transform,
-        cluster_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema, cluster_by=cluster_by)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Transform):
+        super().__init__(spark, path, schema, cluster_by=schema.names[:1])
         self.combine = combine
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -35,19 +29,17 @@ class KeyedTable(Table):
 
     def read_keys(self, choose: Transform, version: int | None = None) -> DataFrame:
         """The rows of some keys. ``choose`` filters by key, before anything is combined."""
-        folders = self._state(version)["folders"]
-        rows = choose(self._scan(folders, self.schema))
-        return self.combine(rows) if len(folders) > 1 else rows
-
-    def read_uncombined(self) -> DataFrame:
-        """The stored rows, of which a key may still have several."""
-        return super().read()
+        version = self.version() if version is None else version
+        folders = self.folders(version)
+        rows = super().read(version)
+        chosen = choose(rows) if folders else rows
+        return self.combine(chosen) if len(folders) > 1 else chosen
 
     def upsert(self, rows: DataFrame, step: Step | None = None) -> None:
         self.append(self.combine(rows), step)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows)
+        return self.combine(rows).repartitionByRange(*self.cluster_by)
 
 
 def totals_table(

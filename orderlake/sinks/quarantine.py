@@ -5,17 +5,16 @@ uploads as far as any job is concerned; :func:`awaiting_removal` names the origi
 bucket's own retention job.
 """
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.times import at_micros
 from orderlake.lanes.uploads import is_accepted
+from orderlake.operators.ranking import greatest_per_key
 from orderlake.schema import REJECTED_PREFIX
+from orderlake.session import saved
 from orderlake.sources.bucket import Bucket
-from orderlake.storage import Location, task_file_system
+from orderlake.storage import Location
 
 _LONGEST_FILE_NAME = 255
 
@@ -26,25 +25,33 @@ def rejected_files(verdicts: DataFrame) -> DataFrame:
     A refused file goes there under its base name, so of files with the same base name only the
     last stays. ``files_moved`` counts them all.
     """
-    name = F.concat(F.lit(REJECTED_PREFIX), F.substring_index("object_name", "/", -1))
     last = F.max(F.struct("finalized_at", "object_id", "object_name", "verdict", "size_bytes"))
     return (
         verdicts.where(~is_accepted())
-        .groupBy(name.alias("rejected_name"))
+        .groupBy(F.concat(F.lit(REJECTED_PREFIX), _base_name()).alias("rejected_name"))
         .agg(last.alias("last"), F.count("*").alias("files_moved"))
         .select("rejected_name", "last.*", "files_moved")
         .drop("finalized_at")
     )
 
 
-def quarantine_files(rejected: DataFrame, bucket: Bucket, root: str) -> None:
-    """Write rows of :func:`rejected_files` below ``root``, byte for byte. Safe to repeat."""
-    spark = rejected.sparkSession
-    url = Location(spark, root).url
-    files = bucket.uploads(spark, lambda listed: listed.join(rejected, "object_id", "semi"))
-    copies = files.select(F.substring_index("object_name", "/", -1).alias("name"), "content")
-    copied = copies.mapInArrow(lambda batches: _copy(url, batches), "name string")
-    copied.write.format("noop").mode("append").save()
+def quarantine_files(verdicts: DataFrame, earlier: DataFrame, bucket: Bucket, root: str) -> None:
+    """Copy newly refused files to the rejected folder below ``root``. Safe to repeat.
+
+    A file is left out if a later write has its place, be that among the ``earlier`` verdicts. Of
+    those only the recent ones are read, and without a refusal nothing is.
+    """
+    refused = verdicts.where(~is_accepted())
+    oldest = refused.agg(F.unix_micros(F.min("finalized_at"))).first()[0]
+    if oldest is None:
+        return
+    rivals = earlier.where(~is_accepted() & (F.col("finalized_at") >= at_micros(oldest)))
+    both = refused.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+    named = both.withColumn("target", _file_name(_base_name()))
+    staying = greatest_per_key(named, ["target"], ["finalized_at", "object_id"]).where("is_new")
+    folder = Location(verdicts.sparkSession, f"{root}/{REJECTED_PREFIX}")
+    folder.create_folder()
+    bucket.copy(saved(staying["object_id", "object_name", "finalized_at", "target"]), folder.url)
 
 
 def awaiting_removal(listing: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -52,20 +59,12 @@ def awaiting_removal(listing: DataFrame, verdicts: DataFrame) -> DataFrame:
     return listing.join(verdicts.where(~is_accepted()), "object_id", "semi")
 
 
-def _copy(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = task_file_system(url)
-    folder = f"{root}/{REJECTED_PREFIX}"
-    for batch in batches:
-        files.create_dir(folder)
-        for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
-            with files.open_output_stream(folder + _file_name(name), compression=None) as stream:
-                stream.write(content.as_buffer())
-        yield batch.select(["name"])
+def _base_name() -> Column:
+    return F.substring_index("object_name", "/", -1)
 
 
-def _file_name(base_name: str) -> str:
+def _file_name(name: Column) -> Column:
     """Object stores allow names that no file can have. Those are replaced by their digest."""
-    encoded = base_name.encode()
-    if base_name in ("", ".", "..") or b"\0" in encoded or len(encoded) > _LONGEST_FILE_NAME:
-        return hashlib.sha256(encoded).hexdigest()
-    return base_name
+    unfit = name.isin("", ".", "..") | name.contains("\0")
+    too_long = F.octet_length(name) > _LONGEST_FILE_NAME
+    return F.when(unfit | too_long, F.sha2(name, 256)).otherwise(name)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.ranking import greatest_per_key, then_the_rest
 from orderlake.schema import INSTANT, LONG, STAGED_COLUMNS, TEXT, record
+from orderlake.session import saved
 from orderlake.sinks.keyed import KeyedTable
 from orderlake.sinks.tables import Step
 
 SERVING_COLUMNS = ("row_key", "order_id", "product_id", "order_total", "status", "region")
 
-_PRECEDENCE = ("publish_time", "message_id")
-_STORED = record(**dict.fromkeys(SERVING_COLUMNS, TEXT), publish_time=INSTANT, message_id=LONG)
+# What decides which row of a key stays, and up to which load time the key's events are in.
+_PRECEDENCE = {"publish_time": INSTANT, "message_id": LONG, "backfills": LONG}
+_STORED = record(**dict.fromkeys(SERVING_COLUMNS, TEXT), **_PRECEDENCE, seen_until=INSTANT)
 _BY_LOAD = then_the_rest(("ingested_at", "updated_at", "order_id"), STAGED_COLUMNS)
 
 
@@ -24,9 +26,9 @@ def with_row_key(orders: DataFrame) -> DataFrame:
 
 
 def serving_rows(keyed: DataFrame) -> DataFrame:
-    """Keyed orders as the table stores them: five text cells, and what decides which row stays."""
+    """Give keyed orders the five text cells that the table stores."""
     cells = {"order_total": F.col("order_total").cast("string"), "status": F.col("order_status")}
-    return keyed.withColumns(cells).select(*_STORED.names)
+    return keyed.withColumns(cells)
 
 
 class ServingTable:
@@ -37,28 +39,46 @@ class ServingTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _STORED, _last_published, cluster_by=["row_key"])
+        self.table = KeyedTable(spark, path, _STORED, _last_published)
 
     def upsert(self, events: DataFrame, step: Step | None = None) -> None:
-        """Take in valid events, in any order and however late."""
-        self.table.upsert(serving_rows(with_row_key(events)), step)
+        """Take in valid events that have just been staged, in any order and however late."""
+        progress = {"backfills": F.lit(0), "seen_until": F.current_timestamp()}
+        self.table.upsert(serving_rows(with_row_key(events)).withColumns(progress), step)
 
     def backfill(self, staged_events: DataFrame) -> None:
-        """Take in events that were staged while serving was off.
+        """Take in events that were staged while serving was off, and write only keys that change.
 
-        Their load time stands in for the publish time, so newer live rows are not undone.
+        Staged rows have no publish time. So one replaces only a row that was stored before it was
+        loaded, and takes over that row's rank: any message published after that one still wins.
         """
-        latest = greatest_per_key(with_row_key(staged_events), ["row_key"], _BY_LOAD)
-        precedence = {"publish_time": F.col("ingested_at"), "message_id": F.lit(None).cast(LONG)}
-        self.table.append(serving_rows(latest.withColumns(precedence)))
+        latest = serving_rows(greatest_per_key(with_row_key(staged_events), ["row_key"], _BY_LOAD))
+        stored = self.table.read().select("row_key", F.struct("*").alias("old"))
+        old = F.col("old")
+        same = F.least(*(F.col(name).eqNullSafe(old[name]) for name in SERVING_COLUMNS))
+        changes = (
+            latest.join(stored, "row_key", "left")
+            .where(old.isNull() | (F.col("ingested_at") >= old.seen_until) & ~same)
+            .select(
+                *SERVING_COLUMNS,
+                "old.publish_time",
+                "old.message_id",
+                (F.zeroifnull(old.backfills) + 1).alias("backfills"),
+                F.col("ingested_at").alias("seen_until"),
+            )
+        )
+        if not self.table.version() or not (changes := saved(changes)).isEmpty():
+            self.table.append(changes)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(*_PRECEDENCE)
+        return self.table.read().select(*SERVING_COLUMNS)
 
     def lookup(self, customer_id: str, day: date) -> DataFrame:
         wanted = F.col("row_key") == f"{customer_id}#{day.isoformat()}"
-        return self.table.read_keys(lambda rows: rows.where(wanted)).drop(*_PRECEDENCE)
+        return self.table.read_keys(lambda rows: rows.where(wanted)).select(*SERVING_COLUMNS)
 
 
 def _last_published(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, ["row_key"], then_the_rest(_PRECEDENCE, SERVING_COLUMNS))
+    last = F.max(F.struct(*_PRECEDENCE, *SERVING_COLUMNS[1:])).alias("last")
+    keys = rows.groupBy("row_key").agg(last, F.max("seen_until").alias("seen_until"))
+    return keys.select("row_key", "last.*", "seen_until")

@@ -41,7 +41,7 @@ class Step(NamedTuple):
 
     job: str
     number: int
-    position: int | None = None
+    position: int | list[int] | None = None
 
 
 class Table:
@@ -87,20 +87,49 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. An absent typed table is empty."""
+        if version is not None and version < self._state()["readable_from"]:
+            raise FileNotFoundError(f"version {version} of {self.path} held rows that were erased")
         state = self._state(version)
         return self._scan(state["folders"], self._schema_of(state))
 
-    def stream(self, **options: str) -> DataFrame:
-        """Every row that is ever written, as a stream. Retries and rewrites deliver rows again."""
-        Location(self.spark, self._data).create_folder()
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        rows = reader.parquet(self._data, recursiveFileLookup=True)
-        if not self.partition_by:
-            return rows
-        # A stream discovers partition columns only at its start, when the table may be empty.
-        value = F.regexp_extract("_metadata.file_path", "=([^/]*)/[^/]*$", 1)
-        field = self.schema[self.partition_by]
-        return rows.withColumn(field.name, value.cast(field.dataType))
+    def added_by(self, versions: Collection[int]) -> DataFrame:
+        """The rows that these versions brought in. A rewrite brings none, nor does a stopped write.
+
+        For all versions from the first on, that is what the last of them holds. If some can no
+        longer be read, it is all that the table holds now.
+        """
+        if versions and min(versions) < self._state()["readable_from"]:
+            return self.read()
+        if versions and len(set(versions)) == max(versions):
+            return self.read(max(versions))
+        added = [folder for number in versions for folder in self._state(number)["added"]]
+        return self._scan(added, self._schema_of(self._state()))
+
+    def commits(self) -> DataFrame:
+        """A stream with the ``version`` of every change, once that is visible to readers."""
+        return self._versions.stream()
+
+    def as_sql(self, version: int | None = None) -> str:
+        """A query for a version's rows that any Spark session can run, such as a view's."""
+        state = self._state(version)
+        schema, folders = self._schema_of(state), state["folders"]
+
+        def select(source: str, value: Callable[[str], str]) -> str:
+            typed = (f"try_cast({value(f.name)} AS {f.dataType.simpleString()})" for f in schema)
+            columns = (f"{column} AS {quoted(name)}" for column, name in zip(typed, schema.names))
+            return f"SELECT {', '.join(columns)} {source}"
+
+        def files(path: str, pattern: str = "") -> str:
+            return f"FROM parquet.{quoted(Location(self.spark, path).url + pattern)}"
+
+        def stored(name: str) -> str:
+            from_path = "regexp_extract(_metadata.file_path, '=([^/]*)/[^/]*$')"
+            return from_path if name == self.partition_by else quoted(name)
+
+        parts = [select(files(folder), quoted) for folder in folders if _is_adopted(folder)]
+        if own := [folder for folder in folders if not _is_adopted(folder)]:
+            parts.append(select(files(self._data, f"/{{{','.join(own)}}}"), stored))
+        return " UNION ALL ".join(parts) or select("WHERE false", lambda _: "NULL")
 
     def folders(self, version: int | None = None) -> list[str]:
         """The Parquet folders that hold a version, for tools that read them directly."""
@@ -127,40 +156,38 @@ class Table:
 
     def rows_of(self, step: Step) -> DataFrame:
         """The rows that a job's last step wrote."""
-        version = self.version_before(step)
-        before, after = self._state(version), self._state(version + 1)
-        added = sorted(set(after["folders"]).difference(before["folders"]))
-        return self._scan(added, self._schema_of(after))
+        return self.added_by([self.version_before(step) + 1])
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows. Beyond ``max_writes``, an unpartitioned table merges its small ones."""
         if self.has(step):
             return
         schema, written = self.schema or rows.schema, self._write(rows)
-        self._publish(schema, lambda folders: folders + written, step)
+        self._publish(schema, lambda folders: folders + written, step, written)
         folders = self._state()["folders"]
         if len(folders) > self.max_writes and not self.partition_by:
             with suppress(ConflictError):
                 self._exchange(self._small_writes(folders), schema, self._merged)
 
-    def replace(self, rows: DataFrame, step: Step | None = None) -> None:
-        if not self.has(step):
-            written = self._write(rows)
-            self._publish(self.schema or rows.schema, lambda _: written, step)
+    def replace(self, rows: DataFrame, step: Step | None = None) -> int:
+        """Exchange all rows, and return the version that holds the new ones."""
+        if self.has(step):
+            return self.version_before(step) + 1
+        written = self._write(rows)
+        return self._publish(self.schema or rows.schema, lambda _: written, step, written)
 
     def rewrite(
         self,
         transform: Transform | None = None,
         partitions: Collection[date | str] | None = None,
-        version: int | None = None,
         step: Step | None = None,
     ) -> None:
-        """Exchange the rows of a version, or of some of its partitions, for ``transform(rows)``.
+        """Exchange the rows, or those of some partitions, for ``transform(rows)``.
 
-        The new rows get the table's layout. Other partitions, and rows that have been appended
-        since, stay as they are. Adopted data has no partitions and is always rewritten.
+        The new rows get the table's layout. Other partitions, and rows that are appended meanwhile,
+        stay as they are. Adopted data has no partitions and is always rewritten.
         """
-        state = self._state(version)
+        state = self._state()
         folders = state["folders"]
         if partitions is not None:
             wanted = tuple(f"/{self.partition_by}={value}" for value in partitions)
@@ -168,6 +195,22 @@ class Table:
         if not self.has(step):
             self._exchange(folders, self._schema_of(state), transform, step)
 
+    def delete(self, mark: Transform, version: int | None = None) -> None:
+        """Drop the rows to which ``mark`` adds a true ``doomed``, rewriting only their folders."""
+        state = self._state(version)
+        schema, folders = self._schema_of(state), state["folders"]
+        own_folder = F.regexp_extract(F.input_file_name(), f".*/({_WRITE_ID}=.*)/", 1)
+        marked = mark(self._scan(folders, schema).withColumn("_folder", own_folder))
+        losing = {name for (name,) in marked.where("doomed").select("_folder").distinct().collect()}
+        chosen = [name for name in folders if ("" if _is_adopted(name) else name) in losing]
+        self._exchange(chosen, schema, lambda rows: mark(rows).where("NOT doomed")[schema.names])
+
+    def close_history(self) -> None:
+        """Refuse to read any version before the current one, as erased rows may be in them."""
+        if current := self.version():
+            closed = {"added": [], "readable_from": current}
+            self._versions.publish(lambda version: self._state(version - 1) | closed)
+
     def unused_folders(self, grace: timedelta, keep_from: int | None = None) -> list[str]:
         """URLs of folders that no version needs, for the storage's retention job to remove.
 
@@ -182,7 +225,7 @@ class Table:
         return [folder.url for folder in unused if folder.age() >= grace]
 
     def _state(self, version: int | None = None) -> dict:
-        return self._versions.read(version) or _absent()
+        return _absent() | (self._versions.read(version) or {})
 
     def _schema_of(self, state: dict) -> StructType:
         if not (state["schema"] or self.schema):
@@ -190,17 +233,22 @@ class Table:
         return self.schema or StructType.fromJson(state["schema"])
 
     def _publish(
-        self, schema: StructType, change: Callable[[list[str]], list[str]], step: Step | None = None
-    ) -> None:
+        self,
+        schema: StructType,
+        change: Callable[[list[str]], list[str]],
+        step: Step | None = None,
+        added: Sequence[str] = (),
+    ) -> int:
         def successor(version: int) -> dict:
             state = self._state(version - 1)
             if step and _is_done(step, state):
-                return state
+                return state | {"added": []}
             if step:
                 state["steps"][step.job] = step._asdict() | {"version": version}
-            return state | {"schema": schema.jsonValue(), "folders": change(state["folders"])}
+            folders = change(state["folders"])
+            return state | {"schema": schema.jsonValue(), "folders": folders, "added": added}
 
-        self._versions.publish(successor)
+        return self._versions.publish(successor)
 
     def _exchange(
         self,
@@ -209,6 +257,8 @@ class Table:
         transform: Transform | None,
         step: Step | None = None,
     ) -> None:
+        if not old and not step:
+            return
         rows = self._scan(old, schema)
         new = self._write(transform(rows) if transform else rows) if old else []
         leaving = set(old)
@@ -263,8 +313,7 @@ class Table:
 
 def materialize(rows: DataFrame, table: Table) -> DataFrame:
     """Replace the table with ``rows`` and return it read back."""
-    table.replace(rows)
-    return table.read()
+    return table.read(table.replace(rows))
 
 
 def write_partitioned(
@@ -282,8 +331,12 @@ def write_partitioned(
     write_parquet(gathered.sortWithinPartitions(partition_by, *cluster_by), path, partition_by)
 
 
+def quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _absent() -> dict:
-    return {"schema": None, "folders": [], "steps": {}}
+    return {"schema": None, "folders": [], "added": [], "steps": {}, "readable_from": 0}
 
 
 def _is_adopted(folder: str) -> bool:

@@ -6,11 +6,12 @@ from collections.abc import Callable
 from datetime import timedelta
 from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.storage import Location
 
-_ATTEMPTS = 20
+_ATTEMPTS = 100
 
 
 class Versions:
@@ -53,5 +54,13 @@ class Versions:
                 return number
         raise OSError(f"could not publish a new version in {self._folder}")
 
+    def stream(self) -> DataFrame:
+        """The number of each document as ``version``, when it is published."""
+        Location(self._spark, self._folder).create_folder()
+        reader = self._spark.readStream.option("maxFileAge", "36500d")
+        documents = reader.text(self._folder, wholetext=True, pathGlobFilter="*.json")
+        number = F.substring_index("_metadata.file_name", ".", 1).cast("long")
+        return documents.select(number.alias("version"))
+
     def _file(self, number: int) -> Location:
         return Location(self._spark, f"{self._folder}/{number:012d}.json")

@@ -1,10 +1,12 @@
-"""The bucket to which senders write, as ``(object_id, object_name, finalized_at, content)``.
+"""The bucket to which senders write.
 
-Every finished write has its own ``object_id``, so a name that is sent again is a new file.
+A *write* is ``(object_id, object_name, finalized_at)``. Every finished write has its own id, so a
+name that is sent again is a new file.
 """
 
-import hashlib
-from collections.abc import Iterator
+import shutil
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,23 +14,47 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from orderlake.functions.times import at_micros
 from orderlake.lanes.uploads import upload_files
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.projection import dealt_by
-from orderlake.schema import BUCKET_OBJECT, INSTANT, LONG, TEXT, UPLOAD_PREFIX, record
+from orderlake.schema import (
+    BUCKET_OBJECT,
+    BYTES,
+    INSTANT,
+    LONG,
+    NOTIFICATION,
+    TEXT,
+    UPLOAD_PREFIX,
+    record,
+)
 from orderlake.session import saved
-from orderlake.sinks.tables import Transform
+from orderlake.sources.csv_parts import Part, find_parts
+from orderlake.sources.listing import PART_BYTES, dealt_by_size, files_below, named_files, write_id
 from orderlake.sources.subscription import stream_parquet
 from orderlake.storage import Location, task_file_system
 
-_ENTRY = record(object_id=LONG, object_name=TEXT, finalized_at=INSTANT, is_folder=BooleanType())
+_FILE = {"object_id": LONG, "object_name": TEXT, "finalized_at": INSTANT, "size_bytes": LONG}
+_RANGE = record(**_FILE, **dict.fromkeys(Part._fields, LONG))
+_FETCHED = record(**_FILE, records_before=LONG, content=BYTES)
+_COPIED = record(target=TEXT)
 
 
 class Bucket(Protocol):
-    def uploads(self, spark: SparkSession, choose: Transform | None = None) -> DataFrame:
-        """Files under the upload folder. ``choose`` picks by ``object_id`` which ones to fetch."""
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The writes under the upload folder."""
+
+    def notified(self, notifications: DataFrame) -> DataFrame:
+        """The writes under the upload folder that notifications name, found without a listing."""
+
+    def uploads(self, spark: SparkSession, writes: DataFrame | None = None) -> DataFrame:
+        """Stored ``writes`` with their ``content``, by default all. A file may come in parts."""
+
+    def copy(self, writes: DataFrame, folder: str) -> None:
+        """Put each stored write into the folder at this URL, byte for byte, as ``target``."""
 
 
 @dataclass(frozen=True)
@@ -37,79 +63,125 @@ class ObjectLog:
 
     path: str
 
-    def uploads(self, spark: SparkSession, choose: Transform | None = None) -> DataFrame:
+    def listing(self, spark: SparkSession) -> DataFrame:
+        return self.uploads(spark).drop("content")
+
+    def notified(self, notifications: DataFrame) -> DataFrame:
+        return upload_files(notifications).distinct()
+
+    def uploads(self, spark: SparkSession, writes: DataFrame | None = None) -> DataFrame:
         files = upload_files(spark.read.schema(BUCKET_OBJECT).parquet(self.path))
-        if choose is None:
+        if writes is None:
             return files
-        # A bound on the time lets the scan skip the content of the log's older parts.
-        oldest = choose(files).agg(F.unix_micros(F.min("finalized_at"))).first()[0]
-        return choose(files.where(F.col("finalized_at") >= at_micros(oldest)))
+        ids = writes.select("object_id")
+        return lookup_join(written_during(files, writes), ids, ids.columns, "semi")
+
+    def copy(self, writes: DataFrame, folder: str) -> None:
+        def put(files: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
+            with files.open_output_stream(f"{base}/{row['target']}", compression=None) as stream:
+                stream.write(row["content"])
+            yield row
+
+        contents = written_during(self.uploads(writes.sparkSession), writes)
+        wanted = lookup_join(contents, writes.select("object_id", "target"), ["object_id"])
+        _run(_for_each_file(wanted, folder, put, _COPIED))
 
     def notifications(self, spark: SparkSession) -> DataFrame:
         """The log's new writes as a stream, without their content."""
-        return stream_parquet(spark, self.path, BUCKET_OBJECT).drop("content")
+        return stream_parquet(spark, self.path, NOTIFICATION)
 
 
 @dataclass(frozen=True)
 class FolderBucket:
     """A bucket of real files below ``root``. Senders must make a file appear all at once.
 
-    Spark's file sources hide names that start with ``_`` or ``.``, skip empty files and overlook a
-    name that is written again. So tasks list the folders, level by level, and fetch the files.
+    Files over ``part_bytes`` are fetched in parts of whole records, each behind the file's header.
     """
 
     root: str
-
-    def uploads(self, spark: SparkSession, choose: Transform | None = None) -> DataFrame:
-        url = Location(spark, self.root).url
-        listed = self.listing(spark)
-        dealt = dealt_by(choose(listed) if choose else listed, "object_id")
-        return dealt.mapInArrow(lambda batches: _fetch(url, batches), BUCKET_OBJECT)
+    part_bytes: int = PART_BYTES
 
     def listing(self, spark: SparkSession) -> DataFrame:
-        """What lies under the upload folder now, without content."""
-        url = Location(spark, self.root).url
-        folders = spark.range(1).select(F.lit(UPLOAD_PREFIX.rstrip("/")).alias("object_name"))
-        found = None
-        while not folders.isEmpty():
-            dealt = dealt_by(folders, "object_name")
-            entries = saved(dealt.mapInArrow(lambda batches: _list(url, batches), _ENTRY))
-            found = entries if found is None else found.unionByName(entries)
-            folders = entries.where("is_folder").select("object_name")
-        return found.where(~F.col("is_folder")).drop("is_folder")
-
-
-def _write_id(name: str, info: fs.FileInfo) -> int:
-    digest = hashlib.blake2b(f"{name}\0{info.mtime_ns}\0{info.size}".encode(), digest_size=8)
-    return int.from_bytes(digest.digest(), signed=True)
-
-
-def _list(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = task_file_system(url)
-    for batch in batches:
-        for folder in batch["object_name"].to_pylist():
-            infos = files.get_file_info(fs.FileSelector(f"{root}/{folder}", allow_not_found=True))
-            names = [f"{folder}/{info.base_name}" for info in infos]
-            written = [(info.mtime_ns or 0) // 1000 for info in infos]
-            columns = [
-                pa.array(map(_write_id, names, infos), pa.int64()),
-                pa.array(names, pa.string()),
-                pa.array(written, pa.timestamp("us", "UTC")),
-                pa.array([info.type == fs.FileType.Directory for info in infos], pa.bool_()),
-            ]
-            yield pa.record_batch(columns, _ENTRY.names)
-
-
-def _fetch(url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each file's content. One that has changed since it was listed waits for the next run."""
-    files, root = task_file_system(url)
-    for batch in batches:
-        for index, listed in enumerate(batch.select(["object_id", "object_name"]).to_pylist()):
-            path = f"{root}/{listed['object_name']}"
-            try:
-                with files.open_input_stream(path, compression=None) as stream:
-                    content = stream.read()
-            except FileNotFoundError:
-                continue
-            if _write_id(listed["object_name"], files.get_file_info(path)) == listed["object_id"]:
-                yield batch.slice(index, 1).append_column("content", pa.array([content]))
+        folder = spark.range(1).select(F.lit(UPLOAD_PREFIX.rstrip("/")).alias("object_name"))
+        return files_below(self._url(spark), folder)
+
+    def notified(self, notifications: DataFrame) -> DataFrame:
+        return named_files(self._url(notifications.sparkSession), upload_files(notifications))
+
+    def uploads(self, spark: SparkSession, writes: DataFrame | None = None) -> DataFrame:
+        """A file that has changed since it was listed waits for the next load."""
+        part_bytes = self.part_bytes
+
+        def cut(files: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
+            if row["size_bytes"] <= part_bytes:
+                yield row | Part(0, row["size_bytes"])._asdict()
+            elif _is_current(files, base, row):
+                with files.open_input_stream(_path(base, row), compression=None) as stream:
+                    parts = find_parts(stream, part_bytes)
+                yield from (row | part._asdict() for part in parts)
+
+        url, writes = self._url(spark), self.listing(spark) if writes is None else writes
+        ranges = saved(_for_each_file(dealt_by(writes, "object_id"), url, cut, _RANGE))
+        return _for_each_file(dealt_by_size(ranges), url, _fetch, _FETCHED)
+
+    def copy(self, writes: DataFrame, folder: str) -> None:
+        def put(files: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
+            if _is_current(files, base, row):
+                targets, path = task_file_system(f"{folder}/{row['target']}")
+                with (
+                    files.open_input_stream(_path(base, row), compression=None) as source,
+                    targets.open_output_stream(path, compression=None) as target,
+                ):
+                    shutil.copyfileobj(source, target)
+                yield row
+
+        url = self._url(writes.sparkSession)
+        _run(_for_each_file(dealt_by(writes, "object_id"), url, put, _COPIED))
+
+    def _url(self, spark: SparkSession) -> str:
+        return Location(spark, self.root).url
+
+
+def written_during(rows: DataFrame, writes: DataFrame) -> DataFrame:
+    """Bound ``finalized_at`` by that of some writes, so that a scan skips the rest of a history."""
+    time = F.unix_micros("finalized_at")
+    span = writes.agg(F.min(time), F.max(time)).first()
+    return rows.where(F.col("finalized_at").between(*map(at_micros, span)))
+
+
+def _for_each_file(rows: DataFrame, url: str, visit: Callable, layout: StructType) -> DataFrame:
+    """The rows that ``visit(file system, path of url, row)`` yields in tasks."""
+    schema = to_arrow_schema(layout)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = task_file_system(url)
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(visit(files, base, row)), schema)
+
+    return rows.mapInArrow(run, layout)
+
+
+def _run(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
+
+
+def _path(base: str, row: dict) -> str:
+    return f"{base}/{row['object_name']}"
+
+
+def _is_current(files: fs.FileSystem, base: str, row: dict) -> bool:
+    return write_id(row["object_name"], files.get_file_info(_path(base, row))) == row["object_id"]
+
+
+def _fetch(files: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
+    content = None
+    if row["start"] is not None:
+        with suppress(FileNotFoundError), files.open_input_file(_path(base, row)) as file:
+            header = file.read(row["header_bytes"]) + b"\r\n" if row["start"] else b""
+            content = header + file.read_at(row["end"] - row["start"], row["start"])
+    if _is_current(files, base, row):
+        yield row | {"content": content}
+    elif (row["start"], row["end"]) != (0, row["size_bytes"]):
+        # Other tasks may hold its other parts, and half a file must never be loaded.
+        raise OSError(f"{row['object_name']} was written again while it was being read")

@@ -3,12 +3,24 @@
 Lines end at LF, CRLF or CR and are numbered from 1 per file, blank ones included.
 """
 
+import io
+import os
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup_join
 from orderlake.operators.projection import dealt_by
 from orderlake.session import saved
+from orderlake.sources.listing import PART_BYTES, dealt_by_size, files_below
+from orderlake.storage import Location, task_file_system
+
+_COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
+_LINES_PER_BATCH = 10_000
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -21,25 +33,55 @@ def split_lines(files: DataFrame) -> DataFrame:
     return dealt_by(numbered, "file_name", "line_no")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at or below ``path``, named by their URL.
+def read_lines(spark: SparkSession, path: str, split_bytes: int = PART_BYTES) -> DataFrame:
+    """The lines of all files at or below a path or pattern, whatever their names, by their URL.
 
-    A large file is read in splits by many tasks. Each numbers its own lines, and the line counts of
-    the earlier splits are added afterwards. Names that start with ``_`` or ``.`` are skipped.
+    A large file is read in splits by many tasks, unless it is compressed. Each numbers its own
+    lines, and the line counts of the earlier splits are added afterwards.
     """
-    lines = saved(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
+    if not (urls := Location(spark, path).matches()):
+        raise FileNotFoundError(f"there is nothing at {path}")
+    root = os.path.commonprefix(urls).rpartition("/")[0]
+    names = spark.createDataFrame([(url[len(root) + 1 :],) for url in urls], "object_name string")
+
+    compressed, size = F.col("object_name").rlike(_COMPRESSED), F.col("size_bytes")
+    step = F.when(compressed, size).otherwise(split_bytes)
+    splits = (
+        files_below(root, names)
+        .where(size > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, step)))
+        .withColumns({"end": F.least(F.col("start") + step, size), "compressed": compressed})
     )
-    through_split = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    offsets = saved(
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select("file_name", "split", (through_split - F.col("last_place")).alias("offset"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = task_file_system(root)
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            lines = enumerate(_lines_of(files, f"{base}/{split['object_name']}", split), 1)
+            while some := list(islice(lines, _LINES_PER_BATCH)):
+                origin = [f"{root}/{split['object_name']}"], [split["start"]]
+                columns = [*(value * len(some) for value in origin), *map(list, zip(*some))]
+                yield pa.record_batch(columns, ["file_name", "split", "place", "line"])
+
+    layout = "file_name string, split long, place long, line binary"
+    lines = saved(dealt_by_size(splits).mapInArrow(read, layout))
+    through_split = F.sum("count").over(Window.partitionBy("file_name").orderBy("split"))
+    counts = lines.groupBy("file_name", "split").count()
+    offsets = saved(counts.withColumn("before", through_split - F.col("count")))
+    return lookup_join(lines, offsets, ["file_name", "split"]).selectExpr(
+        "file_name", "before + place AS line_no", "string(line) AS line"
     )
-    line_no = (F.col("place") + F.col("offset")).alias("line_no")
-    return lookup_join(lines, offsets, ["file_name", "split"]).select("file_name", line_no, "line")
+
+
+def _lines_of(files: fs.FileSystem, path: str, split: dict) -> Iterator[bytes]:
+    """The lines that start within a split. Latin-1 text has one character for each byte."""
+    position = max(split["start"] - 1, 0)
+    stream = files.open_input_stream(path) if split["compressed"] else files.open_input_file(path)
+    if position:
+        stream.seek(position)
+    with io.TextIOWrapper(stream, "latin-1", newline="") as text:
+        for line in text:
+            if position >= split["end"] and not split["compressed"]:
+                return
+            if position >= split["start"]:
+                yield line.rstrip("\r\n").encode("latin-1")
+            position += len(line)

@@ -1,5 +1,7 @@
 """Small files and folder listings on whichever file system Spark is configured for."""
 
+import os
+import tempfile
 import threading
 import time
 import uuid
@@ -59,6 +61,8 @@ class Location:
 
     def create_text(self, text: str) -> bool:
         """Make the file appear with all of its text at once; false if the name is taken."""
+        if self._fs.getScheme() == "file":
+            return _link_new_file(self._path.toUri().getPath(), text)
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with _CREATE_LOCK:
             if self.exists():
@@ -94,6 +98,19 @@ class Location:
         return folder
 
 
+def _link_new_file(path: str, text: str) -> bool:
+    """A local rename would replace another process's file, whereas a link fails."""
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with tempfile.TemporaryDirectory(prefix=".draft-", dir=os.path.dirname(path)) as folder:
+        with open(f"{folder}/text", "w", encoding="utf-8") as draft:
+            draft.write(text)
+        try:
+            os.link(draft.name, path)
+        except FileExistsError:
+            return False
+    return True
+
+
 def task_file_system(url: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a :attr:`Location.url`, for Python code that runs in a task."""
     scheme, _, rest = url.partition(":")

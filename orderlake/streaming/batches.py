@@ -1,12 +1,15 @@
 """Exactly-once processing of a stream's micro-batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.sinks.tables import Step
+from orderlake.session import scratch_scope
+from orderlake.sinks.tables import Step, Table
 
 
 def for_each_batch(
@@ -26,7 +29,8 @@ def for_each_batch(
         context.setLocalProperty("spark.scheduler.pool", "streams")
         # The id belongs to the checkpoint, so a query that starts afresh is not taken for a replay.
         query_id = context.getLocalProperty("sql.streaming.queryId")
-        handle(batch, Step(query_id or checkpoint, number))
+        with scratch_scope(stream.sparkSession):
+            handle(batch, Step(query_id or checkpoint, number))
 
     return (
         stream.writeStream.foreachBatch(handle_batch)
@@ -56,6 +60,18 @@ class LiveView(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         return for_each_batch(stream, self.update, f"{self.folder}/checkpoint", every)
 
+    def follow(self, tables: Sequence[Table], every: str | None = None) -> StreamingQuery:
+        """Start on the rows that are committed to tables. Rewritten rows do not come again."""
+
+        def update(commits: DataFrame, step: Step) -> None:
+            versions = commits.groupBy("table").agg(F.collect_list("version")).collect()
+            if added := [tables[table].added_by(numbers) for table, numbers in versions]:
+                self.update(reduce(DataFrame.unionByName, added), step)
+
+        streams = (table.commits().withColumn("table", F.lit(n)) for n, table in enumerate(tables))
+        commits = reduce(DataFrame.union, streams)
+        return for_each_batch(commits, update, f"{self.folder}/checkpoint", every)
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that the stream has now, and return the result."""
         self.start(stream).awaitTermination()

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_given, is_placement
-from orderlake.functions.times import MINUTE, elapsed, period_no
-from orderlake.operators.joins import is_among, null_safe_join
+from orderlake.functions.times import MINUTE, elapsed, period_no, shifted
+from orderlake.operators.joins import null_safe_join, rows_with_keys
 from orderlake.operators.totals import taken_back
 from orderlake.schema import AMOUNT, INSTANT, LONG, RECORD_COLUMNS, STAGED_ORDER, TEXT, record
 from orderlake.sinks.keyed import totals_table
@@ -32,8 +32,7 @@ class _PlacementView(LiveView):
         placements = batch.where(is_placement()).select(*RECORD_COLUMNS).distinct()
         if self.seen.version():
             # Copies have the same date, so only the stored files of the batch's dates are read.
-            dates = [row.order_date for row in placements.select("order_date").distinct().collect()]
-            earlier = self.seen.read().where(is_among("order_date", dates))
+            earlier = rows_with_keys(self.seen.read(), placements, "order_date")
             placements = null_safe_join(placements, earlier, RECORD_COLUMNS, "anti")
         self.seen.append(placements, step)
         new = self.seen.rows_of(step).selectExpr(
@@ -84,11 +83,20 @@ class CustomerSessions(_PlacementView):
         placements = placements.where(is_given("customer_id"))
         times = dict.fromkeys(("session_start", "session_end"), F.col("updated_at"))
         slots = _totals_by(placements.withColumns(times), period_no("updated_at", self.gap))
-        customers = placements.select("customer_id").distinct()
-        old = self.sessions.read_keys(lambda rows: rows.join(customers, "customer_id", "semi"))
+        old = self.sessions.read_keys(lambda rows: self._near(rows, placements))
         new = self._joined_up(slots.unionByName(old))
         self.sessions.upsert(new.unionByName(taken_back(old, [*_MEASURES])), step)
 
+    def _near(self, sessions: DataFrame, placements: DataFrame) -> DataFrame:
+        """The stored sessions within reach of their customer's new placements."""
+        reach = placements.groupBy(F.col("customer_id").alias("buyer")).agg(
+            shifted(F.min("updated_at"), -self.gap).alias("earliest"),
+            shifted(F.max("updated_at"), self.gap).alias("latest"),
+        )
+        touches = "customer_id = buyer AND session_end >= earliest AND session_start <= latest"
+        theirs = rows_with_keys(sessions, placements, "customer_id")
+        return theirs.join(reach, F.expr(touches), "semi")
+
     def _joined_up(self, spans: DataFrame) -> DataFrame:
         in_turn = Window.partitionBy("customer_id").orderBy("session_start")
         reached = F.max("session_end").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))

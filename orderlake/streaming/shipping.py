@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_given, is_placement, is_resolution
 from orderlake.functions.times import HOUR, at_micros, shifted
+from orderlake.operators.joins import rows_with_keys
 from orderlake.operators.totals import taken_back
 from orderlake.schema import INSTANT, LONG, TEXT, record
 from orderlake.session import cached
 from orderlake.sinks.keyed import KeyedTable, totals_table
-from orderlake.sinks.tables import Step, Transform
+from orderlake.sinks.tables import Step, Table, Transform
 from orderlake.streaming.batches import LiveView
 
 _MILESTONES = record(order_id=TEXT, placed_at=INSTANT, resolved_at=INSTANT, updated_at=INSTANT)
+_WAITING = record(order_id=TEXT, placed_at=INSTANT)
 _ALERT = record(
     order_id=TEXT, placed_at=INSTANT, deadline=INSTANT, resolved_at=INSTANT, raised=LONG
 )
@@ -27,7 +29,8 @@ class ShippingBreaches(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 72):
         super().__init__(folder)
-        self.orders = KeyedTable(spark, f"{folder}/orders", _MILESTONES, _milestones, ["placed_at"])
+        self.orders = KeyedTable(spark, f"{folder}/orders", _MILESTONES, _milestones)
+        self.waiting = Table(spark, f"{folder}/waiting", _WAITING, cluster_by=["placed_at"])
         self.alerts = totals_table(spark, f"{folder}/alerts", _ALERT, ["raised"])
         self.allowed = hours * HOUR
 
@@ -40,6 +43,7 @@ class ShippingBreaches(LiveView):
         )
         self.orders.upsert(events, step)
         touched = self.orders.rows_of(step)
+        self.waiting.append(touched.where("placed_at IS NOT NULL AND resolved_at IS NULL"), step)
 
         last = self.alerts.last_step(step.job)
         before = last.position if last else None
@@ -49,17 +53,14 @@ class ShippingBreaches(LiveView):
             self._reconsider(lambda rows: rows, step)
         else:
             with cached(self._due(before, now).union(touched.select("order_id")).distinct()) as ids:
-                # Once the ids are counted, Spark knows whether they are few enough to broadcast.
-                ids.count()
-                self._reconsider(lambda rows: rows.join(ids, "order_id", "semi"), step)
+                self._reconsider(lambda rows: rows_with_keys(rows, ids, "order_id"), step)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("raised")
 
     def _due(self, before: int, now: int) -> DataFrame:
         placed = (at_micros(clock - self.allowed) for clock in (before, now))
-        stored = self.orders.read_uncombined()
-        return stored.where(F.col("placed_at").between(*placed)).select("order_id")
+        return self.waiting.read().where(F.col("placed_at").between(*placed)).select("order_id")
 
     def _reconsider(self, choose: Transform, step: Step) -> None:
         """Exchange the chosen orders' standing alerts for those that hold at the step's time."""

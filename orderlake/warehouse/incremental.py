@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.rules import is_sale
-from orderlake.operators.joins import null_safe_join
+from orderlake.operators.joins import null_safe_join, rows_with_keys
 from orderlake.operators.totals import net_totals
 from orderlake.schema import AMOUNT, LONG, STAGED_ORDER, record
 from orderlake.sinks.keyed import KeyedTable, totals_table
@@ -31,14 +31,13 @@ def sales_table(spark: SparkSession, path: str, by: Sequence[str]) -> KeyedTable
 def order_changes(orders: KeyedTable, step: Step) -> DataFrame:
     """For each order that the last ``step`` upserted, its merged row ``before`` and ``after``.
 
-    Both are structs; ``before`` is null for a new order. The stored rows are narrowed to those
-    orders before any are merged, without a shuffle as long as the upsert is small.
+    Both are structs; ``before`` is null for a new order. Only the stored pages that can hold those
+    orders are read.
     """
     version = F.struct(*BY_INGEST)
     arrived = orders.rows_of(step)
     earlier = orders.read_keys(
-        lambda rows: null_safe_join(rows, arrived.select("order_id"), ["order_id"], "semi"),
-        orders.version_before(step),
+        lambda rows: rows_with_keys(rows, arrived, "order_id"), orders.version_before(step)
     )
     return null_safe_join(
         arrived.select("order_id", version.alias("arrived")),

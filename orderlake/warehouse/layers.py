@@ -1,17 +1,17 @@
 """Where the staging, curated and mart tables are stored."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.schema import LANES, STAGED_ORDER
-from orderlake.sinks.tables import Table
+from orderlake.sinks.tables import Table, quoted
 from orderlake.sinks.versions import Versions
-from orderlake.storage import Location
 from orderlake.warehouse.merge import Lanes
 
+STAGING_TABLES = ("raw_orders_batch", "raw_orders_streaming", "raw_orders_uploads")
 CURATED_TABLES = (
     "orders_enriched",
     "daily_sales_by_region",
@@ -47,6 +47,11 @@ class Staging(NamedTuple):
     def read(self) -> Lanes:
         return {lane: table.read() for lane, table in zip(LANES, self, strict=True)}
 
+    def register(self, database: str = "staging") -> None:
+        """Point catalog views at the rows that are committed now."""
+        for name, table in zip(STAGING_TABLES, self, strict=True):
+            _create_view(database, name, table)
+
 
 class Warehouse:
     """The curated and mart tables.
@@ -64,10 +69,10 @@ class Warehouse:
     def at(cls, spark: SparkSession, folder: str) -> Self:
         return cls(spark, f"{folder}/curated", f"{folder}/marts")
 
-    def publish(self, names: Iterable[str]) -> int:
-        """Release the current versions of these tables together."""
-        versions = {name: self.tables[name].version() for name in names}
-        return self._releases.publish(lambda _: versions)
+    def publish(self, versions: Mapping[str, int]) -> int:
+        """Release these versions of the named tables together."""
+        ordered = {name: versions[name] for name in self.tables if name in versions}
+        return self._releases.publish(lambda _: ordered)
 
     def read(self, release: int) -> dict[str, DataFrame]:
         """The tables of a release, by name."""
@@ -84,12 +89,8 @@ class Warehouse:
     def register(self, release: int, curated: str = "curated", marts: str = "marts") -> None:
         """Point catalog views at a release, for SQL and BI tools. Absent databases are created."""
         for name, version in self._releases.read(release).items():
-            table, database = self.tables[name], curated if name in CURATED_TABLES else marts
-            (folder,) = table.folders(version)
-            files = _quoted(Location(table.spark, folder).url)
-            table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-            view = f"{_quoted(database)}.{name}"
-            table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+            database = curated if name in CURATED_TABLES else marts
+            _create_view(database, name, self.tables[name], version)
 
     def unused_folders(self, grace: timedelta) -> list[str]:
         """As for a table, but readers also need the last whole release from before ``grace``."""
@@ -103,5 +104,23 @@ class Warehouse:
         return next((n for n in releases if set(names).issubset(self._releases.read(n))), 0)
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+class Draft:
+    """A release in the making. It names the versions that it wrote, whatever others write."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._versions: dict[str, int] = {}
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with ``rows``, and return them read back."""
+        table = self._warehouse.tables[name]
+        self._versions[name] = table.replace(rows)
+        return table.read(self._versions[name])
+
+    def publish(self) -> int:
+        return self._warehouse.publish(self._versions)
+
+
+def _create_view(database: str, name: str, table: Table, version: int | None = None) -> None:
+    table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    table.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS {table.as_sql(version)}")

@@ -25,6 +25,11 @@ _REGIONS += ["North"] * 25 + ["South"] * 10
 _STATUSES = [*schema.STATUSES, "PLACED"] * 4 + ["cancelled", "LOST"]
 _TIE_BREAKERS = ["customer_id", "region", "order_status", "order_date", "product_id"]
 _PRICES = [Decimal(text) for text in ("0", "-7.50", "2.675", "10", "10", "19.99", "999999.99")]
+_ASKING = [None, "", "C1", "C1", "c1", "C2", "𝒞", " C3", "C", '","', "."]
+_ERASURE_REQUESTS = [
+    {"request_id": number, "customer_id": customer, "requested_at": _FIRST_DAY}
+    for number, customer in enumerate(_ASKING)
+]
 
 # JSON values, written as they would stand in a payload.
 _JSON_NUMBERS = """1 2 7 3.7 0.5 -0.5 0 -0 -3 1e2 2.5E1 1e-7 1e400 2.675 0.0000005 -0.0000015 -0.004
@@ -135,6 +140,7 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
         "staged_streaming": (_with_repeats(rng, 1500, "streaming"), schema.STAGED_ORDER),
         "staged_uploads": (_with_repeats(rng, 300, "upload"), schema.STAGED_ORDER),
         "product_catalog": (_catalog(rng), schema.PRODUCT),
+        "erasure_requests": (_ERASURE_REQUESTS, schema.ERASURE_REQUEST),
         "db_orders": (_extract(rng), schema.SOURCE_ORDER),
         "order_messages": (_messages(rng, payloads), schema.MESSAGE),
         "event_files": (_event_files(rng, payloads), schema.EVENT_FILE),

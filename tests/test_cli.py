@@ -4,7 +4,7 @@ import pytest
 
 from orderlake.cli import main
 from orderlake.plans.platform import Platform
-from orderlake.schema import PRODUCT, SOURCE_ORDER, STAGED_ORDER
+from orderlake.schema import ERASURE_REQUEST, PRODUCT, SOURCE_ORDER, STAGED_ORDER
 from tests.support.awkward import csv_file, csv_record, event
 from tests.support.rows import frame, staged, values, write_parquet
 
@@ -21,7 +21,7 @@ def orderlake(spark, tmp_path_factory):
     return run
 
 
-def test_from_raw_files_to_sql_over_the_marts(orderlake, tmp_path):
+def test_from_raw_files_to_sql_over_the_marts(spark, orderlake, tmp_path):
     lake = ("--lake", tmp_path / "lake")
     export = write_parquet(tmp_path / "export", [staged("DATABASE")], SOURCE_ORDER)
     products = [{"product_id": "P1", "category": "Tea"}]
@@ -37,7 +37,10 @@ def test_from_raw_files_to_sql_over_the_marts(orderlake, tmp_path):
     orderlake("replay", *lake)
     assert values(orderlake("uploads", *lake, "--bucket", tmp_path), "verdict") == ["accepted"]
     assert values(orderlake("compact", *lake), "order_count") == [1, 1, 2]
-    assert orderlake("refresh", *lake, "--catalog", catalog).count() == 8
+    landed = "SELECT count(*) AS n FROM (TABLE raw_orders_batch UNION ALL TABLE raw_orders_uploads)"
+    assert values(orderlake("sql", *lake, landed), "n") == [2]
+    assert orderlake("refresh", *lake, "--catalog", catalog, "--register", *"abc").count() == 8
+    assert spark.table("a.raw_orders_streaming").count() == 2
 
     statement = "SELECT order_id, category FROM fact_orders JOIN dim_product USING (product_id)"
     assert values(orderlake("sql", *lake, statement), "order_id", "category") == [
@@ -46,13 +49,17 @@ def test_from_raw_files_to_sql_over_the_marts(orderlake, tmp_path):
     report = orderlake("query", "cancellation_rates", "--data", tmp_path / "lake")
     assert values(report, "category", "orders") == [("Tea", 4)]
 
+    requests = write_parquet(tmp_path / "requests", [{"customer_id": "C1"}], ERASURE_REQUEST)
+    erased = orderlake("erase", requests, *lake, "--catalog", catalog)
+    assert values(erased.where("row_count > 0"), "table_name") == ["dim_product"]
+
 
 def test_followers_of_staging_catch_up(spark, orderlake, tmp_path):
     lake, streaming = ("--lake", tmp_path), Platform(spark, str(tmp_path)).staging.streaming
     for order_id in "AB":
         row = staged(order_id, ingested_at=datetime.now(UTC))
         streaming.append(frame(spark, [row], STAGED_ORDER))
-        restated = orderlake("merge", *lake, "--settle-minutes", 0)
+        restated = orderlake("merge", *lake)
     assert values(restated, "old_order_count", "new_order_count") == [(1, 2)]
     assert values(orderlake("live", "daily_sales", *lake), "order_count") == [2]
     assert values(orderlake("live", "customer_sessions", *lake), "placements") == [2]

@@ -9,8 +9,10 @@ from orderlake import queries
 
 FIXED_SIZES = {
     "check_source_constraints": 18,
-    "check_warehouse_release": 11,
+    "check_warehouse_release": 14,
+    "erase_customers": 12,
     "lane_row_reconciliation": 3,
+    "publish_sql_catalog": 92,
     "refresh_warehouse": 8,
     "run_platform_continuously": 8,
     "source_row_counts": 3,

@@ -106,6 +106,21 @@ def test_late_and_backfilled_rows_do_not_undo_newer_serving_rows(spark, lane, de
     assert values(found, "row_key", "order_total") == [("C1#2025-03-01", "-7.50")]
 
 
+def test_a_backfill_writes_only_changes_and_yields_to_later_messages(spark, lane, deliver):
+    def backfill(order_id: str, days: int) -> list[str]:
+        row = staged(order_id, ingested_at=at(days=days))
+        lane.serving.backfill(frame(spark, [row], STAGED_ORDER))
+        return values(lane.serving.read(), "order_id")
+
+    assert backfill("STAGED", 1) == backfill("STAGED", 1) == ["STAGED"]
+    assert lane.serving.table.version() == 1
+    deliver(lane, message(5, "PUBLISHED BEFORE THAT LOAD"))
+    assert backfill("STAGED", 1) == ["PUBLISHED BEFORE THAT LOAD"]
+    assert backfill("WHILE SERVING WAS OFF", 50_000) == ["WHILE SERVING WAS OFF"]
+    deliver(lane, message(6, "NEWER"))
+    assert values(lane.serving.read(), "order_id") == ["NEWER"]
+
+
 def test_text_files_are_a_subscription_too(lane, deliver, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "events.jsonl").write_text(f"{event()}\nnot json\n")

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from orderlake.operators.joins import rows_with_keys
 from orderlake.queries import by_name
 from orderlake.queries.data_folder import STAGED_TABLES, DataFolder
 from orderlake.schema import MESSAGE, STAGED_ORDER
@@ -15,8 +17,8 @@ from orderlake.streaming.messages import CurrentOrders, DistinctEvents, RejectRa
 from orderlake.streaming.placements import CategoryDemand, CustomerSessions
 from orderlake.streaming.sales import SalesTotals
 from orderlake.streaming.shipping import ShippingBreaches
-from orderlake.warehouse.layers import Staging
-from orderlake.warehouse.merge import union_sources
+from orderlake.warehouse.layers import Staging, staging_table
+from tests.support.faults import Stopped
 from tests.support.rows import (
     assert_same_rows,
     at,
@@ -89,7 +91,7 @@ def test_a_moved_or_cancelled_order_is_taken_back(spark, tmp_path, feed):
 def test_daily_sales_follow_the_stored_staging_tables(spark, tmp_path):
     staging = Staging.at(spark, f"{tmp_path}/staging")
     view = SalesTotals(spark, f"{tmp_path}/view")
-    query = view.start(union_sources(*(table.stream() for table in staging)), "100 milliseconds")
+    query = view.follow(staging, "100 milliseconds")
     try:
         for day, table in enumerate(staging):
             table.append(frame(spark, [staged(str(day), updated_at=at(days=day))], STAGED_ORDER))
@@ -99,6 +101,34 @@ def test_daily_sales_follow_the_stored_staging_tables(spark, tmp_path):
     assert values(view.read(), "order_date") == [at(days=day).date() for day in range(3)]
 
 
+def test_only_committed_rows_reach_a_view_and_only_once(spark, tmp_path, stop_before_commit):
+    table = staging_table(spark, f"{tmp_path}/staging")
+    view = SalesTotals(spark, f"{tmp_path}/view")
+    table.append(frame(spark, [staged("A")], STAGED_ORDER))
+    view.follow([table]).awaitTermination()
+    stop_before_commit(table)
+    with pytest.raises(Stopped):
+        table.append(frame(spark, [staged("ABORTED")], STAGED_ORDER))
+    table.rewrite()
+    table.append(frame(spark, [staged("B")], STAGED_ORDER))
+    view.follow([table]).awaitTermination()
+    assert values(view.read(), "order_count") == [2]
+    assert values(view.orders.added_by([view.orders.version()]), "order_id") == ["B"]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    view, count = SalesTotals(spark, str(tmp_path)), 1_000_000
+    ids = spark.range(count).selectExpr("string(xxhash64(id)) AS order_id")
+    alike = {name: F.lit(value) for name, value in staged().items() if name != "order_id"}
+    view.orders.append(ids.withColumns(alike).coalesce(2))
+    batch = frame(spark, [staged(ids.first().order_id)], STAGED_ORDER)
+
+    earlier = view.orders.read_keys(lambda rows: rows_with_keys(rows, batch, "order_id"))
+    assert len(earlier.collect()) == 1
+    scan = earlier._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= count / 20
+
+
 def test_a_late_placement_joins_two_sessions(spark, tmp_path, feed):
     view = CustomerSessions(spark, str(tmp_path))
     first, bridge, last = (staged(str(n), updated_at=at(minutes=n)) for n in (0, 30, 60))

@@ -115,3 +115,12 @@ def test_top_companions_equal_counting_every_pair(spark, tiling):
     rows = spark.createDataFrame(list(enumerate(baskets)), "basket int, items array<string>")
     best = top_companions(rows, 3, 2, **tiling)
     assert values(best, "item", "position", "other", "together") == sorted(expected)
+
+
+@pytest.mark.parametrize("most_pushed", [1, 100])
+def test_rows_with_keys_by_list_and_by_range(spark, skewed, monkeypatch, most_pushed):
+    monkeypatch.setattr("orderlake.operators.joins._MAX_PUSHED_KEYS", most_pushed)
+    keys = [None, "5", "77", "77", "it's \\ ${absent}"]
+    wanted = spark.createDataFrame([(key,) for key in keys], "key string")
+    expected = (row for row in to_dicts(skewed) if row["key"] in keys)
+    assert_same_rows(joins.rows_with_keys(skewed, wanted, "key"), expected)

@@ -1,3 +1,4 @@
+import gzip
 import uuid
 from dataclasses import replace
 
@@ -85,20 +86,23 @@ def test_a_snapshot_over_jdbc_replaces_staging_with_a_new_stamp(spark, database,
         ]
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     ends = ["\n", "\r\n", "\r", "\n\n"]
     contents = {
         "long.jsonl": "".join(f"line {n}{ends[n % 4]}" for n in range(400)) + "last",
         "deep/short.jsonl": "\none\ntwo",
         "empty.jsonl": "",
+        "_b.jsonl": "hidden é",
+        "deep/.c": "also hidden\r",
     }
     (tmp_path / "deep").mkdir()
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
+    contents["packed.gz"] = contents["long.jsonl"]
+    (tmp_path / "packed.gz").write_bytes(gzip.compress(contents["packed.gz"].encode()))
     files = [{"file_name": f"file:{tmp_path / n}", "content": text} for n, text in contents.items()]
     expected = split_lines(frame(spark, files, EVENT_FILE)).where("line != ''")
-    assert_same_rows(read_lines(spark, str(tmp_path)).where("line != ''"), expected)
+    assert_same_rows(read_lines(spark, str(tmp_path), 7).where("line != ''"), expected)
 
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):

@@ -1,4 +1,6 @@
 import os
+import subprocess
+import sys
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -55,6 +57,26 @@ def test_simultaneous_writers_lose_and_double_nothing(spark, table, orders):
     assert ids(table) == ["A", "B", "C"]
 
 
+def test_each_version_is_claimed_by_exactly_one_process(tmp_path):
+    claim = f"""
+import sys
+from orderlake.storage import _link_new_file
+print("ready", flush=True), input()
+print(*(n for n in range(1500) if _link_new_file(f"{tmp_path}/{{n}}", sys.argv[1])))
+"""
+    pipes = {"stdin": subprocess.PIPE, "stdout": subprocess.PIPE, "cwd": Path(__file__).parents[1]}
+    command = [sys.executable, "-c", claim]
+    writers = {name: subprocess.Popen([*command, name], **pipes) for name in "ab"}
+    for writer in writers.values():
+        writer.stdout.readline()
+    for writer in writers.values():
+        writer.stdin.write(b"\n")
+        writer.stdin.flush()
+    claims = [(n.decode(), name) for name, w in writers.items() for n in w.communicate()[0].split()]
+    assert sorted(claims) == sorted((file.name, file.read_text()) for file in tmp_path.iterdir())
+    assert len(claims) == 1500
+
+
 def test_a_stopped_write_is_invisible_and_listed_as_unused(table, orders, stop_before_commit):
     table.replace(orders("A"))
     stop_before_commit(table)

@@ -4,17 +4,20 @@ from pathlib import Path
 
 import pytest
 
+from orderlake.lanes.uploads import judge_files, read_csv_by_header
 from orderlake.plans.uploads import FILE_VERDICT, UploadLane, quarantine_uploads
-from orderlake.schema import BUCKET_OBJECT
+from orderlake.queries.ingest import load_notified_uploads
+from orderlake.schema import BUCKET_OBJECT, NOTIFICATION
 from orderlake.sinks.quarantine import awaiting_removal
 from orderlake.sinks.tables import Table
 from orderlake.sources.bucket import FolderBucket, ObjectLog
+from orderlake.sources.subscription import stream_parquet
 from orderlake.warehouse.layers import upload_staging_table
 from orderlake.warehouse.merge import latest_by_ingest
 from tests.support import plain
-from tests.support.awkward import csv_file, csv_record
+from tests.support.awkward import awkward_csv_files, csv_file, csv_record
 from tests.support.faults import Stopped
-from tests.support.rows import at, values, write_parquet
+from tests.support.rows import assert_same_rows, at, stored_rows, values, write_parquet
 
 # A made-up file with a deliberately bad second record.
 FAULTY = csv_file(csv_record("GOOD"), csv_record("BAD", quantity="-3"))
@@ -128,6 +131,72 @@ def test_the_later_record_and_the_later_file_win_the_merge(lane, send):
     assert values(winners, "order_id", "quantity") == [("A", 1), ("B", 1)]
 
 
+def test_a_correction_beats_the_end_of_a_long_file_however_fast_the_load(lane, send, root):
+    send("raw/uploads/old", csv_file(csv_record("OLD")))
+    os.utime(root / "raw/uploads/old", (1e9, 1e9))
+    send("raw/uploads/long", csv_file(*[csv_record("FILLER")] * 2000, csv_record("A", "9")))
+    send("raw/uploads/fix", csv_file(csv_record("A", "1")))
+    lane.ingest()
+    assert values(latest_by_ingest(lane.staging.read()).where("order_id = 'A'"), "quantity") == [1]
+    assert lane.staging.read().select("ingested_at").distinct().count() == 2003
+
+
+@pytest.mark.parametrize("part_bytes", [7, 200])
+def test_files_in_parts_give_the_records_and_verdicts_of_whole_ones(spark, send, root, part_bytes):
+    broken_line = csv_record('"a\r\n""b"",\n' + "c\n" * 150 + '"')
+    contents = [content for content in awkward_csv_files() if len(content) < 5000] + [
+        csv_file(*[csv_record(), broken_line, ""] * 5),
+        csv_file(*[csv_record()] * 9, csv_record(quantity="0")),
+        csv_file(*[csv_record()] * 9) + b"\xe9",
+    ]
+    for number, content in enumerate(contents):
+        send(f"raw/uploads/{number}", content)
+    whole, parts = (FolderBucket(str(root), size).uploads(spark) for size in (10**6, part_bytes))
+    assert parts.count() > whole.count() == len(contents)
+    assert_same_rows(read_csv_by_header(parts), read_csv_by_header(whole))
+    assert_same_rows(judge_files(parts), judge_files(whole))
+
+
+def test_a_record_too_large_for_one_value_refuses_only_its_file(lane, send, root, monkeypatch):
+    monkeypatch.setattr("orderlake.sources.csv_parts.MAX_RECORD_BYTES", 1000)
+    endless = csv_file('"never closed', *[csv_record()] * 100)
+    send("raw/uploads/endless", endless)
+    send("raw/uploads/good", csv_file(*[csv_record()] * 100))
+    lane.bucket = FolderBucket(str(root), part_bytes=500)
+    verdicts = values(lane.ingest(), "verdict", "rows_loaded")
+    assert verdicts == [("accepted", 100), ("oversized_record", 0)]
+    assert (root / "raw/rejected/endless").read_bytes() == endless
+
+
+def test_only_notified_files_are_touched(spark, lane, send, tmp_path, monkeypatch):
+    monkeypatch.delattr(FolderBucket, "listing")
+    for name in ("raw/uploads/told", "raw/uploads/untold", "elsewhere"):
+        send(name, csv_file(csv_record(name)))
+    names = ["raw/uploads/told", "raw/uploads/gone", "elsewhere"]
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    for delivery in range(2):
+        told = [{"object_id": n, "object_name": name} for n, name in enumerate(names)]
+        write_parquet(tmp_path / "news" / str(delivery), told * 2, NOTIFICATION)
+        before = set(scratch.iterdir())
+        lane.start(stream_parquet(spark, f"{tmp_path}/news", NOTIFICATION)).awaitTermination()
+        assert set(scratch.iterdir()) == before
+    assert values(lane.staging.read(), "order_id") == ["raw/uploads/told"]
+    assert values(lane.outcomes(), "outcome", "rows_inserted") == [("ignored", 0), ("inserted", 1)]
+
+
+def test_every_notification_has_its_outcome(spark, awkward_dir):
+    ignored = {"outcome": "ignored", "verdict": None, "rows_inserted": 0, "amount": 0}
+    objects = stored_rows(awkward_dir, "bucket_objects")
+    expected = {row["object_id"]: row | ignored for row in objects}
+    for file in plain.uploads(awkward_dir):
+        expected[file["object_id"]] = file | {
+            "outcome": "inserted" if file["verdict"] == "accepted" else "rejected",
+            "rows_inserted": len(file["orders"]),
+            "amount": sum(order["order_total"] for order in file["orders"]),
+        }
+    assert_same_rows(load_notified_uploads(spark, awkward_dir), expected.values())
+
+
 def test_a_stopped_quarantine_is_finished_with_the_last_file_of_each_name(
     spark, awkward_dir, tmp_path, stop_before_commit
 ):

@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.audits.marts import release_checks
 from orderlake.plans.increments import ChangeFeed, RestatedSales, merge_increment
@@ -10,14 +11,26 @@ from orderlake.plans.upkeep import prune_superseded
 from orderlake.queries import sql
 from orderlake.queries.data_folder import DataFolder
 from orderlake.queries.upkeep import EARLIER_RUNS
+from orderlake.queries.warehouse import publish_sql_catalog
 from orderlake.schema import BUCKET_OBJECT, MESSAGE, PRODUCT, SOURCE_ORDER, STAGED_ORDER
 from orderlake.warehouse.incremental import merged_orders_table
-from orderlake.warehouse.layers import Staging, Warehouse
+from orderlake.warehouse.layers import Staging, Warehouse, staging_table
 from orderlake.warehouse.merge import merge_lanes
 from orderlake.warehouse.sales import daily_sales_by_region
 from tests.support.awkward import csv_file, csv_record, event
 from tests.support.faults import Stopped
-from tests.support.rows import assert_same_rows, at, frame, sql_rows, staged, values, write_parquet
+from tests.support.rows import (
+    assert_same_rows,
+    at,
+    frame,
+    grouped,
+    sql_rows,
+    staged,
+    stored_rows,
+    to_dicts,
+    values,
+    write_parquet,
+)
 
 
 def test_readers_keep_the_last_whole_release_when_a_refresh_stops(
@@ -71,6 +84,70 @@ def test_release_checks_pass_a_refresh_and_catch_damage(spark, awkward_dir, tmp_
         ("dim_product", "unique_key", 1),
     ]
 
+    tables = warehouse.latest()
+    damaged = {
+        "agg_daily_sales": tables["agg_daily_sales"].withColumn("units", F.lit(999)),
+        "customer_lifetime_value": tables["customer_lifetime_value"].withColumn(
+            "lifetime_value", F.lit(0)
+        ),
+        "top_products_by_revenue": tables["top_products_by_revenue"].limit(0),
+    }
+    failed = release_checks(tables | damaged).where("failing_keys > 0")
+    assert values(failed, "table_name") == list(damaged)
+
+
+def test_overlapping_refreshes_each_publish_their_own_tables(spark, tmp_path, monkeypatch):
+    def refresh(count: int, into: Warehouse) -> int:
+        lanes = {"batch": frame(spark, [staged(str(n)) for n in range(count)], STAGED_ORDER)}
+        return refresh_daily_sales(lanes, into)
+
+    ours, theirs = (Warehouse.at(spark, str(tmp_path)) for _ in range(2))
+    last = ours.tables["daily_sales_by_region"]
+    write = last.replace
+    monkeypatch.setattr(last, "replace", lambda rows: refresh(2, theirs) and write(rows))
+    assert refresh(1, ours) == 2
+    for release, count in [(1, 2), (2, 1)]:
+        orders, sales = ours.read(release).values()
+        assert [orders.count()] == values(sales, "order_count") == [count]
+
+
+def test_staging_views_show_the_committed_rows(spark, tmp_path, stop_before_commit):
+    staging = Staging.at(spark, f"{tmp_path}/the lake")
+    rows = [staged("A"), staged("B", updated_at=at(days=1)), staged("C", order_date=None)]
+    staging.uploads.adopt(write_parquet(tmp_path / "old", rows[:1], STAGED_ORDER))
+    staging.uploads.append(frame(spark, rows[1:], STAGED_ORDER))
+    stop_before_commit(staging.uploads)
+    with pytest.raises(Stopped):
+        staging.uploads.append(frame(spark, rows, STAGED_ORDER))
+    staging.register()
+    both = spark.sql("TABLE staging.raw_orders_batch UNION ALL TABLE staging.raw_orders_uploads")
+    assert both.schema == STAGED_ORDER
+    assert_same_rows(both, rows)
+
+
+def test_the_data_dictionary_describes_all_eleven_tables(spark, awkward_dir):
+    columns = grouped(to_dicts(publish_sql_catalog(spark, awkward_dir)), "layer", "table_name")
+    assert len(columns) == 11
+    stored = stored_rows(awkward_dir, "staged_uploads")
+    filled = {name: sum(row[name] is not None for row in stored) for name in STAGED_ORDER.names}
+    assert [tuple(row.values())[2:] for row in columns["staging", "raw_orders_uploads"]] == [
+        (f.name, n, f.dataType.simpleString(), len(stored), filled[f.name])
+        for n, f in enumerate(STAGED_ORDER, 1)
+    ]
+    assert [row["data_type"] for row in columns["marts", "agg_daily_sales"]] == [
+        *("date", "bigint", "bigint", "decimal(28,2)")
+    ]
+
+
+def test_a_slow_load_is_merged_although_its_stamp_is_old(spark, tmp_path):
+    staging = Staging.at(spark, f"{tmp_path}/staging")
+    orders, sales = merged_orders_table(spark, f"{tmp_path}/o"), RestatedSales(spark, str(tmp_path))
+    for table, order_id, hours in zip(staging, ("A", "SLOW", "C"), (5, 1, 6), strict=True):
+        table.append(frame(spark, [staged(order_id, ingested_at=at(hours=hours))], STAGED_ORDER))
+        merge_increment(staging, orders, [sales])
+    assert values(orders.read(), "order_id") == ["A", "C", "SLOW"]
+    assert values(sales.totals.read(), "order_count") == [3]
+
 
 def test_increments_survive_stops_and_repeats(spark, awkward_dir, tmp_path, stop_before_commit):
     data = DataFolder(spark, awkward_dir)
@@ -78,12 +155,14 @@ def test_increments_survive_stops_and_repeats(spark, awkward_dir, tmp_path, stop
     feed, sales = ChangeFeed(spark, f"{tmp_path}/feed"), RestatedSales(spark, str(tmp_path))
 
     outputs = (sales.totals, feed.log, sales.log)
-    for until, failing in zip((*EARLIER_RUNS, None), outputs, strict=True):
+    staging = staging_table(spark, f"{tmp_path}/staging")
+    for portion, failing in zip(data.staged_between(EARLIER_RUNS), outputs, strict=True):
+        staging.append(portion)
         stop_before_commit(failing)
         with pytest.raises(Stopped):
-            merge_increment(data.staged(), orders, [feed, sales], until)
-    for until in (None, *EARLIER_RUNS):
-        merge_increment(data.staged(), orders, [feed, sales], until)
+            merge_increment([staging], orders, [feed, sales])
+    for _ in range(2):
+        merge_increment([staging], orders, [feed, sales])
 
     assert_same_rows(orders.read(), data.orders())
     assert_same_rows(sales.totals.read(), daily_sales_by_region(data.orders()))
@@ -93,12 +172,24 @@ def test_increments_survive_stops_and_repeats(spark, awkward_dir, tmp_path, stop
     assert_same_rows(restated, sql_rows(awkward_dir, statements["refresh_sales_incremental"]))
 
 
-def test_pruning_keeps_the_merge_and_a_second_run_deletes_nothing(spark, awkward_dir, tmp_path):
+def test_pruning_keeps_the_merge_and_a_second_run_writes_nothing(spark, awkward_dir, tmp_path):
     data = DataFolder(spark, awkward_dir)
     staging = data.seed(Staging.at(spark, str(tmp_path)))
     assert sum(values(prune_superseded(staging), "deleted_rows")) > 0
     assert_same_rows(merge_lanes(staging.read()), data.orders())
+    versions = [table.version() for table in staging]
     assert sum(values(prune_superseded(staging), "deleted_rows")) == 0
+    assert [table.version() for table in staging] == versions
+
+
+def test_pruning_rewrites_only_the_folders_that_lose_a_row(spark, tmp_path):
+    staging = Staging.at(spark, f"{tmp_path}/the lake")
+    rows = [staged("A"), staged("B", updated_at=at(days=1)), staged("A", updated_at=at(days=99))]
+    staging.uploads.append(frame(spark, rows, STAGED_ORDER))
+    _, *untouched = staging.uploads.folders()
+    prune_superseded(staging)
+    assert staging.uploads.folders() == untouched
+    assert_same_rows(staging.uploads.read(), rows[1:])
 
 
 @pytest.fixture
@@ -147,7 +238,7 @@ def test_a_running_platform_releases_what_arrives_between_refreshes(spark, tmp_p
         return values(platform.warehouse.read(release)["fact_orders"], "order_id")
 
     platform = Platform(spark, f"{tmp_path}/lake", with_serving=True)
-    pace = Pace("200 milliseconds", refresh_every=timedelta(0), refreshes=2)
+    pace = Pace("200 milliseconds", refresh_every=timedelta(0), refreshes=2, writes_per_date=1)
     releases = platform.run(arrive(1), lambda: frame(spark, [], PRODUCT), pace)
     first = next(releases)
     arrive(2)
@@ -156,4 +247,5 @@ def test_a_running_platform_releases_what_arrives_between_refreshes(spark, tmp_p
     assert set(released(first)) - {"EVENT 1"} == {"DATABASE 1", "UPLOAD 1"}
     assert released(second) == ["DATABASE 1", "EVENT 1", "EVENT 2", "UPLOAD 1", "UPLOAD 2"]
     assert values(platform.serving.read(), "order_id") == ["EVENT 2"]
+    assert len(platform.staging.uploads.folders()) == 1
     assert not spark.streams.active
