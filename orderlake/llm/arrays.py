@@ -106,6 +106,18 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[part] for part in bounded_slices(batch["text"]))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join small batches into ones of about that many rows."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress numbers for a shuffle. Bytes of equal significance lie together, as in Parquet."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
@@ -122,4 +134,5 @@ def unpack(packed: bytes, dtype) -> np.ndarray:
 
 
 def unpack_all(column: pa.ChunkedArray, dtype) -> np.ndarray:
-    return np.concatenate([np.zeros(0, dtype), *(unpack(each, dtype) for each in column.to_pylist())])
+    parts = (unpack(packed, dtype) for packed in column.to_pylist())
+    return np.concatenate([np.zeros(0, dtype), *parts])

@@ -26,7 +26,7 @@ _MAJORITY_FROM = 32
 def divide_skip(lists: Sequence[WeightedList], required: Sequence[int]) -> Iterator[int]:
     """The documents whose lists weigh at least ``required[document]``, where that is positive.
 
-    ``required`` must not decrease. The longest lists are set aside and only probed by binary search.
+    ``required`` must not decrease. The longest lists are set aside and probed by binary search.
     The others are merged with a heap, skipping documents that cannot gather enough weight in them.
     """
     first = bisect_left(required, 1)

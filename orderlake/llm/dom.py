@@ -92,7 +92,7 @@ def _release_wrappers(root: Node) -> None:
     for marked in (node for node in root.walk() if node.furniture):
         tags = {node.tag for node in marked.walk()}
         own = sum(len(node.text) - node.link_chars for node in marked.walk())
-        if "main" in tags or "h1" in tags and ("article" in tags or "p" in tags and 2 * own > total):
+        if "main" in tags or tags >= {"h1", "article"} or (tags >= {"h1", "p"} and 2 * own > total):
             marked.furniture = False
 
 

@@ -29,6 +29,7 @@ _SMALL_INPUT_BYTES = range(2**20, 24 * 2**20)
 _UNKNOWN_BYTES = 2**62
 _HOT_KEYS = 10_000
 _ROWS_PER_SHARE = 32
+_BITMAP_WORDS = 2**20
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -94,6 +95,11 @@ def stored_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+@stored_step
+def stored(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @contextmanager
 def saved_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """Store bulky rows that only the steps in this block read."""
@@ -113,6 +119,20 @@ def join_counted(rows: DataFrame, counted: DataFrame, on: str) -> DataFrame:
     return rows.join(hottest, on).unionByName(rows.join(hottest, on, "anti").join(counted, on))
 
 
+def join_few(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Inner join on ``key`` that shuffles only about those texts that the stored rows want.
+
+    A bitmap of the wanted keys, of at most 2**20 words, screens the scan. The more keys there are,
+    the more it lets through; the join behind it is exact.
+    """
+    word = F.pmod(F.xxhash64(F.shiftright("key", 6)), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(key & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    is_set = bit.bitwiseAND(F.col("bits")) != 0
+    screened = texts.select("*", word).join(bitmap, "word").where(is_set).drop("word", "bits")
+    return screened.join(wanted.hint("shuffle_hash"), "key")
+
+
 def join_shared(rows: DataFrame, wide: DataFrame, on: str) -> DataFrame:
     """Inner join of stored rows with a ``key`` to rows that are unique by ``on`` and may be large.
 
@@ -166,6 +186,7 @@ class Keyed:
 
     def attach(self, results: DataFrame) -> DataFrame:
         """The input rows with the columns of ``results``, which has at most one row per ``key``."""
-        results = results.withColumnRenamed("key", self._key)
+        # Results grow with the input, so are never broadcast. Hashing spares sorting the texts.
+        results = results.withColumnRenamed("key", self._key).hint("shuffle_hash")
         added = [name for name in results.columns if name != self._key]
         return self._rows.drop(*added).join(results, self._key, "left").drop(self._key)

@@ -72,7 +72,8 @@ class _Wrapper:
     def __init__(self, pages: list[Node]):
         assign_slots(pages)
         distinct = {tuple(run.text for run in runs): runs for runs in map(Node.runs, pages)}
-        in_articles = {run.slot for page in pages for each in _articles(page) for run in each.runs()}
+        articles = (article for page in pages for article in _articles(page))
+        in_articles = {run.slot for article in articles for run in article.runs()}
         self._constant = _constant_texts(list(distinct.values()), in_articles)
 
         chars, link_chars = Counter(), Counter()

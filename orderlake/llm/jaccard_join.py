@@ -65,7 +65,7 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Add ``n_shingles, n_links, component_id`` and ``kept`` to ``(doc_id, text)``.
 
-    Words are compared with A-Z in lower case. A text with fewer words than a shingle is one shingle;
+    Words are compared with A-Z in lower case. A text shorter than a shingle is one shingle;
     a null, empty or blank text has none and links with nothing. A similarity of exactly
     ``threshold`` links, and so do repeated rows. The smallest id of each connected group names it,
     and that one row is ``kept``.
@@ -166,7 +166,7 @@ def _shared_lists(texts: DataFrame, summaries: DataFrame, width: int) -> DataFra
 
 
 def _postings(batch: pa.RecordBatch, width: int, frequent: pd.Index, shards: int) -> pa.RecordBatch:
-    """A batch's postings, packed by shard. Frequent shingles go by number, and by their document."""
+    """A batch's postings, packed by shard. Frequent shingles are numbered and go by document."""
     shingles, offsets = _shingle_sets(batch["text"], width)
     keys = np.repeat(batch["key"].to_numpy(), np.diff(offsets))
     labels = 2 * ((shingles >> 32) % shards)

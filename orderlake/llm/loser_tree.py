@@ -37,7 +37,7 @@ def merge_runs(
     lcps, heads, items = map(list, zip(*(next(source, ended) for source in sources)))
 
     def break_tie(one: int, other: int) -> tuple[int, int]:
-        """Winner and loser of runs with equal LCPs. The loser's LCP becomes that with the winner."""
+        """Winner and loser at equal LCPs. The loser's LCP becomes that with the winner."""
         if lcps[one] >= 0:
             at = common_prefix(heads[one], heads[other], lcps[one])
             if heads[other][at : at + 1] < heads[one][at : at + 1]:

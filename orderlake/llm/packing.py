@@ -95,7 +95,8 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
     """Write a new Parquet folder with one subfolder per sequence length."""
-    sequences.sortWithinPartitions("length", "sequence_id").write.parquet(path, partitionBy="length")
+    ordered = sequences.sortWithinPartitions("length", "sequence_id")
+    ordered.write.parquet(path, partitionBy="length")
 
 
 def _piece_lengths(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -94,4 +94,5 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the well-labelled ones, and if it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    return judge_quality(docs, trusted_documents(read_table(spark, data_dir, "labels"))).drop("text")
+    trusted = trusted_documents(read_table(spark, data_dir, "labels"))
+    return judge_quality(docs, trusted).drop("text")

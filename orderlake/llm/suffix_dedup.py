@@ -89,7 +89,8 @@ def remove_repeated_bytes(
 
 @stored_step
 def _repeated_spans(texts: DataFrame, window: int, crowded_above: int) -> DataFrame:
-    anchors = _recurring_anchors(texts, window).withColumn("crowded", F.col("count") > crowded_above)
+    crowded = F.col("count") > crowded_above
+    anchors = _recurring_anchors(texts, window).withColumn("crowded", crowded)
     weight = F.when(F.col("crowded"), F.expr("back + ahead + 1") - window).otherwise(1)
     suffixes = anchors.agg(F.sum(weight)).first()[0] or 0
     buckets = task_count(texts.sparkSession, suffixes, _SUFFIXES_PER_BUCKET)

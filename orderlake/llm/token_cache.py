@@ -31,7 +31,8 @@ class TokenCache:
 
     def encode(self, words: pa.DictionaryArray, offsets: np.ndarray) -> pa.Array:
         """For each text, the ids of its words as one binary value of :data:`TOKEN` numbers."""
-        data, ends = flat_bytes(self._ids_of(words.dictionary.cast(pa.binary())).take(words.indices))
+        distinct = self._ids_of(words.dictionary.cast(pa.binary()))
+        data, ends = flat_bytes(distinct.take(words.indices))
         return binary_rows(data, ends[offsets])
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:

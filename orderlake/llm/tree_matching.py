@@ -71,7 +71,8 @@ class _Shapes:
             return 0, []
         if (one, other) not in self._matches:
             small = len(first.children) * len(second.children) <= _MAX_TABLE_CELLS
-            pairs = (self._best_pairs if small else self._greedy_pairs)(first.children, second.children)
+            pair_up = self._best_pairs if small else self._greedy_pairs
+            pairs = pair_up(first.children, second.children)
             below = sum(self.match(first.children[i], second.children[j])[0] for i, j in pairs)
             own = 1 + (first.names == second.names) * (4 if first.names else 1)
             self._matches[one, other] = own + below, pairs

@@ -53,7 +53,7 @@ def train_url_model(
     penalty: float = 1e-5,
     steps: int = 150,
 ) -> UrlModel:
-    """Fit on ``(url, blocked)`` by gradient descent with momentum, giving both classes equal weight.
+    """Fit on ``(url, blocked)`` by gradient descent with momentum; both classes weigh the same.
 
     Each class gives at most half of ``max_examples`` distinct URLs, chosen by hash, which bounds
     what is collected. Rows with a null are ignored; a model without examples allows everything.

@@ -90,7 +90,7 @@ class Vocabulary:
         return grams, offsets
 
     def _slots(self, words: pa.Array) -> np.ndarray:
-        """Three ids for each word, 0 where there is none: a repeat, its stem and its punctuation."""
+        """Three ids per word, 0 where there is none: a repeat, its stem and its punctuation."""
         stems = _stems(words)
         length = pc.utf8_length(stems).to_numpy()
         tests = pc.utf8_is_upper, pc.utf8_is_alpha, pc.utf8_is_numeric, pc.utf8_is_alnum

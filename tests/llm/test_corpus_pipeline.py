@@ -17,7 +17,8 @@ def stage_results(spark, docs, data_dir: str, folder) -> dict[str, list]:
 def test_each_stage_takes_out_its_own_cases(spark, sample_dir, tmp_path):
     docs = read_table(spark, sample_dir, "documents")
     good = docs.join(read_table(spark, sample_dir, "labels").where("quality = 1"), "doc_id")
-    pool = " ".join(row.text for row in good.where("lang = 'en'").orderBy("doc_id").collect()).split()
+    english = good.where("lang = 'en'").orderBy("doc_id").collect()
+    pool = " ".join(row.text for row in english).split()
     # Made-up documents: words of good ones, in an order that no other document has.
     one, two, three = (" ".join(pool[start::53][:300]) for start in range(3))
     planted = [
@@ -44,7 +45,8 @@ def test_each_stage_takes_out_its_own_cases(spark, sample_dir, tmp_path):
     assert left("near_dedup") == left("passage_dedup") == [5000, 5004, 9999]
     final = {row.doc_id: row for row in results["passage_dedup"]}
     assert (final[5000].text, final[5004].text) == (one, f"{two} ")
-    assert all(row.n_chars == len(row.text) and row.kept == row.row == "own" for row in final.values())
+    assert all(row.n_chars == len(row.text) for row in final.values())
+    assert {row[name] for row in final.values() for name in clashing} == {"own"}
     assert {row.doc_id for row in results["packing"]} == set(final)
 
 

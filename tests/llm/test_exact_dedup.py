@@ -65,12 +65,14 @@ def test_batches_are_checked_against_stored_snapshots(spark, tmp_path):
 
 def test_query(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    assert Counter(map(tuple, queries.exact_copies(spark, sample_dir).collect())) == brute_force(rows)
+    found = queries.exact_copies(spark, sample_dir).collect()
+    assert Counter(map(tuple, found)) == brute_force(rows)
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 50, 1000, 300_000])
 def test_a_filter_holds_all_its_keys_and_few_others(count):
-    keys, others = np.split(np.random.default_rng(count).integers(0, 2**62, count + 50_000), [count])
+    drawn = np.random.default_rng(count).integers(0, 2**62, count + 50_000)
+    keys, others = np.split(drawn, [count])
     fuse = build_filter(np.tile(keys, 2))
     assert fuse.may_contain(keys).all()
     assert fuse.may_contain(others).mean() < 0.006

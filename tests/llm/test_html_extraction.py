@@ -23,8 +23,8 @@ def unmarked_page(seed: int) -> str:
     return (
         f"<div><h1>The Daily Example</h1></div>{optional}"
         f"<div><div><h1>{title}</h1><div>{''.join(f'<p>{p}' for p in paragraphs)}"
-        f"<p>Tell your friends.</p><ul>{links}</ul></div></div><div>{prose(seed + 9000, 8)}</div></div>"
-        f"<div><p>{prose(0, 300)}</p></div>"
+        f"<p>Tell your friends.</p><ul>{links}</ul></div></div>"
+        f"<div>{prose(seed + 9000, 8)}</div></div><div><p>{prose(0, 300)}</p></div>"
     )
 
 
@@ -32,7 +32,8 @@ def marked_page(seed: int) -> str:
     title, *paragraphs = article(seed)
     advert = f'<div class="inlineAd">{prose(seed + 7000, 30)}</div>'
     return (
-        f"<title>{title}</title><script>if (a<b) '</p>'</script><header>{prose(seed + 8000, 5)}</header>"
+        f"<title>{title}</title><script>if (a<b) '</p>'</script>"
+        f"<header>{prose(seed + 8000, 5)}</header>"
         f"<main><article><header><h1>{title}</h1></header>"
         f"{advert.join(f'<p>{p}</p>' for p in paragraphs)}<form>Mail <input></form></article>"
         f'<section id="comments"><article>{prose(seed + 6000, 500)}</article></section></main>'
@@ -58,7 +59,8 @@ def test_copies_and_versions_of_one_article_are_no_template():
         ("", ""),
         ("just  text", "just text"),
         ("<nav>only a menu</nav>", ""),
-        ("<p>a&amp;b &lt;i&gt; &#233;&copy;\n\t<b>bo</b>ld<br>next<p>&amp;lt;", "a&b <i> é© bold\nnext\n&lt;"),
+        ("<p>a&amp;b &lt;i&gt; &#233;&copy;<p>&amp;lt;", "a&b <i> é©\n&lt;"),
+        ("<p> so\n\t<b>bo</b>ld<br>next", "so bold\nnext"),
         ("<p><b>open<p>two</i></div><!-- <p>no --><![if x]>", "open\ntwo"),
         ("<p>a<span hidden>b</span><style>p{}</style>c", "ac"),
         ("<form><h1>Title</h1><p>Body text</p></form><footer>x</footer>", "Title\nBody text"),
@@ -76,7 +78,8 @@ def test_very_wide_pages_lose_nothing():
 
 
 _TAGS = "p div article main nav li td tr a b h1 script svg br form".split()
-_SOUP = [*(f"<{t}>" for t in _TAGS), *(f"</{t}>" for t in _TAGS), *"x y < <! <![ <? &# &#x110000;".split()]
+_SOUP = [f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")]
+_SOUP += "x y < <! <![ <? &# &#x110000;".split()
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -87,7 +90,8 @@ def test_any_tag_soup_gives_trimmed_lines(pages):
 
 
 def test_hosts_are_learned_apart_and_odd_rows_survive(spark):
-    rows = [(n, f"http://big.test/{n}", unmarked_page(n), "\n".join(article(n))) for n in range(1, 150)]
+    seeds = range(1, 150)
+    rows = [(n, f"http://big.test/{n}", unmarked_page(n), "\n".join(article(n))) for n in seeds]
     rows += [(200, "http://one.test/", marked_page(2), "\n".join(article(2)))] * 2
     rows += [(None, None, None, ""), (201, "", "", ""), (202, "http://b.test", "a " * 10**6, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")

@@ -1,7 +1,6 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,7 +43,8 @@ def test_edited_passages_and_a_very_frequent_one_are_aligned(spark):
     for n in range(40):
         passage = prose(n, 150)
         rows.append((n, f"{prose(100 + n, 60)} {passage} {prose(200 + n, 60)}"))
-        rows.append((100 + n, f"{prose(300 + n, 30)} {edited(passage, 12, n)} {prose(400 + n, 30)}"))
+        changed = edited(passage, 12, n)
+        rows.append((100 + n, f"{prose(300 + n, 30)} {changed} {prose(400 + n, 30)}"))
     rows += [(n, f"{prose(n, 10)} {prose(999, 55)} end{n}") for n in range(1000, 1700)]
     found = find_repeated_passages(documents(spark, rows)).collect()
 
@@ -60,7 +60,8 @@ def test_edited_passages_and_a_very_frequent_one_are_aligned(spark):
 
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = prose(1, 70)
-    rows = remove_repeated_passages(documents(spark, [(None, text), (5, text), (5, text)])).collect()
+    docs = documents(spark, [(None, text), (5, text), (5, text)])
+    rows = remove_repeated_passages(docs).collect()
     outcomes = Counter((row.doc_id, row.text, row.source_id) for row in rows)
     assert outcomes == Counter([(5, text, None), (5, "", 5), (None, "", 5)])
     assert remove_repeated_passages(documents(spark, [])).collect() == []

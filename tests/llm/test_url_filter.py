@@ -54,11 +54,12 @@ def test_hosts_paths_and_the_longest_rule(spark, model):
         ("http://b.net:80/es/", "b.net:80", "/es/", None),
         (f"http://example.com{long_path}", "example.com", long_path, "example.com/en/"),
     ] * 2
-    pages = spark.createDataFrame([(case[0], 1, 2) for case in cases], "url string, host int, n int")
+    pages = spark.createDataFrame([(c[0], 1, 2) for c in cases], "url string, host int, n int")
     rows = filter_urls(pages, model, RULES).collect()
     assert [(row.url, row.host, row.path, row.rule) for row in rows] == cases
     for row in rows:
-        blocks = row.rule in ("example.com/en/", "net/es/") if row.rule else row.block_probability > 0.5
+        by_rule = row.rule in ("example.com/en/", "net/es/")
+        blocks = by_rule if row.rule else row.block_probability > 0.5
         assert (row.verdict, row.n) == ("block" if blocks else "allow", 2)
 
 
