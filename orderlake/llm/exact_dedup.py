@@ -8,16 +8,16 @@ filters, only the positives are joined to the buckets, and every match is confir
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import python_values
-from orderlake.llm.frames import Keyed, join_counted, join_shared, stored_step, task_count
+from orderlake.llm.frames import Keyed, join_counted, join_few, join_shared, stored_step
 from orderlake.llm.fuse_filter import FuseFilter, build_filter
 from orderlake.llm.words import WHITE_SPACE
 from orderlake.operators.joins import lookup_join
@@ -36,14 +36,14 @@ class Snapshot:
     filters: DataFrame
 
     @classmethod
-    def seal(cls, entries: DataFrame, keys_per_filter: int = KEYS_PER_FILTER) -> "Snapshot":
-        entries = saved(entries.select("digest", "key"))
-        spark = entries.sparkSession
-        buckets = max(task_count(spark, entries.count(), keys_per_filter), shuffle_partitions(spark))
+    def seal(cls, entries: DataFrame) -> "Snapshot":
+        """Build the filters for stored entries."""
+        entries, spark = entries.select("digest", "key"), entries.sparkSession
+        buckets = max(math.ceil(entries.count() / KEYS_PER_FILTER), shuffle_partitions(spark))
 
         def build(bucket: tuple, rows: pa.Table) -> pa.Table:
-            built = build_filter(rows["probe"].to_numpy())._asdict()
-            return pa.Table.from_pylist([{"bucket": bucket[0].as_py(), "buckets": buckets, **built}])
+            place = {"bucket": bucket[0].as_py(), "buckets": buckets}
+            return pa.Table.from_pylist([place | build_filter(rows["probe"].to_numpy())._asdict()])
 
         probes = entries.select(_bucket(buckets), _digest_part(0).alias("probe"))
         return cls(entries, saved(probes.groupBy("bucket").applyInArrow(build, _FILTERS)))
@@ -84,57 +84,57 @@ def find_exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     the result is the same for any number. Of equal texts the one with the most code points stays,
     then the smallest id. Null, empty and blank texts are equal. Of repeated rows one is ``kept``.
     """
+    if batches < 1:
+        raise ValueError("there must be at least one batch")
     corpus = Keyed(docs)
     return corpus.attach(corpus.with_ids(_choose_keepers(corpus.texts(), batches), "keep_id"))
 
 
 def admit_batch(docs: DataFrame, earlier: Sequence[str], path: str) -> DataFrame:
-    """Check a batch against the snapshots at ``earlier``, and write what it adds as one at ``path``.
+    """Check a batch against the snapshots at ``earlier``, and seal what it adds at ``path``.
 
-    Adds ``kept`` and ``keep_id``. Snapshots never change, so here the text that came first stays,
-    and within the batch the smallest id. A snapshot holds its texts for later byte checks.
+    Adds ``keep_id`` and ``kept``. Snapshots never change, so here the text that came first stays,
+    and within the batch the smallest id. A stored snapshot holds its texts for later byte checks.
     """
-    spark, corpus = docs.sparkSession, Keyed(docs)
-    texts = corpus.texts()
+    corpus = Keyed(docs)
+    texts = corpus.texts(F.col("doc_id").cast("long"))
     digests = saved(_digests(texts))
     groups = saved(_group(digests))
-    firsts = groups.withColumnRenamed("key", "original")
-    within = _confirmed(join_counted(digests, firsts, "digest"), texts, texts)
-    classes = digests.join(within, "key", "left").withColumn("original", F.coalesce("original", "key"))
-
-    count, known = groups.count(), spark.createDataFrame([], "original long, known_id long")
-    for folder in earlier:
-        snapshot, stored = _read_snapshot(spark, folder)
-        found = snapshot.find(groups, count).withColumnRenamed("key", "original")
-        matches = _confirmed(groups.join(found, "digest"), texts, stored)
-        ids = stored.select(F.col("key").alias("original"), "doc_id")
-        known = known.union(matches.join(ids, "original").select("key", "doc_id"))
-    known = saved(known.groupBy("original").agg(F.min("known_id").alias("known_id")))
-
-    added = Snapshot.seal(groups.join(known.withColumnRenamed("original", "key"), "key", "anti"))
-    added_texts = corpus.texts(F.col("doc_id").cast("long")).join(added.entries, "key", "semi")
-    added_texts.write.parquet(f"{path}/texts")
+    known = saved(_known_texts(groups, texts, earlier))
+
+    added = Snapshot.seal(saved(groups.join(known, "key", "anti")))
+    texts.join(added.entries, "key", "semi").write.parquet(f"{path}/texts")
     added.entries.write.parquet(f"{path}/entries")
     added.filters.write.parquet(f"{path}/filters")
 
-    judged = lookup_join(classes, known.withColumn("known", F.lit(True)), ["original"], "left")
-    judged = judged.withColumn("kept", F.expr("known IS NULL AND key = original"))
-    keep_id = F.when(F.col("known"), F.col("known_id")).otherwise(F.col("original"))
-    named = corpus.with_ids(judged, "original")
-    return corpus.attach(named.select("key", keep_id.alias("keep_id"), "kept"))
-
-
-def _read_snapshot(spark: SparkSession, path: str) -> tuple[Snapshot, DataFrame]:
-    parts = [spark.read.parquet(f"{path}/{name}") for name in ("entries", "filters", "texts")]
-    return Snapshot(*parts[:2]), parts[2]
+    repeats = join_counted(digests, groups.withColumnRenamed("key", "original"), "digest")
+    classes = _classes(digests, repeats, texts)
+    judged = lookup_join(classes, known.withColumnRenamed("key", "original"), ["original"], "left")
+    judged = judged.withColumn("kept", F.expr("earlier IS NULL AND key = original"))
+    keep_id = F.expr("IF(earlier IS NULL, original, earlier.doc_id) AS keep_id")
+    return corpus.attach(corpus.with_ids(judged, "original").select("key", keep_id, "kept"))
+
+
+def _known_texts(groups: DataFrame, texts: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """``(key, earlier)`` for the groups whose text is in one of the stored snapshots."""
+    spark, count = groups.sparkSession, groups.count()
+    known = spark.createDataFrame([], "key long, earlier struct<doc_id: long>")
+    for path in paths:
+        entries, filters, theirs = (
+            spark.read.parquet(f"{path}/{part}") for part in ("entries", "filters", "texts")
+        )
+        found = Snapshot(entries, filters).find(groups, count).withColumnRenamed("key", "original")
+        pairs = saved(groups.join(found, "digest").select("key", "original"))
+        bodies = _bodies(texts, pairs.select("key")), _bodies(theirs, pairs.select("original"))
+        ids = theirs.select(F.col("key").alias("original"), F.struct("doc_id").alias("earlier"))
+        known = known.union(_same_bytes(pairs, *bodies).join(ids, "original")["key", "earlier"])
+    return known.groupBy("key").agg(F.min("earlier").alias("earlier"))
 
 
 @stored_step
 def _choose_keepers(texts: DataFrame, batches: int) -> DataFrame:
     digests = saved(_digests(texts))
-    copies = _confirmed(_digest_matches(digests, batches), texts, texts)
-    classes = digests.join(copies, "key", "left")
-    classes = saved(classes.withColumn("original", F.coalesce("original", "key")))
+    classes = _classes(digests, _digest_matches(digests, batches), texts)
     keepers = classes.groupBy("original").agg(
         F.min_by("key", F.struct(-F.col("code_points"), "key")).alias("keep_id"),
         F.count("*").alias("count"),
@@ -170,18 +170,17 @@ def _digest_matches(digests: DataFrame, batches: int) -> DataFrame:
 
 
 @stored_step
-def _confirmed(matches: DataFrame, texts: DataFrame, originals: DataFrame) -> DataFrame:
-    """The pairs ``(key, original)`` of different rows whose normalised bytes are the same."""
-    pairs = matches.select("key", "original")
-    if originals is texts:
-        pairs = saved(pairs.where("key != original"))
-        bodies = original_bodies = _bodies(texts, pairs.select(F.explode(F.array(*pairs.columns))))
-    else:
-        pairs = saved(pairs)
-        bodies = _bodies(texts, pairs.select("key"))
-        original_bodies = _bodies(originals, pairs.select("original"))
-    checked = join_shared(pairs, original_bodies.toDF("original", "body"), "original")
-    return checked.join(bodies, ["key", "body"]).select("key", "original")
+def _classes(digests: DataFrame, matches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each row's ``original``: its match if their bytes are the same, or else itself."""
+    pairs = saved(matches.select("key", "original").where("key != original"))
+    bodies = _bodies(texts, pairs.select(F.explode(F.array("key", "original"))))
+    classes = digests.join(_same_bytes(pairs, bodies, bodies), "key", "left")
+    return classes.withColumn("original", F.coalesce("original", "key"))
+
+
+def _same_bytes(pairs: DataFrame, bodies: DataFrame, original_bodies: DataFrame) -> DataFrame:
+    expected = join_shared(pairs, original_bodies.toDF("original", "body"), "original")
+    return expected.join(bodies, ["key", "body"]).select("key", "original")
 
 
 @stored_step
@@ -190,7 +189,7 @@ def _bodies(texts: DataFrame, keys: DataFrame) -> DataFrame:
     def body(column: pa.Array) -> pa.Array:
         return pa.array(_normalised(column), pa.binary())
 
-    wanted = texts.join(keys.toDF("key").distinct(), "key", "semi")
+    wanted = join_few(texts, keys.toDF("key").distinct())
     return wanted.select("key", body("text").alias("body"))
 
 
@@ -199,10 +198,11 @@ def _digests(texts: DataFrame) -> DataFrame:
     def digest(column: pa.Array) -> pa.Array:
         return pa.array([hashlib.sha256(b).hexdigest() for b in _normalised(column)], pa.string())
 
-    return texts.select("key", digest("text").alias("digest"), F.length("text").alias("code_points"))
+    code_points = F.length("text").alias("code_points")
+    return texts.select("key", digest("text").alias("digest"), code_points)
 
 
-def _normalised(texts: pa.Array):
+def _normalised(texts: pa.Array) -> Iterator[bytes]:
     raw = python_values(texts.cast(pa.large_binary()))
     return (text.translate(None, WHITE_SPACE) for text in raw)
 
