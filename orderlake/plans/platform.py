@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.plans.events import EventLane, dead_letter_table, ingest_events
 from orderlake.plans.refresh import refresh_daily_sales, refresh_warehouse
 from orderlake.plans.snapshot import ingest_snapshot
-from orderlake.plans.upkeep import compact_partitions
+from orderlake.plans.upkeep import WRITES_PER_DATE, compact_partitions
 from orderlake.plans.uploads import UploadLane
 from orderlake.session import in_parallel, scratch_scope
 from orderlake.sinks.quarantine import awaiting_removal
@@ -64,7 +64,7 @@ class Pace:
     refresh_every: timedelta = timedelta(minutes=15)
     snapshot_every: timedelta = timedelta(days=1)
     refreshes: int | None = None
-    writes_per_date: int = 8
+    writes_per_date: int = WRITES_PER_DATE
 
 
 class Platform:

@@ -16,6 +16,9 @@ from orderlake.sinks.tables import Table
 from orderlake.warehouse.layers import Staging
 from orderlake.warehouse.merge import union_sources, with_lane
 
+# How many loads an always-on job lets add to a date before it compacts that date.
+WRITES_PER_DATE = 8
+
 
 def compact_partitions(
     table: Table, dates: Collection[date] | None = None, max_writes: int = 1

@@ -22,6 +22,7 @@ from orderlake.lanes.uploads import (
     stage_uploads,
     with_turns,
 )
+from orderlake.plans.upkeep import WRITES_PER_DATE, compact_partitions
 from orderlake.schema import AMOUNT, INSTANT, LONG, TEXT, UPLOAD_PREFIX, record
 from orderlake.session import in_parallel, saved
 from orderlake.sinks.quarantine import quarantine_files, rejected_files
@@ -87,6 +88,7 @@ class UploadLane:
             if not elsewhere.isEmpty():
                 self.ignored.append(elsewhere, step)
             self._load(saved(self.bucket.notified(batch)), None)
+            compact_partitions(self.staging, max_writes=WRITES_PER_DATE)
 
         return for_each_batch(notifications, handle, self._checkpoint, every)
 
