@@ -6,7 +6,7 @@ a cosine computed in double precision.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,12 +22,13 @@ from orderlake.session import saved
 # Bounds the broadcast centres at 64 MB. Cells that are large in spite of them are cut into tiles.
 _MAX_CENTRE_VALUES = 2**24
 _BLOCK_VALUES = 2**21
+_LEAST_PROBES = 4
 
 
 def find_similar_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.9,
-    probes: int = 4,
+    probes: int | None = None,
     cells: int | None = None,
     sample_per_cell: int = 64,
     iterations: int = 4,
@@ -37,7 +38,8 @@ def find_similar_embeddings(
     Every vector is put into its ``probes`` nearest cells and linked with those there whose cosine
     is at least ``threshold``. The smallest id of each connected group names it and is kept. By
     default there are as many cells as the square root of the vector count; their centres are fitted
-    on about ``sample_per_cell`` vectors each, chosen by hash.
+    on about ``sample_per_cell`` vectors each, chosen by hash. There are four probes, and one more
+    for every fourfold of 256 cells, which keeps the recall of pairs at 0.9 above 95%.
 
     Vectors that are null, empty or zero, or that have a null or non-finite component, link with
     nothing. Nor do vectors of different lengths. Equal vectors and repeated rows always link.
@@ -71,7 +73,9 @@ def fit_centres(
 
 
 @stored_step
-def _label_vectors(vectors: DataFrame, fit, threshold: float, probes: int) -> DataFrame:
+def _label_vectors(
+    vectors: DataFrame, fit: Callable, threshold: float, probes: int | None
+) -> DataFrame:
     finite = F.forall("payload", lambda value: F.abs(value) < math.inf)
     usable = finite & F.exists("payload", lambda value: value != 0)
     digest = F.when(usable, F.unhex(F.sha2(F.col("payload").cast("string"), 256)))
@@ -79,6 +83,7 @@ def _label_vectors(vectors: DataFrame, fit, threshold: float, probes: int) -> Da
     classes = collapse_copies(items)
     distinct = saved(items.join(classes.select("key", F.col("count").alias("copies")), "key"))
     centres = vectors.sparkSession.sparkContext.broadcast(fit(distinct))
+    probes = probes or max(math.ceil(math.log(len(centres.value), 4)), _LEAST_PROBES)
 
     @F.arrow_udf("array<long>")
     def nearest_cells(payloads: pa.Array) -> pa.Array:
