@@ -18,9 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.frames import stored_step
+from orderlake.llm.frames import stored
 from orderlake.operators.joins import lookup_join
-from orderlake.session import saved
 
 START = 1
 
@@ -34,21 +33,20 @@ def last_tokens(grams, count: int, bits: int):
     return grams.bitwiseAND(mask) if isinstance(grams, Column) else grams & mask
 
 
-@stored_step
 def estimate_weights(counts: DataFrame, order: int, bits: int, token_count: int) -> DataFrame:
-    """Turn partial ``(lang, gram, count)`` of the longest n-grams into ``(lang, gram, weight)``.
+    """Turn stored ``(lang, gram, count)`` of the longest n-grams into ``(lang, gram, weight)``.
 
     An n-gram can have two rows, one as an event and one as a context. A text must be padded with
     ``order - 1`` :data:`START` tokens and end in a token of its own; the last padding token counts
     as a position. ``token_count`` is the number of tokens that can be predicted.
     """
-    levels = [saved(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))]
+    levels = [counts]
     for length in range(order - 1, 0, -1):
         # A shorter n-gram counts once for each distinct token that precedes it.
         suffix = last_tokens(F.col("gram"), length, bits).alias("gram")
-        levels.insert(0, saved(levels[0].groupBy("lang", suffix).count()))
+        levels.insert(0, stored(levels[0].groupBy("lang", suffix).count()))
     numbered = (level.withColumn("n", F.lit(n)) for n, level in enumerate(levels, 1))
-    discounts = saved(_discounts(reduce(DataFrame.union, numbered)))
+    discounts = stored(_discounts(reduce(DataFrame.union, numbered)))
 
     weights, shorter = [], None
     for length, level in enumerate(levels, 1):
@@ -59,8 +57,8 @@ def estimate_weights(counts: DataFrame, order: int, bits: int, token_count: int)
             level = level.join(shorter, ["lang", "suffix"]).drop("suffix")
         level = _interpolated(level, discounts.where(F.col("n") == length).drop("n"), bits)
         if length < order:
-            level = saved(level)
-            shorter = level.selectExpr("lang", "gram AS suffix", "probability AS lower")
+            level = stored(level)
+            shorter = level.selectExpr("lang", "gram AS suffix", "float(probability) AS lower")
         weights.append(_weights(level, bits, token_count if length == 1 else None))
     return reduce(DataFrame.union, weights)
 

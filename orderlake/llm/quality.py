@@ -2,12 +2,15 @@
 
 The model is never collected. Its weights and the n-grams of the documents are dealt to the same
 shards by their last two tokens; each shard adds up the weights per document, and the partial sums
-give the perplexity. Only the vocabulary, whose size is a parameter, reaches the driver.
+give the perplexity. Only the vocabulary, whose size is a parameter, is broadcast.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import (
+    gathered,
     offsets_of,
     pack,
     positions_by_label,
@@ -29,6 +33,7 @@ from orderlake.llm.frames import (
     input_bytes,
     saved_for_now,
     spark_schema,
+    stored,
     stored_step,
     task_count,
 )
@@ -37,6 +42,9 @@ from orderlake.llm.word_classes import Vocabulary
 from orderlake.operators.joins import lookup_join
 from orderlake.session import saved
 
+_WEIGHTS = pa.schema(
+    {"lang": pa.int64(), "shard": pa.int64(), "grams": pa.binary(), "weights": pa.binary()}
+)
 _POSTINGS = pa.schema(
     {
         "lang": pa.int64(),
@@ -48,7 +56,7 @@ _POSTINGS = pa.schema(
     }
 )
 
-_WEIGHTS_PER_SHARD = 500_000
+_GRAMS_PER_SHARD = 500_000
 _INPUT_BYTES_PER_TASK = 32 * 2**20
 _SHARD_PRIME = 2**31 - 1
 _SHARD_MULTIPLIER = 1_583_458_089
@@ -71,13 +79,23 @@ class QualityFilter:
     slack: float = 20.0
 
 
+@dataclass(frozen=True)
+class GramCounts:
+    """``table`` holds ``(lang, gram, count)`` for the n-grams of length ``order``."""
+
+    vocabulary: Vocabulary
+    order: int
+    table: DataFrame
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` is the table that :func:`~orderlake.llm.kneser_ney.estimate_weights` makes."""
+    """``table`` holds packed ``grams`` and ``weights`` by ``lang`` and ``shard``, null for all."""
 
     vocabulary: Vocabulary
     order: int
-    weights: DataFrame
+    shards: int
+    table: DataFrame
 
 
 def judge_quality(
@@ -85,13 +103,14 @@ def judge_quality(
 ) -> DataFrame:
     """Add ``n_tokens, perplexity, threshold`` and ``kept`` to ``(doc_id, text, lang)``.
 
-    ``trusted`` holds the ``doc_id`` of texts known to be good, all of which are used; null, repeated
-    and unknown ids in it do no harm. A null language is a language of its own. A language without
-    trusted text has no perplexity or threshold, and its documents are kept. A null, empty or blank
-    text has no perplexity and is rejected. Repeated rows are judged alike.
+    ``trusted`` holds the ``doc_id`` of texts known to be good, all of which are used; null,
+    repeated and unknown ids in it do no harm. A null language is a language of its own. A language
+    without trusted text has no perplexity or threshold, and its documents are kept. A null, empty
+    or blank text has no perplexity and is rejected. Repeated rows are judged alike.
     """
     corpus, doc_id = Keyed(docs), F.col("doc_id").cast("long")
-    texts = corpus.texts(language_code("lang"), doc_id).withColumn("text", F.make_valid_utf8("text"))
+    texts = corpus.texts(language_code("lang"), doc_id)
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
     return corpus.attach(_judge(texts, trusted.select(doc_id), settings))
 
 
@@ -105,36 +124,76 @@ def language_code(column: str) -> Column:
     return F.xxhash64(F.col(column).cast("string")).alias("lang")
 
 
-def train_language_model(texts: DataFrame, order: int, vocabulary_size: int) -> LanguageModel:
-    """A model for each language of ``(text, lang)``, where ``lang`` is a :func:`language_code`."""
+def count_grams(texts: DataFrame, order: int, vocabulary_size: int) -> GramCounts:
+    """Count all of ``(text, lang)``, where ``lang`` is a :func:`language_code`."""
     vocabulary = Vocabulary.most_frequent(texts, vocabulary_size)
     if not 2 <= order <= 62 // vocabulary.bits:
         raise ValueError(f"with this vocabulary, order must be from 2 to {62 // vocabulary.bits}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, batch in _by_language(batches):
+        for lang, batch in _by_language(text_batches(batches)):
             grams, counts = runs_of(np.sort(vocabulary.grams(batch["text"], order)[0]))
             columns = {"lang": np.full(len(grams), lang), "gram": grams, "count": counts}
             yield pa.record_batch(columns).filter(last_tokens(grams, 1, vocabulary.bits) != START)
 
-    counts = texts.select("text", "lang").mapInArrow(count, "lang long, gram long, count long")
-    weights = estimate_weights(counts, order, vocabulary.bits, vocabulary.token_count)
-    return LanguageModel(vocabulary, order, weights)
+    parts = texts.select("text", "lang").mapInArrow(count, "lang long, gram long, count long")
+    totals = parts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    return GramCounts(vocabulary, order, stored(totals))
 
 
-@stored_step
-def score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def train_language_model(counts: GramCounts) -> LanguageModel:
+    """A Kneser-Ney model for each language, in shards of bounded size."""
+    shards = task_count(counts.table.sparkSession, counts.table.count(), _GRAMS_PER_SHARD)
+    table = _sharded_weights(counts.table, counts.vocabulary, counts.order, shards)
+    return LanguageModel(counts.vocabulary, counts.order, shards, table)
+
+
+def score_texts(texts: DataFrame, model: LanguageModel, waves: int = 2) -> DataFrame:
     """``(key, lang, n_tokens, loss)`` for ``(key, text, lang)``; the loss is in nats, or null.
 
-    A large corpus is scored in several slices, each with its own copy of the shards, so that tasks
-    stay small however frequent an n-gram is. A task holds one shard, and streams the texts past it.
+    The n-grams of the texts take about as much room as their files. They are shuffled in ``waves``,
+    each of which costs a scan, so that only that part of the room is needed at a time.
+    """
+    wave_bytes = input_bytes(texts) / waves
+    slices = max(round(wave_bytes / _INPUT_BYTES_PER_TASK / model.shards), 1)
+    wave = F.pmod(F.xxhash64("key"), F.lit(waves))
+    return reduce(
+        DataFrame.union, (_score_wave(texts.where(wave == n), model, slices) for n in range(waves))
+    )
+
+
+@stored_step
+def _sharded_weights(
+    counts: DataFrame, vocabulary: Vocabulary, order: int, shards: int
+) -> DataFrame:
+    bits = vocabulary.bits
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, batch in _by_language(gathered(batches, _GRAMS_PER_SHARD)):
+            grams, weights = (column.to_numpy() for column in batch.sort_by("gram").columns[1:])
+            # Every shard needs the weights of single tokens, of which each id has at most two.
+            labels, rows = np.where(grams < 2**bits, shards, _shard_of(grams, bits, shards)), []
+            for shard, at in positions_by_label(labels):
+                packed = pack(np.diff(grams[at], prepend=0)), pack(weights[at])
+                rows.append((lang, shard if shard < shards else None, *packed))
+            yield record_batch(rows, _WEIGHTS)
+
+    weights = estimate_weights(counts, order, bits, vocabulary.token_count)
+    return weights.mapInArrow(deal, spark_schema(_WEIGHTS))
+
+
+@stored_step
+def _score_wave(texts: DataFrame, model: LanguageModel, slices: int) -> DataFrame:
+    """A task holds one shard of the model, and streams the postings past it.
+
+    Each slice of the texts has its own copy of the shards, so that tasks stay small however
+    frequent an n-gram is.
     """
-    vocabulary, order, bits = model.vocabulary, model.order, model.vocabulary.bits
-    shards = task_count(texts.sparkSession, model.weights.count(), _WEIGHTS_PER_SHARD)
-    slices = max(round(input_bytes(texts) / _INPUT_BYTES_PER_TASK / shards), 1)
+    vocabulary, order, shards = model.vocabulary, model.order, model.shards
+    bits = vocabulary.bits
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, batch in _by_language(batches):
+        for lang, batch in _by_language(text_batches(batches)):
             grams, offsets = vocabulary.grams(batch["text"], order)
             keys = np.repeat(batch["key"].to_numpy(), np.diff(offsets))
             part, rows = hash((lang, int(keys[0]))) % slices, []
@@ -144,14 +203,20 @@ def score_texts(texts: DataFrame, model: LanguageModel) -> DataFrame:
             yield record_batch(rows, _POSTINGS)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _partial_sums(batches, order, bits)
-
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, together in groupby(rows, itemgetter("lang", "shard", "slice")):
+            yield from _partial_sums(together, order, bits)
+
+    every_shard = F.sequence(F.lit(0), F.lit(shards - 1))
+    needed_by = F.when(F.col("shard").isNull(), every_shard).otherwise(F.array("shard"))
+    weights = model.table.withColumn("shard", F.explode(needed_by))
+    weights = weights.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     parts = (
         texts.select("key", "text", "lang")
         .mapInArrow(post, spark_schema(_POSTINGS))
-        .unionByName(_shard_tables(model, shards, slices), allowMissingColumns=True)
-        .repartition(shards * slices, "shard", "slice", "lang")
-        .sortWithinPartitions("shard", "slice", "lang", F.col("weights").isNull())
+        .unionByName(weights, allowMissingColumns=True)
+        .repartition(shards * slices, "lang", "shard", "slice")
+        .sortWithinPartitions("lang", "shard", "slice", F.col("weights").isNull())
         .mapInArrow(add_up, "key long, lang long, positions long, weight long")
     )
     return parts.groupBy("key", "lang").agg(
@@ -166,8 +231,8 @@ def _judge(texts: DataFrame, trusted: DataFrame, settings: QualityFilter) -> Dat
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(settings.held_out_one_in)) == 0
     with saved_for_now(lookup_join(texts, trusted, ["doc_id"], "semi")) as good:
         held_out = saved(good.where(is_held_out).select("key"))
-        training = good.where(~is_held_out)
-        model = train_language_model(training, settings.order, settings.vocabulary_size)
+        counts = count_grams(good.where(~is_held_out), settings.order, settings.vocabulary_size)
+    model = train_language_model(counts)
 
     predicted = F.col("n_tokens") + 1
     scores = score_texts(texts, model).withColumn(
@@ -188,7 +253,7 @@ def _judge(texts: DataFrame, trusted: DataFrame, settings: QualityFilter) -> Dat
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in text_batches(batches):
+    for batch in batches:
         langs, labels = np.unique(batch["lang"].to_numpy(), return_inverse=True)
         for label, rows in positions_by_label(labels):
             yield int(langs[label]), batch.take(rows)
@@ -199,20 +264,6 @@ def _shard_of(grams, bits: int, shards: int):
     return last_tokens(grams, 2, bits) * _SHARD_MULTIPLIER % _SHARD_PRIME % shards
 
 
-def _shard_tables(model: LanguageModel, shards: int, slices: int) -> DataFrame:
-    """One row per shard and slice. All get the weights of single tokens, at most two per id."""
-    bits = model.vocabulary.bits
-    own = F.array(_shard_of(F.col("gram"), bits, shards))
-    every = F.sequence(F.lit(0), F.lit(shards - 1))
-    needed_by = F.when(F.col("gram") < 2**bits, every).otherwise(own)
-    return (
-        model.weights.withColumn("shard", F.explode(needed_by))
-        .groupBy("lang", "shard")
-        .agg(F.collect_list(F.struct("gram", "weight")).alias("weights"))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    )
-
-
 def _pack_grams(grams: np.ndarray, order: int, bits: int) -> bytes:
     """Frequent tokens have small ids, so they compress best on byte boundaries."""
     tokens = [last_tokens(grams >> back * bits, 1, bits).astype(np.uint16) for back in range(order)]
@@ -224,25 +275,26 @@ def _unpack_grams(packed: bytes, order: int, bits: int) -> np.ndarray:
     return sum(tokens[back].astype(np.int64) << back * bits for back in range(order))
 
 
-def _partial_sums(
-    batches: Iterator[pa.RecordBatch], order: int, bits: int
-) -> Iterator[pa.RecordBatch]:
-    """Join each shard's postings to its weights, which come just before them if there are any."""
-    loaded = known = weights = None
-    for batch in batches:
-        for row in batch.to_struct_array():
-            lang, shard, _, *packed = (row[name].as_py() for name in _POSTINGS.names)
-            if row["weights"].is_valid:
-                gram, weight = (column.to_numpy() for column in row["weights"].values.flatten())
-                table = pd.Series(weight, dtype=np.int64).groupby(gram).sum()
-                loaded, known, weights = (lang, shard), table.index, np.append(table.values, 0)
-                continue
-            keys, counts = (unpack(each, np.int64) for each in packed[:2])
+def _partial_sums(rows: Iterator[dict], order: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """Join the postings of a language and shard to its weights, which come first if it has any."""
+    table = None
+    for are_weights, alike in groupby(rows, lambda row: row["weights"] is not None):
+        if are_weights:
+            table = pd.concat(map(_unpack_weights, alike)).groupby(level=0, sort=False).sum()
+            weights = np.append(table.to_numpy(), 0)
+            continue
+        for row in alike:
+            keys, counts = unpack(row["keys"], np.int64), unpack(row["counts"], np.int64)
             sums = pa.nulls(len(keys), pa.int64())
-            if loaded == (lang, shard):
-                grams = _unpack_grams(packed[2], order, bits)
+            if table is not None:
+                grams = _unpack_grams(row["grams"], order, bits)
                 suffixes = (last_tokens(grams, length, bits) for length in range(order + 1))
-                found = sum(weights[known.get_indexer(suffix)] for suffix in suffixes)
+                found = sum(weights[table.index.get_indexer(suffix)] for suffix in suffixes)
                 sums = np.add.reduceat(found, offsets_of(counts)[:-1])
-            langs = np.full(len(keys), lang)
+            langs = np.full(len(keys), row["lang"])
             yield pa.record_batch({"key": keys, "lang": langs, "positions": counts, "weight": sums})
+
+
+def _unpack_weights(row: dict) -> pd.Series:
+    grams = unpack(row["grams"], np.int64).cumsum()
+    return pd.Series(unpack(row["weights"], np.int32), grams, np.int64)

@@ -52,12 +52,12 @@ def sentence(seed: int, count: int, language: int = 0) -> str:
 
 @pytest.mark.parametrize("order", [2, 4])
 def test_sharded_losses_equal_the_textbook_model(spark, monkeypatch, order):
-    monkeypatch.setattr(quality, "_INPUT_BYTES_PER_TASK", 4000)
+    monkeypatch.setattr(quality, "_INPUT_BYTES_PER_TASK", 3000)
     training = [(n, sentence(n, n % 90, n % 2), n % 2) for n in range(120)]
     unseen = [*(text or "" for text in ODD_TEXTS), *(sentence(n, 50) for n in range(500, 520))]
     rows = training + [(n, text, n % 3) for n, text in enumerate(unseen, 1000)]
     texts = spark.createDataFrame(rows, "key long, text string, lang long")
-    model = quality.train_language_model(texts.where("key < 1000"), order, 400)
+    model = quality.train_language_model(quality.count_grams(texts.where("key < 999"), order, 400))
     scores = {row.key: row for row in quality.score_texts(texts, model).collect()}
 
     size = model.vocabulary.token_count
