@@ -1,17 +1,21 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import estimated_bytes, shuffle_partitions
+from orderlake.session import estimated_bytes, scanned_bytes, shuffle_partitions
 
 BROADCAST_BYTES = 8 * 2**20
 
-# Bounds both the number of hot keys and the number of parts into which each is split.
-_MAX_PARTS = 2000
+_MAX_HOT_KEYS = 2000
+_PARTS_PER_PARTITION = 4
+_SAMPLED_BYTES = 16 * 2**20
+_LEAST_SAMPLED_SHARE = 1e-5
 
 # Bounds the number of keys that are collected to become a filter of a scan.
 _MAX_PUSHED_KEYS = 5000
@@ -62,20 +66,31 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key. Key types must be the same.
 
-    A lookup is broadcast only if its files are known to be small. Otherwise one pass over the keys
-    of ``rows``, in fixed memory, finds those that would fill more than a shuffle partition. Their
-    rows are salted and their lookup rows repeated for every salt. The salt is the input partition,
-    which also spreads identical rows and is the same when a task is retried.
+    A lookup is broadcast only if its files are known to be small. Otherwise a sample of the keys of
+    ``rows`` shows which would fill more than a shuffle partition. Their rows are salted, and their
+    lookup rows repeated, in proportion. The salt is the input partition, which also spreads
+    identical rows and is the same when a task is retried. The sample affects only the balance.
     """
     join = null_safe_join if null_safe else DataFrame.join
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return join(rows, F.broadcast(lookup), list(keys), how)
 
-    parts = max(2, min(shuffle_partitions(rows.sparkSession), _MAX_PARTS))
     rows, lookup = (side.withColumn("_key", F.xxhash64(*keys)) for side in (rows, lookup))
-    is_hot = is_among("_key", rows.freqItems(["_key"], 1 / parts).first()[0])
-
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % parts).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, parts - 1).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(salts))
+    parts = _parts_per_key(rows)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % parts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return join(salted.drop("_key"), repeated.drop("_key"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _parts_per_key(rows: DataFrame) -> Column:
+    """Into how many parts to split each ``_key``: a few for each partition that it would fill."""
+    partitions = max(2, min(shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS))
+    share = min(max(_SAMPLED_BYTES / max(scanned_bytes(rows), 1), _LEAST_SAMPLED_SHARE), 1.0)
+    counted = rows.select("_key").sample(share, seed=0).rollup("_key").count()
+    counts = dict(counted.orderBy(F.desc("count"), "_key").take(partitions + 1))
+    total, by_parts = counts.pop(None, 0), defaultdict(list)
+    for key, count in counts.items():
+        if (filled := count * partitions / total) > 1:
+            by_parts[_PARTS_PER_PARTITION * 2 ** math.ceil(math.log2(filled))].append(key)
+    hot = (F.when(is_among("_key", keys), parts) for parts, keys in by_parts.items())
+    return F.coalesce(*hot, F.lit(1))
