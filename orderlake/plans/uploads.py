@@ -143,7 +143,7 @@ class UploadLane:
         start = max(micros_of(datetime.now(UTC)), last and last.position or 0)
         turns, (loaded,) = in_parallel(
             self.staging.spark,
-            lambda: saved(with_turns(verdicts)),
+            lambda: with_turns(verdicts),
             verdicts.agg(F.zeroifnull(F.sum("rows_loaded"))).first,
         )
         orders = stage_in_turn(records, turns, at_micros(start))
