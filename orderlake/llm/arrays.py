@@ -5,7 +5,7 @@ there are rows: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def shard_of_keys(keys: np.ndarray, shards: int) -> np.ndarray:
+    """A hash that keeps runs of 256 keys together, as neighbours tend to lie in the same batch."""
+    return (mix((keys >> 8).view(np.uint64)) % shards).astype(np.int64)
+
+
 def combine_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A hash of two unsigned 64-bit values that depends on their order."""
     return (left * _GOLDEN) ^ right
@@ -93,6 +98,13 @@ def python_values(column: pa.Array | pa.ChunkedArray) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
+def struct_lists(column: pa.Array) -> Iterator[list[tuple]]:
+    """The rows of an array of flat structs, as lists of tuples; null is an empty list."""
+    items = zip(*map(python_values, column.flatten().flatten()))
+    for count in python_values(column.value_lengths().fill_null(0)):
+        yield list(islice(items, count))
+
+
 def bounded_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> list[slice]:
     """Consecutive slices of about ``max_bytes`` each. No text is cut, however long."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]

@@ -5,7 +5,8 @@ A *match* ``(x, y)`` says that one document at word ``x`` and another at word ``
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,8 @@ def find_chains(matches: Sequence[Match], gap_cost: float) -> list[list[Match]]:
     cost is a difference of ``x + y``, the best predecessor is a prefix maximum over ``y`` among the
     matches to the left, which a Fenwick tree finds in logarithmic time.
     """
+    if len(matches) == 1:
+        return [list(matches)]
     matches = sorted(set(matches), key=lambda match: (match[0], -match[1]))
     ranks = {y: rank for rank, y in enumerate(sorted({y for _, y in matches}))}
     tree = [(-math.inf, -1)] * (len(ranks) + 1)
@@ -68,6 +71,31 @@ def find_chains(matches: Sequence[Match], gap_cost: float) -> list[list[Match]]:
     return chains
 
 
+def needed_chains(
+    matches: Iterable[tuple[int, int, int]], gap_cost: float, min_span: int, max_step: int
+) -> Iterator[tuple[int, list[Match]]]:
+    """Chain one document's ``(source, x, y)`` matches, source by source.
+
+    A chain is left out if it could only find a passage again: if better chains have all its seeds,
+    in runs that span ``min_span`` words with at most ``max_step`` from seed to seed.
+    """
+    by_source = defaultdict(list)
+    for source, x, y in matches:
+        by_source[source].append((x, y))
+    chains = [(s, chain) for s, own in by_source.items() for chain in find_chains(own, gap_cost)]
+    explained = set()
+    for source, chain in sorted(chains, key=lambda entry: (-len(entry[1]), entry)):
+        seeds = [x for x, _ in chain]
+        if explained.issuperset(seeds):
+            continue
+        yield source, chain
+        steps = enumerate(pairwise(chain), 1)
+        breaks = (n for n, ((x, y), (u, v)) in steps if max(u - x, v - y) > max_step)
+        for start, end in pairwise([0, *breaks, len(chain)]):
+            if seeds[end - 1] - seeds[start] >= min_span:
+                explained.update(seeds[start:end])
+
+
 def align_chain(
     words: np.ndarray, source: np.ndarray, chain: Sequence[Match], min_identity: float
 ) -> list[Alignment]:

@@ -1,26 +1,18 @@
 """Half-open ``(start, end)`` spans of a document: merging them, and cutting them out."""
 
-from collections.abc import Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import python_values
+from orderlake.llm.arrays import python_values, struct_lists
 
 Span = tuple[int, int]
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def span_lists(column: pa.Array) -> Iterator[list[Span]]:
-    """The rows of an array of span arrays; null is an empty list."""
-    spans = zip(*map(python_values, column.flatten().flatten()))
-    for count in python_values(column.value_lengths().fill_null(0)):
-        yield list(islice(spans, count))
-
-
 def merge(spans: Iterable[Span]) -> list[Span]:
     """The maximal runs that the spans cover, in order."""
     merged = []
@@ -43,7 +35,7 @@ def merged_spans() -> Column:
 
     @F.arrow_udf("array<struct<start: long, end: long>>")
     def merge_rows(spans: pa.Array) -> pa.Array:
-        return pa.array([merge(row) for row in span_lists(spans)], _SPANS)
+        return pa.array([merge(row) for row in struct_lists(spans)], _SPANS)
 
     return merge_rows(F.collect_list(F.struct("start", "end")))
 
@@ -53,6 +45,6 @@ def without_spans(text: Column, spans: Column) -> Column:
 
     @F.arrow_udf("binary")
     def cut_rows(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(cut, python_values(texts), span_lists(spans)), pa.binary())
+        return pa.array(map(cut, python_values(texts), struct_lists(spans)), pa.binary())
 
     return cut_rows(text.cast("binary"), spans)

@@ -30,6 +30,7 @@ from orderlake.llm.arrays import (
     python_values,
     run_starts,
     slide,
+    struct_lists,
     text_batches,
 )
 from orderlake.llm.frames import (
@@ -166,11 +167,9 @@ def _distinct_contexts(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
     """Bounded maps from ``(suffix, bytes before it, crowded)`` to the places that have it."""
     contexts, suffixes = {}, 0
     for batch in text_batches(batches):
-        anchors = zip(*map(python_values, batch["anchors"].flatten().flatten()))
-        texts = python_values(batch["text"].cast(pa.large_binary()))
-        counts = python_values(batch["anchors"].value_lengths())
-        for key, text, count in zip(python_values(batch["key"]), texts, counts):
-            for _, (at, back, ahead, crowded) in zip(range(count), anchors):
+        keys, texts = map(python_values, (batch["key"], batch["text"].cast(pa.large_binary())))
+        for key, text, anchors in zip(keys, texts, struct_lists(batch["anchors"])):
+            for at, back, ahead, crowded in anchors:
                 context = text[at : at + ahead], text[at - back : at], crowded
                 if context not in contexts:
                     contexts[context] = []
