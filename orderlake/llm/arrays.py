@@ -112,9 +112,17 @@ def bounded_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> list[slice]
     return [slice(*ends) for ends in pairwise(cuts)]
 
 
+def tidily(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hand freed memory back after each batch and task; a worker would else keep its peak."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, which bounds the memory of the work on each."""
-    for batch in batches:
+    for batch in tidily(batches):
         yield from (batch[part] for part in bounded_slices(batch["text"]))
 
 

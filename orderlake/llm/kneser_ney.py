@@ -46,16 +46,18 @@ def estimate_weights(counts: DataFrame, order: int, bits: int, token_count: int)
         suffix = last_tokens(F.col("gram"), length, bits).alias("gram")
         levels.insert(0, stored(levels[0].groupBy("lang", suffix).count()))
     numbered = (level.withColumn("n", F.lit(n)) for n, level in enumerate(levels, 1))
-    discounts = stored(_discounts(reduce(DataFrame.union, numbered)))
+    summaries = stored(_summaries(reduce(DataFrame.union, numbered)))
 
     weights, shorter = [], None
     for length, level in enumerate(levels, 1):
+        summary = summaries.where(F.col("n") == length)
         if shorter is None:
-            level = level.withColumn("lower", F.lit(1 / token_count))
+            level = lookup_join(level, summary, ["lang"]).withColumn("discount", _discount())
+            level = _interpolated(level.withColumn("lower", F.lit(1 / token_count)))
         else:
             level = level.withColumn("suffix", last_tokens(F.col("gram"), length - 1, bits))
-            level = level.join(shorter, ["lang", "suffix"]).drop("suffix")
-        level = _interpolated(level, discounts.where(F.col("n") == length).drop("n"), bits)
+            level = lookup_join(level.join(shorter, ["lang", "suffix"]), summary, ["lang"])
+            level = _interpolated(_by_context(level.withColumn("discount", _discount()), bits))
         if length < order:
             level = stored(level)
             shorter = level.selectExpr("lang", "gram AS suffix", "float(probability) AS lower")
@@ -63,29 +65,44 @@ def estimate_weights(counts: DataFrame, order: int, bits: int, token_count: int)
     return reduce(DataFrame.union, weights)
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
-    """What is taken off counts of 1, 2 and more; half of that count where the data cannot tell."""
+def _summaries(counts: DataFrame) -> DataFrame:
+    """Per language and length, the ``discounts`` for counts of 1, 2 and more.
+
+    Where the data cannot tell, half of that count is taken. ``total, spared`` and ``least`` are
+    those of :func:`_by_context` over all n-grams, which for single tokens is their one context.
+    """
     seen = {k: F.count_if(F.col("count") == k) for k in range(1, 5)}
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2])
     discounts = []
     for k in range(1, 4):
         estimate = k - (k + 1) * ratio * F.try_divide(seen[k + 1], seen[k])
         discounts.append(F.when((estimate > 0) & (estimate < k), estimate).otherwise(k / 2))
-    return counts.groupBy("lang", "n").agg(F.array(discounts).alias("discounts"))
+    once, twice, more = discounts
+    return counts.groupBy("lang", "n").agg(
+        F.array(discounts).alias("discounts"),
+        F.sum("count").alias("total"),
+        (once * seen[1] + twice * seen[2] + more * F.count_if(F.col("count") > 2)).alias("spared"),
+        F.min("gram").alias("least"),
+    )
+
 
+def _discount() -> Column:
+    return F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
 
-def _interpolated(level: DataFrame, discounts: DataFrame, bits: int) -> DataFrame:
-    """A context has at most one row per token, so the windows here are bounded."""
-    discount = F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
-    level = lookup_join(level, discounts, ["lang"]).withColumn("discount", discount)
+
+def _by_context(level: DataFrame, bits: int) -> DataFrame:
+    """Add each context's sums. It has at most one row per token, so the window is bounded."""
     context = Window.partitionBy("lang", F.shiftright("gram", bits))
-    level = level.withColumns(
+    return level.withColumns(
         {
             "total": F.sum("count").over(context),
             "spared": F.sum("discount").over(context),
             "least": F.min("gram").over(context),
         }
     )
+
+
+def _interpolated(level: DataFrame) -> DataFrame:
     return level.selectExpr(
         "lang",
         "gram",

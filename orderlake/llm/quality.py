@@ -25,8 +25,11 @@ from orderlake.llm.arrays import (
     positions_by_label,
     record_batch,
     runs_of,
+    shard_of_keys,
     text_batches,
+    tidily,
     unpack,
+    unpack_all,
 )
 from orderlake.llm.frames import (
     Keyed,
@@ -50,11 +53,21 @@ _POSTINGS = pa.schema(
         "lang": pa.int64(),
         "shard": pa.int64(),
         "slice": pa.int32(),
+        "origin": pa.int64(),
         "keys": pa.binary(),
         "counts": pa.binary(),
         "grams": pa.binary(),
     }
 )
+_PARTIAL_SUMS = pa.schema(
+    {
+        "lang": pa.int64(),
+        "origin": pa.int64(),
+        "keys": pa.binary(),
+        "counts": pa.binary(),
+        "sums": pa.binary(),
+    }
+)
 
 _GRAMS_PER_SHARD = 500_000
 _INPUT_BYTES_PER_TASK = 32 * 2**20
@@ -187,7 +200,7 @@ def _score_wave(texts: DataFrame, model: LanguageModel, slices: int) -> DataFram
     """A task holds one shard of the model, and streams the postings past it.
 
     Each slice of the texts has its own copy of the shards, so that tasks stay small however
-    frequent an n-gram is.
+    frequent an n-gram is. The shards' sums meet again, still packed, by their batch of origin.
     """
     vocabulary, order, shards = model.vocabulary, model.order, model.shards
     bits = vocabulary.bits
@@ -195,17 +208,19 @@ def _score_wave(texts: DataFrame, model: LanguageModel, slices: int) -> DataFram
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, batch in _by_language(text_batches(batches)):
             grams, offsets = vocabulary.grams(batch["text"], order)
-            keys = np.repeat(batch["key"].to_numpy(), np.diff(offsets))
-            part, rows = hash((lang, int(keys[0]))) % slices, []
-            for shard, at in positions_by_label(_shard_of(grams, bits, shards)):
-                owners = map(pack, runs_of(keys[at]))
-                rows.append((lang, shard, part, *owners, _pack_grams(grams[at], order, bits)))
+            keys, sizes, rows = batch["key"].to_numpy(), np.diff(offsets), []
+            parts = shard_of_keys(keys, slices)
+            tasks = np.repeat(parts * shards, sizes) + _shard_of(grams, bits, shards)
+            origin, keys = int(keys[0]), np.repeat(keys, sizes)
+            for task, at in positions_by_label(tasks):
+                packed = *map(pack, runs_of(keys[at])), _pack_grams(grams[at], order, bits)
+                rows.append((lang, task % shards, task // shards, origin, *packed))
             yield record_batch(rows, _POSTINGS)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in tidily(batches) for row in batch.to_pylist())
         for _, together in groupby(rows, itemgetter("lang", "shard", "slice")):
-            yield from _partial_sums(together, order, bits)
+            yield record_batch(list(_partial_sums(together, order, bits)), _PARTIAL_SUMS)
 
     every_shard = F.sequence(F.lit(0), F.lit(shards - 1))
     needed_by = F.when(F.col("shard").isNull(), every_shard).otherwise(F.array("shard"))
@@ -217,7 +232,9 @@ def _score_wave(texts: DataFrame, model: LanguageModel, slices: int) -> DataFram
         .unionByName(weights, allowMissingColumns=True)
         .repartition(shards * slices, "lang", "shard", "slice")
         .sortWithinPartitions("lang", "shard", "slice", F.col("weights").isNull())
-        .mapInArrow(add_up, "key long, lang long, positions long, weight long")
+        .mapInArrow(look_up, spark_schema(_PARTIAL_SUMS))
+        .groupBy("lang", "origin")
+        .applyInArrow(_add_up, "key long, lang long, positions long, weight long")
     )
     return parts.groupBy("key", "lang").agg(
         (F.sum("positions") - 2).alias("n_tokens"),
@@ -275,7 +292,7 @@ def _unpack_grams(packed: bytes, order: int, bits: int) -> np.ndarray:
     return sum(tokens[back].astype(np.int64) << back * bits for back in range(order))
 
 
-def _partial_sums(rows: Iterator[dict], order: int, bits: int) -> Iterator[pa.RecordBatch]:
+def _partial_sums(rows: Iterator[dict], order: int, bits: int) -> Iterator[tuple]:
     """Join the postings of a language and shard to its weights, which come first if it has any."""
     table = None
     for are_weights, alike in groupby(rows, lambda row: row["weights"] is not None):
@@ -284,15 +301,25 @@ def _partial_sums(rows: Iterator[dict], order: int, bits: int) -> Iterator[pa.Re
             weights = np.append(table.to_numpy(), 0)
             continue
         for row in alike:
-            keys, counts = unpack(row["keys"], np.int64), unpack(row["counts"], np.int64)
-            sums = pa.nulls(len(keys), pa.int64())
+            sums = None
             if table is not None:
                 grams = _unpack_grams(row["grams"], order, bits)
                 suffixes = (last_tokens(grams, length, bits) for length in range(order + 1))
                 found = sum(weights[table.index.get_indexer(suffix)] for suffix in suffixes)
-                sums = np.add.reduceat(found, offsets_of(counts)[:-1])
-            langs = np.full(len(keys), row["lang"])
-            yield pa.record_batch({"key": keys, "lang": langs, "positions": counts, "weight": sums})
+                starts = offsets_of(unpack(row["counts"], np.int64))[:-1]
+                sums = pack(np.add.reduceat(found, starts))
+            yield row["lang"], row["origin"], row["keys"], row["counts"], sums
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    keys, counts = unpack_all(parts["keys"], np.int64), unpack_all(parts["counts"], np.int64)
+    has_model = not parts["sums"].null_count
+    sums = unpack_all(parts["sums"], np.int64) if has_model else pa.nulls(len(keys), pa.int64())
+    langs = np.full(len(keys), parts["lang"][0].as_py())
+    rows = pa.table({"key": keys, "lang": langs, "positions": counts, "weight": sums})
+    by_text = rows.group_by(["key", "lang"], use_threads=False)
+    totals = by_text.aggregate([("positions", "sum"), ("weight", "sum")])
+    return totals.rename_columns({"positions_sum": "positions", "weight_sum": "weight"})
 
 
 def _unpack_weights(row: dict) -> pd.Series:
