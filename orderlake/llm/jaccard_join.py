@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import (
     binary_rows,
-    mix,
     offsets_of,
     pack,
     positions_by_label,
@@ -33,11 +32,12 @@ from orderlake.llm.arrays import (
     record_batch,
     run_starts,
     runs_of,
+    shard_of_keys,
     text_batches,
     unpack_all,
 )
 from orderlake.llm.divide_skip import jaccard_links
-from orderlake.llm.frames import Keyed, spark_schema, stored_step, task_count
+from orderlake.llm.frames import Keyed, join_few, spark_schema, stored_step, task_count
 from orderlake.llm.linking import collapse_copies, label_items, link_groups
 from orderlake.llm.words import hash_shingles, hash_words, split_words
 from orderlake.session import saved
@@ -52,7 +52,9 @@ _POSTINGS = pa.schema(
         "shingles": pa.binary(),
     }
 )
-_LISTS = "key long, length long, leader long, shingles long"
+_LIST_COLUMNS = ("key", "length", "leader", "shingles")
+_LISTS = pa.schema(dict.fromkeys(_LIST_COLUMNS, pa.int64()))
+_ANSWERS = pa.schema({"shard": pa.int32(), **dict.fromkeys(_LIST_COLUMNS, pa.binary())})
 
 _POSTINGS_PER_SHARD = 3_000_000
 _SHINGLES_PER_BLOCK = 400_000
@@ -159,10 +161,18 @@ def _shared_lists(texts: DataFrame, summaries: DataFrame, width: int) -> DataFra
             yield _postings(batch, width, frequent.value.index, shards)
 
     def measure(rows: pa.Table) -> pa.Table:
-        return _measure_lists(rows, frequent.value)
+        lists = _measure_lists(rows, frequent.value)
+        columns = [lists[name].to_numpy() for name in _LIST_COLUMNS]
+        homes = positions_by_label(shard_of_keys(columns[0], shards))
+        answers = [(home, *(pack(column[at]) for column in columns)) for home, at in homes]
+        return pa.table(record_batch(answers, _ANSWERS))
+
+    def gather(answers: pa.Table) -> pa.Table:
+        return _totalled(pa.table({n: unpack_all(answers[n], np.int64) for n in _LIST_COLUMNS}))
 
     dealt = texts.mapInArrow(post, spark_schema(_POSTINGS)).repartition(shards, "shard")
-    return dealt.groupBy("shard").applyInArrow(measure, _LISTS)
+    answers = dealt.groupBy("shard").applyInArrow(measure, spark_schema(_ANSWERS))
+    return answers.groupBy("shard").applyInArrow(gather, spark_schema(_LISTS))
 
 
 def _postings(batch: pa.RecordBatch, width: int, frequent: pd.Index, shards: int) -> pa.RecordBatch:
@@ -172,7 +182,7 @@ def _postings(batch: pa.RecordBatch, width: int, frequent: pd.Index, shards: int
     labels = 2 * ((shingles >> 32) % shards)
     numbers = frequent.get_indexer(shingles)
     known = np.flatnonzero(numbers >= 0)
-    labels[known] = 2 * (mix(keys[known].view(np.uint64)) % shards) + 1
+    labels[known] = 2 * shard_of_keys(keys[known], shards) + 1
     shingles[known] = numbers[known]
     shingles = shingles.astype(np.uint32)
     rows = [
@@ -203,17 +213,19 @@ def _measure_lists(rows: pa.Table, frequent: pd.DataFrame) -> pa.Table:
     measured = {"length": np.repeat(lengths, lengths), "leader": np.repeat(leaders, lengths)}
 
     shared = pa.concat_tables([known, pa.table({"key": keys, **measured})])
-    counted = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "shingles"})
+    return _totalled(shared.append_column("shingles", pa.repeat(1, len(shared))))
+
+
+def _totalled(lists: pa.Table) -> pa.Table:
+    alike = lists.group_by(["key", "length", "leader"], use_threads=False)
+    return alike.aggregate([("shingles", "sum")]).rename_columns({"shingles_sum": "shingles"})
 
 
 @stored_step
 def _prefix_groups(lists: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
     """The leaders of each document's prefix: all but the last ``required overlap - 1`` shingles."""
-    kinds = lists.repartition("key").groupBy("key", "length", "leader")
-    kinds = kinds.agg(F.sum("shingles").alias("shingles"))
     from_end = Window.partitionBy("key").orderBy(F.desc("length"), F.desc("leader"))
-    sized = kinds.withColumn("from_here", F.sum("shingles").over(from_end)).join(distinct, "key")
+    sized = lists.withColumn("from_here", F.sum("shingles").over(from_end)).join(distinct, "key")
     p, q = threshold.as_integer_ratio()
     prefix = sized.where(F.col("from_here") * q >= F.col("n_shingles") * p)
     return prefix.groupBy("key", "copies").agg(F.collect_set("leader").alias("groups"))
@@ -227,4 +239,4 @@ def _with_shingles(texts: DataFrame, candidates: DataFrame, width: int) -> DataF
             yield batch.drop_columns("text").append_column("payload", sets)
 
     members = "key long, copies long, groups array<long>, payload binary"
-    return texts.join(candidates, "key").mapInArrow(shingle, members)
+    return join_few(texts, candidates).mapInArrow(shingle, members)
