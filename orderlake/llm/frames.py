@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderlake.llm.arrays import BATCH_BYTES
 from orderlake.operators.joins import lookup_join
 from orderlake.session import (
     saved,
@@ -24,7 +25,12 @@ from orderlake.session import (
 )
 from orderlake.storage import Location
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Shuffle files go when their job ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap twice, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+}
 _SMALL_INPUT_BYTES = range(2**20, 24 * 2**20)
 _UNKNOWN_BYTES = 2**62
 _HOT_KEYS = 10_000
@@ -70,14 +76,15 @@ def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def stored_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -87,7 +94,7 @@ def stored_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         path = f"{scratch_folder(spark, compute.__name__.strip('_'))}/rows"
-        with scratch_scope(spark), _freeing_shuffles(spark):
+        with scratch_scope(spark), _step_settings(spark):
             result = compute(rows, *args, **kwargs)
             write_parquet(result, path)
         return spark.read.schema(result.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlake.llm.arrays import binary_rows, flat_bytes, offsets_of, python_values, text_batches
-from orderlake.llm.frames import broadcast_with_code, spread, text_or_empty
+from orderlake.llm.frames import broadcast_with_code, spread, stored, text_or_empty
 from orderlake.llm.token_cache import TOKEN, TokenCache
 from orderlake.llm.words import split_words
 from orderlake.session import saved
@@ -78,7 +78,7 @@ def number_sequences(pieces: DataFrame) -> DataFrame:
     mixes the documents for training and does not depend on the partitioning. Buckets are numbered
     in slices, and only the sizes of those, at most 65,536 per length, meet in one place.
     """
-    pieces = saved(pieces)
+    pieces = stored(pieces)
     slices = min(pieces.count() // _SEQUENCES_PER_SLICE + 1, _MAX_SLICES)
     shuffled = F.xxhash64("doc_id", "start")
     sliced = pieces.withColumn("slice", F.pmod(shuffled, F.lit(slices)))
