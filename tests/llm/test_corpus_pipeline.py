@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlake.llm.queries import read_table
+from tests.llm.corpora import documents, prose
 
 
 def stage_results(spark, docs, data_dir: str, folder) -> dict[str, list]:
@@ -54,3 +55,11 @@ def test_run_on_an_empty_corpus(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_texts_are_cut_once_although_the_stage_filters_on_them(spark, capsys):
+    docs = documents(spark, [(1, prose(1, 60)), (2, prose(1, 60)), (3, None)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    cut.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(cut.collect()) == [(1, prose(1, 60)), (3, None)]
