@@ -11,7 +11,7 @@ import base64
 import heapq
 import struct
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from orderlake.llm.arrays import binary_rows, bounded_slices, flat_bytes, python_values
 from orderlake.llm.frames import broadcast_with_code, spread, text_or_empty
@@ -31,6 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*WHITE_SPACE, 0xC2, 0xE1, 0xE2, 0xE3])
 
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+_UNASSIGNED = "\uffff"
+
 _LEAF_BYTES = 6
 _LEAF_TOKENS = 4096
 _MEMO_BYTES = 32
@@ -55,14 +59,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     text has no ids. Rows are independent of each other, and nothing is shuffled at scale.
     """
     encoder = TreeEncoder(read_ranks(ranks_path), pattern)
-    cache = broadcast_with_code(docs.sparkSession, TokenCache(encoder.encode_all))
+    shared = broadcast_with_code(docs.sparkSession, TokenCache(encoder.encode_all))
     at_words = pattern == SPLIT_PATTERN
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in bounded_slices(texts):
-                yield cache.value.encode(*_segments(texts[part], at_words))
+                yield shared.value.encode(*_segments(texts[part], at_words))
 
     return spread(docs).withColumn("ids", encode(text_or_empty()))
 
@@ -95,7 +99,7 @@ class TreeEncoder:
         encoded = []
         for text in python_values(texts):
             ids = []
-            for match in self._pattern.findall(text.decode(errors="surrogateescape")):
+            for match in self._split(text.decode(errors="surrogateescape")):
                 piece = match.encode(errors="surrogateescape")
                 ids += (self._ranks[piece],) if piece in self._ranks else self.encode(piece)
             encoded.append(struct.pack(f"<{len(ids)}I", *ids))
@@ -139,6 +143,27 @@ class TreeEncoder:
                 heapq.heappush(heap, (rank, start, end, end_of[end]))
         return tuple([ranks[data[start:end]] for start, end in enumerate(end_of) if end])
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the pattern, by the Unicode version of the tokenizer libraries.
+
+        ``regex`` knows newer letters and digits than they do. Those are too new for Python to
+        call them printable, and are matched as the unassigned characters that the libraries see.
+        """
+        if text.isascii() or text.isprintable():
+            return self._pattern.findall(text)
+        masked = "".join(map(self._masked, text))
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
+    @cached_property
+    def _masked(self):
+        without_known = normalizers.Replace(Regex(_LETTER_OR_DIGIT), "").normalize_str
+
+        def mask(character: str) -> str:
+            too_new = regex.match(_LETTER_OR_DIGIT, character) and without_known(character)
+            return _UNASSIGNED if too_new else character
+
+        return cache(mask)
+
     @cached_property
     def _merge_short(self):
         return lru_cache(_MEMO_ENTRIES)(self.merge)

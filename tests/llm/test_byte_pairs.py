@@ -1,8 +1,11 @@
 import hashlib
+import sys
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +61,18 @@ def test_join_is_associative_and_agrees_with_plain_merging_under_any_ranks(merge
         assert list(joined) == library(ranks).encode_ordinary(whole)
 
 
+def test_the_newest_letters_and_digits_split_as_in_tiktoken(path):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    newest = [each for each in known if unicodedata.category(each) == "Cn"]
+    texts = [f"é{each}'s\n" for each in (*newest, *known[::50])]
+    ranks = read_ranks(path)
+    encoded = TreeEncoder(ranks).encode_all(pa.array(texts, pa.binary())).to_pylist()
+
+    expected = library(ranks)
+    for text, ids in zip(texts, encoded, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == expected.encode_ordinary(text)
+
+
 def test_a_full_cache_gives_the_same_ids():
     cache = TokenCache(lambda some: some, max_bytes=400)
     for seed in (1, 2, 1, 3, 2):
