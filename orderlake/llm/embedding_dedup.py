@@ -45,9 +45,12 @@ def find_similar_embeddings(
     nothing. Nor do vectors of different lengths. Equal vectors and repeated rows always link.
     """
     rows = Keyed(embeddings, "vec_id", "embedding")
-    vectors = spread(rows.select(F.col("embedding").cast("array<double>").alias("payload")))
+    vectors = rows.select(F.col("embedding").alias("payload"))
+    # A vector is shuffled once per probe, so floats are widened only in the task that uses them.
+    if dict(vectors.dtypes)["payload"] != "array<float>":
+        vectors = vectors.withColumn("payload", F.col("payload").cast("array<double>"))
     fit = partial(fit_centres, cells=cells, sample_per_cell=sample_per_cell, iterations=iterations)
-    labels = _label_vectors(vectors, fit, threshold, probes)
+    labels = _label_vectors(spread(vectors), fit, threshold, probes)
     labels = labels.withColumn("kept", F.col("key") == F.col("component_id"))
     return rows.attach(rows.with_ids(labels, "component_id"))
 
@@ -124,7 +127,7 @@ def _matrices(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     starts, by_length = offsets_of(lengths), {}
     for length in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == length)
-        matrix = values[starts[rows, None] + np.arange(length)]
+        matrix = values[starts[rows, None] + np.arange(length)].astype(np.float64, copy=False)
         exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]
         by_length[length] = rows, np.ldexp(matrix, -exponents)
     return by_length

@@ -8,8 +8,8 @@ from orderlake.llm.embedding_dedup import find_similar_embeddings
 from tests.llm.corpora import least_reachable
 
 
-def similar(spark, rows, **options) -> list[tuple]:
-    vectors = spark.createDataFrame(list(rows), "vec_id long, embedding array<double>")
+def similar(spark, rows, component="double", **options) -> list[tuple]:
+    vectors = spark.createDataFrame(list(rows), f"vec_id long, embedding array<{component}>")
     found = find_similar_embeddings(vectors.selectExpr("*", "1 AS payload", "2 AS kept"), **options)
     return list(map(tuple, found.select("vec_id", "n_links", "component_id", "kept").collect()))
 
@@ -43,6 +43,20 @@ def test_large_groups_in_tiles_count_each_link_once(spark, monkeypatch):
     assert sorted(found) == brute_force(vectors)
 
 
+def test_floats_are_compared_in_double_precision(spark):
+    rng = np.random.default_rng(3)
+    axes = np.linalg.qr(rng.normal(size=(128, 128)))[0]
+    # Only rounding to floats decides on which side of the threshold each of these pairs lies.
+    pairs = np.concatenate([axes[:64], 0.9 * axes[:64] + math.sqrt(0.19) * axes[64:]])
+    vectors = pairs.astype(np.float32).astype(np.float64)
+    unusable = [None, [0.0], [1.0, None], [math.nan], [math.inf]]
+
+    found = similar(spark, enumerate([*vectors.tolist(), *unusable]), "float", cells=1)
+    exact = brute_force(vectors)
+    assert 0 < sum(row[1] for row in exact) < len(exact)
+    assert sorted(found) == exact + [(n, 0, n, True) for n in range(128, 133)]
+
+
 def test_odd_vectors_ids_and_empty_table(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0])]
