@@ -1,7 +1,7 @@
 """Estimation of interpolated modified Kneser-Ney models (Chen and Goodman), one per language.
 
-An n-gram is one number, with ``bits`` per token and the last token lowest. Token ids start at 1, so
-n-grams of different lengths never coincide, and 0 is the empty n-gram.
+An n-gram has a column for each token, from its last token backwards. No token is 0, which fills the
+columns that a shorter n-gram does not need.
 
 With a context ``h`` whose backoff mass is ``b(h)``, and ``h'`` for ``h`` without its first token,
 
@@ -12,7 +12,6 @@ probability of a text is a plain sum of weights over the n-grams of all lengths
 its positions. Scoring is then a join and a sum, and never has to back off from shard to shard.
 """
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,25 +26,24 @@ START = 1
 WEIGHT_PER_NAT = 2**16
 
 
-def last_tokens(grams, count: int, bits: int):
-    """The final ``count`` tokens of a column or an array of n-grams."""
-    mask = 2 ** (count * bits) - 1
-    return grams.bitwiseAND(mask) if isinstance(grams, Column) else grams & mask
+def token_columns(length: int) -> list[str]:
+    """The columns of an n-gram's final ``length`` tokens, the last one first."""
+    return [f"token{back}" for back in range(length)]
 
 
-def estimate_weights(counts: DataFrame, order: int, bits: int, token_count: int) -> DataFrame:
-    """Turn stored ``(lang, gram, count)`` of the longest n-grams into ``(lang, gram, weight)``.
+def estimate_weights(counts: DataFrame, order: int) -> DataFrame:
+    """Turn the stored ``count`` of the longest n-grams into a ``weight`` by ``lang`` and tokens.
 
     An n-gram can have two rows, one as an event and one as a context. A text must be padded with
     ``order - 1`` :data:`START` tokens and end in a token of its own; the last padding token counts
-    as a position. ``token_count`` is the number of tokens that can be predicted.
+    as a position. A language predicts the tokens seen in it and one more, the unknown token.
     """
     levels = [counts]
     for length in range(order - 1, 0, -1):
         # A shorter n-gram counts once for each distinct token that precedes it.
-        suffix = last_tokens(F.col("gram"), length, bits).alias("gram")
-        levels.insert(0, stored(levels[0].groupBy("lang", suffix).count()))
-    numbered = (level.withColumn("n", F.lit(n)) for n, level in enumerate(levels, 1))
+        levels.insert(0, stored(levels[0].groupBy("lang", *token_columns(length)).count()))
+    narrow = (level.select("lang", "token0", "count") for level in levels)
+    numbered = (level.withColumn("n", F.lit(n)) for n, level in enumerate(narrow, 1))
     summaries = stored(_summaries(reduce(DataFrame.union, numbered)))
 
     weights, shorter = [], None
@@ -53,15 +51,16 @@ def estimate_weights(counts: DataFrame, order: int, bits: int, token_count: int)
         summary = summaries.where(F.col("n") == length)
         if shorter is None:
             level = lookup_join(level, summary, ["lang"]).withColumn("discount", _discount())
-            level = _interpolated(level.withColumn("lower", F.lit(1 / token_count)))
+            level = _interpolated(level.withColumn("lower", 1 / (F.col("kinds") + 1)), length)
         else:
-            level = level.withColumn("suffix", last_tokens(F.col("gram"), length - 1, bits))
-            level = lookup_join(level.join(shorter, ["lang", "suffix"]), summary, ["lang"])
-            level = _interpolated(_by_context(level.withColumn("discount", _discount()), bits))
+            level = level.join(shorter, ["lang", *token_columns(length - 1)])
+            level = lookup_join(level, summary, ["lang"]).withColumn("discount", _discount())
+            level = _interpolated(_by_context(level, length), length)
         if length < order:
             level = stored(level)
-            shorter = level.selectExpr("lang", "gram AS suffix", "float(probability) AS lower")
-        weights.append(_weights(level, bits, token_count if length == 1 else None))
+            lower = F.col("probability").cast("float").alias("lower")
+            shorter = level.select("lang", *token_columns(length), lower)
+        weights.append(_weights(level, length, order))
     return reduce(DataFrame.union, weights)
 
 
@@ -82,7 +81,8 @@ def _summaries(counts: DataFrame) -> DataFrame:
         F.array(discounts).alias("discounts"),
         F.sum("count").alias("total"),
         (once * seen[1] + twice * seen[2] + more * F.count_if(F.col("count") > 2)).alias("spared"),
-        F.min("gram").alias("least"),
+        F.min("token0").alias("least"),
+        F.count("*").alias("kinds"),
     )
 
 
@@ -90,34 +90,39 @@ def _discount() -> Column:
     return F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
 
 
-def _by_context(level: DataFrame, bits: int) -> DataFrame:
-    """Add each context's sums. It has at most one row per token, so the window is bounded."""
-    context = Window.partitionBy("lang", F.shiftright("gram", bits))
+def _by_context(level: DataFrame, length: int) -> DataFrame:
+    """Add each context's sums. Its window has at most one row per distinct token."""
+    context = Window.partitionBy("lang", *token_columns(length)[1:])
     return level.withColumns(
         {
             "total": F.sum("count").over(context),
             "spared": F.sum("discount").over(context),
-            "least": F.min("gram").over(context),
+            "least": F.min("token0").over(context),
         }
     )
 
 
-def _interpolated(level: DataFrame) -> DataFrame:
+def _interpolated(level: DataFrame, length: int) -> DataFrame:
+    # The empty context's backoff includes the uniform base, which makes it an unknown token's mass.
+    backoff = "spared / total" if length > 1 else "spared / total * lower"
     return level.selectExpr(
         "lang",
-        "gram",
+        *token_columns(length),
         "(count - discount + spared * lower) / total AS probability",
         "log1p((count - discount) / (spared * lower)) AS gain",
-        "IF(gram = least, ln(spared / total), NULL) AS backoff",
+        f"IF(token0 = least, ln({backoff}), NULL) AS backoff",
     )
 
 
-def _weights(level: DataFrame, bits: int, token_count: int | None) -> DataFrame:
-    terms = [(F.col("gram"), F.col("gain")), (F.shiftright("gram", bits), F.col("backoff"))]
-    if token_count:
-        # Every position pays for the empty context and the uniform base, except the padding.
-        base = F.col("backoff") - math.log(token_count)
-        terms[1:] = (F.lit(0), base), (F.lit(START), -base)
-    rows = [F.struct(gram.cast("long").alias("gram"), nats.alias("nats")) for gram, nats in terms]
-    weight = F.rint(F.col("nats") * WEIGHT_PER_NAT).cast("int").alias("weight")
-    return level.select("lang", F.inline(F.array(rows))).dropna().select("lang", "gram", weight)
+def _weights(level: DataFrame, length: int, order: int) -> DataFrame:
+    def row(tokens: list[Column], nats: Column) -> Column:
+        filled = zip(tokens + [F.lit(0)] * order, token_columns(order))
+        weight = F.rint(nats * WEIGHT_PER_NAT).cast("int").alias("weight")
+        return F.struct(*(token.cast("long").alias(name) for token, name in filled), weight)
+
+    tokens = [F.col(name) for name in token_columns(length)]
+    rows = [row(tokens, F.col("gain")), row(tokens[1:], F.col("backoff"))]
+    if length == 1:
+        # Every position pays for the empty context, except the padding.
+        rows.append(row([F.lit(START)], -F.col("backoff")))
+    return level.select("lang", F.inline(F.array(rows))).dropna()

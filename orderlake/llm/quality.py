@@ -1,8 +1,9 @@
 """Quality filtering by perplexity under an n-gram model of trusted text, as in CCNet.
 
-The model is never collected. Its weights and the n-grams of the documents are dealt to the same
-shards by their last two tokens; each shard adds up the weights per document, and the partial sums
-give the perplexity. Only the vocabulary, whose size is a parameter, is broadcast.
+The model holds every word of its training text, and is never collected or broadcast. Its weights
+and the n-grams of the documents are dealt to the same shards by their last two tokens, and single
+tokens by themselves; each shard adds up the weights per document, and the partial sums give the
+perplexity.
 """
 
 import math
@@ -19,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import (
+    combine_hashes,
     gathered,
+    mix,
     offsets_of,
     pack,
     positions_by_label,
@@ -40,8 +43,8 @@ from orderlake.llm.frames import (
     stored_step,
     task_count,
 )
-from orderlake.llm.kneser_ney import START, WEIGHT_PER_NAT, estimate_weights, last_tokens
-from orderlake.llm.word_classes import Vocabulary
+from orderlake.llm.kneser_ney import START, WEIGHT_PER_NAT, estimate_weights, token_columns
+from orderlake.llm.word_classes import grams_of
 from orderlake.operators.joins import lookup_join
 from orderlake.session import saved
 
@@ -56,6 +59,7 @@ _POSTINGS = pa.schema(
         "origin": pa.int64(),
         "keys": pa.binary(),
         "counts": pa.binary(),
+        "tokens": pa.binary(),
         "grams": pa.binary(),
     }
 )
@@ -71,13 +75,11 @@ _PARTIAL_SUMS = pa.schema(
 
 _GRAMS_PER_SHARD = 500_000
 _INPUT_BYTES_PER_TASK = 32 * 2**20
-_SHARD_PRIME = 2**31 - 1
-_SHARD_MULTIPLIER = 1_583_458_089
 
 
 @dataclass(frozen=True)
 class QualityFilter:
-    """The model's size, and where the cut lies.
+    """The model's order, and where the cut lies.
 
     One trusted text in ``held_out_one_in`` is kept out of training. A language's threshold is
     ``margin`` times the ``quantile`` of the perplexities of those. A document may exceed it by
@@ -85,7 +87,6 @@ class QualityFilter:
     """
 
     order: int = 3
-    vocabulary_size: int = 4096
     held_out_one_in: int = 5
     quantile: float = 0.95
     margin: float = 2.0
@@ -94,9 +95,8 @@ class QualityFilter:
 
 @dataclass(frozen=True)
 class GramCounts:
-    """``table`` holds ``(lang, gram, count)`` for the n-grams of length ``order``."""
+    """``table`` holds ``lang``, the tokens and ``count`` of the n-grams of length ``order``."""
 
-    vocabulary: Vocabulary
     order: int
     table: DataFrame
 
@@ -105,7 +105,6 @@ class GramCounts:
 class LanguageModel:
     """``table`` holds packed ``grams`` and ``weights`` by ``lang`` and ``shard``, null for all."""
 
-    vocabulary: Vocabulary
     order: int
     shards: int
     table: DataFrame
@@ -137,35 +136,37 @@ def language_code(column: str) -> Column:
     return F.xxhash64(F.col(column).cast("string")).alias("lang")
 
 
-def count_grams(texts: DataFrame, order: int, vocabulary_size: int) -> GramCounts:
+def count_grams(texts: DataFrame, order: int) -> GramCounts:
     """Count all of ``(text, lang)``, where ``lang`` is a :func:`language_code`."""
-    vocabulary = Vocabulary.most_frequent(texts, vocabulary_size)
-    if not 2 <= order <= 62 // vocabulary.bits:
-        raise ValueError(f"with this vocabulary, order must be from 2 to {62 // vocabulary.bits}")
+    if order < 2:
+        raise ValueError("order must be 2 or more")
+    names = ["lang", *token_columns(order)]
+    schema = pa.schema({name: pa.int64() for name in (*names, "count")})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, batch in _by_language(text_batches(batches)):
-            grams, counts = runs_of(np.sort(vocabulary.grams(batch["text"], order)[0]))
-            columns = {"lang": np.full(len(grams), lang), "gram": grams, "count": counts}
-            yield pa.record_batch(columns).filter(last_tokens(grams, 1, vocabulary.bits) != START)
+            tokens, grams, _ = grams_of(batch["text"], order)
+            grams = tokens[grams[:, tokens[grams[0]] != START]]
+            hashes = _suffix_hashes(grams)[-1]
+            _, at, counts = np.unique(hashes, return_index=True, return_counts=True)
+            yield pa.record_batch([np.full(len(at), lang), *grams[:, at], counts], schema)
 
-    parts = texts.select("text", "lang").mapInArrow(count, "lang long, gram long, count long")
-    totals = parts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    return GramCounts(vocabulary, order, stored(totals))
+    parts = texts.select("text", "lang").mapInArrow(count, spark_schema(schema))
+    totals = parts.groupBy(*names).agg(F.sum("count").alias("count"))
+    return GramCounts(order, stored(totals))
 
 
 def train_language_model(counts: GramCounts) -> LanguageModel:
     """A Kneser-Ney model for each language, in shards of bounded size."""
     shards = task_count(counts.table.sparkSession, counts.table.count(), _GRAMS_PER_SHARD)
-    table = _sharded_weights(counts.table, counts.vocabulary, counts.order, shards)
-    return LanguageModel(counts.vocabulary, counts.order, shards, table)
+    return LanguageModel(counts.order, shards, _sharded_weights(counts.table, counts.order, shards))
 
 
 def score_texts(texts: DataFrame, model: LanguageModel, waves: int = 2) -> DataFrame:
     """``(key, lang, n_tokens, loss)`` for ``(key, text, lang)``; the loss is in nats, or null.
 
-    The n-grams of the texts take about as much room as their files. They are shuffled in ``waves``,
-    each of which costs a scan, so that only that part of the room is needed at a time.
+    The n-grams of the texts take more room than their files. They are shuffled in ``waves``, each
+    of which costs a scan, so that only that part of the room is needed at a time.
     """
     wave_bytes = input_bytes(texts) / waves
     slices = max(round(wave_bytes / _INPUT_BYTES_PER_TASK / model.shards), 1)
@@ -176,22 +177,24 @@ def score_texts(texts: DataFrame, model: LanguageModel, waves: int = 2) -> DataF
 
 
 @stored_step
-def _sharded_weights(
-    counts: DataFrame, vocabulary: Vocabulary, order: int, shards: int
-) -> DataFrame:
-    bits = vocabulary.bits
-
+def _sharded_weights(counts: DataFrame, order: int, shards: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, batch in _by_language(gathered(batches, _GRAMS_PER_SHARD)):
-            grams, weights = (column.to_numpy() for column in batch.sort_by("gram").columns[1:])
-            # Every shard needs the weights of single tokens, of which each id has at most two.
-            labels, rows = np.where(grams < 2**bits, shards, _shard_of(grams, bits, shards)), []
+            tokens = np.stack([batch[name].to_numpy() for name in token_columns(order)])
+            suffixes, lengths = _suffix_hashes(tokens), np.count_nonzero(tokens, axis=0)
+            grams = np.choose(lengths, suffixes)
+            labels = np.choose(np.minimum(lengths, 2), suffixes) % shards
+            # Every shard needs the weight of the empty n-gram.
+            labels[lengths == 0] = shards
+            ordered, rows = np.argsort(grams), []
+            grams, labels = grams[ordered], labels[ordered]
+            weights = batch["weight"].to_numpy()[ordered]
             for shard, at in positions_by_label(labels):
                 packed = pack(np.diff(grams[at], prepend=0)), pack(weights[at])
                 rows.append((lang, shard if shard < shards else None, *packed))
             yield record_batch(rows, _WEIGHTS)
 
-    weights = estimate_weights(counts, order, bits, vocabulary.token_count)
+    weights = estimate_weights(counts, order)
     return weights.mapInArrow(deal, spark_schema(_WEIGHTS))
 
 
@@ -202,25 +205,25 @@ def _score_wave(texts: DataFrame, model: LanguageModel, slices: int) -> DataFram
     Each slice of the texts has its own copy of the shards, so that tasks stay small however
     frequent an n-gram is. The shards' sums meet again, still packed, by their batch of origin.
     """
-    vocabulary, order, shards = model.vocabulary, model.order, model.shards
-    bits = vocabulary.bits
+    order, shards = model.order, model.shards
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, batch in _by_language(text_batches(batches)):
-            grams, offsets = vocabulary.grams(batch["text"], order)
+            tokens, grams, offsets = grams_of(batch["text"], order)
             keys, sizes, rows = batch["key"].to_numpy(), np.diff(offsets), []
-            parts = shard_of_keys(keys, slices)
-            tasks = np.repeat(parts * shards, sizes) + _shard_of(grams, bits, shards)
+            first_task = np.repeat(shard_of_keys(keys, slices) * shards, sizes)
             origin, keys = int(keys[0]), np.repeat(keys, sizes)
-            for task, at in positions_by_label(tasks):
-                packed = *map(pack, runs_of(keys[at])), _pack_grams(grams[at], order, bits)
-                rows.append((lang, task % shards, task // shards, origin, *packed))
+            _, singles, pairs = _suffix_hashes(tokens[grams[:2]])
+            for posted, hashes in (grams[:1], singles), (grams, pairs):
+                for task, at in positions_by_label(first_task + hashes % shards):
+                    packed = *map(pack, runs_of(keys[at])), *_pack_grams(tokens, posted[:, at])
+                    rows.append((lang, task % shards, task // shards, origin, *packed))
             yield record_batch(rows, _POSTINGS)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in tidily(batches) for row in batch.to_pylist())
         for _, together in groupby(rows, itemgetter("lang", "shard", "slice")):
-            yield record_batch(list(_partial_sums(together, order, bits)), _PARTIAL_SUMS)
+            yield record_batch(list(_partial_sums(together)), _PARTIAL_SUMS)
 
     every_shard = F.sequence(F.lit(0), F.lit(shards - 1))
     needed_by = F.when(F.col("shard").isNull(), every_shard).otherwise(F.array("shard"))
@@ -236,8 +239,9 @@ def _score_wave(texts: DataFrame, model: LanguageModel, slices: int) -> DataFram
         .groupBy("lang", "origin")
         .applyInArrow(_add_up, "key long, lang long, positions long, weight long")
     )
+    # Each position is posted twice, and two positions are a text's padding and end.
     return parts.groupBy("key", "lang").agg(
-        (F.sum("positions") - 2).alias("n_tokens"),
+        F.expr("sum(positions) DIV 2 - 2").alias("n_tokens"),
         (-F.sum("weight") / WEIGHT_PER_NAT).alias("loss"),
     )
 
@@ -248,7 +252,7 @@ def _judge(texts: DataFrame, trusted: DataFrame, settings: QualityFilter) -> Dat
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(settings.held_out_one_in)) == 0
     with saved_for_now(lookup_join(texts, trusted, ["doc_id"], "semi")) as good:
         held_out = saved(good.where(is_held_out).select("key"))
-        counts = count_grams(good.where(~is_held_out), settings.order, settings.vocabulary_size)
+        counts = count_grams(good.where(~is_held_out), settings.order)
     model = train_language_model(counts)
 
     predicted = F.col("n_tokens") + 1
@@ -276,23 +280,27 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Re
             yield int(langs[label]), batch.take(rows)
 
 
-def _shard_of(grams, bits: int, shards: int):
-    """For a column or an array. It is the same for an n-gram's suffixes of two tokens or more."""
-    return last_tokens(grams, 2, bits) * _SHARD_MULTIPLIER % _SHARD_PRIME % shards
+def _suffix_hashes(grams: np.ndarray) -> list[np.ndarray]:
+    """For each length from 0, a 64-bit hash of that many final tokens of each n-gram."""
+    hashes = [np.zeros(grams.shape[1], np.uint64)]
+    for tokens in grams:
+        hashes.append(mix(combine_hashes(hashes[-1], tokens.view(np.uint64))))
+    return [each.view(np.int64) for each in hashes]
 
 
-def _pack_grams(grams: np.ndarray, order: int, bits: int) -> bytes:
-    """Frequent tokens have small ids, so they compress best on byte boundaries."""
-    tokens = [last_tokens(grams >> back * bits, 1, bits).astype(np.uint16) for back in range(order)]
-    return pack(np.concatenate(tokens))
+def _pack_grams(tokens: np.ndarray, grams: np.ndarray) -> tuple[bytes, bytes]:
+    """Hashes do not compress, so each token goes once, and the n-grams as indices."""
+    used, _ = runs_of(np.sort(grams, axis=None))
+    indices = np.empty(len(tokens), np.int32)
+    indices[used] = np.arange(len(used))
+    return tokens[used].tobytes(), pack(indices[grams.ravel()])
 
 
-def _unpack_grams(packed: bytes, order: int, bits: int) -> np.ndarray:
-    tokens = unpack(packed, np.uint16).reshape(order, -1)
-    return sum(tokens[back].astype(np.int64) << back * bits for back in range(order))
+def _unpack_grams(row: dict, count: int) -> np.ndarray:
+    return np.frombuffer(row["tokens"], np.int64)[unpack(row["grams"], np.int32)].reshape(-1, count)
 
 
-def _partial_sums(rows: Iterator[dict], order: int, bits: int) -> Iterator[tuple]:
+def _partial_sums(rows: Iterator[dict]) -> Iterator[tuple]:
     """Join the postings of a language and shard to its weights, which come first if it has any."""
     table = None
     for are_weights, alike in groupby(rows, lambda row: row["weights"] is not None):
@@ -303,11 +311,12 @@ def _partial_sums(rows: Iterator[dict], order: int, bits: int) -> Iterator[tuple
         for row in alike:
             sums = None
             if table is not None:
-                grams = _unpack_grams(row["grams"], order, bits)
-                suffixes = (last_tokens(grams, length, bits) for length in range(order + 1))
+                offsets = offsets_of(unpack(row["counts"], np.int64))
+                grams = _unpack_grams(row, offsets[-1])
+                # The two shortest suffixes are weighed where the single token is posted.
+                suffixes = _suffix_hashes(grams)[0 if len(grams) == 1 else 2 :]
                 found = sum(weights[table.index.get_indexer(suffix)] for suffix in suffixes)
-                starts = offsets_of(unpack(row["counts"], np.int64))[:-1]
-                sums = pack(np.add.reduceat(found, starts))
+                sums = pack(np.add.reduceat(found, offsets[:-1]))
             yield row["lang"], row["origin"], row["keys"], row["counts"], sums
 
 

@@ -1,111 +1,72 @@
-"""The tokens of the quality model: frequent words as themselves, and all others by their shape.
+"""The tokens of the quality model: every word as its 64-bit hash, so no vocabulary is needed.
 
-A word's trailing punctuation is a token of its own. So is the number of times that it has just
-been said; without that, a page of one common word would look more fluent than prose.
+Case is ignored, except that a word in capitals is another word. A word's trailing punctuation is a
+token of its own. So is the number of times that it has just been said; without that, a page of one
+common word would look more fluent than prose.
 """
 
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import flat_bytes, offsets_of, text_batches
+from orderlake.llm.arrays import flat_bytes, offsets_of
 from orderlake.llm.kneser_ney import START
-from orderlake.llm.words import split_words
+from orderlake.llm.words import hash_words, split_words
 
 _END = START + 1
 _LONGEST_REPEAT = 6
 _LONGEST_MARK = 3
-_LONGEST_SHAPE = 16
-_SHAPE_KINDS = 5
 
 _FIRST_REPEAT = _END + 1
 _FIRST_MARK = _FIRST_REPEAT + _LONGEST_REPEAT
-_FIRST_SHAPE = _FIRST_MARK + len(string.punctuation) * _LONGEST_MARK
-_FIRST_WORD = _FIRST_SHAPE + _SHAPE_KINDS * _LONGEST_SHAPE
 
 _MARK_NUMBER = np.array([string.punctuation.find(chr(byte)) for byte in range(256)])
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    words: pa.Array
-
-    @classmethod
-    def most_frequent(cls, texts: DataFrame, size: int) -> "Vocabulary":
-        """Count the words of all texts, and take as many as make ``size`` token ids."""
-        if not _FIRST_WORD <= size <= 2**16:
-            raise ValueError(f"a vocabulary has from {_FIRST_WORD} to {2**16} ids")
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches):
-                words, _ = split_words(batch["text"])
-                stems = pc.utf8_lower(_stems(words.dictionary)).dictionary_encode()
-                counts = np.bincount(stems.indices.take(words.indices).to_numpy())
-                yield pa.record_batch({"word": stems.dictionary.cast(pa.string()), "n": counts})
-
-        counts = texts.select("text").mapInArrow(count, "word string, n long")
-        totals = counts.where(F.length("word").between(1, 64)).groupBy("word").sum("n")
-        top = totals.orderBy(F.desc("sum(n)"), "word").limit(size - _FIRST_WORD)
-        return cls(top.toArrow()["word"].combine_chunks())
-
-    @property
-    def token_count(self) -> int:
-        """The number of tokens that a model can predict, which are the ids after ``START``."""
-        return _FIRST_WORD + len(self.words) - START - 1
-
-    @property
-    def bits(self) -> int:
-        return (START + self.token_count).bit_length()
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of all texts, and their offsets."""
-        words, offsets = split_words(texts)
-        numbers = words.indices.to_numpy()
-        slots = self._slots(words.dictionary).take(numbers, axis=0)
-        repeats = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
-        repeats = repeats[~np.isin(repeats, offsets)]
-        run = repeats - np.arange(len(repeats))
-        earlier = np.arange(len(repeats)) - run.searchsorted(run)
-        slots[repeats, 0] = _FIRST_REPEAT + np.minimum(earlier, _LONGEST_REPEAT - 1)
-        filled = np.flatnonzero(slots.ravel() > 0)
-        return slots.ravel()[filled], filled.searchsorted(offsets * slots.shape[1])
-
-    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram at each position of each text, from its padding to its end, and offsets."""
-        tokens, offsets = self.tokens(texts)
-        edges = np.stack([offsets[:-1], offsets[1:]], axis=1).ravel()
-        tokens = np.insert(tokens, edges, np.tile([START, _END], len(texts)))
-        offsets = offsets_of(np.diff(offsets) + 2)
-        grams = tokens.astype(np.int64)
-        for distance in range(1, order):
-            tokens = np.roll(tokens, 1)
-            tokens[offsets[:-1]] = START
-            grams |= tokens.astype(np.int64) << distance * self.bits
-        return grams, offsets
-
-    def _slots(self, words: pa.Array) -> np.ndarray:
-        """Three ids per word, 0 where there is none: a repeat, its stem and its punctuation."""
-        stems = _stems(words)
-        length = pc.utf8_length(stems).to_numpy()
-        tests = pc.utf8_is_upper, pc.utf8_is_alpha, pc.utf8_is_numeric, pc.utf8_is_alnum
-        upper, *others = (test(stems).to_numpy(zero_copy_only=False) for test in tests)
-        shouted = upper & (length > 1)
-        kind = np.select([shouted, *others], range(_SHAPE_KINDS - 1), _SHAPE_KINDS - 1)
-        shape = _FIRST_SHAPE + kind * _LONGEST_SHAPE + np.minimum(length, _LONGEST_SHAPE) - 1
-        rank = pc.index_in(pc.utf8_lower(stems), self.words).fill_null(-1).to_numpy()
-        stem = np.where((rank < 0) | shouted, shape, _FIRST_WORD + rank) * (length > 0)
-
-        data, ends = flat_bytes(words)
-        marks = np.minimum(np.diff(ends) - pc.binary_length(stems).to_numpy(), _LONGEST_MARK)
-        mark = _FIRST_MARK + _MARK_NUMBER[data[ends[1:] - 1]] * _LONGEST_MARK + marks - 1
-        return np.stack([0 * stem, stem, mark * (marks > 0)], axis=1).astype(np.uint16)
-
-
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.ascii_rtrim(words, string.punctuation)
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, and their offsets."""
+    words, offsets = split_words(texts)
+    numbers = words.indices.to_numpy()
+    slots = _slots(words.dictionary).take(numbers, axis=0)
+    repeats = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
+    repeats = repeats[~np.isin(repeats, offsets)]
+    run = repeats - np.arange(len(repeats))
+    earlier = np.arange(len(repeats)) - run.searchsorted(run)
+    slots[repeats, 0] = _FIRST_REPEAT + np.minimum(earlier, _LONGEST_REPEAT - 1)
+    filled = np.flatnonzero(slots.ravel() != 0)
+    return slots.ravel()[filled], filled.searchsorted(offsets * slots.shape[1])
+
+
+def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens, the n-grams from each text's padding to its end, and their offsets.
+
+    An n-gram is a column of indices into those tokens, its last token on top. Frequent tokens have
+    small indices, which compress best.
+    """
+    tokens, offsets = tokens_of(texts)
+    edges = np.stack([offsets[:-1], offsets[1:]], axis=1).ravel()
+    padded = pc.dictionary_encode(np.insert(tokens, edges, np.tile([START, _END], len(texts))))
+    offsets = offsets_of(np.diff(offsets) + 2)
+    by_count = np.argsort(-np.bincount(padded.indices.to_numpy()))
+    grams = np.empty((order, len(padded)), np.int32)
+    grams[0] = np.argsort(by_count)[padded.indices.to_numpy()]
+    for back in range(1, order):
+        grams[back, 1:] = grams[back - 1, :-1]
+        grams[back, offsets[:-1]] = grams[0, 0]
+    return padded.dictionary.to_numpy()[by_count], grams, offsets
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    """Three tokens per word, 0 where there is none: a repeat, its stem and its punctuation."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    length = pc.utf8_length(stems).to_numpy()
+    shouted = pc.and_(pc.utf8_is_upper(stems), pa.array(length > 1))
+    spelled = pc.if_else(shouted, stems, pc.utf8_lower(stems))
+    stem = hash_words(spelled.dictionary_encode()).view(np.int64) * (length > 0)
+
+    data, ends = flat_bytes(words)
+    marks = np.minimum(np.diff(ends) - pc.binary_length(stems).to_numpy(), _LONGEST_MARK)
+    mark = _FIRST_MARK + _MARK_NUMBER[data[ends[1:] - 1]] * _LONGEST_MARK + marks - 1
+    return np.stack([0 * stem, stem, mark * (marks > 0)], axis=1)

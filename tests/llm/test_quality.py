@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import quality, queries
 from orderlake.llm.kneser_ney import START
+from orderlake.llm.word_classes import tokens_of
 from tests.llm.corpora import ODD_TEXTS, words
 
 END = START + 1
+UNKNOWN = -1
 
 
 class PlainModel:
@@ -57,12 +60,13 @@ def test_sharded_losses_equal_the_textbook_model(spark, monkeypatch, order):
     unseen = [*(text or "" for text in ODD_TEXTS), *(sentence(n, 50) for n in range(500, 520))]
     rows = training + [(n, text, n % 3) for n, text in enumerate(unseen, 1000)]
     texts = spark.createDataFrame(rows, "key long, text string, lang long")
-    model = quality.train_language_model(quality.count_grams(texts.where("key < 999"), order, 400))
+    model = quality.train_language_model(quality.count_grams(texts.where("key < 999"), order))
     scores = {row.key: row for row in quality.score_texts(texts, model).collect()}
 
-    size = model.vocabulary.token_count
-    tokens = {key: model.vocabulary.tokens(pa.array([text]))[0].tolist() for key, text, _ in rows}
-    plain = [PlainModel([tokens[n] for n in range(lang, 120, 2)], order, size) for lang in (0, 1)]
+    tokens = {key: tokens_of(pa.array([text]))[0].tolist() for key, text, _ in rows}
+    taught = [[tokens[n] for n in range(lang, 120, 2)] for lang in (0, 1)]
+    predicted = [{END, UNKNOWN}.union(*each) for each in taught]
+    plain = [PlainModel(taught[lang], order, len(predicted[lang])) for lang in (0, 1)]
     for key, _, lang in rows:
         assert scores[key].n_tokens == len(tokens[key])
         if lang == 2:
@@ -71,7 +75,25 @@ def test_sharded_losses_equal_the_textbook_model(spark, monkeypatch, order):
         loss = -sum(math.log(plain[lang].probability(g)) for g in plain[lang].grams(tokens[key]))
         assert scores[key].loss == pytest.approx(loss, abs=0.005)
     context = plain[0].grams(tokens[10])[3][:-1]
-    assert sum(plain[0].probability((*context, END + n)) for n in range(size)) == pytest.approx(1)
+    assert sum(plain[0].probability((*context, n)) for n in predicted[0]) == pytest.approx(1)
+
+
+def test_random_letters_are_rejected_in_a_small_language(spark):
+    # Both languages and the junk are made up, from words of the same lengths.
+    rng = random.Random(0)
+
+    def random_words(count: int) -> list[str]:
+        lengths = rng.choices(range(5, 11), k=count)
+        return ["".join(rng.choices(string.ascii_lowercase, k=length)) for length in lengths]
+
+    large, small = random_words(5000), random_words(1500)
+    weights = [1 / rank for rank in range(1, len(small) + 1)]
+    rows = [(n, " ".join(rng.choices(large, k=1000)), "large") for n in range(200)]
+    rows += [(n, " ".join(rng.choices(small, weights, k=100)), "small") for n in range(200, 310)]
+    rows += [(n, " ".join(random_words(300)), "small") for n in range(310, 320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality.judge_quality(docs, docs.where("doc_id < 300")).where("doc_id >= 300")
+    assert {row.doc_id for row in judged.collect() if row.kept} == set(range(300, 310))
 
 
 def test_accuracy_on_labels_that_the_model_never_saw(spark, sample_dir):
