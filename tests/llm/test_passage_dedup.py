@@ -58,6 +58,14 @@ def test_edited_passages_and_a_very_frequent_one_are_aligned(spark):
     assert len(frequent) < 6 * 700
 
 
+def test_a_repeat_made_of_two_frequent_lines_is_found(spark):
+    lines = prose(1, 30), prose(2, 30)
+    texts = {n: f"{prose(100 + n, 40)} {lines[n % 2]} {prose(200 + n, 40)}" for n in range(30)}
+    texts |= {n: f"{prose(100 + n, 40)} {' '.join(lines)} {prose(200 + n, 40)}" for n in (10, 20)}
+    found = find_repeated_passages(documents(spark, texts.items())).collect()
+    assert list(map(tuple, found)) == [(20, 10, 40, 100, 40, 100, 60)]
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = prose(1, 70)
     docs = documents(spark, [(None, text), (5, text), (5, text)])
