@@ -5,17 +5,19 @@ A *match* ``(x, y)`` says that one document at word ``x`` and another at word ``
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 Match = tuple[int, int]
 
-# Ways to step over an edit, as the words skipped on each side, the smallest first.
-_SKIPS = sorted(((x, y) for x in range(5) for y in range(5) if x or y), key=lambda s: (max(s), s))
-_RESYNC_WORDS = 3
+# Edits are stepped over if the equal words among the next few, worth 1 each, pay for them.
+_LOOKAHEAD = 20
+_CHANGE_COST = 0.5
+_SHIFT_COST = 1
+# An extension may lack this many equal words for a while, as later ones can make up for them.
+_CREDIT = 8
 _SHORT_GAP = 12
 _LONGEST_GAP = 2000
 
@@ -71,79 +73,186 @@ def find_chains(matches: Sequence[Match], gap_cost: float) -> list[list[Match]]:
     return chains
 
 
-def needed_chains(
-    matches: Iterable[tuple[int, int, int]], gap_cost: float, min_span: int, max_step: int
-) -> Iterator[tuple[int, list[Match]]]:
-    """Chain one document's ``(source, x, y)`` matches, source by source.
-
-    A chain is left out if it could only find a passage again: if better chains have all its seeds,
-    in runs that span ``min_span`` words with at most ``max_step`` from seed to seed.
-    """
-    by_source = defaultdict(list)
-    for source, x, y in matches:
-        by_source[source].append((x, y))
-    chains = [(s, chain) for s, own in by_source.items() for chain in find_chains(own, gap_cost)]
-    explained = set()
-    for source, chain in sorted(chains, key=lambda entry: (-len(entry[1]), entry)):
-        seeds = [x for x, _ in chain]
-        if explained.issuperset(seeds):
-            continue
-        yield source, chain
-        steps = enumerate(pairwise(chain), 1)
-        breaks = (n for n, ((x, y), (u, v)) in steps if max(u - x, v - y) > max_step)
-        for start, end in pairwise([0, *breaks, len(chain)]):
-            if seeds[end - 1] - seeds[start] >= min_span:
-                explained.update(seeds[start:end])
-
-
 def align_chain(
-    words: np.ndarray, source: np.ndarray, chain: Sequence[Match], min_identity: float
+    words: np.ndarray,
+    source: np.ndarray,
+    chain: Sequence[Match],
+    min_identity: float,
+    min_words: int,
 ) -> list[Alignment]:
     """The stretches around a chain in which at least ``min_identity`` of the words agree.
 
     Each match is extended both ways over equal words and small edits. Neighbouring stretches are
     joined if the gap between them is short, or if half of its words can be aligned.
     """
+    longest = math.ceil(len(source) / min_identity) if min_identity else len(words)
+    nearby = words[max(chain[0][0] - longest, 0) : chain[-1][0] + longest]
+    if not _shares_enough(nearby, source, min_identity, min_words):
+        return []
     stretches = []
     for x, y in chain:
         last = stretches[-1] if stretches else None
         if last and x < last.end:
             continue
-        ahead = _extend(words[x:], source[y:], min_identity, 0)
-        if not ahead.equal_words:
+        if words[x] != source[y]:
             continue
-        spare = ahead.equal_words - min_identity * max(ahead.end, ahead.source_end)
-        back = _extend(words[:x][::-1], source[:y][::-1], min_identity, spare)
-        found = Alignment(
-            x - back.end,
-            x + ahead.end,
-            y - back.source_end,
-            y + ahead.source_end,
-            back.equal_words + ahead.equal_words,
-        )
+        found = _align_around(words, source, x, y, min_identity)
         joined = last and _bridge(words, source, last, found)
         if joined and joined.identity >= min_identity:
             stretches[-1] = joined
         else:
             stretches.append(found)
-    return stretches
-
-
-def _extend(words: np.ndarray, source: np.ndarray, min_identity: float, spare: float) -> Alignment:
-    """Align two sequences from their starts. ``spare`` equal words found elsewhere count too."""
-    x = y = equal = _equal_run(words, source)
-    while True:
-        reach = _SKIPS[-1][0] + _RESYNC_WORDS
-        ours, theirs = words[x : x + reach].tolist(), source[y : y + reach].tolist()
-        for dx, dy in _SKIPS:
-            probe = ours[dx : dx + _RESYNC_WORDS]
-            if len(probe) == _RESYNC_WORDS and probe == theirs[dy : dy + _RESYNC_WORDS]:
-                run = _equal_run(words[x + dx :], source[y + dy :])
-                if spare + equal + run >= min_identity * (max(x + dx, y + dy) + run):
-                    x, y, equal = x + dx + run, y + dy + run, equal + run
-                    break
+    completed = (_completed(words, source, found, min_identity, min_words) for found in stretches)
+    return [_with_frayed_ends(words, source, found, min_identity) for found in completed]
+
+
+def _shares_enough(
+    words: np.ndarray, source: np.ndarray, min_identity: float, min_words: int
+) -> bool:
+    """Whether a long enough stretch could agree if order did not matter, as every passage does."""
+    known = np.zeros(2**16, bool)
+    known[source.astype(np.uint16)] = True
+    spare = np.arange(len(words) + 1) * -float(min_identity)
+    spare[1:] += known[words.astype(np.uint16)].cumsum()
+    return bool((spare[min_words:] - np.minimum.accumulate(spare[:-min_words]) > -1e-6).any())
+
+
+def _with_frayed_ends(
+    words: np.ndarray, source: np.ndarray, found: Alignment, min_identity: float
+) -> Alignment:
+    """Take in equal words behind a run of changed ones, as long as its rate of edits explains."""
+    start, end, source_start, source_end, equal = found
+    reach = math.ceil(_LOOKAHEAD * (1 - found.identity) / found.identity)
+    if not reach:
+        return found
+    back = _equal_pairs(words[:start][::-1][:reach], source[:source_start][::-1][:reach])
+    ahead = _equal_pairs(words[end:][:reach], source[source_end:][:reach])
+    x, _, before = max(pair for pair in back if pair[0] == pair[1])
+    u, _, after = max(pair for pair in ahead if pair[0] == pair[1])
+    longer = Alignment(start - x, end + u, source_start - x, source_end + u, before + equal + after)
+    return longer if longer.identity >= min_identity else found
+
+
+def _completed(
+    words: np.ndarray, source: np.ndarray, found: Alignment, min_identity: float, min_words: int
+) -> Alignment:
+    """Lengthen a stretch to ``min_words`` if edits that cluster at its ends have kept it short.
+
+    Words out there can be equal by chance, so the fewer edits it has, the less far it may grow.
+    """
+    start, end, source_start, source_end, equal = found
+    reach = min(2 * (max(end - start, source_end - source_start) - equal), _LOOKAHEAD)
+    if not min_words / 2 <= end - start < min_words:
+        return found
+    back = _equal_pairs(words[:start][::-1][:reach], source[:source_start][::-1][:reach])
+    ahead = _equal_pairs(words[end:][:reach], source[source_end:][:reach])
+    longer = (
+        Alignment(start - x, end + u, source_start - y, source_end + v, before + equal + after)
+        for x, y, before in back
+        for u, v, after in ahead
+        if x + end - start + u >= min_words
+    )
+    best = max(longer, key=lambda each: each.identity, default=found)
+    return best if best.identity >= min_identity else found
+
+
+def _equal_pairs(words: np.ndarray, source: np.ndarray) -> list[tuple[int, int, int]]:
+    """The origin and the place after each equal pair, with the most equal words up to there."""
+    pairs = [(0, 0, 0)]
+    for x, y in np.argwhere(words[:, None] == source).tolist():
+        pairs.append((x + 1, y + 1, 1 + max(equal for u, v, equal in pairs if u <= x and v <= y)))
+    return pairs
+
+
+def _align_around(
+    words: np.ndarray, source: np.ndarray, x: int, y: int, min_identity: float
+) -> Alignment:
+    """The longest stretch through a match that has ``min_identity`` as a whole."""
+    ahead = _extend(words[x:], source[y:], min_identity, _CREDIT)
+    credit = _CREDIT + max(spare for *_, spare in ahead)
+    back = _extend(words[:x][::-1], source[:y][::-1], min_identity, credit)
+    best = None
+    for left, source_left, equal_left, spare in reversed(back):
+        for right, source_right, equal_right, more in reversed(ahead):
+            if best and left + right <= best.end - best.start:
+                break
+            if spare + more >= 0:
+                in_source = y - source_left, y + source_right
+                best = Alignment(x - left, x + right, *in_source, equal_left + equal_right)
+    return best
+
+
+def _extend(
+    words: np.ndarray, source: np.ndarray, min_identity: float, credit: float
+) -> list[tuple[int, int, int, float]]:
+    """Align two sequences from their starts.
+
+    Gives the ends of each run of equal words, their number so far, and how many are to spare.
+    """
+    stops, x, y, equal, path = [], 0, 0, 0, [(0, 0)]
+    while path:
+        for u, v in path:
+            if u >= x and v >= y:
+                run = _equal_run(words[u:], source[v:])
+                x, y, equal = u + run, v + run, equal + run
+                stops.append((x, y, equal, equal - min_identity * max(x, y)))
+        if stops[-1][-1] < -credit:
+            break
+        ours, theirs = words[x : x + _LOOKAHEAD].tolist(), source[y : y + _LOOKAHEAD].tolist()
+        path = [(x + dx, y + dy) for dx, dy in _over_edits(ours, theirs)]
+    return stops
+
+
+def _over_edits(words: list[int], source: list[int]) -> list[Match]:
+    """The equal words on the best way on, up to where they have paid for the edits before them."""
+    for x, y in (1, 1), (0, 1), (1, 0):
+        if len(probe := words[x : x + 3]) == 3 and probe == source[y : y + 3]:
+            return [(x, y)]
+    places = defaultdict(list)
+    for y, word in enumerate(source):
+        places[word].append(y)
+    pairs = [(x, y) for x, word in enumerate(words) if word in places for y in places[word]]
+    way = _way_by_pairs(pairs) if len(pairs) <= _LOOKAHEAD else _way_by_table(words, source)
+    paid = next((count for count, (score, _) in enumerate(way, 1) if score >= 0), 0)
+    return [pair for _, pair in way[:paid]]
+
+
+def _way_by_pairs(pairs: list[Match]) -> list[tuple[float, Match]]:
+    """The equal pairs on the way with the highest score, each with the score up to there."""
+    ways = [(0, -1, -1, [])]
+    for x, y in pairs:
+        score, way = max(
+            (score + 1 - _edit_cost(x - u - 1, y - v - 1), way)
+            for score, u, v, way in ways
+            if u < x and v < y
+        )
+        ways.append((score, x, y, [*way, (score, (x, y))]))
+    return max(ways)[-1]
+
+
+def _way_by_table(words: list[int], source: list[int]) -> list[tuple[float, Match]]:
+    """An equally good way, found faster where repeated words make many pairs equal."""
+    gains = np.where(np.equal.outer(words, source), 1, -_CHANGE_COST) + 2 * _SHIFT_COST
+    # Every word is charged as a shift at the end, so that a row is a running maximum.
+    table = np.zeros((len(words) + 1, len(source) + 1))
+    for above, row, gain in zip(table, table[1:], gains):
+        np.maximum.accumulate(np.maximum(above[:-1] + gain, above[1:]), out=row[1:])
+    scores = table - _SHIFT_COST * np.add.outer(*map(np.arange, table.shape))
+    way, (x, y) = [], divmod(scores.size - 1 - int(scores.ravel()[::-1].argmax()), len(source) + 1)
+    while x and y:
+        if table[x, y] == table[x - 1, y]:
+            x -= 1
+        elif table[x, y] == table[x, y - 1]:
+            y -= 1
         else:
-            return Alignment(0, x, 0, y, equal)
+            x, y = x - 1, y - 1
+            if words[x] == source[y]:
+                way.append((scores[x + 1, y + 1], (x, y)))
+    return way[::-1]
+
+
+def _edit_cost(ours: int, theirs: int) -> float:
+    return _CHANGE_COST * min(ours, theirs) + _SHIFT_COST * abs(ours - theirs)
 
 
 def _equal_run(words: np.ndarray, source: np.ndarray) -> int:

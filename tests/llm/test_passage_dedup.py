@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -66,6 +67,24 @@ def test_a_repeat_made_of_two_frequent_lines_is_found(spark):
     assert list(map(tuple, found)) == [(20, 10, 40, 100, 40, 100, 60)]
 
 
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    rng, rows, planted = random.Random(0), [], {}
+    for n in range(300):
+        size, period = 50 + n % 11, (4, 5, 6, 7, 10)[n % 5]
+        parts, inner = prose(n, size).split(), range(1, size - 1)
+        changes = inner[period - 2 :: period] if n % 2 else rng.sample(inner, size // period)
+        copy = " ".join(f"new{n}x{at}" if at in changes else word for at, word in enumerate(parts))
+        rows.append((n, f"{prose(1000 + n, 30)} {' '.join(parts)} {prose(2000 + n, 30)}"))
+        rows.append((500 + n, f"{prose(3000 + n, 20)} {copy} {prose(4000 + n, 20)}"))
+        planted[500 + n] = n, size
+    found = find_repeated_passages(documents(spark, rows)).collect()
+
+    assert all(row.source_id == planted[row.doc_id][0] for row in found)
+    assert all(row.equal_words >= 0.75 * (row.end - row.start) for row in found)
+    whole = {r.doc_id for r in found if r.start <= 20 and r.end >= 20 + planted[r.doc_id][1]}
+    assert whole == set(planted)
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = prose(1, 70)
     docs = documents(spark, [(None, text), (5, text), (5, text)])
