@@ -6,10 +6,14 @@ then gets the *slot* of the wrapper node that it matches. A run of like siblings
 paragraphs of an article, counts as one node, so pages of any length have the same shape.
 """
 
+import math
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 from orderlake.llm.dom import Node
 
 PROSE_TAGS = frozenset("p h2 h3 h4 h5 h6 pre blockquote".split())
@@ -18,8 +22,8 @@ PROSE_TAGS = frozenset("p h2 h3 h4 h5 h6 pre blockquote".split())
 _LAYOUT_TAGS = frozenset({"div", "td"})
 _LAYOUT_COLUMNS = 8
 
-# Longer lists of children are matched in one greedy pass instead of by the full table.
-_MAX_TABLE_CELLS = 10_000
+# Up to this size, plain lists fill a table faster than arrays do. Its values are the same.
+_SMALL_TABLE_CELLS = 10_000
 
 Pairs = list[tuple[int, int]]
 
@@ -46,7 +50,7 @@ class _Shapes:
         self._shapes: list[_Shape] = []
         self._numbers: dict[_Shape, int] = {}
         self._nodes: dict[Node, tuple[int, list[list[Node]]]] = {}
-        self._matches: dict[tuple[int, int], tuple[int, Pairs]] = {}
+        self._matches: dict[tuple[tuple[int, ...], ...], tuple[int, Pairs]] = {}
 
     def of(self, node: Node) -> int:
         children, runs = [], []
@@ -69,14 +73,13 @@ class _Shapes:
         first, second = self._shapes[one], self._shapes[other]
         if first.tag != second.tag:
             return 0, []
-        if (one, other) not in self._matches:
-            small = len(first.children) * len(second.children) <= _MAX_TABLE_CELLS
-            pair_up = self._best_pairs if small else self._greedy_pairs
-            pairs = pair_up(first.children, second.children)
+        children = first.children, second.children
+        if (known := self._matches.get(children)) is None:
+            pairs = self._best_pairs(*children)
             below = sum(self.match(first.children[i], second.children[j])[0] for i, j in pairs)
-            own = 1 + (first.names == second.names) * (4 if first.names else 1)
-            self._matches[one, other] = own + below, pairs
-        return self._matches[one, other]
+            known = self._matches[children] = below, pairs
+        own = 1 + (first.names == second.names) * (4 if first.names else 1)
+        return own + known[0], known[1]
 
     def merge(self, one: int, other: int) -> int:
         if one == other:
@@ -107,28 +110,50 @@ class _Shapes:
         return number
 
     def _best_pairs(self, ours: tuple[int, ...], theirs: tuple[int, ...]) -> Pairs:
+        small = len(ours) * len(theirs) <= _SMALL_TABLE_CELLS
+        table = self._small_table(ours, theirs) if small else self._large_table(ours, theirs)
+        pairs, j = [], 0
+        for i, (row, below) in enumerate(pairwise(table)):
+            while row[j]:
+                weight = self.match(ours[i], theirs[j])[0]
+                if weight and row[j] == below[j + 1] + weight:
+                    pairs.append((i, j))
+                    j += 1
+                    break
+                if row[j] == below[j]:
+                    break
+                j += 1
+        return pairs
+
+    def _small_table(self, ours: Sequence[int], theirs: Sequence[int]) -> list[list[int]]:
+        """At ``[i][j]``, the weight of the best matching of ``ours[i:]`` and ``theirs[j:]``."""
         best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
         for i in reversed(range(len(ours))):
             for j in reversed(range(len(theirs))):
                 paired = best[i + 1][j + 1] + self.match(ours[i], theirs[j])[0]
                 best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-        pairs, i, j = [], 0, 0
-        while best[i][j]:
-            weight = self.match(ours[i], theirs[j])[0]
-            if weight and best[i][j] == best[i + 1][j + 1] + weight:
-                pairs.append((i, j))
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
-        return pairs
-
-    def _greedy_pairs(self, ours: tuple[int, ...], theirs: tuple[int, ...]) -> Pairs:
-        pairs, candidates = [], enumerate(theirs)
-        for i, own in enumerate(ours):
-            tag = self._shapes[own].tag
-            j = next((j for j, other in candidates if self._shapes[other].tag == tag), None)
-            if j is not None:
-                pairs.append((i, j))
-        return pairs
+        return best
+
+    def _large_table(self, ours: Sequence[int], theirs: Sequence[int]) -> Iterator[np.ndarray]:
+        """The same rows, of which only one per block is kept; a block is filled again when due."""
+        kinds, columns = np.unique(theirs, return_inverse=True)
+        size = math.isqrt(len(ours)) + 1
+        blocks = [ours[start : start + size] for start in range(0, len(ours), size)]
+
+        def fill(block: Sequence[int], below: np.ndarray) -> list[np.ndarray]:
+            weights = {
+                own: np.array([self.match(own, other)[0] for other in kinds.tolist()])
+                for own in set(block)
+            }
+            rows = []
+            for own in reversed(block):
+                best = np.append(np.maximum(below[1:] + weights[own][columns], below[:-1]), 0)
+                rows.append(below := np.maximum.accumulate(best[::-1])[::-1])
+            return rows[::-1]
+
+        edges = [last := np.zeros(len(theirs) + 1, np.int64)]
+        for block in reversed(blocks[1:]):
+            edges.append(fill(block, edges[-1])[0])
+        for block in blocks:
+            yield from fill(block, edges.pop())
+        yield last

@@ -1,11 +1,13 @@
 import html
+import random
 import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.llm import queries
+from orderlake.llm import queries, tree_matching
+from orderlake.llm.dom import parse_page
 from orderlake.llm.html_extraction import extract_main_text, extract_site
 from tests.llm.corpora import prose
 
@@ -77,6 +79,28 @@ def test_very_wide_pages_lose_nothing():
     assert extract_site(pages) == ["\n".join(map("\n".join, each)) for each in blocks]
 
 
+def slots_of(pages: list[str]) -> list[dict]:
+    trees = [parse_page(page) for page in pages]
+    tree_matching.assign_slots(trees)
+    return [{node.text: node.slot for node in tree.walk() if not node.tag} for tree in trees]
+
+
+@pytest.mark.parametrize("extra", ["<section>extra</section>", "<p class=note>extra</p>"])
+def test_a_block_without_counterpart_leaves_the_rest_of_a_wide_page_matched(extra):
+    body = "".join(f"<p>p{n}</p><ul><li>i{n}</ul>" for n in range(80))
+    plain, longer = slots_of([body, extra + body])
+    assert len(plain) == 160 and plain.items() < longer.items()
+
+
+def test_large_and_small_tables_give_the_same_slots(monkeypatch):
+    rng = random.Random(0)
+    kinds = "<p>{}</p>", "<ul><li>{}</ul>", "<div>{}</div>", "<div class=note><p>{}</p></div>"
+    pages = ["".join(rng.choice(kinds).format(n) for n in range(200)) for _ in range(4)]
+    slots = slots_of(pages)
+    monkeypatch.setattr(tree_matching, "_SMALL_TABLE_CELLS", 10**9)
+    assert slots_of(pages) == slots
+
+
 _TAGS = "p div article main nav li td tr a b h1 script svg br form".split()
 _SOUP = [f"<{slash}{tag}>" for tag in _TAGS for slash in ("", "/")]
 _SOUP += "x y < <! <![ <? &# &#x110000;".split()
