@@ -36,6 +36,26 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(parts)
 
 
+def crowded_copies(count: int) -> tuple[dict[int, str], dict[int, tuple[int, int]]]:
+    """Texts, and the source and length of the edited copy that some hold from their 20th word on.
+
+    Before and after each source come texts with all of its seeds, in parts too short to be cut.
+    """
+    rng, texts, planted = random.Random(0), {}, {}
+    for n in range(count):
+        size, period = 50 + n % 11, (4, 5, 7, 10, 30)[n % 5]
+        parts, inner = words(n, size), range(1, size - 1)
+        changes = inner[period - 2 :: period] if n % 2 else rng.sample(inner, size // period)
+        copy = [f"new{n}x{at}" if at in changes else word for at, word in enumerate(parts)]
+        if period == 30:
+            copy = [*parts[:20], f"more{n}", *parts[20:35], *parts[36:]]
+        pieces = [parts[at : at + 22] for at in range(0, size, 20)]
+        for doc_id, held in enumerate([*pieces, parts, *pieces, copy], 1000 + 10 * n):
+            texts[doc_id] = f"{prose(doc_id, 20)} {' '.join(held)} {prose(10_000 + doc_id, 20)}"
+        planted[doc_id] = doc_id - len(pieces) - 1, size
+    return texts, planted
+
+
 def documents(spark: SparkSession, rows, **constants) -> DataFrame:
     """A table of ``(doc_id, text)`` rows, with a further column for each constant."""
     docs = spark.createDataFrame(list(rows), "doc_id long, text string")

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from orderlake.llm import queries
 from orderlake.llm.chaining import find_chains
 from orderlake.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, crowded_copies, documents, edited, prose
 
 
 def test_later_occurrences_go_and_everything_else_stays(spark):
@@ -85,6 +85,24 @@ def test_short_passages_are_found_down_to_the_least_identity(spark):
     assert whole == set(planted)
 
 
+def test_an_edited_copy_is_found_although_other_texts_hold_all_of_its_seeds(spark):
+    texts, planted = crowded_copies(110)
+    found = find_repeated_passages(documents(spark, texts.items())).collect()
+
+    assert {(r.doc_id, r.source_id) for r in found} == {(n, planted[n][0]) for n in planted}
+    whole = {r.doc_id for r in found if r.start <= 20 and r.end >= 20 + planted[r.doc_id][1]}
+    assert whole == set(planted)
+
+
+def test_a_copy_goes_whole_although_nearer_texts_hold_only_a_part_of_it(spark):
+    head, tail = prose(1, 60), prose(2, 25)
+    held = {n: (head, tail)[n % 2] for n in range(600)}
+    held |= {300: f"{head} old {tail}", 600: f"{head} new {tail}"}
+    rows = [(n, f"start{n} {text} end{n}") for n, text in held.items()]
+    cut = remove_repeated_passages(documents(spark, rows)).where("doc_id = 600").first()
+    assert (cut.text, cut.removed) == ("start600 end600", [(1, 87)])
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     text = prose(1, 70)
     docs = documents(spark, [(None, text), (5, text), (5, text)])
