@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlake.llm.queries import read_table
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import crowded_copies, documents, prose
 
 
 def stage_results(spark, docs, data_dir: str, folder) -> dict[str, list]:
@@ -57,6 +57,13 @@ def test_run_on_an_empty_corpus(spark, sample_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_edited_copies_are_cut_however_many_texts_hold_their_seeds(spark):
+    texts, planted = crowded_copies(20)
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts.items()), "")
+    flanks = {n: " ".join(texts[n].split()[:20] + texts[n].split()[-20:]) for n in planted}
+    assert dict(cut.collect()) == texts | flanks
+
+
 def test_texts_are_cut_once_although_the_stage_filters_on_them(spark, capsys):
     docs = documents(spark, [(1, prose(1, 60)), (2, prose(1, 60)), (3, None)])
     cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
