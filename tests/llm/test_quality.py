@@ -2,8 +2,10 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +98,22 @@ def test_random_letters_are_rejected_in_a_small_language(spark):
     assert {row.doc_id for row in judged.collect() if row.kept} == set(range(300, 310))
 
 
+def test_the_counts_have_freed_their_room_when_scoring_starts(spark, monkeypatch):
+    scratch, columns = Path(spark.conf.get("spark.checkpoint.dir")), set()
+    others, score_texts = set(scratch.rglob("*.parquet")), quality.score_texts
+
+    def look_and_score(*arguments):
+        for file in set(scratch.rglob("*.parquet")) - others:
+            columns.update(pq.read_schema(file).names)
+        return score_texts(*arguments)
+
+    monkeypatch.setattr(quality, "score_texts", look_and_score)
+    rows = [(n, sentence(n, 40), "xx") for n in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert quality.judge_quality(docs, docs).count() == 30
+    assert columns == {"key", "lang", "shard", "grams", "weights"}
+
+
 def test_accuracy_on_labels_that_the_model_never_saw(spark, sample_dir):
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     hidden = F.xxhash64("doc_id") % 3 == 0
