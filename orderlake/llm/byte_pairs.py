@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from orderlake.llm.arrays import binary_rows, bounded_slices, flat_bytes, python_values
+from orderlake.llm.arrays import binary_rows, bounded_slices, flat_bytes, python_values, tidily
 from orderlake.llm.frames import broadcast_with_code, spread, text_or_empty
 from orderlake.llm.token_cache import TOKEN, TokenCache
 from orderlake.llm.words import WHITE_SPACE
@@ -64,7 +64,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in tidily(batches):
             for part in bounded_slices(texts):
                 yield shared.value.encode(*_segments(texts[part], at_words))
 
@@ -79,7 +79,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
+        for rows in tidily(batches):
             for part in bounded_slices(rows):
                 texts = (np.frombuffer(ids, TOKEN) for ids in python_values(rows[part]))
                 yield pa.array([_decode(ids, vocabulary.value) for ids in texts], pa.binary())

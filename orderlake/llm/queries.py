@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.byte_pairs import decode_ids, encode_texts
 from orderlake.llm.embedding_dedup import find_similar_embeddings
 from orderlake.llm.exact_dedup import find_exact_copies
-from orderlake.llm.frames import text_or_empty
+from orderlake.llm.frames import stored, text_or_empty
 from orderlake.llm.html_extraction import extract_main_text
 from orderlake.llm.jaccard_join import find_near_duplicates
 from orderlake.llm.packing import decompose, number_sequences
@@ -53,12 +53,14 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     ranks = tokenizer_file(BYTE_PAIR_RANKS)
-    return decode_ids(encode_texts(_texts(spark, data_dir), ranks), ranks).select(
+    digests = decode_ids(encode_texts(_texts(spark, data_dir), ranks), ranks).select(
         "doc_id",
         (F.length("ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    # A stored step hands texts to Python in batches of bounded size, whatever the session's limit.
+    return stored(digests)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,10 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from orderlake.llm import queries
+from orderlake.llm import byte_pairs, queries
+from orderlake.llm.arrays import BATCH_BYTES, bounded_slices
 from orderlake.llm.byte_pairs import (
     SPLIT_PATTERN,
     TreeEncoder,
@@ -81,6 +83,21 @@ def test_a_full_cache_gives_the_same_ids():
         assert encoded.to_pylist() == [b"", "".join(some).encode()]
 
 
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    def checked_slices(values: pa.Array) -> list[slice]:
+        if values.nbytes > 2 * BATCH_BYTES:
+            raise MemoryError(f"a batch of {values.nbytes} bytes")
+        return bounded_slices(values)
+
+    monkeypatch.setattr(byte_pairs, "bounded_slices", checked_slices)
+    text = F.repeat(F.lit(" word"), 20_000).alias("text")
+    docs = spark.range(0, 150, numPartitions=1).select(F.col("id").alias("doc_id"), text)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.byte_pair_round_trip(spark, str(tmp_path)).collect()
+    digest = hashlib.sha256(b" word" * 20_000).hexdigest()
+    assert [row.decoded_sha256 for row in found] == [digest] * 150
+
+
 def test_empty_table(spark, path):
     assert decode_ids(encode_texts(documents(spark, []), path), path).collect() == []
 
