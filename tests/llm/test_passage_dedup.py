@@ -5,7 +5,7 @@ from itertools import pairwise
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.llm import queries
+from orderlake.llm import passage_dedup, queries
 from orderlake.llm.chaining import find_chains
 from orderlake.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, crowded_copies, documents, edited, prose
@@ -67,6 +67,15 @@ def test_a_repeat_made_of_two_frequent_lines_is_found(spark):
     assert list(map(tuple, found)) == [(20, 10, 40, 100, 40, 100, 60)]
 
 
+def test_periodic_text_is_not_listed_once_for_each_period(spark):
+    rows = [(n, f"start{n} {'ping pong ' * 200}end{n}") for n in range(3)]
+    texts = spark.createDataFrame(rows, "key long, text string")
+    found = passage_dedup._exact_passages(texts, passage_dedup.PassageSearch()).collect()
+    of_itself = [(n, n, 3, 401, 1, 399, 398) for n in range(3)]
+    of_the_first = [(n, 0, 1, 52, 1, 52, 51) for n in (1, 2)]
+    assert sorted(found) == sorted(of_itself + of_the_first)
+
+
 def test_short_passages_are_found_down_to_the_least_identity(spark):
     rng, rows, planted = random.Random(0), [], {}
     for n in range(300):
