@@ -1,12 +1,14 @@
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlake.llm import passage_dedup, queries
 from orderlake.llm.chaining import find_chains
+from orderlake.llm.forks import ForkSearch
 from orderlake.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, crowded_copies, documents, edited, prose
 
@@ -76,6 +78,15 @@ def test_periodic_text_is_not_listed_once_for_each_period(spark):
     assert sorted(found) == sorted(of_itself + of_the_first)
 
 
+def test_near_copies_are_compared_once_however_many_seeds_they_share():
+    search, count = ForkSearch(min_words=50, min_identity=0.75, seed_words=3, reach=64), 60
+    words = np.tile(np.arange(2, 133, dtype=np.uint8), (count, 1))
+    seeds, nexts = np.ones(count, np.uint64), np.arange(count, dtype=np.uint64) % 7
+    blocks = search._rejoining(seeds, nexts, words, words[:, :48], np.ones(count, bool))
+    pairs = [pair for later, earlier in blocks for pair in zip(earlier.tolist(), later.tolist())]
+    assert sorted(pairs) == [(a, b) for a, b in combinations(range(count), 2) if (b - a) % 7]
+
+
 def test_short_passages_are_found_down_to_the_least_identity(spark):
     rng, rows, planted = random.Random(0), [], {}
     for n in range(300):
