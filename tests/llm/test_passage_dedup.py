@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlake.llm import passage_dedup, queries
-from orderlake.llm.chaining import find_chains
+from orderlake.llm.chaining import align_chain, find_chains
 from orderlake.llm.forks import ForkSearch
 from orderlake.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, crowded_copies, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, crowded_copies, documents, edited, one_run_copies, prose
 
 
 def test_later_occurrences_go_and_everything_else_stays(spark):
@@ -114,6 +114,36 @@ def test_an_edited_copy_is_found_although_other_texts_hold_all_of_its_seeds(spar
     assert whole == set(planted)
 
 
+def test_everything_goes_that_aligning_all_pairs_of_texts_finds(spark):
+    texts = list(one_run_copies(21)[0].values())
+    for n in range(500, 600):
+        passage = prose(n, 50 + n % 30)
+        pieces = [" ".join(passage.split()[at : at + 22]) for at in range(0, 50 + n % 30, 20)]
+        for held in *pieces, passage, *pieces, edited(passage, n % 20, n):
+            texts.append(f"start{len(texts)} {held} end{len(texts)}")
+
+    numbers, places, repeated = {}, defaultdict(list), defaultdict(set)
+    coded = [np.array([numbers.setdefault(w, len(numbers)) for w in t.split()]) for t in texts]
+    for n, words in enumerate(coded):
+        seeds, matches = list(zip(words, words[1:], words[2:])), defaultdict(list)
+        for x, seed in enumerate(seeds):
+            for source, y in places[seed]:
+                matches[source].append((x, y))
+        for x, seed in enumerate(seeds):
+            places[seed].append((n, x))
+        for source, shared in matches.items():
+            for chain in find_chains(shared, 1 / 128):
+                for found in align_chain(words, coded[source], chain, 0.75, 50):
+                    if found.end - found.start >= 50:
+                        repeated[n].update(range(found.start, found.end))
+
+    removed = defaultdict(set)
+    for row in find_repeated_passages(documents(spark, enumerate(texts))).collect():
+        removed[row.doc_id].update(range(row.start, row.end))
+    assert len(repeated) > 100
+    assert removed == repeated
+
+
 def test_a_copy_goes_whole_although_nearer_texts_hold_only_a_part_of_it(spark):
     head, tail = prose(1, 60), prose(2, 25)
     held = {n: (head, tail)[n % 2] for n in range(600)}
