@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from orderlake.llm import passage_dedup, queries
 from orderlake.llm.chaining import align_chain, find_chains
-from orderlake.llm.forks import ForkSearch
+from orderlake.llm.forks import ForkSearch, earlier_holders
 from orderlake.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, crowded_copies, documents, edited, one_run_copies, prose
 
@@ -87,6 +87,11 @@ def test_near_copies_are_compared_once_however_many_seeds_they_share():
     assert sorted(pairs) == [(a, b) for a, b in combinations(range(count), 2) if (b - a) % 7]
 
 
+def test_pairs_are_right_where_few_of_many_forks_hold_a_seed():
+    blocks = earlier_holders(*map(np.array, ([40, 900], [0, 0], [3, 2], [7, 500, 900])))
+    assert [pair for block in blocks for pair in zip(*block)] == [(40, 7), (900, 7), (900, 500)]
+
+
 def test_short_passages_are_found_down_to_the_least_identity(spark):
     rng, rows, planted = random.Random(0), [], {}
     for n in range(300):
