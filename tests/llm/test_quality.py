@@ -129,6 +129,23 @@ def test_the_model_takes_its_room_only_once(spark, capsys):
     assert spark.sql("SHOW TABLES").collect() == tables
 
 
+def test_scoring_takes_no_more_waves_and_tasks_than_the_texts_need(spark, monkeypatch):
+    rows = [(n, sentence(n, 40), 0) for n in range(60)]
+    texts = spark.createDataFrame(rows, "key long, text string, lang long")
+    model = quality.train_language_model(quality.count_grams(texts, 2))
+    tasks, score_wave = [], quality._score_wave
+
+    def count_and_score(wave, *arguments):
+        tasks.append(wave.rdd.getNumPartitions())
+        return score_wave(wave, *arguments)
+
+    monkeypatch.setattr(quality, "_score_wave", count_and_score)
+    at_once = sorted(quality.score_texts(texts.repartition(20), model).collect())
+    assert tasks == [spark.sparkContext.defaultParallelism]
+    assert [row.key for row in at_once] == list(range(60))
+    assert sorted(quality.score_texts(texts, model, waves=2).collect()) == at_once
+
+
 def test_accuracy_on_labels_that_the_model_never_saw(spark, sample_dir):
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     hidden = F.xxhash64("doc_id") % 3 == 0
