@@ -52,6 +52,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, several times as fast, as NumPy vectorises only the division."""
+    return values - values // divisor * divisor
+
+
 def shard_of_keys(keys: np.ndarray, shards: int) -> np.ndarray:
     """A hash that keeps runs of 256 keys together, as neighbours tend to lie in the same batch."""
     return (mix((keys >> 8).view(np.uint64)) % shards).astype(np.int64)

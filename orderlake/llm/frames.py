@@ -31,12 +31,15 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is held outside the heap twice, by the JVM and by Python.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+    # Each thread of a vectored read keeps a buffer outside the heap as large as a column's chunk.
+    "parquet.hadoop.vectored.io.enabled": "false",
 }
 _SMALL_INPUT_BYTES = range(2**20, 24 * 2**20)
 _UNKNOWN_BYTES = 2**62
 _HOT_KEYS = 10_000
 _ROWS_PER_SHARE = 32
 _BITMAP_WORDS = 2**20
+_LABELS_PER_PARTITION = 32
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -66,6 +69,18 @@ def task_count(spark: SparkSession, work: int, work_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
+def partition_labels(spark: SparkSession, count: int) -> Column:
+    """An array of ``count`` numbers, one for each of as many hash partitions or buckets.
+
+    Hashing the numbers from 0 on would leave a third of those empty, and give others several.
+    """
+    tried = count * _LABELS_PER_PARTITION
+    by_partition = spark.range(tried, numPartitions=1).groupBy(F.pmod(F.hash("id"), F.lit(count)))
+    least = dict(by_partition.min("id").collect())
+    labels = ", ".join(f"{least.get(n, tried + n)}L" for n in range(count))
+    return F.expr(f"array({labels})")
+
+
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of this package to executors that need not have the package."""
 
@@ -78,14 +93,17 @@ def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
 
 @contextmanager
 def _step_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
     try:
         for name, value in _STEP_SETTINGS.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def stored_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -24,6 +24,8 @@ from orderlake.llm.frames import spark_schema
 
 Compute = Callable[[pa.Table], Iterable[dict]]
 
+_HASHES_AT_ONCE = 2**16
+
 
 def by_shard(rows: DataFrame, compute: Compute, schema: pa.Schema) -> DataFrame:
     """Apply ``compute`` to the rows of each language and shard. Its rows get that language."""
@@ -80,6 +82,19 @@ def pack_grams(grams: np.ndarray) -> dict:
     return {"length": len(grams), "tokens": tokens.tobytes(), "grams": pack(numbers)}
 
 
+def pack_indexed_grams(tokens: np.ndarray, grams: np.ndarray) -> dict:
+    """:func:`pack_grams` for indices into distinct tokens, which need no hash table."""
+    flat = grams.ravel().astype(np.intp)
+    first = np.full(len(tokens), len(flat))
+    np.minimum.at(first, flat, np.arange(len(flat)))
+    new = np.sort(first[first < len(flat)])
+    number = np.empty(len(tokens), np.min_scalar_type(len(new)))
+    number[flat[new]] = np.arange(1, len(new) + 1)
+    numbers = number.take(flat)
+    numbers[new] = 0
+    return {"length": len(grams), "tokens": tokens[flat[new]].tobytes(), "grams": pack(numbers)}
+
+
 def unpack_grams(row: dict) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens, and the n-grams as indices into them."""
     tokens = np.frombuffer(row["tokens"], np.int64)
@@ -103,3 +118,38 @@ def deal_hashes(hashes: np.ndarray, shards: np.ndarray, **values: np.ndarray) ->
 
 def unpack_hashes(packed: Iterable[bytes]) -> np.ndarray:
     return np.concatenate([unpack(steps, np.int64).cumsum() for steps in packed])
+
+
+class WeightTable:
+    """The ``weights`` of rows of :func:`deal_hashes`, in at most 20 bytes each.
+
+    Hashes are spread evenly, so their leading bits tell to within a step or two where each lies in
+    sorted order. A hash table beside them would take several times their room.
+    """
+
+    def __init__(self, rows: list[dict]):
+        # A last hash that none exceeds ends every search.
+        rows = [*rows, {"grams": pack(np.int64([2**63 - 1])), "weights": pack(np.int32([0]))}]
+        hashes = unpack_hashes(row["grams"] for row in rows)
+        weights = np.concatenate([unpack(row["weights"], np.int32) for row in rows])
+        weights = weights.take(np.argsort(hashes, kind="stable"))
+        hashes.sort()
+        again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+        np.add.at(weights, hashes.searchsorted(hashes[again]), weights[again])
+        self._hashes, self._weights, self._bits = hashes, weights, len(hashes).bit_length()
+        self._starts = np.zeros(2**self._bits + 1, np.int32)
+        for part in np.array_split(hashes, len(hashes) // _HASHES_AT_ONCE + 1):
+            np.add.at(self._starts, self._leading(part) + 1, np.int32(1))
+        np.cumsum(self._starts, dtype=np.int32, out=self._starts)
+
+    def weights_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The sum of each n-gram's weights, which is 0 if it has none."""
+        at = self._starts.take(self._leading(hashes)).astype(np.intp)
+        behind = np.flatnonzero(self._hashes.take(at) < hashes)
+        while len(behind):
+            at[behind] = ahead = at[behind] + 1
+            behind = behind.compress(self._hashes.take(ahead) < hashes.take(behind))
+        return self._weights.take(at) * (self._hashes.take(at) == hashes)
+
+    def _leading(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - self._bits) + 2 ** (self._bits - 1)

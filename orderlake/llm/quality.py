@@ -15,7 +15,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from orderlake.llm.arrays import (
     pack,
     positions_by_label,
     record_batch,
-    runs_of,
+    remainder,
     shard_of_keys,
     text_batches,
     tidily,
@@ -35,6 +34,7 @@ from orderlake.llm.arrays import (
 from orderlake.llm.frames import (
     Keyed,
     input_bytes,
+    partition_labels,
     saved_for_now,
     spark_schema,
     stored,
@@ -43,9 +43,11 @@ from orderlake.llm.frames import (
     task_count,
 )
 from orderlake.llm.grams import (
+    WeightTable,
     by_shard,
     deal_hashes,
-    pack_grams,
+    hash_grams,
+    pack_indexed_grams,
     suffix_hashes,
     unpack_grams,
     unpack_hashes,
@@ -91,6 +93,7 @@ _PARTIAL_SUMS = pa.schema(
 _GRAMS_PER_SHARD = 2_500_000
 _INPUT_BYTES_PER_TASK = 32 * 2**20
 _TRAINING_BYTES_PER_SHARD = 2 * 2**20
+_GRAMS_AT_ONCE = 2**14
 
 # The n-grams take more room than their text, so they are counted and weighed in parts.
 _TRAINING_WAVES = 6
@@ -115,7 +118,10 @@ class QualityFilter:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``table`` holds packed ``grams`` and ``weights`` by ``lang``, bucketed by ``shard``."""
+    """``table`` holds packed ``grams`` and ``weights`` by ``lang``, bucketed by ``shard``.
+
+    The shards go by their ``partition_labels``, so that each has a bucket to itself.
+    """
 
     order: int
     shards: int
@@ -184,7 +190,8 @@ def train_language_model(
     rows = reduce(DataFrame.union, counts.waves)
     spark, grams = rows.sparkSession, rows.agg(F.sum("kinds")).first()[0] or 0
     shards = task_count(spark, grams, _GRAMS_PER_SHARD)
-    weights = estimate_weights(counts, shards, release)
+    label = F.get(partition_labels(spark, shards), F.col("shard").cast("int"))
+    weights = (w.withColumn("shard", label) for w in estimate_weights(counts, shards, release))
     parts = (by_shard(part.repartition(shards, "shard"), _merged, WEIGHTS) for part in weights)
     return LanguageModel(counts.order, shards, stored_in_buckets(spark, parts, shards, "shard"))
 
@@ -207,10 +214,11 @@ def score_texts(texts: DataFrame, model: LanguageModel, waves: int | None = None
 
 
 def _merged(rows: pa.Table) -> Iterator[dict]:
-    """The weights of a shard as one row, in which the steps from hash to hash are shortest."""
+    """The weights of a shard in small rows, ordered so that the steps between hashes are short."""
     hashes = unpack_hashes(rows["grams"].to_pylist())
-    shard = np.full(len(hashes), rows["shard"][0].as_py())
-    return deal_hashes(hashes, shard, weights=unpack_all(rows["weights"], np.int32))
+    weights, shard = unpack_all(rows["weights"], np.int32), rows["shard"][0].as_py()
+    for at in np.array_split(np.argsort(hashes, kind="stable"), len(hashes) // _GRAMS_AT_ONCE + 1):
+        yield from deal_hashes(hashes[at], np.full(len(at), shard), weights=weights[at])
 
 
 @stored_step
@@ -224,16 +232,7 @@ def _score_wave(texts: DataFrame, model: LanguageModel, slices: int) -> DataFram
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, batch in _by_language(text_batches(batches)):
-            tokens, grams, offsets = grams_of(batch["text"], order)
-            keys, sizes, rows = batch["key"].to_numpy(), np.diff(offsets), []
-            first_task = np.repeat(shard_of_keys(keys, slices) * shards, sizes)
-            origin, keys = {"lang": lang, "origin": int(keys[0])}, np.repeat(keys, sizes)
-            grams = tokens[grams]
-            _, singles, pairs = suffix_hashes(grams[:2])
-            for posted, hashes in (grams[:1], singles), (grams, pairs):
-                for task, at in positions_by_label(first_task + hashes % shards):
-                    row = origin | dict(zip(("keys", "counts"), map(pack, runs_of(keys[at]))))
-                    rows.append(row | {"shard": task} | pack_grams(posted.take(at, axis=1)))
+            rows = [row | {"lang": lang} for row in _postings(batch, order, shards, slices)]
             yield record_batch(rows, _POSTINGS)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,12 +261,15 @@ def _with_weights(postings: DataFrame, model: LanguageModel, tasks: int) -> Data
     One blank posting per shard fetches its weights. Unlike a union, that join leaves the model in
     its buckets, so that it does not take its room a second time.
     """
-    weights = model.table
+    spark, weights = postings.sparkSession, model.table
+    label = F.get(partition_labels(spark, tasks), F.col("shard").cast("int"))
     if tasks > model.shards:
-        copies = F.sequence("shard", F.lit(tasks - 1), F.lit(model.shards))
-        weights = weights.withColumn("shard", F.explode(copies))
-    blanks = postings.sparkSession.range(tasks, numPartitions=1).toDF("shard")
-    dealt = postings.unionByName(blanks, allowMissingColumns=True).repartition(tasks, "shard")
+        number = F.array_position(partition_labels(spark, model.shards), F.col("shard")) - 1
+        copies = F.sequence(number, F.lit(tasks - 1), F.lit(model.shards))
+        weights = weights.withColumn("shard", F.explode(copies)).withColumn("shard", label)
+    blanks = spark.range(tasks, numPartitions=1).toDF("shard")
+    dealt = postings.unionByName(blanks, allowMissingColumns=True).withColumn("shard", label)
+    dealt = dealt.repartition(tasks, "shard")
     fetches = F.expr("posted.shard = model.shard AND posted.lang IS NULL")
     joined = dealt.alias("posted").join(weights.hint("merge").alias("model"), fetches, "left")
     shared = [name for name in WEIGHTS.names if name in postings.columns]
@@ -316,27 +318,44 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Re
             yield int(langs[label]), batch.take(rows)
 
 
+def _postings(batch: pa.RecordBatch, order: int, shards: int, slices: int) -> Iterator[dict]:
+    """Each position's token, and its n-gram, in rows by the shard that holds their weights."""
+    tokens, grams, offsets = grams_of(batch["text"], order)
+    keys = batch["key"].to_numpy()
+    first_task = np.repeat(shard_of_keys(keys, slices) * shards, np.diff(offsets))
+    singles = remainder(hash_grams(tokens[None]), shards).take(grams[0])
+    slabs = np.array_split(grams[:2], grams.shape[1] // _GRAMS_AT_ONCE + 1, axis=1)
+    pairs = np.concat([remainder(hash_grams(tokens.take(slab)), shards) for slab in slabs])
+    for posted, shard in (grams[:1], singles), (grams, pairs):
+        for task, at in positions_by_label(first_task + shard):
+            counts = np.diff(at.searchsorted(offsets))
+            yield pack_indexed_grams(tokens, posted.take(at, axis=1)) | {
+                "shard": task,
+                "origin": int(keys[0]),
+                "keys": pack(keys[counts > 0]),
+                "counts": pack(counts[counts > 0]),
+            }
+
+
 def _partial_sums(rows: Iterator[dict]) -> Iterator[tuple]:
     """Join the postings of a language and shard to its weights, which come first if it has any."""
     table = None
     for are_weights, alike in groupby(rows, lambda row: row["weights"] is not None):
         if are_weights:
-            table, weights = _weight_table(list(alike))
+            table = WeightTable(list(alike))
             continue
         for row in alike:
             sums = None
             if table is not None:
                 offsets = offsets_of(unpack(row["counts"], np.int64))
-                found = _weigh(*unpack_grams(row), table, weights)
-                sums = pack(np.add.reduceat(found, offsets[:-1]))
+                found = _weigh(*unpack_grams(row), table)
+                sums = pack(np.add.reduceat(found, offsets[:-1], dtype=np.int64))
             yield row["lang"], row["origin"], row["keys"], row["counts"], sums
 
 
-def _weigh(
-    tokens: np.ndarray, grams: np.ndarray, table: pd.Index, weights: np.ndarray
-) -> np.ndarray:
+def _weigh(tokens: np.ndarray, grams: np.ndarray, table: WeightTable) -> np.ndarray:
     def total(suffixes: list[np.ndarray]) -> np.ndarray:
-        return sum(weights[table.get_indexer(suffix)] for suffix in suffixes)
+        return sum(map(table.weights_of, suffixes))
 
     # The two shortest suffixes are weighed where the single token is posted.
     if len(grams) == 1:
@@ -353,13 +372,3 @@ def _add_up(parts: pa.Table) -> pa.Table:
     by_text = rows.group_by(["key", "lang"], use_threads=False)
     totals = by_text.aggregate([("positions", "sum"), ("weight", "sum")])
     return totals.rename_columns({"positions_sum": "positions", "weight_sum": "weight"})
-
-
-def _weight_table(rows: list[dict]) -> tuple[pd.Index, np.ndarray]:
-    """The distinct n-grams, and the sum of each one's weights. A last weight of 0 is for others."""
-    hashes = unpack_hashes(row["grams"] for row in rows)
-    weights = np.concatenate([unpack(row["weights"], np.int32) for row in rows])
-    order = np.argsort(hashes, kind="stable")
-    distinct, sizes = runs_of(hashes[order])
-    sums = np.diff(offsets_of(weights[order])[offsets_of(sizes)])
-    return pd.Index(distinct), np.append(sums, 0)

@@ -26,16 +26,8 @@ _MARK_NUMBER = np.array([string.punctuation.find(chr(byte)) for byte in range(25
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, and their offsets."""
-    words, offsets = split_words(texts)
-    numbers = words.indices.to_numpy()
-    slots = _slots(words.dictionary).take(numbers, axis=0)
-    repeats = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
-    repeats = repeats[~np.isin(repeats, offsets)]
-    run = repeats - np.arange(len(repeats))
-    earlier = np.arange(len(repeats)) - run.searchsorted(run)
-    slots[repeats, 0] = _FIRST_REPEAT + np.minimum(earlier, _LONGEST_REPEAT - 1)
-    filled = np.flatnonzero(slots.ravel() != 0)
-    return slots.ravel()[filled], filled.searchsorted(offsets * slots.shape[1])
+    tokens, which, offsets = _indexed_tokens(texts)
+    return tokens[which], offsets
 
 
 def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,17 +36,39 @@ def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.nd
     An n-gram is a column of indices into those tokens, its last token on top. Frequent tokens have
     small indices, which compress best.
     """
-    tokens, offsets = tokens_of(texts)
+    tokens, which, offsets = _indexed_tokens(texts)
     edges = np.stack([offsets[:-1], offsets[1:]], axis=1).ravel()
-    padded = pc.dictionary_encode(np.insert(tokens, edges, np.tile([START, END], len(texts))))
+    padded = np.insert(which, edges, np.tile([START, END], len(texts)))
     offsets = offsets_of(np.diff(offsets) + 2)
-    by_count = np.argsort(-np.bincount(padded.indices.to_numpy()))
+    counts = np.bincount(padded)
+    by_count = np.argsort(-counts)[: np.count_nonzero(counts)]
+    ranks = np.empty(len(counts), np.int32)
+    ranks[by_count] = np.arange(len(by_count))
     grams = np.empty((order, len(padded)), np.int32)
-    grams[0] = np.argsort(by_count)[padded.indices.to_numpy()]
+    grams[0] = ranks.take(padded)
     for back in range(1, order):
         grams[back, 1:] = grams[back - 1, :-1]
         grams[back, offsets[:-1]] = grams[0, 0]
-    return padded.dictionary.to_numpy()[by_count], grams, offsets
+    return tokens[by_count], grams, offsets
+
+
+def _indexed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct tokens, the texts as indices into them, and their offsets.
+
+    No token at all, the padding, the end and the repeats are their own indices.
+    """
+    words, offsets = split_words(texts)
+    numbers, slots = words.indices.to_numpy(), _slots(words.dictionary)
+    coded = pc.dictionary_encode(np.append(np.arange(_FIRST_MARK), slots))
+    slots = coded.indices.to_numpy()[_FIRST_MARK:].reshape(slots.shape).take(numbers, axis=0)
+    repeats = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
+    repeats = repeats[~np.isin(repeats, offsets)]
+    run = repeats - np.arange(len(repeats))
+    earlier = np.arange(len(repeats)) - run.searchsorted(run)
+    slots[repeats, 0] = _FIRST_REPEAT + np.minimum(earlier, _LONGEST_REPEAT - 1)
+    filled = np.flatnonzero(slots.ravel() != 0)
+    offsets = filled.searchsorted(offsets * slots.shape[1])
+    return coded.dictionary.to_numpy(), slots.take(filled), offsets
 
 
 def _slots(words: pa.Array) -> np.ndarray:

@@ -24,6 +24,19 @@ def test_a_crowded_bitmap_changes_no_result(spark, monkeypatch):
     assert sorted(row.key for row in found.collect()) == list(range(-441, 500, 63))
 
 
+def test_a_stored_step_reads_into_the_heap_and_restores_the_settings(spark, settings):
+    names = "parquet.hadoop.vectored.io.enabled", "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings({names[1]: "12345"})
+
+    @frames.stored_step
+    def look(rows):
+        assert spark.conf.get(names[0], None) == "false"
+        return rows
+
+    look(spark.range(1))
+    assert [spark.conf.get(name, None) for name in names] == [None, "12345"]
+
+
 def test_a_stored_step_leaves_only_its_result(spark):
     @frames.stored_step
     def twice(rows):

@@ -1,16 +1,19 @@
 import math
 import random
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import quality, queries
-from orderlake.llm.arrays import unpack
+from orderlake.llm.arrays import mix, pack, unpack
+from orderlake.llm.grams import WeightTable, deal_hashes, hash_grams, pack_grams, pack_indexed_grams
 from orderlake.llm.kneser_ney import START
 from orderlake.llm.word_classes import tokens_of
 from tests.llm.corpora import ODD_TEXTS, words
@@ -129,6 +132,52 @@ def test_the_model_takes_its_room_only_once(spark, capsys):
     assert spark.sql("SHOW TABLES").collect() == tables
 
 
+def test_a_task_holds_its_shard_of_the_model_in_little_memory():
+    count = 600_000
+    grams = mix(np.arange(2 * count, dtype=np.uint64)).view(np.int64).reshape(2, -1)
+    weights = np.arange(count, dtype=np.int32)
+    rows = list(deal_hashes(hash_grams(grams), weights % 6, weights=weights))
+    posting = {"lang": 0, "origin": 0, "keys": b"", "counts": pack(np.int64([5000]))}
+    rows.append(posting | {"weights": None} | pack_grams(grams[:, -5000:]))
+
+    tracemalloc.start()
+    try:
+        ((*_, sums),) = quality._partial_sums(iter(rows))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert unpack(sums, np.int64).tolist() == [sum(range(count - 5000, count))]
+    assert peak < 30 * count
+
+
+def test_no_task_gets_several_shards_or_a_large_row(spark, monkeypatch):
+    monkeypatch.setattr(quality, "task_count", lambda *_: 11)
+    monkeypatch.setattr(quality, "_GRAMS_AT_ONCE", 20)
+    texts = spark.createDataFrame([(sentence(0, 3000), 0)], "text string, lang long")
+    model = quality.train_language_model(quality.count_grams(texts, 2))
+    postings = spark.createDataFrame([], quality.spark_schema(quality._POSTINGS))
+    rows = quality._with_weights(postings, model, 11).withColumn("task", F.spark_partition_id())
+
+    rows = rows.collect()
+    assert sorted(task for task, _ in {(row.task, row.shard) for row in rows}) == list(range(11))
+    assert max(len(unpack(row.weights, "i4")) for row in rows) <= 20
+
+
+def test_weights_are_added_up_and_unknown_hashes_weigh_nothing():
+    hashes = np.int64([-(2**63), 2**63 - 1, 0, 7, 7, 7, *range(100, 200)])
+    weights = np.arange(1, len(hashes) + 1, dtype=np.int32)
+    table = WeightTable(list(deal_hashes(hashes, weights % 3, weights=weights)))
+    asked = np.append(hashes, [-1, 8, 200, 2**62, 2**63 - 2])
+    assert table.weights_of(asked).tolist() == [weights[hashes == each].sum() for each in asked]
+
+
+@pytest.mark.parametrize("kinds", [1, 255, 256, 70_000])
+def test_indexed_grams_are_packed_like_their_tokens(kinds):
+    tokens = mix(np.arange(kinds, dtype=np.uint64)).view(np.int64)
+    grams = np.random.default_rng(0).integers(kinds, size=(3, 100_000))
+    assert pack_indexed_grams(tokens, grams) == pack_grams(tokens[grams])
+
+
 def test_scoring_takes_no_more_waves_and_tasks_than_the_texts_need(spark, monkeypatch):
     rows = [(n, sentence(n, 40), 0) for n in range(60)]
     texts = spark.createDataFrame(rows, "key long, text string, lang long")
