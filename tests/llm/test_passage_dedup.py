@@ -1,15 +1,19 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlake.llm import passage_dedup, queries
+from orderlake.llm.arrays import lexical_order
 from orderlake.llm.chaining import align_chain, find_chains
 from orderlake.llm.forks import ForkSearch, earlier_holders
 from orderlake.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
+from orderlake.llm.words import folded_word_hashes, hash_windows
 from tests.llm.corpora import ODD_TEXTS, crowded_copies, documents, edited, one_run_copies, prose
 
 
@@ -87,6 +91,37 @@ def test_near_copies_are_compared_once_however_many_seeds_they_share():
     assert sorted(pairs) == [(a, b) for a, b in combinations(range(count), 2) if (b - a) % 7]
 
 
+def test_hashing_needs_little_room_and_does_not_depend_on_the_batch():
+    texts = pa.array([prose(n % 5, 500) for n in range(5)] * 200)
+    tracemalloc.start()
+    try:
+        hashes, offsets = folded_word_hashes(texts)
+        windows = hash_windows(hashes, 50)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * hashes.nbytes
+    assert offsets.tolist() == list(range(0, 500_001, 500))
+    period = hash_windows(folded_word_hashes(texts[:6])[0], 50)[:2500]
+    assert np.array_equal(windows, np.tile(period, 200)[:-49])
+    assert len(hash_windows(folded_word_hashes(texts[:0])[0], 50)) == 0
+
+
+def test_rows_are_ordered_like_lexsort_whatever_their_range():
+    rng = np.random.default_rng(0)
+    values = [
+        np.int64([-(2**63), -1, 0, 1, 2**40, 2**63 - 1]),
+        np.uint64([0, 1, 2**63, 2**64 - 1]),
+        np.int32([-(2**31), -5, 7, 2**31 - 1]),
+        np.int64([9]),
+        np.arange(-20, 20),
+    ]
+    for count in 0, 1, 2, 1024, 5000:
+        for size in range(1, len(values) + 1):
+            columns = [rng.choice(values[n], count) for n in rng.permutation(len(values))[:size]]
+            assert np.array_equal(lexical_order(*columns), np.lexsort(columns[::-1]))
+
+
 def test_pairs_are_right_where_few_of_many_forks_hold_a_seed():
     blocks = earlier_holders(*map(np.array, ([40, 900], [0, 0], [3, 2], [7, 500, 900])))
     assert [pair for block in blocks for pair in zip(*block)] == [(40, 7), (900, 7), (900, 500)]
