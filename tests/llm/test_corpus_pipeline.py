@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from orderlake.llm import quality
 from orderlake.llm.queries import read_table
 from tests.llm.corpora import crowded_copies, documents, one_run_copies, prose
 
@@ -51,6 +52,23 @@ def test_each_stage_takes_out_its_own_cases(spark, sample_dir, tmp_path):
     assert {row.doc_id for row in results["packing"]} == set(final)
 
 
+def test_the_quality_stage_spreads_its_model_evenly(spark, tmp_path, monkeypatch):
+    shards_per_task, score_texts = [], quality.score_texts
+
+    def look_and_score(texts, model):
+        shards = model.table.select("shard").distinct()
+        shards_per_task.extend(n for _, n in shards.groupBy(task).count().collect())
+        return score_texts(texts, model)
+
+    task = F.pmod(F.hash("shard"), F.lit(spark.sparkContext.defaultParallelism))
+    monkeypatch.setattr(quality, "score_texts", look_and_score)
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(30)], lang="xx")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)).count() == 30
+    assert shards_per_task == [1] * spark.sparkContext.defaultParallelism
+
+
 def test_run_on_an_empty_corpus(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
