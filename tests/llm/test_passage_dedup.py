@@ -2,14 +2,15 @@ import random
 import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.llm import passage_dedup, queries
-from orderlake.llm.arrays import lexical_order
+from orderlake.llm import chaining, forks, occurrences, passage_dedup, queries
+from orderlake.llm.arrays import lexical_order, offsets_of
 from orderlake.llm.chaining import align_chain, find_chains
 from orderlake.llm.forks import ForkSearch, earlier_holders
 from orderlake.llm.passage_dedup import find_repeated_passages, remove_repeated_passages
@@ -91,6 +92,102 @@ def test_near_copies_are_compared_once_however_many_seeds_they_share():
     assert sorted(pairs) == [(a, b) for a, b in combinations(range(count), 2) if (b - a) % 7]
 
 
+def test_forks_meet_across_blocks(monkeypatch):
+    monkeypatch.setattr(forks, "_FORKS_AT_ONCE", 7)
+    search, number = ForkSearch(50, 0.75, 3, 64), np.arange(60, dtype=np.uint64)
+    words = np.tile(np.arange(2, 133, dtype=np.uint8), (60, 1))
+    seeds, asks = number % 4 << 40, number % 3 > 0
+    blocks = search._rejoining(seeds, number % 5, words, words[:, :48], asks)
+    pairs = [pair for later, earlier in blocks for pair in zip(earlier.tolist(), later.tolist())]
+    parting = ((a, b) for a, b in combinations(range(60), 2) if (b - a) % 4 == 0 and (b - a) % 5)
+    assert sorted(pairs) == [(a, b) for a, b in parting if asks[b]]
+
+
+def test_texts_are_read_for_windows_only_if_they_may_repeat_and_for_forks_once(spark, monkeypatch):
+    rows = [(n, f"{prose(n, 60)} {prose(99, 50 if n in (3, 8) else 49)} end{n}") for n in range(12)]
+    exact_passages, searched = passage_dedup._exact_passages, []
+
+    def recording(texts, search):
+        searched.extend(row.key for row in texts.collect())
+        return exact_passages(texts, search)
+
+    monkeypatch.setattr(passage_dedup, "_exact_passages", recording)
+    monkeypatch.setattr(forks, "join_few", join := Mock(wraps=forks.join_few))
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert list(map(tuple, found)) == [(8, 3, 60, 110, 60, 110, 50)]
+    assert (sorted(searched), join.call_count) == ([3, 8], 1)
+
+
+def test_only_tangled_matches_are_chained_one_by_one(monkeypatch):
+    plain = [[(5, 9)], [(0, 0), (16, 16), (100, 59)]]
+    tangled = [[(0, 9), (5, 2)], [(0, 0), (64, 64)], [(0, 0), (90, 90)], [(3, 1), (3, 8)]]
+    pairs = list(enumerate(plain + tangled + plain))
+    anchors = occurrences.Links(*np.array([(9, x, n, y) for n, own in pairs for x, y in own]).T)
+    monkeypatch.setattr(passage_dedup, "find_chains", slow := Mock(wraps=find_chains))
+    found = passage_dedup._chains(anchors, passage_dedup.PassageSearch()).to_pylist()
+    assert sorted(tuple(row.values()) for row in found) == sorted(
+        (9, n, chain[0][1], chain[-1][1], np.array(chain, "<i4").tobytes())
+        for n, own in pairs
+        for chain in find_chains(own, 1 / 128)
+    )
+    assert slow.call_count == len(tangled)
+
+
+def test_screening_sources_drops_chance_matches_and_no_passage():
+    rng, words = np.random.default_rng(0), np.arange(1, 200)
+    sources = [rng.integers(1000, 2000, rng.integers(50, 140)) for _ in range(40)]
+    for source in sources[::2]:
+        source[-38:] = np.sort(rng.choice(words[:50], 38, replace=False))
+    for source in sources[1::2]:
+        source[:37] = words[:37]
+    sources.append(words[:38])
+    offsets = offsets_of(list(map(len, sources)))
+    kept = chaining.may_hold_passages([words] * 41, np.concat(sources), offsets, 0.75, 50)
+    assert kept.tolist() == [True, False] * 20 + [True]
+
+
+def test_quick_bounds_keep_every_way_that_pays_for_its_edits():
+    rng = np.random.default_rng(0)
+    words, source = rng.integers(0, rng.integers(2, 40, (1500, 1)), (2, 1500, chaining.LOOKAHEAD))
+    words[np.arange(chaining.LOOKAHEAD) < rng.integers(1, 14, (1500, 1))] = 99
+    pays = []
+    for equal in words[:, :, None] == source[:, None, :]:
+        scores = {(-1, -1): 0}
+        for x, y in np.argwhere(equal).tolist():
+            steps = ((x - u, y - v, score) for (u, v), score in scores.items() if u < x and v < y)
+            scores[x, y] = max(score + 1.5 - min(a, b) / 2 - abs(a - b) for a, b, score in steps)
+        del scores[-1, -1]
+        pays.append(any(score >= 0 for score in scores.values()))
+        assert chaining._may_pay(list(scores)) or not pays[-1]
+    assert 100 < sum(pays) < 1400
+    assert chaining.may_step_over_edits(words, source).tolist() == pays
+
+
+def test_subsequences_of_many_columns_are_those_of_each():
+    ours, theirs = np.random.default_rng(0).integers(0, 5, (2, 30, 21), np.uint8)
+    assert forks._in_order(ours, theirs).T.tolist() == [
+        [chaining._common_subsequence(one[:length], other) for length in range(31)]
+        for one, other in zip(ours.T.tolist(), theirs.T.tolist())
+    ]
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.booleans(), min_size=1, max_size=60), st.integers(1, 12))
+def test_separate_seeds_are_taken_from_the_left(flags, gap):
+    taken = [-gap]
+    for at in np.flatnonzero(flags):
+        if at - taken[-1] >= gap:
+            taken.append(at)
+    assert np.flatnonzero(forks._spaced(np.array(flags), gap)).tolist() == taken[1:]
+
+
+def test_hashes_that_differ_only_in_their_last_bits_stay_apart():
+    hashes, key = np.uint64([9, 8, 9, 10, 8, 2**63, 9]), np.int64([7, 7, 7, -2, -2, 4, 4])
+    order, starts = occurrences._recurring(hashes, key)
+    assert (order.tolist(), starts.tolist()) == ([4, 1, 6, 0, 2], [0, 2])
+    assert not any(map(len, occurrences._recurring(hashes[:1], key[:1])))
+
+
 def test_hashing_needs_little_room_and_does_not_depend_on_the_batch():
     texts = pa.array([prose(n % 5, 500) for n in range(5)] * 200)
     tracemalloc.start()
