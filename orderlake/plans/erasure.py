@@ -12,7 +12,7 @@ from orderlake.plans.refresh import refresh_warehouse
 from orderlake.schema import TEXT, record
 from orderlake.session import in_parallel, saved
 from orderlake.sinks.serving import with_row_key
-from orderlake.sinks.tables import Table
+from orderlake.sinks.tables import FOLDER, Table, folders_of
 from orderlake.warehouse.merge import union_sources
 
 
@@ -31,8 +31,8 @@ def erase_customers(requests: DataFrame, catalog: DataFrame, platform: Platform)
     staging, serving = platform.staging, platform.serving
     customers = saved(named_customers(requests))
     journal = Table(platform.spark, f"{platform.root}/erasure/orders", record(order_id=TEXT))
-    staged = union_sources(*staging.read().values())
-    theirs = lookup_join(staged, customers, ["customer_id"], "semi")
+    staged = union_sources(*(table.read_with_folders() for table in staging))
+    theirs = saved(lookup_join(staged, customers, ["customer_id"], "semi")["order_id", FOLDER])
     journal.append(theirs.where(is_given("order_id")).select("order_id").subtract(journal.read()))
     mark = partial(_marked, customer_id=customers, order_id=journal.read())
 
@@ -42,7 +42,8 @@ def erase_customers(requests: DataFrame, catalog: DataFrame, platform: Platform)
         serving.table.delete(partial(_marked, row_key=keys))
         owner = F.regexp_replace("row_key", r"#[^#]*\z", "")
         serving.table.delete(lambda rows: mark(rows.withColumn("customer_id", owner)))
-    in_parallel(platform.spark, *(partial(table.delete, mark) for table in staging))
+    losing = folders_of(theirs)
+    in_parallel(platform.spark, *(partial(table.delete, mark, losing=losing) for table in staging))
     if serving:
         serving.backfill(staging.streaming.read())
         serving.table.close_history()

@@ -26,6 +26,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_INPUT_BYTES = 16 * 2**20
 
+FOLDER = "_folder"
+
 _WRITE_ID = "write_id"
 
 
@@ -92,6 +94,11 @@ class Table:
         state = self._state(version)
         return self._scan(state["folders"], self._schema_of(state))
 
+    def read_with_folders(self) -> DataFrame:
+        """The rows as they are stored now, each with the name of its folder in ``FOLDER``."""
+        state = self._state()
+        return self._scan_with_folders(state["folders"], self._schema_of(state))
+
     def added_by(self, versions: Collection[int]) -> DataFrame:
         """The rows that these versions brought in. A rewrite brings none, nor does a stopped write.
 
@@ -195,14 +202,23 @@ class Table:
         if not self.has(step):
             self._exchange(folders, self._schema_of(state), transform, step)
 
-    def delete(self, mark: Transform, version: int | None = None) -> None:
-        """Drop the rows to which ``mark`` adds a true ``doomed``, rewriting only their folders."""
+    def delete(
+        self, mark: Transform, version: int | None = None, losing: Collection[str] = ()
+    ) -> None:
+        """Drop the rows to which ``mark`` adds a true ``doomed``, rewriting only their folders.
+
+        ``losing`` names folders, as :func:`folders_of` gives them, in which the caller has seen
+        such a row already. Only the others are searched.
+        """
         state = self._state(version)
-        schema, folders = self._schema_of(state), state["folders"]
-        own_folder = F.regexp_extract(F.input_file_name(), f".*/({_WRITE_ID}=.*)/", 1)
-        marked = mark(self._scan(folders, schema).withColumn("_folder", own_folder))
-        losing = {name for (name,) in marked.where("doomed").select("_folder").distinct().collect()}
-        chosen = [name for name in folders if ("" if _is_adopted(name) else name) in losing]
+        schema, folders, losing = self._schema_of(state), state["folders"], set(losing)
+        if others := [name for name in folders if name not in losing]:
+            doomed = mark(self._scan_with_folders(others, schema)).where("doomed")
+            if len(others) > 1:
+                losing |= folders_of(doomed)
+            elif not doomed.isEmpty():
+                losing.update(others)
+        chosen = [name for name in folders if name in losing]
         self._exchange(chosen, schema, lambda rows: mark(rows).where("NOT doomed")[schema.names])
 
     def close_history(self) -> None:
@@ -293,6 +309,14 @@ class Table:
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         return reduce(DataFrame.unionByName, parts).to(schema.toNullable())
 
+    def _scan_with_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        own = self._scan([name for name in folders if not _is_adopted(name)], schema)
+        own_file = F.substring_index(F.input_file_name(), "/data/", -1)
+        rows = own.withColumn(FOLDER, F.regexp_extract(own_file, "^(.*)/", 1))
+        for name in filter(_is_adopted, folders):
+            rows = rows.unionByName(self._scan([name], schema).withColumn(FOLDER, F.lit(name)))
+        return rows
+
     def _locate(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self._data}/{folder}"
 
@@ -316,6 +340,11 @@ def materialize(rows: DataFrame, table: Table) -> DataFrame:
     return table.read(table.replace(rows))
 
 
+def folders_of(rows: DataFrame) -> set[str]:
+    """The folders that hold these rows of :meth:`Table.read_with_folders`, of any tables."""
+    return {name for (name,) in rows.select(FOLDER).distinct().collect()}
+
+
 def write_partitioned(
     rows: DataFrame, path: str, partition_by: str, cluster_by: Sequence[str]
 ) -> None:

@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from orderlake.plans import erasure
 from orderlake.plans.erasure import erase_customers
 from orderlake.plans.platform import Platform
 from orderlake.plans.refresh import refresh_warehouse
@@ -10,7 +11,7 @@ from orderlake.queries.data_folder import STAGED_TABLES
 from orderlake.schema import ERASURE_REQUEST, PRODUCT, STAGED_ORDER
 from tests.support import plain
 from tests.support.faults import Stopped
-from tests.support.rows import at, frame, staged, stored_rows, to_dicts, values
+from tests.support.rows import at, frame, staged, stored_rows, to_dicts, values, write_parquet
 
 
 def named(data_dir: str) -> set[str]:
@@ -40,6 +41,49 @@ def test_a_stopped_erasure_is_finished_and_closes_the_history(spark, tmp_path, s
             read(earlier)
 
 
+def test_a_folder_that_names_a_customer_is_not_searched_again(spark, tmp_path, monkeypatch):
+    platform = Platform(spark, str(tmp_path / "lake"))
+    streaming = platform.staging.streaming
+    adopted = [staged("A", customer_id="ASKED"), staged("B")]
+    streaming.adopt(write_parquet(tmp_path / "earlier.parquet", adopted, STAGED_ORDER))
+    streaming.append(frame(spark, [staged("C", customer_id="ASKED"), staged("D")], STAGED_ORDER))
+    files, marked_files, marked = streaming.read().inputFiles(), [], erasure._marked
+
+    def noting_files(rows, **listed):
+        marked_files.extend(rows.inputFiles())
+        return marked(rows, **listed)
+
+    monkeypatch.setattr(erasure, "_marked", noting_files)
+    requests = frame(spark, [{"customer_id": "ASKED"}], ERASURE_REQUEST)
+    erase_customers(requests, frame(spark, [], PRODUCT), platform)
+
+    assert sorted(marked_files) == sorted(files)
+    assert values(streaming.read(), "order_id") == ["B", "D"]
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_other_versions_go_from_folders_that_name_no_customer(spark, tmp_path, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    platform = Platform(spark, str(tmp_path / "data" / "lake"))
+    batch, streaming, uploads = platform.staging
+    adopted = [staged("A", customer_id=None), staged("B")]
+    batch.adopt(write_parquet(tmp_path / "data" / "batch.parquet", adopted, STAGED_ORDER))
+    theirs = [staged(order_id, customer_id="ASKED") for order_id in ("A", "A", "", None)]
+    streaming.append(frame(spark, [*theirs, staged(""), staged(None), staged(None)], STAGED_ORDER))
+    streaming.append(frame(spark, [staged("A")], STAGED_ORDER))
+    dated = [staged("A", order_date=None), staged("A", updated_at=at(days=1)), *[staged("C")] * 2]
+    uploads.append(frame(spark, dated, STAGED_ORDER))
+    untouched = [folder for folder in uploads.folders() if folder.endswith("2025-03-01")]
+
+    asked = [{"customer_id": customer} for customer in ("ASKED", "ASKED", "", None)]
+    erase_customers(frame(spark, asked, ERASURE_REQUEST), frame(spark, [], PRODUCT), platform)
+
+    left = [values(table.read(), "order_id") for table in platform.staging]
+    assert left == [["B"], [None, None, ""], ["C", "C"]]
+    assert uploads.folders() == untouched
+
+
 def test_totals_before_and_after(spark, awkward_dir):
     def figures(rows: list[dict]) -> tuple:
         return len(rows), sum(row["order_total"] for row in rows)
