sales_cube: count customers without shuffling them per subtotal

Symptom: The cube wrote and read 183 MB of shuffle for 0.06 GB of input.
Evidence: The distinct count expanded each customer's rows into all eight groupings before its shuffle: 2,108,879 rows and 91 MB, from tasks that held up to 103 MB.
Fix: Shuffle the per-customer totals once by customer, mark each customer's first row in every subtotal, and let the cube count the marks. A customer has at most one row per cell of the cube, however many orders they place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 378 s, shuffle 1.97 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 411 -> 319 MB; at 6 GB of input CPU 1968 -> 986 s, shuffle 9.88 -> 6.60 GB, spill 3.03 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 1376 -> 570 MB; with hot keys, at 1 GB of input CPU 338 -> 376 s, shuffle 1.90 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 411 -> 319 MB.

@@ -12,7 +12,7 @@ from orderlake.functions.rules import amount, is_given, is_sale, sum_amount
 from orderlake.functions.times import days_from, month_of, order_month, utc_date
 from orderlake.operators.ranking import greatest_per_key
 from orderlake.schema import CANCELLED, TOTAL
-from orderlake.session import saved
+from orderlake.session import saved, shuffle_partitions
 from orderlake.warehouse.merge import BY_INGEST
 from orderlake.warehouse.sales import exclude_cancelled, sales_by, sales_measures, summed_measures
 from orderlake.warehouse.star import with_product
@@ -27,15 +27,23 @@ _SKETCH_SIZE = 2048
 def sales_cube(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales and exact distinct customers by every subset of month, region and category.
 
-    The ``all_`` flags tell a subtotal from a group whose value is null.
+    The ``all_`` flags tell a subtotal from a group whose value is null. A distinct count would
+    shuffle each customer once per subtotal, so a subtotal counts its customers' first rows instead.
+    Sales are totalled before that, so no customer has more rows than the cube has cells.
     """
     customer = F.when(is_given("customer_id"), F.col("customer_id")).alias("customer_id")
     categorised = with_product(orders, catalog, "category")
     per_customer = sales_by(categorised, order_month(), "region", "category", customer)
+    # Without a count, Spark merges these narrow partitions, and each task sorts far more rows.
+    gathered = per_customer.repartition(shuffle_partitions(orders.sparkSession), "customer_id")
+    firsts = _first_in_subtotals()
+    marked = gathered.withColumns({f"first_{n}": is_first for n, is_first in firsts.items()})
+    of_subtotal = (F.when(F.grouping_id() == n, F.col(f"first_{n}")) for n in firsts)
+    is_counted = F.isnotnull("customer_id") & F.coalesce(*of_subtotal, F.lit(True))
     flags = (F.grouping(name).cast("boolean").alias(flag) for flag, name in _CUBE.items())
     return (
-        per_customer.cube(*_CUBE.values())
-        .agg(*flags, *summed_measures(), F.count_distinct("customer_id").alias("customers"))
+        marked.cube(*_CUBE.values())
+        .agg(*flags, *summed_measures(), F.count_if(is_counted).alias("customers"))
         .select(*_CUBE, *_CUBE.values(), "order_count", "units", "revenue", "customers")
     )
 
@@ -151,6 +159,25 @@ def daily_anomalies(orders: DataFrame, weeks: int = 8, spreads: int = 5) -> Data
     )
 
 
+def _first_in_subtotals() -> dict[int, Column]:
+    """By a subtotal's grouping id, whether a row is its customer's first in its group.
+
+    The columns that a subtotal keeps begin some rotation of the three. Sorted that way, a row is
+    first if it differs from the one before in any of them, so three sorts serve seven subtotals.
+    """
+    names, firsts = list(_CUBE.values()), {}
+    bits = {name: 2**place for place, name in enumerate(reversed(names))}
+    for start in range(len(names)):
+        rotation = names[start:] + names[:start]
+        in_order = Window.partitionBy("customer_id").orderBy(*rotation)
+        differs = F.lit(False)
+        for kept, name in enumerate(["customer_id", *rotation[:-1]]):
+            differs = differs | ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            grouping_id = sum(bits[totalled] for totalled in rotation[kept:])
+            firsts.setdefault(grouping_id, differs)
+    return firsts
+
+
 def _by_day() -> WindowSpec:
     return Window.partitionBy("region").orderBy("order_date")
 

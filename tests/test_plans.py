@@ -37,6 +37,15 @@ def test_top_products_need_no_global_sort(data):
     assert "TakeOrderedAndProject" in plan_of(top_products_by_revenue(data.orders()))
 
 
+def test_the_cube_shuffles_no_customer_once_per_subtotal(spark, data):
+    subtotals, cells = plan_of(reports.sales_cube(spark, data.folder)).split("+- Expand")
+    (shuffled_by,) = re.findall(r"Exchange (.*)", subtotals)
+    assert "customer_id" not in shuffled_by
+    windows, totalled = re.split(r"Exchange hashpartitioning\(customer_id.*BY_NUM.*\n", cells)
+    assert (windows.count("Exchange"), windows.count("+- Sort")) == (0, 3)
+    assert "HashAggregate" in totalled.splitlines()[0]
+
+
 def test_the_snapshot_filters_reach_the_source(data):
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(stage_snapshot(data.extract())))
     assert "IsNotNull(order_id)" in pushed
