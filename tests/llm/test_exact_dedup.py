@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import exact_dedup, queries
+from orderlake.llm import exact_dedup, frames, queries
 from orderlake.llm.exact_dedup import admit_batch, find_exact_copies
 from orderlake.llm.fuse_filter import build_filter
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -51,6 +51,25 @@ def test_equal_digests_drop_nothing_unless_the_bytes_agree(spark, monkeypatch):
     assert found.where("kept AND group_size = 1").count() == 6
 
 
+def test_bodies_meet_once_and_digests_move_by_key_once(spark, monkeypatch, capsys, as_if_huge):
+    write = frames.write_parquet
+
+    def explained(rows, path):
+        rows.explain("formatted")
+        write(rows, path)
+
+    monkeypatch.setattr(frames, "write_parquet", explained)
+    rows = list(enumerate([None, "", " ", "a b", "ab", "alone", *["hot"] * 100, "h o t"]))
+    found = find_exact_copies(documents(spark, rows)).select(COLUMNS)
+    found.explain("formatted")
+
+    shuffle = r"\) Exchange\nInput.*?: (.*)\nArguments: hashpartitioning\((\w+)"
+    shuffles = re.findall(shuffle, capsys.readouterr().out)
+    assert sum(bool(re.search("body#|expected#", columns)) for columns, _ in shuffles) == 2
+    assert [by for columns, by in shuffles if re.search("digest#|sha256#", columns)] == ["key"]
+    assert Counter(map(tuple, found.collect())) == brute_force(rows)
+
+
 def test_batches_are_checked_against_stored_snapshots(spark, tmp_path):
     batches = [
         ([(5, "a b"), (6, "ab"), (7, "c")], {(5, 5, True), (6, 5, False), (7, 7, True)}),
